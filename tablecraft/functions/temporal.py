@@ -22,7 +22,8 @@ CALENDAR_UNITS = {
     "mi": "MINUTE",
     "ss": "SECOND",
 }
-MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = 24 * 60 * 60 * MICROS_PER_SECOND
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 

@@ -34,7 +34,7 @@ def history_point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     usage = read_input(spark, data_dir, "usage_batches").select("row_id", "lease_id", "occurred_at")
     leases = _leases(spark, data_dir, "plan_code", "monthly_fee")
     columns = ("scd_id", "plan_code", "monthly_fee")
-    return point_in_time_join(usage.distinct(), leases, "lease_id", "occurred_at", columns)
+    return point_in_time_join(usage, leases, "lease_id", "occurred_at", columns, distinct=True)
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

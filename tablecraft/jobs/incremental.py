@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.jobs.inputs import READING_KEY, STATUSES, USAGE_DAY, reading_loads, usage_loads
+from tablecraft.jobs.inputs import READING_KEY, STATUSES, USAGE_DAY, merge_spec, reading_loads, usage_loads
 from tablecraft.operators import checks
 from tablecraft.operators.batches import load_checked, merge_and_summarise
 from tablecraft.operators.incremental import Cursor, load_incremental
@@ -46,19 +47,21 @@ def incremental_partition_overwrite(spark: SparkSession, data_dir: str) -> DataF
 def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest row of every usage id, upserted batch by batch. The merge verifies the keys."""
     columns = ("usage_id", "row_id", "batch_no", "org_id", "status", "occurred_at", "amount")
-    target = _new_target(spark, "latest_usage")
-    for load in usage_loads(spark, data_dir):
+    loads = usage_loads(spark, data_dir)
+    target, spec = _new_target(spark, "latest_usage"), merge_spec(loads, "usage_id")
+    for load in loads:
         rows = load.rows.select(*columns, "meter", "quantity", "note")
-        load_incremental(latest_per_key(rows, "usage_id", "row_id"), target, Merge("usage_id"))
+        load_incremental(latest_per_key(rows, "usage_id", "row_id"), target, Merge("usage_id"), spec)
     return target.read()
 
 
 def incremental_merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reading per day, site, organisation and meter, upserted delivery by delivery."""
-    target = _new_target(spark, "latest_readings")
-    for load in reading_loads(spark, data_dir):
+    loads = reading_loads(spark, data_dir)
+    target, spec = _new_target(spark, "latest_readings"), merge_spec(loads, READING_KEY)
+    for load in loads:
         rows = load.rows.select(*READING_KEY, "row_id", "delivered_at", "units")
-        load_incremental(rows, target, Merge(READING_KEY, latest_by="row_id"))
+        load_incremental(rows, target, Merge(READING_KEY, latest_by="row_id"), spec)
     return target.read()
 
 
@@ -85,9 +88,10 @@ def incremental_lookback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest usage, where each run reaches back 72 hours from the newest stored row."""
     columns = ("usage_id", "row_id", "batch_no", "org_id", "status", "occurred_at", "amount")
     cursor = Cursor("occurred_at", lookback=timedelta(hours=72))
-    target = _new_target(spark, "latest_usage")
-    for load in usage_loads(spark, data_dir):
-        load_incremental(load.rows.select(*columns), target, LAST_ROW_WINS, cursor=cursor)
+    loads = usage_loads(spark, data_dir)
+    target, spec = _new_target(spark, "latest_usage"), merge_spec(loads, "usage_id")
+    for load in loads:
+        load_incremental(load.rows.select(*columns), target, LAST_ROW_WINS, spec, cursor=cursor)
     return target.read()
 
 
@@ -113,9 +117,10 @@ def incremental_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest usage from a source that starts to send ``channel`` with batch 4."""
     columns = ("usage_id", "row_id", "batch_no", "amount")
-    spec = TableSpec(column_comments={"channel": "How the usage was reported"})
+    loads = usage_loads(spark, data_dir)
+    spec = replace(merge_spec(loads, "usage_id"), column_comments={"channel": "How the usage was reported"})
     target = _new_target(spark, "latest_usage")
-    for load in usage_loads(spark, data_dir):
+    for load in loads:
         sent = (*columns, "channel") if (load.value or 0) >= 4 else columns
         load_incremental(load.rows.select(*sent), target, LAST_ROW_WINS, spec)
     stored = target.read()

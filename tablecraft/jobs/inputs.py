@@ -13,9 +13,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.functions.sqltext import Names
 from tablecraft.operators.keys import latest_per_key
 from tablecraft.sources.deliveries import Delivery, deliveries
 from tablecraft.sources.parquet import read_input
+from tablecraft.tables.definition import TableSpec
+from tablecraft.tables.layout import layout_for_merges
 
 # When the nightly jobs run, and when the warehouse's listing was taken.
 NIGHTLY_RUN = datetime(2024, 3, 5, 2)
@@ -39,6 +42,11 @@ def reading_loads(spark: SparkSession, data_dir: str) -> list[Delivery]:
     return deliveries(read_input(spark, data_dir, "daily_readings"), "delivered_at")
 
 
+def merge_spec(loads: list[Delivery], key: Names) -> TableSpec:
+    """The layout for a table that all these loads will be merged into."""
+    return TableSpec(layout_for_merges(loads[0].rows.sparkSession, key, sum(load.size for load in loads)))
+
+
 def posted_usage(usage: DataFrame, *columns: str) -> DataFrame:
     """The columns of each usage id's latest row, if that row is posted."""
     needed = dict.fromkeys(["usage_id", *ARRIVAL_ORDER, "status", *columns])

@@ -5,14 +5,25 @@ The files land in three waves. The stream is stopped after each and resumed from
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.jobs.inputs import ARRIVAL_ORDER, STATUSES, USAGE_DAY, one_row_per_member
+from tablecraft.jobs.inputs import (
+    ARRIVAL_ORDER,
+    STATUSES,
+    USAGE_DAY,
+    merge_spec,
+    one_row_per_member,
+    usage_loads,
+)
 from tablecraft.jobs.snapshots import MEMBERS_BY_TIME, VALIDITY
 from tablecraft.operators import checks
 from tablecraft.operators.strategies import AppendNew, Merge
-from tablecraft.sources.deliveries import deliveries
+from tablecraft.sources.deliveries import Delivery, deliveries
 from tablecraft.sources.parquet import read_input
 from tablecraft.streaming.files import replay
 from tablecraft.streaming.sinks import IncrementalSink, SnapshotSink, TotalsSink
@@ -30,7 +41,7 @@ def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target = Schema.scratch(spark, "streams")["usage_by_day"]
     sink = IncrementalSink(target, AppendNew("row_id"), TableSpec(Layout(partition_by="usage_day")))
-    replay(_usage_waves(spark, data_dir), declared, sink, lambda rows: rows.selectExpr("*", USAGE_DAY))
+    replay(_waves(usage_loads(spark, data_dir)), declared, sink, lambda rows: rows.selectExpr("*", USAGE_DAY))
     return target.read()
 
 
@@ -40,8 +51,9 @@ def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         usage_id bigint, row_id bigint, batch_no int, org_id bigint, status string, amount decimal(12,2)
     """
     target = Schema.scratch(spark, "streams")["latest_usage"]
-    sink = IncrementalSink(target, Merge("usage_id", latest_by=ARRIVAL_ORDER, only_newer=True))
-    replay(_usage_waves(spark, data_dir), declared, sink)
+    loads = usage_loads(spark, data_dir)
+    newest_wins = Merge("usage_id", latest_by=ARRIVAL_ORDER, only_newer=True)
+    replay(_waves(loads), declared, IncrementalSink(target, newest_wins, merge_spec(loads, "usage_id")))
     return target.read()
 
 
@@ -59,7 +71,8 @@ def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         extracted_at="extracted_at",
         source=lambda extract: one_row_per_member(extract, *columns, "updated_at"),
     )
-    replay(_waves(read_input(spark, data_dir, "member_extracts"), "extracted_at"), declared, sink)
+    extracts = deliveries(read_input(spark, data_dir, "member_extracts"), "extracted_at")
+    replay(_waves(extracts), declared, sink)
     return target.read().select("member_id", *columns, *VALIDITY)
 
 
@@ -85,17 +98,11 @@ def stream_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     target = Schema.scratch(spark, "streams")["hourly_failures"]
-    replay(_usage_waves(spark, data_dir), declared, TotalsSink(target, "load_hour", failures_per_hour))
+    replay(_waves(usage_loads(spark, data_dir)), declared, TotalsSink(target, "load_hour", failures_per_hour))
     return target.read()
 
 
-def _usage_waves(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return _waves(read_input(spark, data_dir, "usage_batches"), "batch_no")
-
-
-def _waves(feed: DataFrame, column: str) -> list[DataFrame]:
-    """The feed's deliveries, whole and in order, in at most ``WAVES`` groups."""
-    conditions = [delivery.condition for delivery in deliveries(feed, column)]
-    size = -(-len(conditions) // WAVES)
-    groups = (conditions[start : start + size] for start in range(0, len(conditions), size))
-    return [feed.where(" OR ".join(group)) for group in groups]
+def _waves(loads: list[Delivery]) -> list[DataFrame]:
+    """The loads, whole and in order, in at most ``WAVES`` groups."""
+    groups = batched((load.rows for load in loads), math.ceil(len(loads) / WAVES))
+    return [reduce(DataFrame.union, group) for group in groups]

@@ -48,7 +48,7 @@ def insert_overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
     target = Schema.scratch(spark, "tables")["usage"]
     build_table(read_input(spark, data_dir, "usage_batches").select(*columns), target)
     live = target.read().where("NOT (status <=> 'voided')").join(closed_orgs, "org_id", "left_anti")
-    insert_overwrite(live.distinct(), target)
+    insert_overwrite(live.dropDuplicates(["row_id"]), target)
     return target.read()
 
 

@@ -26,24 +26,19 @@ from tablecraft.functions.sqltext import (
     text_literal,
     time_literal,
 )
-from tablecraft.operators.keys import latest_per_key
+from tablecraft.operators.keys import latest_per_key, without_copies
 from tablecraft.operators.ordering import KeyOrder
 
 VERSION_ORDER = ("valid_from", "scd_id")
 HAS_DURATION = "valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)"
 
 
-def distinct_versions(history: DataFrame) -> DataFrame:
-    """One row per version."""
-    return history.dropDuplicates(["scd_id"])
-
-
 def current_versions(history: DataFrame, key: Names) -> DataFrame:
     """Each key's open version. ``n_open`` counts how many it has; the latest is returned."""
     others = [name for name in history.columns if name not in as_names(key)]
     latest = F.max_by(F.struct(*quote_all(others)), F.struct(*VERSION_ORDER))
     return (
-        distinct_versions(history.where("valid_to IS NULL"))
+        without_copies(history.where("valid_to IS NULL"))
         .groupBy(*quote_all(key))
         .agg(latest.alias("_latest"), F.count("*").alias("n_open"))
         .select(*quote_all(key), "_latest.*", "n_open")
@@ -78,7 +73,7 @@ def daily_totals(
         return f"date_add(date({time}), int({time} > date({time})))"
 
     steps = (
-        distinct_versions(history.where(HAS_DURATION))
+        without_copies(history.where(HAS_DURATION))
         .selectExpr(
             *groups,
             *(f"coalesce({quote(column)}, 0) AS {quote(name)}" for name, column in sums.items()),
@@ -119,7 +114,7 @@ def integrity_issues(history: DataFrame, key: Names) -> DataFrame:
     """
     history = history.select(*quote_all(key), "scd_id", "valid_from", "valid_to")
     order = KeyOrder.plan(history, key, VERSION_ORDER)
-    followed = order.following(distinct_versions(history), "_next", "valid_from")
+    followed = order.following(without_copies(history), "_next", "valid_from")
     next_start = "if(valid_from IS NULL, NULL, _next.valid_from)"
     issues = {
         "no_start": "valid_from IS NULL",
@@ -148,7 +143,7 @@ def column_changes(history: DataFrame, key: Names, columns: Names) -> DataFrame:
         for name in as_names(columns)
     )
     return (
-        order.previous(distinct_versions(started), "_before", columns)
+        order.previous(without_copies(started), "_before", columns)
         .where("_before IS NOT NULL")
         .selectExpr(
             "scd_id",
@@ -175,7 +170,7 @@ def compact(history: DataFrame, key: Names, tracked: Names) -> DataFrame:
             *(f"NOT ({_changed_sql(history, name)})" for name in as_names(tracked)),
         ]
     )
-    linked = order.previous(distinct_versions(history), "_before", compared)
+    linked = order.previous(without_copies(history), "_before", compared)
     chained = order.carry_forward(linked, _chain=f"if({continues}, NULL, scd_id)")
     from_first = [name for name in history.columns if name not in (*as_names(key), "valid_to")]
     place = F.struct(*VERSION_ORDER)

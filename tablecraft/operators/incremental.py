@@ -92,10 +92,11 @@ def load_incremental(
             rows = cursor.admit(rows, table.read())
         batch = strategy.prepare(rows, table)
         with reused(batch) if table and strategy.rereads_batch else nullcontext():
+            strategy.validate(batch)
             if contract:
-                contract.check_values(batch)
+                contract.check_values(strategy.rows_to_store(batch))
             if table is None:
-                rebuild(strategy.first_rows(batch), target, spec.define(rows), now)
+                rebuild(strategy.rows_to_store(batch), target, spec.define(rows), now)
                 return None
             table = _fit_columns(table, batch, spec, on_schema_change)
             return strategy.apply(batch, persist_metadata(table, spec), now)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.errors import InvalidKeyError
+from tablecraft.functions.comparison import comparable_columns_sql, holds_map
 from tablecraft.functions.sqltext import (
     Names,
     all_present_sql,
@@ -33,6 +34,14 @@ def latest_per_key(rows: DataFrame, key: Names, order: Names) -> DataFrame:
     )
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, also where they hold maps."""
+    if not holds_map(rows.schema):
+        return rows.distinct()
+    identified = rows.selectExpr("*", f"struct({comparable_columns_sql(rows.schema)}) AS _identity")
+    return identified.dropDuplicates(["_identity"]).drop("_identity")
+
+
 def require_unique_keys(rows: DataFrame, key: Names, role: str) -> None:
     """Raise :class:`InvalidKeyError` if any key has a null or occurs twice."""
     key = as_names(key)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.keys import lookup_side
-from tablecraft.session import cut_lineage
+from tablecraft.session import cut_lineage_and_measure
 
 # Rows of at most three numbers are broadcast up to this count, some 30 MB, and shuffled beyond it.
 _BROADCAST_ROWS = 500_000
@@ -112,8 +112,8 @@ def _spread(direct: DataFrame, refs: DataFrame) -> DataFrame:
 
 
 def _keep(rows: DataFrame) -> tuple[DataFrame, int]:
-    kept = cut_lineage(rows)
-    return kept, kept.count()
+    kept, measured = cut_lineage_and_measure(rows, count="count(*)")
+    return kept, measured["count"]
 
 
 def _if_small(rows: DataFrame, count: int) -> DataFrame | None:

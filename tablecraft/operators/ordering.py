@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.sqltext import Names, as_names, column_list, quote, quote_all
-from tablecraft.session import cut_lineage
+from tablecraft.session import cut_lineage_and_measure
 
 MIN_SLICE_ROWS_SETTING = "spark.tablecraft.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 100_000
@@ -26,8 +26,8 @@ _SAMPLES_PER_SLICE = 16
 class KeyOrder:
     """The order of rows within each key, and how oversized keys are cut.
 
-    ``cuts`` holds a sorted array of cut points per oversized key, or is ``None`` without any. In
-    all there are at most ``max_cuts`` points, a few per shuffle partition, so it can be broadcast.
+    ``cuts`` holds a sorted array of up to ``max_cuts`` cut points per oversized key, or is ``None``
+    without any. In all there are a few points per shuffle partition, so it can be broadcast.
     """
 
     key: tuple[str, ...]
@@ -40,23 +40,23 @@ class KeyOrder:
         """Find the cuts for ``rows``, or for any rows that are spread much like them."""
         uncut = cls(as_names(key), as_names(order))
         conf = rows.sparkSession.conf
-        max_cuts = _SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions"))
+        slices = _SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions"))
         min_slice_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
         total = rows.count()
-        slice_rows = max(min_slice_rows, total / max_cuts)
+        slice_rows = max(min_slice_rows, total / slices)
         if total < 2 * slice_rows:
             return uncut
         rank = f"row_number() OVER (PARTITION BY {column_list(key)} ORDER BY _point)"
-        cuts = cut_lineage(
+        cuts, found = cut_lineage_and_measure(
             rows.selectExpr(*quote_all(key), f"{uncut._point} AS _point")
             .sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
             .selectExpr("*", f"{rank} AS _rank")
             .where(f"_rank % {min(_SAMPLES_PER_SLICE, int(slice_rows))} = 0")
             .groupBy(*quote_all(key))
-            .agg(F.expr("sort_array(collect_set(_point)) AS _cuts"))
+            .agg(F.expr("sort_array(collect_set(_point)) AS _cuts")),
+            most="max(size(_cuts))",
         )
-        [(found,)] = cuts.selectExpr("sum(size(_cuts))").collect()
-        return cls(uncut.key, uncut.order, cuts, found) if found else uncut
+        return cls(uncut.key, uncut.order, cuts, found["most"]) if found["most"] else uncut
 
     def previous(self, rows: DataFrame, name: str, columns: Names) -> DataFrame:
         """Add the struct ``name`` with these columns of the row before; null for a key's first."""
@@ -117,9 +117,10 @@ class KeyOrder:
         )
         group = [*quote_all(self.key), "_slice"]
         handed = (f"last({name}, true) OVER ({others}) AS {name}_handed" for name in values)
-        return (
-            sliced.where("_slice IS NOT NULL").groupBy(*group).agg(*edges).selectExpr(*group, *handed)
-        )
+        has_value = " OR ".join(f"{sql} IS NOT NULL" for sql in values.values())
+        per_slice = sliced.where(f"_slice IS NOT NULL AND ({has_value})").groupBy(*group).agg(*edges)
+        slices = self.cuts.selectExpr(*quote_all(self.key), "explode(sequence(0, size(_cuts))) AS _slice")
+        return _attach(slices, per_slice, (*self.key, "_slice")).selectExpr(*group, *handed)
 
 
 def _attach(rows: DataFrame, per_cut: DataFrame, names: tuple[str, ...]) -> DataFrame:

@@ -12,120 +12,123 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.comparison import comparable_columns_sql
-from tablecraft.functions.sqltext import (
-    Names,
-    all_present_sql,
-    as_names,
-    column_list,
-    quote,
-    quote_all,
-)
-from tablecraft.functions.temporal import ordinal_sql
-from tablecraft.operators.history import HAS_DURATION, VERSION_ORDER, distinct_versions
-from tablecraft.operators.keys import lookup_side
+from tablecraft.functions.sqltext import Names, all_present_sql, as_names, column_list, quote, quote_all
+from tablecraft.functions.temporal import MICROS_PER_SECOND, ordinal_sql
+from tablecraft.operators.history import HAS_DURATION
+from tablecraft.operators.keys import lookup_side, without_copies
 from tablecraft.operators.ordering import KeyOrder
+from tablecraft.session import cut_lineage, cut_lineage_and_measure
 
-# Times are microseconds since 1970. An open version ends at 2**60, some 36,000 years on.
-_TIME_BITS = 60
-_NEVER = 1 << _TIME_BITS
+# Times are microseconds since 1970, and an open version ends at the greatest bigint.
+_NEVER = (1 << 63) - 1
 _TIMELINE_ORDER = ("_at", "_is_fact", "_version_id", "_spread")
 
 
 def point_in_time_join(
-    facts: DataFrame, history: DataFrame, key: Names, at: str, columns: Names
+    facts: DataFrame, history: DataFrame, key: Names, at: str, columns: Names, *, distinct: bool = False
 ) -> DataFrame:
     """``facts`` with ``columns`` of the version valid at ``at``, or nulls if there is none.
 
-    Among valid versions the latest start wins, then the greatest id. Every fact comes back once.
+    Among valid versions the latest start wins, then the greatest id. Every fact comes back once;
+    with ``distinct``, its copies do not.
     """
     keys = quote_all(key)
-    history = history.where(f"{all_present_sql(key)} AND {HAS_DURATION}")
     time_type = history.schema["valid_from"].dataType
-    versions = distinct_versions(history).selectExpr(
+    versions = history.where(f"{all_present_sql(key)} AND {HAS_DURATION}").selectExpr(
         *keys,
-        *VERSION_ORDER,
-        f"coalesce({ordinal_sql('valid_to', time_type)}, {_NEVER}) AS _ends",
-        f"struct({column_list(columns)}) AS _values",
+        f"{ordinal_sql('valid_from', time_type)} AS _at",
+        "false AS _is_fact",
+        "scd_id AS _version_id",
+        f"struct(coalesce({ordinal_sql('valid_to', time_type)}, {_NEVER}) AS ends,"
+        f" struct({column_list(columns)}) AS values) AS _started",
     )
-    versions = versions.selectExpr("*", "struct(valid_from, scd_id, _ends, _values) AS _version")
     fact_time = ordinal_sql(f"CAST({quote(at)} AS {time_type.simpleString()})", time_type)
-    timeline = _union(
-        facts.selectExpr(
-            *keys,
-            f"{fact_time} AS _at",
-            "true AS _is_fact",
-            # Lets facts with one key and one time, such as null, be cut into slices too.
-            f"xxhash64({comparable_columns_sql(facts.schema)}) AS _spread",
-            "struct(*) AS _fact",
-        ),
-        versions.selectExpr(
-            *keys,
-            f"{ordinal_sql('valid_from', time_type)} AS _at",
-            "false AS _is_fact",
-            "scd_id AS _version_id",
-            "_version AS _started",
-        ),
-    )
-    order = KeyOrder.plan(timeline, key, _TIMELINE_ORDER)
-    followed = KeyOrder.plan(history, key, VERSION_ORDER).following(versions, "_next", "_ends")
-    timeline = _union(timeline, _fallback_marks(followed, as_names(key)))
-    valid = """CASE
-        WHEN _newest._ends > _at THEN _newest._values
-        WHEN _older._ends > _at THEN _older._values
-    END"""
+
+    def timeline(fact_rows: DataFrame, marks: DataFrame) -> DataFrame:
+        # The hash lets facts with one key and one time, such as null, be cut into slices too.
+        spread = f"xxhash64({comparable_columns_sql(facts.schema)}) AS _spread"
+        placed = fact_rows.selectExpr(*keys, f"{fact_time} AS _at", "true AS _is_fact", spread, "struct(*) AS _fact")
+        return placed.unionByName(marks, allowMissingColumns=True)
+
+    order = KeyOrder.plan(timeline(facts, versions), key, _TIMELINE_ORDER)
+    marks, carried = without_copies(versions), {"_newest": "_started"}
+    if (fallbacks := _fallback_marks(versions, as_names(key))) is not None:
+        marks = marks.unionByName(fallbacks, allowMissingColumns=True)
+        carried["_older"] = "_fallback"
+    valid = " ".join(f"WHEN {name}.ends > _at THEN {name}.values" for name in carried)
     return (
-        order.carry_forward(timeline, _newest="_started", _older="_fallback")
+        order.carry_forward(timeline(without_copies(facts) if distinct else facts, marks), **carried)
         .where("_is_fact")
-        .selectExpr("_fact", f"{valid} AS _valid")
+        .selectExpr("_fact", f"CASE {valid} END AS _valid")
         .select("_fact.*", "_valid.*")
     )
 
 
-def _fallback_marks(versions: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Marks that name the best version among those that outlast their successor.
+def _fallback_marks(versions: DataFrame, key: tuple[str, ...]) -> DataFrame | None:
+    """Marks that name the best version among those that outlast their successor, if any do.
 
-    Only these can win while a newer version has ended, and only between that successor's end and
-    their own. The best of them can change at just those times. To find it there without pairing
-    the stretches up, each stretch is tiled with aligned blocks of 2**n microseconds and each block
-    keeps its best version. A time then lies in exactly one block of each size.
+    Only these can win while a newer version has ended, and only in the stretch from that
+    successor's end to their own. The best of them can change only where a stretch starts or ends.
     """
-    keys = quote_all(key)
-    block = [*key, "_size", "_block"]
-    stretches = versions.where("_ends > _next._ends").selectExpr(
-        *keys,
-        "_next._ends AS _starts",
-        "_ends",
-        "_version",
-        f"explode(sequence(0, {_TIME_BITS})) AS _size",
+    version_order = ("_at", "_version_id")
+    followed = KeyOrder.plan(versions, key, version_order).following(without_copies(versions), "_next", "_started")
+    stretches, extent = cut_lineage_and_measure(
+        followed.where("_started.ends > _next._started.ends")
+        .orderBy(*version_order)
+        .selectExpr(
+            *quote_all(key),
+            "_next._started.ends AS _from",
+            f"nullif(_started.ends, {_NEVER}) AS _to",
+            "monotonically_increasing_id() AS _priority",
+            "_started AS _fallback",
+        ),
+        first="min(_from)",
+        last="max(coalesce(_to, _from))",
+        fractions=f"bool_or(_from % {MICROS_PER_SECOND} != 0 OR _to % {MICROS_PER_SECOND} != 0)",
+    )
+    if extent["first"] is None:
+        return None
+    # Counting in the coarsest exact unit, from the first stretch on, keeps the numbers short.
+    origin, unit = extent["first"], 1 if extent["fractions"] else MICROS_PER_SECOND
+    bits = ((extent["last"] - origin) // unit).bit_length()
+    spans = stretches.selectExpr(
+        *quote_all(key),
+        f"(_from - {origin}) DIV {unit} AS _from",
+        f"coalesce((_to - {origin}) DIV {unit}, {1 << bits}) AS _to",
+        "_priority",
+    )
+    return cut_lineage(
+        _best_at_ends(spans, key, bits)
+        .join(stretches.select("_priority", "_fallback"), "_priority")
+        .selectExpr(*quote_all(key), f"_point * {unit} + {origin} AS _at", "false AS _is_fact", "_fallback")
     )
-    # Of the blocks inside a stretch, a size needs only the ends that no block twice as large covers.
+
+
+def _best_at_ends(spans: DataFrame, key: tuple[str, ...], bits: int) -> DataFrame:
+    """At each ``_point`` where a span starts or ends, the greatest ``_priority`` that covers it.
+
+    Spans run from ``_from`` up to ``_to``, within 0 and ``2**bits``. They are not paired up. Each is
+    tiled with aligned blocks whose lengths are powers of two, at most two of a size, and each block
+    keeps its best span. A point lies in exactly one block of each size.
+    """
+    keys = quote_all(key)
+    sized = spans.selectExpr("*", f"explode(sequence(0, {bits})) AS _size")
+    # Of the blocks inside a span, only the outer ones can lack a parent that is inside it too.
+    tiles = "array(if(_first & 1 = 1, _first, NULL), if(_last & 1 = 0, _last, NULL))"
     best_per_block = (
-        stretches.selectExpr(
-            "*", "-shiftright(-_starts, _size) AS _first", "shiftright(_ends, _size) - 1 AS _last"
-        )
+        sized.selectExpr("*", "-shiftright(-_from, _size) AS _first", "shiftright(_to, _size) - 1 AS _last")
         .where("_first <= _last")
-        .selectExpr(
-            "*",
-            "explode(array(if(_first & 1 = 1, _first, NULL), if(_last & 1 = 0, _last, NULL))) AS _block",
-        )
+        .selectExpr("*", f"explode({tiles}) AS _block")
         .where("_block IS NOT NULL")
-        .groupBy(*quote_all(block))
-        .agg(_best_version("_version"))
+        .groupBy(*keys, "_size", "_block")
+        .agg(F.expr("max(_priority) AS _priority"))
     )
     return (
-        stretches.selectExpr(*keys, "_size", "explode(array(_starts, _ends)) AS _at")
-        .where(f"_at < {_NEVER}")
-        .selectExpr("*", "shiftright(_at, _size) AS _block")
-        .join(lookup_side(best_per_block), block)
-        .groupBy(*keys, "_at")
-        .agg(_best_version("_fallback"))
-        .selectExpr("*", "false AS _is_fact")
+        spans.selectExpr(*keys, "explode(array(_from, _to)) AS _point")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0, {bits})) AS _size")
+        .selectExpr("*", "shiftright(_point, _size) AS _block")
+        .join(lookup_side(best_per_block), [*key, "_size", "_block"])
+        .groupBy(*keys, "_point")
+        .agg(F.expr("max(_priority) AS _priority"))
     )
-
-
-def _best_version(name: str):
-    return F.expr(f"max_by(_version, struct(_version.valid_from, _version.scd_id)) AS {name}")
-
-
-def _union(first: DataFrame, second: DataFrame) -> DataFrame:
-    return first.unionByName(second, allowMissingColumns=True)

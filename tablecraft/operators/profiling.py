@@ -71,11 +71,12 @@ def heavy_values(rows: DataFrame, columns: Names, share: float = 0.01) -> DataFr
             F.expr("count(*) AS _rows"),
             *(F.expr(f"approx_top_k_accumulate({c}, {tracked}) AS {c}") for c in quote_all(names)),
         )
+        # A constant group, because merging fails on the row that a plain aggregate makes of no input.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr("sum(_rows) AS _rows"),
             *(F.expr(f"approx_top_k_combine({c}, {tracked}) AS {c}") for c in quote_all(names)),
         )
-        .where("_rows > 0")
         .selectExpr("_rows", f"stack({len(names)}, {tops}) AS (column_name, _top)")
         .selectExpr("_rows", "column_name", "inline(_top) AS (key_value, approx_rows)")
         .where(f"approx_rows >= {0.75 * share} * _rows")

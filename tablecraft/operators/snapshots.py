@@ -16,6 +16,7 @@ from tablecraft.operators.versioning import (
     CHANGE_TYPE,
     HISTORY_COLUMNS,
     Snapshot,
+    SourceKeys,
     apply_changes,
     change_set,
     close_versions,
@@ -40,6 +41,9 @@ from tablecraft.tables.table import Table
 
 log = logging.getLogger(__name__)
 
+# Marks a history that was started from unique keys, and so has one open version per key at most.
+UNIQUE_KEYS = "tablecraft.unique_keys"
+
 
 @dataclass(frozen=True)
 class ChangeCounts:
@@ -75,9 +79,12 @@ def run_snapshot(
         snapshot.validate(rows)
         if table is None:
             versions = first_versions(rows, snapshot, now)
-            rebuild(versions, target, spec.define(versions), now)
+            origin = {} if snapshot.source_keys == SourceKeys.ANY else {UNIQUE_KEYS: "true"}
+            rebuild(versions, target, spec.define(versions).with_properties(origin), now)
             return None
-        staged, counts = _stage(change_set(rows, table.read(), snapshot, now), target)
+        sound = UNIQUE_KEYS in table.definition.properties
+        changes = change_set(rows, table.read(), snapshot, now, one_open_per_key=sound)
+        staged, counts = _stage(changes, target)
     on_step("staged")
     table = persist_metadata(evolve(table, spec.columns_for(rows.schema)), spec)
     _merge(table, staged.read(), counts, now)

@@ -35,8 +35,11 @@ class Strategy(ABC):
         """The batch to load out of the rows offered. ``table`` is ``None`` for a new table."""
         return rows
 
-    def first_rows(self, batch: DataFrame) -> DataFrame:
-        """The rows of a table that is built from this batch alone."""
+    def validate(self, batch: DataFrame) -> None:
+        """Refuse a batch that the strategy cannot load. The table has not been touched yet."""
+
+    def rows_to_store(self, batch: DataFrame) -> DataFrame:
+        """The batch's rows that end up in the table."""
         return batch
 
     @abstractmethod
@@ -127,13 +130,15 @@ class Merge(Strategy):
         ranked = latest.join(stored, self._key_names, "left")
         return ranked.where(f"_stored_rank IS NULL OR {rank} > _stored_rank").drop("_stored_rank")
 
-    def first_rows(self, batch: DataFrame) -> DataFrame:
+    def validate(self, batch: DataFrame) -> None:
         if not self.latest_by:
             require_unique_keys(batch, self.key, "the batch")
+
+    def rows_to_store(self, batch: DataFrame) -> DataFrame:
         return batch.where(f"({self.delete_when}) IS NOT TRUE") if self.delete_when else batch
 
     def apply(self, batch: DataFrame, table: Table, now: datetime) -> PartitionChanges | None:
-        arriving = table.align(self.first_rows(batch))
+        arriving = table.align(self.rows_to_store(batch))
         keys = table.align(batch).select(*quote_all(self.key))
         colocated = table.layout.cluster_by == as_names(self.key)
         if colocated:

@@ -18,7 +18,7 @@ from tablecraft.errors import ConfigError, SchemaError
 from tablecraft.functions.comparison import differs_sql
 from tablecraft.functions.hashing import version_id_sql
 from tablecraft.functions.sqltext import Names, as_names, quote, quote_all, time_literal
-from tablecraft.operators.keys import latest_per_key, require_unique_keys
+from tablecraft.operators.keys import latest_per_key, lookup_side, require_unique_keys
 from tablecraft.session import run_time
 
 HISTORY_COLUMNS = ("scd_updated_at", "valid_from", "valid_to", "scd_id")
@@ -31,7 +31,7 @@ class SourceKeys(StrEnum):
 
     ``VALIDATE`` refuses a source with null or repeated keys before anything is written. ``UNIQUE``
     skips that pass, for a source that is unique by construction. ``ANY`` takes the source as it
-    is, so that a new key gets one version for each of its rows.
+    is, so that the first run opens one version for each of its rows.
     """
 
     VALIDATE = "validate"
@@ -70,11 +70,20 @@ class Snapshot:
         """The key's parts as expressions over the source or the history."""
         return [quote(part) if part in rows.columns else part for part in as_names(self.key)]
 
+    def checked_fields(self, source: DataFrame) -> list[StructField]:
+        """The source's columns that are compared."""
+        if ALL_COLUMNS in as_names(self.check):
+            return source.schema.fields
+        if absent := [name for name in as_names(self.check) if not _field(source, name)]:
+            raise SchemaError(f"the snapshot checks {absent}, which its source lacks")
+        return [_field(source, name) for name in as_names(self.check)]
+
     def validate(self, source: DataFrame) -> None:
         """Refuse a source that would corrupt a history."""
         reserved = {*HISTORY_COLUMNS, CHANGE_TYPE}
         if taken := [name for name in source.columns if name.lower() in reserved]:
             raise SchemaError(f"a snapshot's source cannot have columns named {taken}")
+        self.checked_fields(source)
         if self.source_keys == SourceKeys.VALIDATE:
             keys = source.selectExpr(*_keyed(self, source))
             require_unique_keys(keys, keys.columns, "the snapshot's source")
@@ -89,7 +98,12 @@ def first_versions(source: DataFrame, snapshot: Snapshot, now: datetime | None =
 
 
 def change_set(
-    source: DataFrame, history: DataFrame, snapshot: Snapshot, now: datetime | None = None
+    source: DataFrame,
+    history: DataFrame,
+    snapshot: Snapshot,
+    now: datetime | None = None,
+    *,
+    one_open_per_key: bool = False,
 ) -> DataFrame:
     """What a run would do: ``change_type``, the source's columns and the four history columns.
 
@@ -97,40 +111,32 @@ def change_set(
     version by ``scd_id`` and closes it at ``valid_to``. A ``delete`` does that for a key that has
     gone, and has null source columns.
 
-    Only open versions are read, and of those only the key, the id and what is compared. They are
-    the streamed side of one join and pre-aggregated for the other, rather than part of one full
-    outer join, which Spark could not split if an inherited history had many open under one key.
+    Only open versions are read, and of those only the key, the id and what is compared.
+    ``one_open_per_key`` allows a cheaper plan; the result does not depend on it.
     """
     time_type = _time_type(history, "valid_from")
     now_sql = time_literal(run_time(now), time_type)
     start = _start_sql(snapshot, time_type, now_sql)
-    columns = quote_all(source.columns)
-    keys = _key_aliases(snapshot)
-    arrived = source.selectExpr("*", *_keyed(snapshot, source), f"{start} AS _start", "true AS _here")
     stored, changed = _comparison(source, history, snapshot)
+    arrived = source.selectExpr("*", *_keyed(snapshot, source), f"{start} AS _start", "true AS _here")
     opened = history.where("valid_to IS NULL").selectExpr(
         *_keyed(snapshot, history), "scd_id AS _open_id", "valid_from AS _open_from", *stored
     )
-
-    new = arrived.join(opened.select(*keys).distinct(), keys, "left_anti")
-    new = new.selectExpr(f"'insert' AS {CHANGE_TYPE}", *columns, *_opened(new, snapshot, time_type))
-
-    if snapshot.source_keys == SourceKeys.ANY:
-        # Versions that the source still holds stay open. The others face their key's newest row.
-        still_there = arrived.selectExpr(f"{_id_sql(arrived, snapshot)} AS _open_id").distinct()
-        opened = opened.join(still_there, "_open_id", "left_anti")
-        arrived = latest_per_key(arrived, keys, "_start")
-    pairs = opened.join(arrived, keys, "left" if snapshot.close_deleted else "inner")
+    pairs = _pair_up(opened, arrived, snapshot, one_open_per_key)
     if snapshot.check and snapshot.updated_at:
-        moved_on = f"if(_start > _open_from, _start, {now_sql}) AS _start"
-        pairs = pairs.selectExpr("* EXCEPT (_start)", moved_on)
+        stale = f"if(_start <= _open_from, {now_sql}, _start) AS _start"
+        pairs = pairs.selectExpr("* EXCEPT (_start)", stale)
+    types = f"""CASE
+        WHEN _here IS NULL THEN array('delete')
+        WHEN _open_id IS NULL THEN array('insert')
+        WHEN {changed} THEN array('update', 'insert')
+    END"""
     begins = f"if(_here, _start, {now_sql})"
-    changes = (
-        pairs.where(f"_here IS NULL OR ({changed})")
-        .selectExpr("*", "explode(if(_here, array('update', 'insert'), array('delete'))) AS _type")
+    return (
+        pairs.selectExpr("*", f"explode({types}) AS _type")
         .selectExpr(
             f"_type AS {CHANGE_TYPE}",
-            *columns,
+            *quote_all(source.columns),
             f"{begins} AS scd_updated_at",
             f"{begins} AS valid_from",
             f"if(_type = 'insert', NULL, {begins}) AS valid_to",
@@ -138,7 +144,6 @@ def change_set(
         )
         .dropDuplicates([CHANGE_TYPE, "scd_id"])
     )
-    return changes.unionByName(new)
 
 
 def closings(changes: DataFrame) -> DataFrame:
@@ -167,6 +172,23 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     return close_versions(history, changes).unionByName(added, allowMissingColumns=True)
 
 
+def _pair_up(opened: DataFrame, arrived: DataFrame, snapshot: Snapshot, one_open_per_key: bool) -> DataFrame:
+    """Open versions with the source rows of their keys, and what either side has alone."""
+    keys = _key_aliases(snapshot)
+    if one_open_per_key and snapshot.source_keys != SourceKeys.ANY:
+        return arrived.join(opened, keys, "full" if snapshot.close_deleted else "left")
+    # Spark cannot split an outer join on its optional side, where a flawed history may have any
+    # number of versions under one key. So they are aggregated for one join and lead the other.
+    new = arrived.join(opened.select(*keys).distinct(), keys, "left_anti")
+    if snapshot.source_keys == SourceKeys.ANY:
+        # Versions that the source still holds stay open. The others face their key's newest row.
+        still_there = arrived.selectExpr(f"{_id_sql(arrived, snapshot)} AS _open_id").distinct()
+        opened = opened.join(lookup_side(still_there), "_open_id", "left_anti")
+        arrived = lookup_side(latest_per_key(arrived, keys, "_start"))
+    matched = opened.join(arrived, keys, "left" if snapshot.close_deleted else "inner")
+    return matched.unionByName(new, allowMissingColumns=True)
+
+
 def _key_aliases(snapshot: Snapshot) -> list[str]:
     return [f"_key{place}" for place in range(len(as_names(snapshot.key)))]
 
@@ -212,16 +234,13 @@ def _comparison(source: DataFrame, history: DataFrame, snapshot: Snapshot) -> tu
     """What to read of an open version, and the condition under which a source row outdates it."""
     if not snapshot.check:
         return [], "_start > _open_from"
-    names = source.columns if ALL_COLUMNS in as_names(snapshot.check) else as_names(snapshot.check)
     stored, tests = [], []
-    for place, name in enumerate(names):
-        field = _field(source, name)
-        if field is None:
-            raise SchemaError(f"the snapshot checks {name}, which its source lacks")
-        if _field(history, name):
-            stored.append(f"{quote(name)} AS _stored{place}")
-            tests.append(differs_sql(quote(name), f"_stored{place}", field.dataType))
+    for place, field in enumerate(snapshot.checked_fields(source)):
+        name = quote(field.name)
+        if _field(history, field.name):
+            stored.append(f"{name} AS _stored{place}")
+            tests.append(differs_sql(name, f"_stored{place}", field.dataType))
         else:
-            tests.append(f"{quote(name)} IS NOT NULL")
+            tests.append(f"{name} IS NOT NULL")
     # A run that is not later than the open version cannot follow it, so replaying one is harmless.
     return stored, f"({' OR '.join(tests)}) AND (_start > _open_from) IS NOT FALSE"

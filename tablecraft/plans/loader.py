@@ -62,10 +62,10 @@ def load_project(
 ) -> Project:
     """Read the project in ``folder``. Given variables override those of its ``[vars]`` table."""
     folder = Path(folder).resolve()
-    config_file = folder / "project.toml"
-    if not config_file.is_file():
-        raise ConfigError(f"{folder} has no project.toml")
-    config = tomllib.loads(config_file.read_text(encoding="utf-8"))
+    try:
+        config = tomllib.loads((folder / "project.toml").read_text(encoding="utf-8"))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise ConfigError(f"cannot read project.toml in {folder}: {error}") from error
     variables = {**config.pop("vars", {}), **(variables or {})}
     config = _with_variables(config, variables)
     sections: dict[str, tuple[str, Callable[[str, Options], Node]]] = {

@@ -7,9 +7,12 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecraft.errors import ConfigError
@@ -78,10 +81,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def cut_lineage_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """As :func:`cut_lineage`, and also compute SQL aggregates over the rows in the same pass."""
+    observation = Observation()
+    named = (F.expr(f"{sql} AS `{name}`") for name, sql in measures.items())
+    return cut_lineage(rows.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def reused(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that the block reads more than once. A caller's own cache is left alone."""
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     # Lets adaptive execution size the cached partitions, which would else become tiny files.

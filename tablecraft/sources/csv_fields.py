@@ -16,6 +16,7 @@ from tablecraft.functions.sqltext import text_literal
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_UNQUOTED_RECORD = r'[^"\r\n]*+'
 
 # The forms of typed values.
 _WHOLE_NUMBER = r"-?[0-9]++(?:\.0++)?"
@@ -26,7 +27,7 @@ _DATE_TIME = rf"{_DATE}(?:T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
 # The types that inference tries, in order. A column that none of them fits is a string.
 INFERRED_TYPES = ("bigint", "double", "boolean", "date", "datetime")
-_FITS_ALL = (1 << len(INFERRED_TYPES)) - 1
+_ALSO_FITS = {"bigint": "double", "date": "datetime"}
 
 
 def matches_sql(text: str, pattern: str) -> str:
@@ -46,7 +47,11 @@ def fields_sql(record: str) -> str:
         WHEN startswith(_field, '"') THEN {inner}
         ELSE _field
     END"""
-    return f"if({matches_sql(record, _RECORD)}, transform({raw}, _field -> {value}), NULL)"
+    return f"""CASE
+        WHEN {matches_sql(record, _UNQUOTED_RECORD)}
+            THEN transform(split({record}, ','), _field -> if(_field = '', NULL, _field))
+        WHEN {matches_sql(record, _RECORD)} THEN transform({raw}, _field -> {value})
+    END"""
 
 
 def parse_sql(field: str, data_type: str) -> str:
@@ -77,13 +82,14 @@ def inferred_type_sql(field: str) -> str:
     Each value becomes a bit set of the types that it fits, so that tasks can combine their share
     of a column before the shuffle.
     """
-    bits = " + ".join(
-        f"if({parse_sql(field, name)} IS NULL, 0, {1 << place})"
-        for place, name in enumerate(INFERRED_TYPES)
-    )
-    fitting = f"bit_and(if({field} IS NULL, {_FITS_ALL}, {bits}))"
-    choices = " ".join(
-        f"WHEN bit_get({fitting}, {place}) = 1 THEN '{name}'"
-        for place, name in enumerate(INFERRED_TYPES)
+    narrowest = " ".join(
+        f"WHEN {parse_sql(field, name)} IS NOT NULL THEN {_bits(name, _ALSO_FITS.get(name))}"
+        for name in INFERRED_TYPES
     )
+    fitting = f"bit_and(CASE WHEN {field} IS NULL THEN {_bits(*INFERRED_TYPES)} {narrowest} ELSE 0 END)"
+    choices = " ".join(f"WHEN {fitting} & {_bits(name)} != 0 THEN '{name}'" for name in INFERRED_TYPES)
     return f"CASE {choices} ELSE 'string' END"
+
+
+def _bits(*names: str | None) -> int:
+    return sum(1 << place for place, name in enumerate(INFERRED_TYPES) if name in names)

@@ -14,12 +14,17 @@ from tablecraft.functions.sqltext import quote, value_literal
 class Delivery:
     """One batch, extract or revision.
 
-    It has a place from 1, the value that names it, the SQL condition that picks it out of its
-    feed, and its rows.
+    Attributes:
+        number: Its place in the feed, from 1.
+        value: The value that names it.
+        size: How many rows of the feed it has.
+        condition: The SQL condition that picks those rows.
+        rows: Its rows.
     """
 
     number: int
     value: Any
+    size: int
     condition: str
     rows: DataFrame
 
@@ -27,15 +32,13 @@ class Delivery:
 def deliveries(feed: DataFrame, column: str) -> list[Delivery]:
     """One delivery per distinct value of ``column``, in ascending order with null first.
 
-    Only the values are collected, one per load to run. Each delivery is a filter on the feed that
-    reaches its scan. An empty feed counts as one empty delivery, so that its target gets created.
+    Only a count per load is collected. Each delivery is a filter on the feed that reaches its scan.
+    An empty feed counts as one empty delivery, so that its target gets created.
     """
-    named = feed.select(quote(column))
-    data_type = named.schema[0].dataType
-    values = [value for (value,) in named.distinct().collect()] or [None]
-    values.sort(key=lambda value: (value is not None, value))
-    conditions = (f"{quote(column)} <=> {value_literal(value, data_type)}" for value in values)
-    return [
-        Delivery(number, value, condition, feed.where(condition))
-        for number, (value, condition) in enumerate(zip(values, conditions, strict=True), start=1)
-    ]
+    counted = feed.groupBy(quote(column)).count()
+    sizes = dict(counted.collect()) or {None: 0}
+    found = []
+    for number, value in enumerate(sorted(sizes, key=lambda value: (value is not None, value)), start=1):
+        condition = f"{quote(column)} <=> {value_literal(value, counted.schema[0].dataType)}"
+        found.append(Delivery(number, value, sizes[value], condition, feed.where(condition)))
+    return found

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.errors import ConfigError
@@ -13,6 +13,7 @@ from tablecraft.functions.comparison import comparable_columns_sql
 from tablecraft.functions.sqltext import Names, as_names, column_list, quote, quote_all
 
 _OPEN_FILES_PER_TASK = 256
+_MIN_BUCKET_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -120,6 +121,17 @@ class Layout:
         return F.expr(f"pmod(hash({column_list(self.cluster_by)}), {self.buckets})")
 
 
+def layout_for_merges(spark: SparkSession, key: Names, expected_rows: int) -> Layout:
+    """Cluster a merge target on its key, so that merges never shuffle its rows, if it is large.
+
+    A small table stays plain: its buckets would be tiny files, or too few to keep all cores busy.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(partitions, expected_rows // _MIN_BUCKET_ROWS)
+    worthwhile = buckets >= min(partitions, spark.sparkContext.defaultParallelism)
+    return Layout(cluster_by=key, buckets=buckets) if worthwhile else Layout()
+
+
 def with_file_places(stored: DataFrame) -> DataFrame:
     """Add where each row of a table lies: its ``bucket``, if any, ``file_name`` and ``pos`` from 0."""
     # Spark ends the name of a bucket's file with an underscore and the bucket's number.

@@ -26,6 +26,9 @@ from tablecraft.tables.relation import Relation
 
 WRITTEN_AT = "tablecraft.written_at"
 
+# Without this, Spark leaves a hot key in one task whenever splitting it would cost another shuffle.
+_SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def written_at_property(partition: Partition = ()) -> str:
     """The property that holds a partition's last write time, or by default the whole table's."""
@@ -145,7 +148,7 @@ class Table:
         rows = self.align(rows)
         if not distributed:
             rows = self.layout.distribute(rows)
-        scoped = self.layout.writer_settings()
+        scoped = _SPLIT_SKEWED_JOINS | self.layout.writer_settings()
         if overwrite and self.layout.partition_by:
             scoped |= self._keep_other_partitions()
         with settings(rows.sparkSession, scoped):
