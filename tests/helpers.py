@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablecraft import Relation, Schema
 
@@ -29,6 +33,18 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def frame(columns: str, *rows: Sequence) -> DataFrame:
+    """A small DataFrame in the tests' session."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return SparkSession.active().createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def day(number: int) -> datetime:
+    """Midnight on a day of January 2024."""
+    return datetime(2024, 1, number)
+
+
 def rows_of(source: DataFrame | Relation, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on how Spark ran."""
     frame = source.read() if isinstance(source, Relation) else source
@@ -48,6 +64,13 @@ def files_of(relation: Relation, containing: str = "") -> set[str]:
     return {path for path in relation.read().inputFiles() if containing in path}
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text. After the rows were collected, it shows how they really ran."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the columns, types and rows that the SQL gives over the same inputs."""
     expected = duck(folder).sql(sql).to_arrow_table()
