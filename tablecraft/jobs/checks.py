@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.jobs.inputs import CHANNELS, STATUSES, posted_usage
+from tablecraft.jobs.inputs import CHANNELS, STATUSES, member_extracts, posted_usage
 from tablecraft.operators import checks, volumes
 from tablecraft.operators.suite import (
     AcceptedValues,
@@ -19,7 +19,6 @@ from tablecraft.operators.suite import (
     run_checks,
     store_failures,
 )
-from tablecraft.sources.deliveries import deliveries
 from tablecraft.sources.parquet import read_input
 from tablecraft.tables.relation import Schema
 
@@ -93,7 +92,7 @@ def check_singular(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relations_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member rows in which the last extract differs from the one before it."""
     columns = ("member_id", "full_name", "tier", "balance", "tags")
-    *earlier, last = deliveries(read_input(spark, data_dir, "member_extracts"), "extracted_at")
+    *earlier, last = member_extracts(spark, data_dir)
     before = earlier[-1].rows if earlier else last.rows.where("false")
     return checks.differences(before.select(*columns), last.rows.select(*columns))
 

@@ -8,7 +8,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.jobs.inputs import READING_KEY, STATUSES, USAGE_DAY, merge_spec, reading_loads, usage_loads
+from tablecraft.jobs.inputs import (
+    BY_BATCH,
+    READING_KEY,
+    STATUSES,
+    USAGE_DAY,
+    reading_loads,
+    usage_loads,
+    with_text_column,
+)
 from tablecraft.operators import checks
 from tablecraft.operators.batches import load_checked, merge_and_summarise
 from tablecraft.operators.incremental import Cursor, load_incremental
@@ -21,6 +29,7 @@ from tablecraft.tables.definition import TableSpec
 from tablecraft.tables.layout import Layout
 from tablecraft.tables.relation import Relation, Schema
 
+USAGE_COLUMNS = ("usage_id", "row_id", "batch_no", "org_id", "status", "occurred_at", "amount")
 LAST_ROW_WINS = Merge("usage_id", latest_by="row_id")
 NEWER_THAN_STORED = Cursor("occurred_at")
 
@@ -46,23 +55,22 @@ def incremental_partition_overwrite(spark: SparkSession, data_dir: str) -> DataF
 
 def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest row of every usage id, upserted batch by batch. The merge verifies the keys."""
-    columns = ("usage_id", "row_id", "batch_no", "org_id", "status", "occurred_at", "amount")
-    loads = usage_loads(spark, data_dir)
-    target, spec = _new_target(spark, "latest_usage"), merge_spec(loads, "usage_id")
-    for load in loads:
-        rows = load.rows.select(*columns, "meter", "quantity", "note")
-        load_incremental(latest_per_key(rows, "usage_id", "row_id"), target, Merge("usage_id"), spec)
-    return target.read()
+    columns = (*USAGE_COLUMNS, "meter", "quantity", "note")
+    target = _new_target(spark, "latest_usage")
+    for load in usage_loads(spark, data_dir):
+        latest = latest_per_key(load.rows.select(*columns), "usage_id", "row_id")
+        load_incremental(latest, target, Merge("usage_id"), BY_BATCH)
+    return target.read().select(*columns)
 
 
 def incremental_merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reading per day, site, organisation and meter, upserted delivery by delivery."""
-    loads = reading_loads(spark, data_dir)
-    target, spec = _new_target(spark, "latest_readings"), merge_spec(loads, READING_KEY)
-    for load in loads:
-        rows = load.rows.select(*READING_KEY, "row_id", "delivered_at", "units")
-        load_incremental(rows, target, Merge(READING_KEY, latest_by="row_id"), spec)
-    return target.read()
+    columns = (*READING_KEY, "row_id", "delivered_at", "units")
+    by_delivery = TableSpec(Layout(partition_by="delivered_at"))
+    target = _new_target(spark, "latest_readings")
+    for load in reading_loads(spark, data_dir):
+        load_incremental(load.rows.select(*columns), target, Merge(READING_KEY, latest_by="row_id"), by_delivery)
+    return target.read().select(*columns)
 
 
 def incremental_merge_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +94,11 @@ def incremental_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame
 
 def incremental_lookback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest usage, where each run reaches back 72 hours from the newest stored row."""
-    columns = ("usage_id", "row_id", "batch_no", "org_id", "status", "occurred_at", "amount")
     cursor = Cursor("occurred_at", lookback=timedelta(hours=72))
-    loads = usage_loads(spark, data_dir)
-    target, spec = _new_target(spark, "latest_usage"), merge_spec(loads, "usage_id")
-    for load in loads:
-        load_incremental(load.rows.select(*columns), target, LAST_ROW_WINS, spec, cursor=cursor)
-    return target.read()
+    target = _new_target(spark, "latest_usage")
+    for load in usage_loads(spark, data_dir):
+        load_incremental(load.rows.select(*USAGE_COLUMNS), target, LAST_ROW_WINS, BY_BATCH, cursor=cursor)
+    return target.read().select(*USAGE_COLUMNS)
 
 
 def incremental_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +123,12 @@ def incremental_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest usage from a source that starts to send ``channel`` with batch 4."""
     columns = ("usage_id", "row_id", "batch_no", "amount")
-    loads = usage_loads(spark, data_dir)
-    spec = replace(merge_spec(loads, "usage_id"), column_comments={"channel": "How the usage was reported"})
+    spec = replace(BY_BATCH, column_comments={"channel": "How the usage was reported"})
     target = _new_target(spark, "latest_usage")
-    for load in loads:
+    for load in usage_loads(spark, data_dir):
         sent = (*columns, "channel") if (load.value or 0) >= 4 else columns
         load_incremental(load.rows.select(*sent), target, LAST_ROW_WINS, spec)
-    stored = target.read()
-    return stored if "channel" in stored.columns else stored.selectExpr("*", "string(NULL) channel")
+    return with_text_column(target.read(), "channel").select(*columns, "channel")
 
 
 def incremental_daily_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +179,7 @@ def checked_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for load in deliveries(usage, "batch_no"):
         flagged = checks.flag_orphans(load.rows, "org_id", orgs, "org_is_unknown")
         judged = checks.first_failure(flagged, tests).drop("org_is_unknown")
-        load_checked(judged, target, LAST_ROW_WINS, quarantine=quarantine, row_key="row_id")
+        load_checked(judged, target, LAST_ROW_WINS, BY_BATCH, quarantine=quarantine, row_key="row_id")
     fates = (
         usage.selectExpr(*identity, "NULL AS outcome")
         .union(quarantine.read().select(*identity, "reason"))

@@ -13,12 +13,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.functions.sqltext import Names
 from tablecraft.operators.keys import latest_per_key
 from tablecraft.sources.deliveries import Delivery, deliveries
 from tablecraft.sources.parquet import read_input
 from tablecraft.tables.definition import TableSpec
-from tablecraft.tables.layout import layout_for_merges
+from tablecraft.tables.layout import Layout
 
 # When the nightly jobs run, and when the warehouse's listing was taken.
 NIGHTLY_RUN = datetime(2024, 3, 5, 2)
@@ -31,6 +30,9 @@ ARRIVAL_ORDER = ("batch_no", "row_id")
 READING_KEY = ("ds", "site", "org_id", "meter")
 USAGE_DAY = "date(occurred_at) AS usage_day"
 
+# Corrections concern recent rows, so a merge into this layout leaves the older batches' files alone.
+BY_BATCH = TableSpec(Layout(partition_by="batch_no"))
+
 
 def usage_loads(spark: SparkSession, data_dir: str) -> list[Delivery]:
     """The usage batches in the order of their arrival."""
@@ -39,12 +41,12 @@ def usage_loads(spark: SparkSession, data_dir: str) -> list[Delivery]:
 
 def reading_loads(spark: SparkSession, data_dir: str) -> list[Delivery]:
     """The deliveries of daily readings, oldest first."""
-    return deliveries(read_input(spark, data_dir, "daily_readings"), "delivered_at")
+    return deliveries(read_input(spark, data_dir, "daily_readings"), "delivered_at", rising_id="row_id")
 
 
-def merge_spec(loads: list[Delivery], key: Names) -> TableSpec:
-    """The layout for a table that all these loads will be merged into."""
-    return TableSpec(layout_for_merges(loads[0].rows.sparkSession, key, sum(load.size for load in loads)))
+def member_extracts(spark: SparkSession, data_dir: str) -> list[Delivery]:
+    """The member extracts as they were taken, oldest first."""
+    return deliveries(read_input(spark, data_dir, "member_extracts"), "extracted_at", rising_id="row_id")
 
 
 def posted_usage(usage: DataFrame, *columns: str) -> DataFrame:
@@ -62,5 +64,9 @@ def one_row_per_member(extract: DataFrame, *columns: str) -> DataFrame:
 
 def member_loads(spark: SparkSession, data_dir: str, *columns: str) -> list[Delivery]:
     """The member extracts, oldest first, each with one row per member."""
-    extracts = deliveries(read_input(spark, data_dir, "member_extracts"), "extracted_at")
-    return [replace(each, rows=one_row_per_member(each.rows, *columns)) for each in extracts]
+    return [replace(each, rows=one_row_per_member(each.rows, *columns)) for each in member_extracts(spark, data_dir)]
+
+
+def with_text_column(stored: DataFrame, name: str) -> DataFrame:
+    """A table whose loads ended before its source began to send a column has null for it."""
+    return stored if name in stored.columns else stored.selectExpr("*", f"string(NULL) AS {name}")

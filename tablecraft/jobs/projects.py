@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.jobs.inputs import NIGHTLY_RUN
+from tablecraft.jobs.inputs import BY_BATCH, NIGHTLY_RUN
 from tablecraft.jobs.seeds import CONTACTS, contact_files
 from tablecraft.operators import checks
 from tablecraft.operators.incremental import Cursor
@@ -50,7 +50,8 @@ def usage_project(spark: SparkSession, data_dir: str) -> Project:
             "latest_usage",
             SqlModel("SELECT usage_id, row_id, batch_no, org_id, status, amount FROM {{ usage_batches }}"),
             Merge("usage_id", latest_by="row_id"),
-            cursor=Cursor("batch_no"),
+            BY_BATCH,
+            cursor=Cursor("batch_no", lookback=0),
             batches="batch_no",
         ),
         ViewNode(

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.jobs.snapshots import VALIDITY, with_last_initial
+from tablecraft.jobs.inputs import with_text_column
+from tablecraft.jobs.snapshots import VALIDITY
 from tablecraft.operators.keys import latest_per_key
 from tablecraft.operators.seeds import BadValue, Seed, infer_types, load_records, load_seed
 from tablecraft.operators.snapshots import run_snapshot
@@ -75,7 +76,7 @@ def seed_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     states = []
     for load_no, revision in enumerate((1, 2, 2, 3), start=1):
         load_seed(folders[revision], target, CONTACTS, full_refresh=revision == 3)
-        state = with_last_initial(target.read()).selectExpr(f"{load_no} AS load_no", "*")
+        state = with_text_column(target.read(), "last_initial").selectExpr(f"{load_no} AS load_no", "*")
         states.append(cut_lineage(state))
     return reduce(DataFrame.union, states)
 
@@ -93,7 +94,7 @@ def seed_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         folder = contact_files(archive, revision.value or 0, in_order=True)
         load_seed(folder, contacts, CONTACTS, full_refresh=True, position_column="position")
         run_snapshot(latest_per_key(contacts.read(), "id", "position").drop("position"), history, snapshot)
-    return with_last_initial(history.read()).select("id", "name", "last_initial", *VALIDITY)
+    return with_text_column(history.read(), "last_initial").select("id", "name", "last_initial", *VALIDITY)
 
 
 def seed_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:

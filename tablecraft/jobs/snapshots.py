@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.temporal import date_part
-from tablecraft.jobs.inputs import NIGHTLY_RUN, READING_KEY, member_loads, reading_loads
+from tablecraft.jobs.inputs import (
+    NIGHTLY_RUN,
+    READING_KEY,
+    member_extracts,
+    member_loads,
+    reading_loads,
+    with_text_column,
+)
 from tablecraft.operators.history import missed_changes
 from tablecraft.operators.keys import latest_per_key
 from tablecraft.operators.models import build_table
-from tablecraft.operators.snapshots import run_snapshot
+from tablecraft.operators.snapshots import CLOSED_ON, run_snapshot
 from tablecraft.operators.versioning import ALL_COLUMNS, Snapshot, SourceKeys, change_set
 from tablecraft.sources.deliveries import Delivery, deliveries
 from tablecraft.sources.parquet import read_input
@@ -55,7 +62,7 @@ def snapshot_check_all_run(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("org_id", "full_name", "tier", "balance", "updated_at", "last_initial")
     snapshot = Snapshot("member_id", check=ALL_COLUMNS, source_keys=SourceKeys.UNIQUE)
     loads = _sent_in(member_loads(spark, data_dir, *columns), "last_initial", first_run=3)
-    history = with_last_initial(_history_of(spark, loads, snapshot))
+    history = with_text_column(_history_of(spark, loads, snapshot), "last_initial")
     return history.select("member_id", *columns, *VALIDITY)
 
 
@@ -93,7 +100,7 @@ def snapshot_schema_change_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member history of a source that gains ``last_initial`` in run 3 and loses ``tier`` in run 5."""
     loads = member_loads(spark, data_dir, "full_name", "updated_at", "tier", "last_initial")
     loads = _sent_in(_sent_in(loads, "last_initial", first_run=3), "tier", last_run=4)
-    history = with_last_initial(_history_of(spark, loads, MEMBERS_BY_TIME))
+    history = with_text_column(_history_of(spark, loads, MEMBERS_BY_TIME), "last_initial")
     return history.select("member_id", "full_name", "tier", "last_initial", *VALIDITY)
 
 
@@ -148,7 +155,7 @@ def snapshot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history started from the first extract as it is, keyed by an expression over two columns."""
-    first = deliveries(read_input(spark, data_dir, "member_extracts"), "extracted_at")[0]
+    first = member_extracts(spark, data_dir)[0]
     first = replace(first, rows=first.rows.select("org_id", "member_id", "full_name", "updated_at"))
     snapshot = Snapshot("concat(org_id, '-', member_id)", "updated_at", source_keys=SourceKeys.ANY)
     return _history_of(spark, [first], snapshot)
@@ -167,26 +174,20 @@ def snapshot_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest activity at the end of every week, and when it was superseded.
 
     A run gets only that week's events, not a full copy: users without any keep their open version.
+    Most versions last only a week, so closed ones go to partitions that later runs do not rewrite.
     """
     events = read_input(spark, data_dir, "events").where("ts IS NOT NULL")
     order = ("ts", "event_id", "event_type", "value")
-    events = events.selectExpr("user_id", *order, "trunc(date(ts), 'WEEK') AS week")
+    events = events.selectExpr("user_id", *order, "CAST(next_day(date(ts), 'MON') AS timestamp_ntz) AS week_end")
     loads = (
-        replace(week, value=None, rows=latest_per_key(week.rows.drop("week"), "user_id", order))
-        for week in deliveries(events, "week")
+        replace(week, rows=latest_per_key(week.rows.drop("week_end"), "user_id", order))
+        for week in deliveries(events, "week_end")
     )
     snapshot = Snapshot("user_id", updated_at="ts", source_keys=SourceKeys.UNIQUE)
-    history = _history_of(spark, loads, snapshot)
+    history = _history_of(spark, loads, snapshot, TableSpec(Layout(partition_by=CLOSED_ON)))
     return history.select("scd_id", "user_id", "event_id", "event_type", "value", *VALIDITY)
 
 
-def with_last_initial(history: DataFrame) -> DataFrame:
-    """A history that ended before ``last_initial`` was first sent has null for it."""
-    if "last_initial" in history.columns:
-        return history
-    return history.selectExpr("*", "string(NULL) AS last_initial")
-
-
 def _history_of(
     spark: SparkSession, loads: Iterable[Delivery], snapshot: Snapshot, spec: TableSpec = NO_SPEC
 ) -> DataFrame:

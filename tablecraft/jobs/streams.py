@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 from tablecraft.jobs.inputs import (
     ARRIVAL_ORDER,
+    BY_BATCH,
     STATUSES,
     USAGE_DAY,
-    merge_spec,
+    member_extracts,
     one_row_per_member,
     usage_loads,
 )
 from tablecraft.jobs.snapshots import MEMBERS_BY_TIME, VALIDITY
 from tablecraft.operators import checks
 from tablecraft.operators.strategies import AppendNew, Merge
-from tablecraft.sources.deliveries import Delivery, deliveries
+from tablecraft.sources.deliveries import Delivery
 from tablecraft.sources.parquet import read_input
 from tablecraft.streaming.files import replay
 from tablecraft.streaming.sinks import IncrementalSink, SnapshotSink, TotalsSink
@@ -51,10 +52,9 @@ def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         usage_id bigint, row_id bigint, batch_no int, org_id bigint, status string, amount decimal(12,2)
     """
     target = Schema.scratch(spark, "streams")["latest_usage"]
-    loads = usage_loads(spark, data_dir)
-    newest_wins = Merge("usage_id", latest_by=ARRIVAL_ORDER, only_newer=True)
-    replay(_waves(loads), declared, IncrementalSink(target, newest_wins, merge_spec(loads, "usage_id")))
-    return target.read()
+    sink = IncrementalSink(target, Merge("usage_id", latest_by=ARRIVAL_ORDER, only_newer=True), BY_BATCH)
+    replay(_waves(usage_loads(spark, data_dir)), declared, sink)
+    return target.read().select("usage_id", "row_id", "batch_no", "org_id", "status", "amount")
 
 
 def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +71,7 @@ def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         extracted_at="extracted_at",
         source=lambda extract: one_row_per_member(extract, *columns, "updated_at"),
     )
-    extracts = deliveries(read_input(spark, data_dir, "member_extracts"), "extracted_at")
-    replay(_waves(extracts), declared, sink)
+    replay(_waves(member_extracts(spark, data_dir)), declared, sink)
     return target.read().select("member_id", *columns, *VALIDITY)
 
 

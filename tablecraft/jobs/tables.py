@@ -13,12 +13,12 @@ from tablecraft.operators.profiling import with_range_number
 from tablecraft.operators.sql_models import SqlModel
 from tablecraft.operators.strategies import Merge, Overwrite
 from tablecraft.session import report_frame
-from tablecraft.sources.deliveries import deliveries
 from tablecraft.sources.parquet import read_input
+from tablecraft.tables.buckets import buckets_if_balanced, with_file_places
 from tablecraft.tables.definition import TableSpec
 from tablecraft.tables.docs import data_dictionary, persist_metadata
 from tablecraft.tables.inserts import create_table_like, insert_into, insert_overwrite
-from tablecraft.tables.layout import Layout, PartitionColumn, SortKey, with_file_places
+from tablecraft.tables.layout import Layout, PartitionColumn, SortKey
 from tablecraft.tables.lifecycle import expire
 from tablecraft.tables.publishing import require_table
 from tablecraft.tables.relation import Schema
@@ -35,9 +35,9 @@ def create_like_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     described = TableSpec(column_comments={"balance": "Prepaid credit that is left"})
     create_table_like(extracts.select(*columns), template, described)
     create_table_like(template, archive)
-    first = deliveries(extracts, "extracted_at")[0]
-    insert_into(first.rows.select(*reversed(columns)), archive)
-    insert_into(extracts.where(f"NOT ({first.condition})"), archive)
+    is_first = F.col("extracted_at") == extracts.agg(F.min("extracted_at")).scalar()
+    insert_into(extracts.where(is_first).select(*reversed(columns)), archive)
+    insert_into(extracts.where(~is_first), archive)
     return archive.read()
 
 
@@ -91,7 +91,10 @@ def layout_range_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_join_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, revenue and last shipment per order. Both inputs are clustered, so it needs no shuffle."""
+    """Lines, revenue and last shipment per order, from two tables that are clustered on the order key.
+
+    They are joined bucket by bucket without a shuffle, unless a bucket has outgrown a single task.
+    """
     schema = Schema.scratch(spark, "tables")
 
     def clustered(name: str, key: str, *columns: str) -> DataFrame:
@@ -109,7 +112,8 @@ def clustered_join_model(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = orders.join(per_order, F.expr("o_orderkey = l_orderkey"), "left").selectExpr(
         "o_orderkey", "o_custkey", "coalesce(n_lines, 0) AS n_lines", "revenue", "last_shipped"
     )
-    build_table(totals, schema["order_totals"])
+    with buckets_if_balanced(orders, lines):
+        build_table(totals, schema["order_totals"])
     return schema["order_totals"].read()
 
 

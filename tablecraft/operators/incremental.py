@@ -14,7 +14,7 @@ from tablecraft.functions.sqltext import quote, value_literal
 from tablecraft.operators.contracts import Contract
 from tablecraft.operators.models import model_rows
 from tablecraft.operators.sql_models import Query
-from tablecraft.operators.strategies import PartitionChanges, Strategy
+from tablecraft.operators.strategies import Strategy
 from tablecraft.session import reused, run_time
 from tablecraft.tables.definition import NO_SPEC, VIEW, TableSpec
 from tablecraft.tables.docs import persist_metadata
@@ -22,6 +22,7 @@ from tablecraft.tables.evolution import evolve, retyped_columns, widen_columns
 from tablecraft.tables.publishing import rebuild, recover
 from tablecraft.tables.relation import Relation
 from tablecraft.tables.table import Table
+from tablecraft.tables.upserts import PartitionChanges
 
 
 class SchemaChange(StrEnum):
@@ -48,7 +49,7 @@ class Cursor:
     lookback: timedelta | int | None = None
 
     def admit(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Filter ``rows`` by a literal, which lets their scan skip the files of earlier loads."""
+        """Filter ``rows`` by the mark as a literal, which Spark can push down to their scan."""
         name = quote(self.column)
         greatest = stored.selectExpr(f"max({name})")
         [(mark,)] = greatest.collect()

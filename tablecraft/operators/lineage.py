@@ -17,6 +17,8 @@ from tablecraft.session import cut_lineage_and_measure
 
 # Rows of at most three numbers are broadcast up to this count, some 30 MB, and shuffled beyond it.
 _BROADCAST_ROWS = 500_000
+# What earlier hops found is fused this often, so that a deep walk does not reread ever more pieces.
+_HOPS_PER_COMPACTION = 12
 
 
 def build_levels(relations: DataFrame, refs: DataFrame) -> DataFrame:
@@ -94,19 +96,21 @@ def _spread(direct: DataFrame, refs: DataFrame) -> DataFrame:
             F.expr("bit_or(shiftleft(1L, int(upstream_id & 63))) AS bits")
         )
     )
-    hops = [frontier]
+    hops, known = [frontier], frontier
     while count and edge_count:
         passed = frontier.toDF("upstream_id", "word", "bits")
         offered = edges.join(_if_small(passed, count) or passed, "upstream_id")
-        known = reduce(DataFrame.union, hops).selectExpr("relation_id", "word", "0L", "bits")
         frontier, count = _keep(
             offered.selectExpr("reader AS relation_id", "word", "bits AS offered", "0L AS known")
-            .union(known)
+            .union(known.selectExpr("relation_id", "word", "0L", "bits"))
             .groupBy("relation_id", "word")
             .agg(F.expr("bit_or(offered) & ~bit_or(known) AS bits"))
             .where("bits != 0")
         )
         hops.append(frontier)
+        known = known.union(frontier)
+        if len(hops) % _HOPS_PER_COMPACTION == 0:
+            known, _ = _keep(known.groupBy("relation_id", "word").agg(F.expr("bit_or(bits) AS bits")))
     numbered = (rows.selectExpr("*", f"{number} AS hops") for number, rows in enumerate(hops, 1))
     return reduce(DataFrame.union, numbered)
 

@@ -29,27 +29,21 @@ def column_profile(rows: DataFrame, columns: Names, by: str) -> DataFrame:
 
     Rows with ``is_total`` cover the whole table. They are merged from the same sketches.
     """
-    names = as_names(columns)
-    summaries, stacked = [F.expr("count(*) AS n_rows")], []
-    for place, name in enumerate(names):
-        value = comparable_sql(quote(name), rows.schema[name].dataType)
-        hashed = f"if({quote(name)} IS NULL, NULL, xxhash64({value}))"
-        summaries.append(F.expr(f"count_if({quote(name)} IS NULL) AS nulls{place}"))
-        summaries.append(F.expr(f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}) AS seen{place}"))
-        stacked.append(f"{text_literal(name)}, nulls{place}, seen{place}")
-    per_column = f"stack({len(names)}, {', '.join(stacked)}) AS (column_name, n_nulls, seen)"
-    return (
-        rows.groupBy(quote(by), _task_group())
-        .agg(*summaries)
-        .selectExpr(quote(by), "n_rows", per_column)
-        .groupingSets([[quote(by), "column_name"], ["column_name"]], quote(by), "column_name")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(n_nulls) AS n_nulls"),
-            F.expr("hll_sketch_estimate(hll_union_agg(seen)) AS approx_distinct"),
-            F.expr(f"grouping({quote(by)}) = 1 AS is_total"),
-        )
-    )
+    sketched, merged, stacked = ["count(*) AS n_rows"], ["coalesce(sum(n_rows), 0) AS n_rows"], []
+    for place, name in enumerate(as_names(columns)):
+        nulls, seen = f"_nulls{place}", f"_seen{place}"
+        hashed = f"xxhash64({comparable_sql(quote(name), rows.schema[name].dataType)})"
+        sketched += [
+            f"count_if({quote(name)} IS NULL) AS {nulls}",
+            f"hll_sketch_agg(if({quote(name)} IS NULL, NULL, {hashed}), {_DISTINCT_SKETCH_BITS}) AS {seen}",
+        ]
+        merged += [f"coalesce(sum({nulls}), 0) AS {nulls}", f"hll_union_agg({seen}) AS {seen}"]
+        stacked.append(f"{text_literal(name)}, n_rows, {nulls}, hll_sketch_estimate({seen})")
+    per_task_group = rows.groupBy(quote(by), _task_group()).agg(*map(F.expr, sketched))
+    groups = per_task_group.groupBy(quote(by)).agg(*map(F.expr, merged))
+    total = groups.selectExpr("NULL", *merged, "true")
+    per_column = f"stack({len(stacked)}, {', '.join(stacked)}) AS (column_name, n_rows, n_nulls, approx_distinct)"
+    return groups.selectExpr("*", "false AS is_total").union(total).selectExpr(quote(by), per_column, "is_total")
 
 
 def heavy_values(rows: DataFrame, columns: Names, share: float = 0.01) -> DataFrame:

@@ -33,6 +33,7 @@ from tablecraft.tables.publishing import (
     log_step,
     open_table,
     rebuild,
+    replace_in_place,
     replace_rows,
     stage_changes,
 )
@@ -44,6 +45,9 @@ log = logging.getLogger(__name__)
 # Marks a history that was started from unique keys, and so has one open version per key at most.
 UNIQUE_KEYS = "tablecraft.unique_keys"
 
+# A partition column that a history's layout may ask for: the day of the run that closed a version.
+CLOSED_ON = "scd_closed_on"
+
 
 @dataclass(frozen=True)
 class ChangeCounts:
@@ -70,6 +74,9 @@ def run_snapshot(
     table. A column that the source has lost stays, and is null in new versions. Repeating a run,
     whole or after a stop, changes nothing more. ``on_step`` is called with ``staged`` and ``merged``.
 
+    Closing a version rewrites its partition, or all of an unpartitioned history. Partitioning a long
+    history by ``CLOSED_ON`` sets its closed versions aside for good, so that runs rewrite open ones only.
+
     Returns:
         The staged changes by type, or ``None`` from the run that creates the history.
     """
@@ -78,9 +85,7 @@ def run_snapshot(
     with model_rows(target.spark, source) as rows:
         snapshot.validate(rows)
         if table is None:
-            versions = first_versions(rows, snapshot, now)
-            origin = {} if snapshot.source_keys == SourceKeys.ANY else {UNIQUE_KEYS: "true"}
-            rebuild(versions, target, spec.define(versions).with_properties(origin), now)
+            _create_history(rows, target, snapshot, spec, now)
             return None
         sound = UNIQUE_KEYS in table.definition.properties
         changes = change_set(rows, table.read(), snapshot, now, one_open_per_key=sound)
@@ -101,6 +106,14 @@ def _open_history(target: Relation) -> Table | None:
     return table
 
 
+def _create_history(source: DataFrame, target: Relation, snapshot: Snapshot, spec: TableSpec, now: datetime) -> None:
+    versions = first_versions(source, snapshot, now)
+    if CLOSED_ON in spec.layout.partition_names:
+        versions = versions.selectExpr("*", f"date(NULL) AS {CLOSED_ON}")
+    origin = {} if snapshot.source_keys == SourceKeys.ANY else {UNIQUE_KEYS: "true"}
+    rebuild(versions, target, spec.define(versions).with_properties(origin), now)
+
+
 def _stage(changes: DataFrame, target: Relation) -> tuple[Table, ChangeCounts]:
     """Write the change set, and count its rows on their way to the files."""
     counted = Observation()
@@ -119,9 +132,18 @@ def _merge(table: Table, changes: DataFrame, counts: ChangeCounts, now: datetime
     elif not table.layout.partition_by:
         replace_rows(table, apply_changes(history, changes), now)
     else:
-        # A version closes where it is stored, which need not be where its successor goes.
-        closing = history.where("valid_to IS NULL").join(closings(changes), "scd_id", "left_semi")
-        with reused(table.align(new_versions(history, changes))) as added:
-            touched = table.partitions_of(added.unionByName(closing))
-            rows = close_versions(table.read(touched), changes).unionByName(added)
-            table.overwrite_partitions(rows, now, partitions=touched)
+        _merge_partitions(table, changes, now)
+
+
+def _merge_partitions(table: Table, changes: DataFrame, now: datetime) -> None:
+    history = table.read()
+    # A version closes where it is stored, which need not be where its successor goes.
+    closing = history.where("valid_to IS NULL").join(closings(changes), "scd_id", "left_semi")
+    if CLOSED_ON in table.layout.partition_names:
+        closing = closing.withColumn(CLOSED_ON, F.expr(f"explode(array(NULL, DATE '{now.date()}'))"))
+    with reused(table.align(new_versions(history, changes))) as added:
+        touched = table.partitions_of(added.unionByName(closing))
+        kept = close_versions(table.read(touched), changes)
+        if CLOSED_ON in table.layout.partition_names:
+            kept = kept.withColumn(CLOSED_ON, F.expr(f"if(valid_to IS NULL, NULL, DATE '{now.date()}')"))
+        replace_in_place(table, kept.unionByName(added), touched, now)

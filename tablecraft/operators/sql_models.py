@@ -22,6 +22,7 @@ from tablecraft.sources.parquet import ParquetSource
 from tablecraft.tables.relation import Relation
 
 _INPUT = re.compile(r"\{\{\s*([A-Za-z_]\w*)\s*\}\}")
+_VARIABLE = re.compile(r":(\w+)")
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class Query:
 
     def run(self, spark: SparkSession, prefix: str = "") -> DataFrame:
         """Hand the SQL to Spark under its settings, after ``prefix`` if one is given."""
-        args = {name: _parameter(value) for name, value in self.variables.items()}
+        used = set(_VARIABLE.findall(self.text))
+        args = {name: _parameter(value) for name, value in self.variables.items() if name in used}
         try:
             for name, rows in self.frames.items():
                 # Dropping a view uncaches its plan, so it must not be the caller's very plan.

@@ -13,17 +13,8 @@ from tablecraft.errors import ConfigError
 from tablecraft.functions.sqltext import Names, as_names, column_list, quote, quote_all
 from tablecraft.operators.keys import latest_per_key, require_unique_keys
 from tablecraft.tables.inserts import overwrite
-from tablecraft.tables.partitions import Partition, partition_sql
-from tablecraft.tables.publishing import replace_rows
 from tablecraft.tables.table import Table
-
-
-@dataclass(frozen=True)
-class PartitionChanges:
-    """The partitions that a merge wrote anew, and those that it left without rows and dropped."""
-
-    rewritten: frozenset[Partition]
-    dropped: frozenset[Partition]
+from tablecraft.tables.upserts import PartitionChanges, replace_keys
 
 
 class Strategy(ABC):
@@ -94,9 +85,8 @@ class Overwrite(Strategy):
 class Merge(Strategy):
     """Upsert: a batch row replaces the stored row of its key whole, or is inserted.
 
-    Parquet files cannot be changed, so a merge rewrites the partitions that gain or lose a row,
-    or all of an unpartitioned table. Stored rows are not shuffled if the batch's keys are few
-    enough to broadcast, or if the table is hash-clustered on the key.
+    A merge rewrites the partitions that gain or lose a row, or all of an unpartitioned table. If a
+    table has no natural partitions, the load that brought each row makes a good one.
 
     Attributes:
         key: The columns that identify a row.
@@ -127,7 +117,7 @@ class Merge(Strategy):
             return latest
         rank = f"struct({column_list(self.latest_by)})"
         stored = table.read().selectExpr(*quote_all(self.key), f"{rank} AS _stored_rank")
-        ranked = latest.join(stored, self._key_names, "left")
+        ranked = latest.join(stored, list(as_names(self.key)), "left")
         return ranked.where(f"_stored_rank IS NULL OR {rank} > _stored_rank").drop("_stored_rank")
 
     def validate(self, batch: DataFrame) -> None:
@@ -138,48 +128,4 @@ class Merge(Strategy):
         return batch.where(f"({self.delete_when}) IS NOT TRUE") if self.delete_when else batch
 
     def apply(self, batch: DataFrame, table: Table, now: datetime) -> PartitionChanges | None:
-        arriving = table.align(self.rows_to_store(batch))
-        keys = table.align(batch).select(*quote_all(self.key))
-        colocated = table.layout.cluster_by == as_names(self.key)
-        if colocated:
-            arriving = table.layout.distribute(arriving)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return stored.join(keys, self._key_names, "left_anti").unionByName(arriving)
-
-        if not table.layout.partition_by:
-            if not batch.isEmpty():
-                replace_rows(table, merged(table.read()), now, distributed=colocated)
-            return None
-        changes = self._changed_partitions(table, keys, arriving)
-        if rewritten := changes.rewritten:
-            rows = merged(table.read(rewritten))
-            table.overwrite_partitions(rows, now, partitions=rewritten, distributed=colocated)
-        table.drop_partitions(changes.dropped)
-        return changes
-
-    @property
-    def _key_names(self) -> list[str]:
-        return list(as_names(self.key))
-
-    def _changed_partitions(
-        self, table: Table, keys: DataFrame, arriving: DataFrame
-    ) -> PartitionChanges:
-        """Find, from the key and partition columns alone, where rows will come and go."""
-        names = table.layout.partition_names
-        columns = quote_all(names)
-        stored = (
-            table.read()
-            .join(keys.selectExpr("*", "true AS _matched"), self._key_names, "left")
-            .selectExpr(*columns, "_matched IS NOT NULL AS _changes", "_matched IS NULL AS _stays")
-        )
-        changed = (
-            stored.union(arriving.selectExpr(*columns, "true", "true"))
-            .groupBy(*columns)
-            .agg(F.expr("bool_or(_changes) AS _changes"), F.expr("bool_or(_stays) AS _stays"))
-            .where("_changes")
-            .selectExpr(partition_sql(names), "_stays")
-            .collect()
-        )
-        rewritten = frozenset(tuple(partition) for partition, has_rows in changed if has_rows)
-        return PartitionChanges(rewritten, frozenset(tuple(p) for p, _ in changed) - rewritten)
+        return replace_keys(table, batch.select(*quote_all(self.key)), self.rows_to_store(batch), now)

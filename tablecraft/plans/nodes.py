@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass, field
+from dataclasses import KW_ONLY, dataclass, field, replace
 from datetime import datetime
 from typing import Any, ClassVar
 
@@ -19,9 +19,10 @@ from tablecraft.operators.snapshots import run_snapshot
 from tablecraft.operators.sql_models import Input, Query, SqlModel
 from tablecraft.operators.strategies import Strategy
 from tablecraft.operators.versioning import Snapshot
+from tablecraft.session import cut_lineage
 from tablecraft.sources.deliveries import deliveries
 from tablecraft.tables.definition import NO_SPEC, TableSpec
-from tablecraft.tables.relation import Schema
+from tablecraft.tables.relation import Relation, Schema
 
 # The input name under which hooks and incremental filters see their own node's relation.
 THIS = "this"
@@ -67,12 +68,17 @@ class Run:
 
 @dataclass(frozen=True)
 class Node(ABC):
-    """A named piece of a project, with SQL statements to run before and after it."""
+    """A named piece of a project, with SQL statements to run before and after it.
+
+    It is stored under its name in the run's schema, unless ``alias`` or ``schema`` say otherwise.
+    """
 
     kind: ClassVar[str]
 
     name: str
     _: KW_ONLY
+    alias: str | None = None
+    schema: str | None = None
     tags: Names = ()
     pre_hooks: Names = ()
     post_hooks: Names = ()
@@ -83,9 +89,12 @@ class Node(ABC):
         hooks = "\n".join([*as_names(self.pre_hooks), *as_names(self.post_hooks)])
         return tuple(name for name in SqlModel(hooks).input_names if name != THIS)
 
+    def target(self, run: Run) -> Relation:
+        return replace(run.schema, name=self.schema or run.schema.name)[self.alias or self.name]
+
     def output(self, run: Run) -> Input:
         """What other nodes read under this node's name."""
-        return run.schema[self.name]
+        return self.target(run)
 
     @abstractmethod
     def build(self, run: Run) -> int | None:
@@ -106,11 +115,11 @@ class SeedNode(Node):
     def build(self, run: Run) -> int:
         return load_seed(
             self.path,
-            run.schema[self.name],
+            self.target(run),
             self.seed,
             self.spec,
             full_refresh=run.full_refresh,
-            quarantine=run.schema[self.quarantine] if self.quarantine else None,
+            quarantine=self.target(run).schema[self.quarantine] if self.quarantine else None,
             now=run.now,
         ).loaded
 
@@ -150,7 +159,7 @@ class ViewNode(ModelNode):
     count_rows: bool = False
 
     def build(self, run: Run) -> int | None:
-        target = run.schema[self.name]
+        target = self.target(run)
         build_view(run.bind(self.model), target, self.spec, contract=self.contract)
         return target.read().count() if self.count_rows else None
 
@@ -165,7 +174,7 @@ class TableNode(ModelNode):
     contract: Contract | None = None
 
     def build(self, run: Run) -> int:
-        target = run.schema[self.name]
+        target = self.target(run)
         build_table(run.bind(self.model), target, self.spec, contract=self.contract, now=run.now)
         return target.read().count()
 
@@ -190,14 +199,10 @@ class IncrementalNode(ModelNode):
     on_schema_change: SchemaChange | str = SchemaChange.EVOLVE
 
     def build(self, run: Run) -> int:
-        target = run.schema[self.name]
-        table = existing_table(target, full_refresh=run.full_refresh)
-        with model_rows(target.spark, run.bind(self.model)) as rows:
-            if table and self.incremental_filter:
-                newer = SqlModel("SELECT * FROM {{ _model }} WHERE " + self.incremental_filter)
-                rows = run.bind(newer, _model=rows, **{THIS: target}).run(target.spark)
-            if table and self.cursor:
-                rows = self.cursor.admit(rows, table.read())
+        target = self.target(run)
+        with model_rows(target.spark, run.bind(self.model)) as offered:
+            adding = existing_table(target, full_refresh=run.full_refresh)
+            rows = self._admitted(offered, target, run) if adding else offered
             batches = [each.rows for each in deliveries(rows, self.batches)] if self.batches else [rows]
             for place, batch in enumerate(batches):
                 load_incremental(
@@ -212,6 +217,16 @@ class IncrementalNode(ModelNode):
                 )
         return target.read().count()
 
+    def _admitted(self, rows: DataFrame, target: Relation, run: Run) -> DataFrame:
+        if self.cursor:
+            rows = self.cursor.admit(rows, target.read())
+        if not self.incremental_filter:
+            return rows
+        filtered = SqlModel("SELECT * FROM {{ _model }} WHERE " + self.incremental_filter)
+        rows = run.bind(filtered, _model=rows, **{THIS: target}).run(target.spark)
+        # The filter must see the table as it is now, not as the first of several batches leaves it.
+        return cut_lineage(rows) if self.batches else rows
+
 
 @dataclass(frozen=True)
 class SnapshotNode(ModelNode):
@@ -223,7 +238,7 @@ class SnapshotNode(ModelNode):
     spec: TableSpec = NO_SPEC
 
     def build(self, run: Run) -> int:
-        target = run.schema[self.name]
+        target = self.target(run)
         run_snapshot(run.bind(self.model), target, self.snapshot, self.spec, now=run.now)
         return target.read().count()
 
@@ -246,7 +261,7 @@ class CheckNode(ModelNode):
         return next(iter(self.input_names), None)
 
     def build(self, run: Run) -> int:
-        target = run.schema[self.name]
+        target = self.target(run)
         with model_rows(target.spark, run.bind(self.model)) as failures:
             if not self.store_failures:
                 return failures.count()

@@ -101,7 +101,7 @@ class Project:
         now: datetime | None = None,
         on_node: Callable[[Outcome], None] = log_outcome,
     ) -> RunReport:
-        """Build all nodes, or ``only`` those named, in dependency order, each under its own name.
+        """Build all nodes, or ``only`` those named, in dependency order.
 
         A node waits for the tests of what it reads. An error or a failed test skips what lies
         downstream and nothing else. Nodes that are left out are read as they stand. The clock is
@@ -168,11 +168,12 @@ class Project:
 
 
 def _take_turn(node: Node, run: Run, *, build: bool) -> Outcome:
-    this = {THIS: run.schema[node.name]}
+    this = {THIS: node.target(run)}
     n_rows = None
     try:
         run.inputs[node.name] = node.output(run)
         if build:
+            node.target(run).schema.create()
             run.execute(node.pre_hooks, **this)
             n_rows = node.build(run)
             run.execute(node.post_hooks, **this)

@@ -3,42 +3,44 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tablecraft.functions.sqltext import quote, value_literal
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One batch, extract or revision.
-
-    Attributes:
-        number: Its place in the feed, from 1.
-        value: The value that names it.
-        size: How many rows of the feed it has.
-        condition: The SQL condition that picks those rows.
-        rows: Its rows.
-    """
+    """One batch, extract or revision: its place from 1, the value that names it, and its rows."""
 
     number: int
     value: Any
-    size: int
-    condition: str
     rows: DataFrame
 
 
-def deliveries(feed: DataFrame, column: str) -> list[Delivery]:
+def deliveries(feed: DataFrame, column: str, rising_id: str | None = None) -> list[Delivery]:
     """One delivery per distinct value of ``column``, in ascending order with null first.
 
-    Only a count per load is collected. Each delivery is a filter on the feed that reaches its scan.
-    An empty feed counts as one empty delivery, so that its target gets created.
+    Only one row per load is collected, and each delivery is a filter on the feed. An empty feed
+    counts as one empty delivery, so that its target gets created.
+
+    Spark cannot skip Parquet row groups by a zone-less time. Where an integer column rises from
+    one delivery to the next, name it as ``rising_id``, and its range does the skipping instead.
     """
-    counted = feed.groupBy(quote(column)).count()
-    sizes = dict(counted.collect()) or {None: 0}
+    ids = quote(rising_id) if rising_id else "bigint(NULL)"
+    id_range = f"if(count({ids}) = count(*), struct(min({ids}), max({ids})), NULL)"
+    listed = feed.groupBy(quote(column)).agg(F.expr(id_range))
+    data_type = listed.schema[0].dataType
+    ranges = dict(listed.collect()) or {None: None}
     found = []
-    for number, value in enumerate(sorted(sizes, key=lambda value: (value is not None, value)), start=1):
-        condition = f"{quote(column)} <=> {value_literal(value, counted.schema[0].dataType)}"
-        found.append(Delivery(number, value, sizes[value], condition, feed.where(condition)))
+    for number, value in enumerate(sorted(ranges, key=lambda value: (value is not None, value)), start=1):
+        rows = feed.where(f"{quote(column)} <=> {value_literal(value, data_type)}")
+        if bounds := ranges[value]:
+            rows = rows.where(f"{ids} BETWEEN {bounds[0]} AND {bounds[1]}")
+        is_instant = value is not None and isinstance(data_type, TimestampType)
+        found.append(Delivery(number, value.astimezone(UTC) if is_instant else value, rows))
     return found

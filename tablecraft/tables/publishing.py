@@ -9,7 +9,7 @@ The steps are not one transaction, so a relation must have one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import datetime
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from tablecraft.errors import MissingRelationError, RelationKindError
 from tablecraft.session import run_time
 from tablecraft.tables.definition import VIEW, Definition, TableSpec
+from tablecraft.tables.partitions import Partition
 from tablecraft.tables.relation import Relation
 from tablecraft.tables.table import WRITTEN_AT, Table
 
@@ -29,7 +30,7 @@ BACKUP = "__tc_backup"
 CHANGES = "__tc_changes"
 WORK_SUFFIXES = (STAGING, BACKUP, CHANGES)
 
-# Set on a complete staging table once its rows are being copied over the target's.
+# Set on a complete staging table while its rows are being copied over the target's.
 _COPYING = "tablecraft.copying"
 
 Audit = Callable[[DataFrame], None]
@@ -118,12 +119,24 @@ def replace_rows(
         _record_full_write(write_staging(rows, table.relation, new, distributed=distributed), now)
         swap_in(table.relation, new, old)
     else:
-        plain = Definition(old.columns, old.layout)
-        staged = write_staging(rows, table.relation, plain, distributed=distributed)
-        table.record_write(staged.read(), now)
-        staged.relation.set_properties({_COPYING: "true"})
-        _copy_over(staged, table)
-        staged.relation.drop()
+        everything = table.partitions() if table.layout.partition_by else ()
+        replace_in_place(table, rows, everything, now)
+
+
+def replace_in_place(
+    table: Table, rows: DataFrame, partitions: Collection[Partition], now: datetime | None = None
+) -> None:
+    """Make ``rows`` the contents of the given partitions and of those that they fall in.
+
+    A direct overwrite is half the work, but can lose a partition if the application dies while it
+    commits. Here the rows are staged first, and recovery repeats the copy until it has succeeded.
+    """
+    staged = write_staging(rows, table.relation, Definition(table.definition.columns, table.layout))
+    staged.add_partitions(partitions)
+    table.record_write(staged.read(), now)
+    staged.relation.set_properties({_COPYING: "true"})
+    _copy_over(staged, table)
+    staged.relation.drop()
 
 
 def write_staging(
@@ -165,7 +178,8 @@ def _record_full_write(table: Table, now: datetime | None) -> None:
 
 
 def _copy_over(staged: Table, table: Table) -> None:
-    """Overwrite a table that cannot be swapped. Repeating this after a stop completes it."""
-    table.write(staged.read(), overwrite=True)
+    """Overwrite the table with the staged rows. A staged partition without rows is dropped."""
+    table.write(staged.read(), overwrite=True, distributed=True)
     if table.layout.partition_by:
-        table.drop_partitions(table.partitions() - staged.partitions())
+        table.drop_partitions(staged.partitions() - table.partitions_of(staged.read()))
+    staged.relation.unset_properties([_COPYING])

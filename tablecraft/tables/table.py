@@ -122,6 +122,11 @@ class Table:
         self.record_write(rows if partitions is None else partitions, now)
         self.write(rows, overwrite=True, distributed=distributed)
 
+    def add_partitions(self, partitions: Collection[Partition]) -> None:
+        """Have the catalog list these partitions, empty if they are new."""
+        if clauses := " ".join(partition_clause(self.layout.partition_names, p) for p in partitions):
+            self.relation.spark.sql(f"ALTER TABLE {self.relation} ADD IF NOT EXISTS {clauses}")
+
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Drop partitions from the catalog, along with their rows and write times."""
         if not partitions:

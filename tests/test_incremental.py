@@ -27,7 +27,6 @@ from tablecraft.operators.checks import first_failure
 from tablecraft.operators.contracts import ContractError
 from tablecraft.session import settings
 from tablecraft.tables.definition import ColumnDef
-from tablecraft.tables.layout import layout_for_merges
 from tablecraft.tables.publishing import require_table
 from tablecraft.tables.table import Table
 from tests.helpers import day, files_of, frame, names_in, plan_of, rows_of
@@ -111,6 +110,21 @@ def test_merge_tells_combinations_of_partition_values_apart(target):
     assert rows_of(target, "id") == [(key,) for key in range(1, 7)]
 
 
+def test_merge_finds_a_key_whose_empty_partition_value_was_stored_as_null(target):
+    for value in (1, 2):
+        load_incremental(frame(ROW, (1, value, ""), (1, value, "a")), target, Merge(["id", "part"]), BY_PART)
+    assert rows_of(target) == [(1, 2, None), (1, 2, "a")]
+
+
+def test_merge_keeps_stored_rows_outside_the_batchs_key_range(target):
+    load_incremental(frame(ROW, *((key, 0, "a") for key in (None, 1, 4, 5, 6, 9))), target, Append())
+    load_incremental(frame(ROW, (4, 1, "a"), (6, 1, "a")), target, Merge("id"))
+    assert rows_of(target, "id", "value") == [(None, 0), (1, 0), (4, 1), (5, 0), (6, 1), (9, 0)]
+    stored = files_of(target)
+    load_incremental(frame(ROW), target, Merge("id"))
+    assert files_of(target) == stored
+
+
 def test_merge_can_delete(target):
     merge = Merge("id", delete_when="value < 0")
     load_incremental(frame(ROW, (1, 1, "a"), (2, None, "a"), (3, -1, "a")), target, merge)
@@ -128,7 +142,7 @@ def test_merge_can_ignore_rows_that_arrive_out_of_order(target):
 
 
 def test_a_table_clustered_on_its_key_is_merged_without_shuffling_it(spark, target, monkeypatch):
-    spec = TableSpec(layout_for_merges(spark, "id", expected_rows=10**12))
+    spec = TableSpec(Layout(cluster_by="id", buckets=4))
     load_incremental(spark.range(100).selectExpr("id", "0 AS payload"), target, Merge("id"), spec)
     plans, write = [], Table.write
 
@@ -143,7 +157,6 @@ def test_a_table_clustered_on_its_key_is_merged_without_shuffling_it(spark, targ
     assert "Bucketed: true" in plan and options["distributed"]
     assert rows_of(target.read().groupBy("payload").count()) == [(0, 90), (1, 20)]
     assert rows_of(target.read().where("id IN (5, 95)")) == [(5, 0), (95, 1)]
-    assert layout_for_merges(spark, "id", expected_rows=1000) == Layout()
 
 
 def test_a_cursor_admits_only_rows_beyond_the_stored_mark(target):

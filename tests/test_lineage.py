@@ -33,6 +33,11 @@ def test_dependants_count_each_origin_once_by_its_shortest_way():
     assert rows_of(lineage.dependants(refs, relations(origins))) == [(1, 2, 1), (2, 3, 1), (3, 3, 2), (64, 3, 3)]
 
 
+def test_a_long_cycle_is_walked_once_to_its_end():
+    ring = frame(REFS, *(((n + 1) % 14, n) for n in range(14)))
+    assert rows_of(lineage.dependants(ring, relations([0]))) == [(n, 1, n or 14) for n in range(14)]
+
+
 def test_views_resolve_through_views_only():
     lowest, highest = -(2**63), 2**63 - 1
     refs = frame(REFS, (1, 2), (2, 1), (2, lowest), (2, highest), (highest, 5), (3, 3))

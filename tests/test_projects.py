@@ -98,6 +98,13 @@ def test_a_test_may_read_what_lies_downstream_of_its_model(schema):
     assert list(statuses(report).items()) == [("base", "success"), ("doubled", "success"), ("disjoint", "pass")]
 
 
+def test_a_node_can_be_stored_under_another_name_and_schema(spark, schema):
+    other = Schema.scratch(spark, "test")
+    base = TableNode("base", SqlModel("SELECT 1 AS id"), alias="renamed", schema=other.name)
+    assert Project([base, view("top", "base")], variables={"unused": {"any": "value"}}).build(schema).succeeded
+    assert (names_in(other), names_in(schema), rows_of(schema["top"])) == (["renamed"], ["top"], [(1,)])
+
+
 @pytest.mark.parametrize(
     ("selection", "names"),
     [

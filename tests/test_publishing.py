@@ -7,7 +7,7 @@ import pytest
 from tablecraft import Layout, Merge, Relation, TableSpec, build_table, expire, insert_overwrite, load_incremental
 from tablecraft.jobs.drills import Stopped
 from tablecraft.operators.suite import QUERY_ERRORS
-from tablecraft.tables.publishing import STAGING, recover
+from tablecraft.tables.publishing import STAGING, recover, replace_in_place, require_table
 from tablecraft.tables.table import Table
 from tests.helpers import day, frame, names_in, rows_of
 
@@ -75,6 +75,17 @@ def test_an_external_table_is_overwritten_where_it_lies(spark, target, tmp_path,
     assert (rows_of(spark.read.orc(str(tmp_path / "files"))), names_in(target.schema)) == (OLD[1:], ["target"])
 
 
+def test_a_partition_lost_in_an_interrupted_copy_is_restored(target, monkeypatch):
+    build_table(frame(PAIR, *OLD, (5, "kept")), target, PARTITIONED)
+    table = require_table(target)
+    interrupt(monkeypatch, Table, "write", 2)
+    with pytest.raises(Stopped):
+        replace_in_place(table, frame(PAIR, *NEW), {("a",), ("b",)})
+    table.drop_partitions({("b",)})
+    recover(target)
+    assert (rows_of(target), names_in(target.schema)) == ([*NEW, (5, "kept")], ["target"])
+
+
 def test_a_property_that_the_catalog_hides_survives_a_merge(spark, target):
     # Spark hides any value that holds the letters "url", as this word does.
     load_incremental(frame(PAIR, *OLD), target, Merge("id"), TableSpec(properties={"refresh": "hourly"}))

@@ -21,7 +21,7 @@ from tablecraft import (
 from tablecraft.errors import ConfigError, InvalidKeyError, RelationKindError, SchemaError
 from tablecraft.jobs.drills import Stopped, stop_at
 from tablecraft.operators.history import backfill, integrity_issues
-from tablecraft.operators.snapshots import ChangeCounts
+from tablecraft.operators.snapshots import CLOSED_ON, ChangeCounts
 from tablecraft.operators.versioning import HISTORY_COLUMNS, apply_changes, change_set, first_versions
 from tablecraft.session import settings
 from tablecraft.tables.publishing import CHANGES
@@ -181,6 +181,21 @@ def test_a_version_closes_in_its_own_partition(target):
     assert versions(target) == [(1, None, day(1), day(2)), (1, "moved", day(2), None), (2, "gone", day(1), day(3))]
 
 
+def test_versions_that_were_set_aside_when_closed_are_never_rewritten(target):
+    spec = TableSpec(Layout(partition_by=CLOSED_ON))
+    for number, name in ((1, "a"), (2, "b")):
+        run_snapshot(frame(ITEM, (1, name, day(number))), target, WITH_DELETES, spec, now=day(number))
+    set_aside = files_of(target, "2024-01-02")
+    run_snapshot(frame(ITEM, (1, "c", day(3))), target, WITH_DELETES, now=day(4))
+    run_snapshot(frame(ITEM), target, WITH_DELETES, now=day(4))
+    assert rows_of(target, "name", "valid_to", CLOSED_ON) == [
+        ("a", day(2), day(2).date()),
+        ("b", day(3), day(4).date()),
+        ("c", day(4), day(4).date()),
+    ]
+    assert set_aside and files_of(target, "2024-01-02") == set_aside
+
+
 @pytest.mark.parametrize(("step", "size_at_stop"), [("staged", 10), ("merged", 20)])
 def test_a_stopped_run_can_be_started_again(target, step, size_at_stop):
     run_snapshot(items(), target, BY_TIME)

@@ -21,8 +21,8 @@ from tablecraft import (
 from tablecraft.errors import ConfigError, RelationKindError, SchemaError
 from tablecraft.jobs import tables
 from tablecraft.session import settings
+from tablecraft.tables.buckets import buckets_if_balanced, with_file_places
 from tablecraft.tables.definition import ColumnDef
-from tablecraft.tables.layout import with_file_places
 from tablecraft.tables.lifecycle import find_overdue
 from tablecraft.tables.publishing import require_table
 from tests.helpers import data_dir, day, duck, files_of, frame, in_order, names_in, plan_of, rows_of
@@ -149,6 +149,14 @@ def test_tables_clustered_alike_join_without_a_shuffle(spark, schema):
         assert "Exchange" not in plan_of(schema["left"].read().join(schema["right"].read(), "id"))
 
 
+@pytest.mark.parametrize(("key", "by_bucket"), [("id", True), ("if(id % 2 = 0, 0, id)", False)])
+def test_an_oversized_bucket_is_not_left_to_one_task(spark, target, key, by_bucket):
+    layout = Layout(cluster_by="key", buckets=8)
+    build_table(spark.range(20_000).selectExpr(f"{key} AS key", "md5(string(id)) AS text"), target, TableSpec(layout))
+    with buckets_if_balanced(target.read(), cores=8, small_bytes=1000):
+        assert ("Bucketed: true" in plan_of(target.read().groupBy("key").count())) == by_bucket
+
+
 def test_hash_clustered_usage_keeps_its_rows_buckets_and_order(spark, inputs):
     placed = tables.layout_hash_clustered(spark, inputs)
     expected = duck(inputs).sql("SELECT DISTINCT row_id, org_id, occurred_at FROM usage_batches").fetchall()
