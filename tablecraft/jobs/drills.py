@@ -5,9 +5,7 @@ Run them against a new catalog or file system to see that it recovers as the lib
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-from functools import reduce
+from contextlib import suppress
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +14,11 @@ from pyspark.sql import functions as F
 from tablecraft.jobs.inputs import member_loads
 from tablecraft.jobs.snapshots import MEMBERS_BY_TIME, VALIDITY
 from tablecraft.operators.batches import append_batches
-from tablecraft.operators.models import build_table
 from tablecraft.operators.snapshots import run_snapshot
-from tablecraft.operators.suite import QUERY_ERRORS
-from tablecraft.session import cut_lineage
 from tablecraft.sources.parquet import read_input
 from tablecraft.tables.publishing import OnStep
 from tablecraft.tables.relation import Schema
 
-_PLANNED_FAILURE = "this write fails on purpose, as a drill"
-
 
 class Stopped(BaseException):
     """Ends a run as killing it would. It is no ``Exception``, so no clean-up code catches it."""
@@ -66,42 +59,5 @@ def incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         with suppress(Stopped):
             append_batches(usage, target, "batch_no", on_step=stop)
     append_batches(usage, target, "batch_no")
-    return _totals(target.read(), "batch_no", "org_id")
-
-
-def table_rebuild_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per organisation: as first built, after a failed rebuild, and after a restarted one."""
-    usage = read_input(spark, data_dir, "usage_batches")
-    totals = _totals(usage, "org_id")
-    target = Schema.scratch(spark, "drills")["org_totals"]
-    stages = []
-
-    def record_stage() -> None:
-        stages.append(cut_lineage(target.read().selectExpr(f"{len(stages) + 1} AS stage", "*")))
-
-    def stop_before_publishing(written: DataFrame) -> None:
-        raise Stopped("written")
-
-    build_table(_totals(usage.where("batch_no <= 3"), "org_id"), target)
-    record_stage()
-    with _planned_failure():
-        build_table(totals.where(f"assert_true(n_rows < 0, '{_PLANNED_FAILURE}') IS NULL"), target)
-    record_stage()
-    with suppress(Stopped):
-        build_table(totals, target, audit=stop_before_publishing)
-    build_table(totals, target)
-    record_stage()
-    return reduce(DataFrame.union, stages)
-
-
-def _totals(usage: DataFrame, *keys: str) -> DataFrame:
-    return usage.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.sum("amount").alias("total_amount"))
-
-
-@contextmanager
-def _planned_failure() -> Iterator[None]:
-    try:
-        yield
-    except QUERY_ERRORS as error:
-        if _PLANNED_FAILURE not in str(error):
-            raise
+    per_org = target.read().groupBy("batch_no", "org_id")
+    return per_org.agg(F.count("*").alias("n_rows"), F.sum("amount").alias("total_amount"))

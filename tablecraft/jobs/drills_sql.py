@@ -8,9 +8,3 @@ TOTALS_PER_BATCH_AND_ORG = """
 SELECT batch_no, org_id, count(*) AS n_rows, sum(amount)::DECIMAL(22, 2) AS total_amount
 FROM usage_batches GROUP BY ALL
 """
-
-ORG_TOTALS_BY_STAGE = """
-SELECT stage, org_id, count(*) AS n_rows, sum(amount)::DECIMAL(22, 2) AS total_amount
-FROM (SELECT *, unnest(if(batch_no <= 3, [1, 2, 3], [3])) AS stage FROM usage_batches)
-GROUP BY ALL
-"""

@@ -66,10 +66,11 @@ def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reading per day, site, organisation and meter, upserted delivery by delivery."""
     columns = (*READING_KEY, "row_id", "delivered_at", "units")
-    by_delivery = TableSpec(Layout(partition_by="delivered_at"))
+    by_delivery = TableSpec(Layout(partition_by="delivery_day"))
     target = _new_target(spark, "latest_readings")
     for load in reading_loads(spark, data_dir):
-        load_incremental(load.rows.select(*columns), target, Merge(READING_KEY, latest_by="row_id"), by_delivery)
+        rows = load.rows.selectExpr(*columns, "date(delivered_at) AS delivery_day")
+        load_incremental(rows, target, Merge(READING_KEY, latest_by="row_id"), by_delivery)
     return target.read().select(*columns)
 
 

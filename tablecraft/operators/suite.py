@@ -8,12 +8,10 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.errors import TablecraftError
+from tablecraft.errors import QUERY_ERRORS
 from tablecraft.functions.sqltext import Names, quote, text_literal
 from tablecraft.operators import checks
 from tablecraft.operators.models import build_table
@@ -22,9 +20,6 @@ from tablecraft.tables.relation import Relation
 
 log = logging.getLogger(__name__)
 
-# What a faulty query or a refusal raises, as opposed to a bug in Python code or a stop.
-QUERY_ERRORS = (PySparkException, Py4JJavaError, TablecraftError)
-
 
 class Check(ABC):
     """A test of one model. It passes when it finds no failures."""

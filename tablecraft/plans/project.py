@@ -12,10 +12,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.errors import ConfigError
+from tablecraft.errors import QUERY_ERRORS, ConfigError
 from tablecraft.functions.sqltext import Names, as_names
 from tablecraft.operators.sql_models import Input
-from tablecraft.operators.suite import QUERY_ERRORS
 from tablecraft.plans.nodes import THIS, CheckNode, EphemeralNode, Node, Run
 from tablecraft.session import report_frame, run_time, settings
 from tablecraft.tables.relation import Schema

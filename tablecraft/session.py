@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 from tablecraft.errors import ConfigError
 
 
-def local_session(cores: int | str = "*", extra: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", extra: Mapping[str, str] | None = None, task_attempts: int | None = None
+) -> SparkSession:
     """Start a single-machine session for development. On a cluster, bring your own."""
     config = {
         "spark.sql.shuffle.partitions": "8",
@@ -27,8 +29,8 @@ def local_session(cores: int | str = "*", extra: Mapping[str, str] | None = None
         "spark.ui.showConsoleProgress": "false",
         **(extra or {}),
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("tablecraft")
-    return builder.config(map=config).getOrCreate()
+    master = f"local[{cores},{task_attempts}]" if task_attempts else f"local[{cores}]"
+    return SparkSession.builder.master(master).appName("tablecraft").config(map=config).getOrCreate()
 
 
 @contextmanager
@@ -81,7 +83,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def cut_lineage_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def cut_lineage_and_measure(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """As :func:`cut_lineage`, and also compute SQL aggregates over the rows in the same pass."""
     observation = Observation()
     named = (F.expr(f"{sql} AS `{name}`") for name, sql in measures.items())

@@ -14,9 +14,10 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = local_session(extra=quick_start)
+    session = local_session(extra=quick_start, task_attempts=2)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -89,7 +89,6 @@ JOBS_WITH_SQL = {
     history.history_backfill: history_sql.USAGE_HISTORY,
     drills.snapshot_restart: drills_sql.MEMBER_HISTORY,
     drills.incremental_restart: drills_sql.TOTALS_PER_BATCH_AND_ORG,
-    drills.table_rebuild_restart: drills_sql.ORG_TOTALS_BY_STAGE,
     checks.check_suite_run: checks_sql.USAGE_TEST_VERDICTS,
     checks.check_not_null: checks_sql.MISSING_REQUIRED_VALUES,
     checks.check_unique: checks_sql.REPEATED_ORDER_LINES,

@@ -17,10 +17,9 @@ from tablecraft import (
     insert_into,
     load_incremental,
 )
-from tablecraft.errors import ConfigError, MissingRelationError
+from tablecraft.errors import QUERY_ERRORS, ConfigError, MissingRelationError
 from tablecraft.jobs.models import table_model
 from tablecraft.operators.contracts import ContractError
-from tablecraft.operators.suite import QUERY_ERRORS
 from tests.helpers import frame, names_in, rows_of
 
 PAIR = "id bigint, name string"

@@ -5,8 +5,8 @@ from itertools import count
 import pytest
 
 from tablecraft import Layout, Merge, Relation, TableSpec, build_table, expire, insert_overwrite, load_incremental
+from tablecraft.errors import QUERY_ERRORS
 from tablecraft.jobs.drills import Stopped
-from tablecraft.operators.suite import QUERY_ERRORS
 from tablecraft.tables.publishing import STAGING, recover, replace_in_place, require_table
 from tablecraft.tables.table import Table
 from tests.helpers import day, frame, names_in, rows_of
