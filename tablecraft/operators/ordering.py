@@ -60,38 +60,32 @@ class KeyOrder:
 
     def previous(self, rows: DataFrame, name: str, columns: Names) -> DataFrame:
         """Add the struct ``name`` with these columns of the row before; null for a key's first."""
-        values = {name: f"struct({column_list(columns)})"}
-        return self._look(rows, values, "lag({value}) OVER ({window})", backward=True)
+        return self._look(rows, {name: f"struct({column_list(columns)})"}, "lag")
 
     def following(self, rows: DataFrame, name: str, columns: Names) -> DataFrame:
         """Add the struct ``name`` with these columns of the row after; null for a key's last."""
-        values = {name: f"struct({column_list(columns)})"}
-        return self._look(rows, values, "lead({value}) OVER ({window})", backward=False)
+        return self._look(rows, {name: f"struct({column_list(columns)})"}, "lead")
 
-    def carry_forward(self, rows: DataFrame, **values: str) -> DataFrame:
+    def carry_forward(self, rows: DataFrame, /, **values: str) -> DataFrame:
         """Add, under each name, the expression's last non-null value up to and including the row."""
-        so_far = "last({value}, true) OVER ({window} ROWS UNBOUNDED PRECEDING)"
-        return self._look(rows, values, so_far, backward=True)
+        return self._look(rows, values, "last")
 
     @property
     def _point(self) -> str:
         return f"struct({column_list(self.order)})"
 
-    def _look(
-        self, rows: DataFrame, values: dict[str, str], template: str, *, backward: bool
-    ) -> DataFrame:
+    def _look(self, rows: DataFrame, values: dict[str, str], function: str) -> DataFrame:
+        """Apply a window function per slice, and fill what it cannot see from the other slices."""
         group = self.key if self.cuts is None else (*self.key, "_slice")
         window = f"PARTITION BY {column_list(group)} ORDER BY {column_list(self.order)}"
-        local = {name: template.format(value=sql, window=window) for name, sql in values.items()}
+        over = f"IGNORE NULLS OVER ({window} ROWS UNBOUNDED PRECEDING)" if function == "last" else f"OVER ({window})"
+        seen = [f"{function}({sql}) {over} AS {name}" for name, sql in values.items()]
         if self.cuts is None:
-            return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in local.items()))
+            return rows.selectExpr("*", *seen)
         sliced = self._slice(rows)
-        looked = sliced.selectExpr("*", *(f"{sql} AS {name}" for name, sql in local.items()))
-        handed = self._handed_over(sliced, values, backward=backward)
-        return _attach(looked, handed, group).selectExpr(
-            *quote_all(rows.columns),
-            *(f"coalesce({name}, {name}_handed) AS {name}" for name in values),
-        )
+        handed = self._handed_over(sliced, values, backward=function != "lead")
+        filled = (f"coalesce({name}, {name}_handed) AS {name}" for name in values)
+        return _attach(sliced.selectExpr("*", *seen), handed, group).selectExpr(*quote_all(rows.columns), *filled)
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: the number of the key's cuts at or before the row; null if it has none."""

@@ -136,14 +136,15 @@ def _merge(table: Table, changes: DataFrame, counts: ChangeCounts, now: datetime
 
 
 def _merge_partitions(table: Table, changes: DataFrame, now: datetime) -> None:
+    """Rewrite the partitions in which versions close, and those that get new or newly closed ones."""
     history = table.read()
-    # A version closes where it is stored, which need not be where its successor goes.
-    closing = history.where("valid_to IS NULL").join(closings(changes), "scd_id", "left_semi")
+    closed_on = {}
     if CLOSED_ON in table.layout.partition_names:
-        closing = closing.withColumn(CLOSED_ON, F.expr(f"explode(array(NULL, DATE '{now.date()}'))"))
+        closed_on[CLOSED_ON] = F.expr(f"if(valid_to IS NULL, NULL, DATE '{now.date()}')")
+    # Each closing version is listed as it is stored and as it will be.
+    closing = history.where("valid_to IS NULL").join(closings(changes), "scd_id")
+    closing = closing.withColumn("valid_to", F.expr("explode(array(NULL, _closed_at))")).drop("_closed_at")
     with reused(table.align(new_versions(history, changes))) as added:
-        touched = table.partitions_of(added.unionByName(closing))
-        kept = close_versions(table.read(touched), changes)
-        if CLOSED_ON in table.layout.partition_names:
-            kept = kept.withColumn(CLOSED_ON, F.expr(f"if(valid_to IS NULL, NULL, DATE '{now.date()}')"))
+        touched = table.partitions_of(added.unionByName(closing.withColumns(closed_on)))
+        kept = close_versions(table.read(touched), changes).withColumns(closed_on)
         replace_in_place(table, kept.unionByName(added), touched, now)

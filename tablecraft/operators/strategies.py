@@ -14,7 +14,7 @@ from tablecraft.functions.sqltext import Names, as_names, column_list, quote, qu
 from tablecraft.operators.keys import latest_per_key, require_unique_keys
 from tablecraft.tables.inserts import overwrite
 from tablecraft.tables.table import Table
-from tablecraft.tables.upserts import PartitionChanges, replace_keys
+from tablecraft.tables.upserts import PartitionChanges, key_range_sql, replace_keys
 
 
 class Strategy(ABC):
@@ -56,7 +56,7 @@ class AppendNew(Strategy):
     """Add the rows whose key has not landed yet, which makes a load safe to repeat.
 
     Rows with the same key are taken to be copies of each other. They then share a partition, so
-    only the batch's partitions are searched.
+    only the batch's partitions are searched, and only within the range of its keys.
     """
 
     key: Names
@@ -68,7 +68,8 @@ class AppendNew(Strategy):
     def apply(self, batch: DataFrame, table: Table, now: datetime) -> None:
         searched = table.partitions_of(batch) if table.layout.partition_by else None
         aliases = {quote(name): f"_landed{place}" for place, name in enumerate(as_names(self.key))}
-        landed = table.read(searched).selectExpr(*(f"{k} AS {v}" for k, v in aliases.items()))
+        nearby = table.read(searched).where(key_range_sql(batch.select(*aliases)))
+        landed = nearby.selectExpr(*(f"{k} AS {v}" for k, v in aliases.items()))
         same_key = " AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items())
         table.append(batch.join(landed, F.expr(same_key), "left_anti"), now)
 
@@ -116,7 +117,8 @@ class Merge(Strategy):
         if not (self.only_newer and table):
             return latest
         rank = f"struct({column_list(self.latest_by)})"
-        stored = table.read().selectExpr(*quote_all(self.key), f"{rank} AS _stored_rank")
+        nearby = table.read().where(key_range_sql(rows.select(*quote_all(self.key))))
+        stored = nearby.selectExpr(*quote_all(self.key), f"{rank} AS _stored_rank")
         ranked = latest.join(stored, list(as_names(self.key)), "left")
         return ranked.where(f"_stored_rank IS NULL OR {rank} > _stored_rank").drop("_stored_rank")
 

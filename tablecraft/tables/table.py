@@ -140,13 +140,14 @@ class Table:
         """Note when rows or partitions are written: for the table, and for partitions that expire.
 
         This comes before the write itself, so that a stop never leaves new rows under an old time
-        at which they could be expired.
+        at which they could be expired. For the same reason, a backdated load never turns a time back.
         """
-        names = [WRITTEN_AT]
+        now, stamped = run_time(now), [()]
         if self.expires_by_partition:
-            partitions = self.partitions_of(written) if isinstance(written, DataFrame) else written
-            names += map(written_at_property, partitions)
-        self.relation.set_properties(dict.fromkeys(names, run_time(now).isoformat()))
+            stamped += self.partitions_of(written) if isinstance(written, DataFrame) else written
+        self.relation.set_properties(
+            {written_at_property(each): max(now, self.written_at(each) or now).isoformat() for each in stamped}
+        )
 
     def write(self, rows: DataFrame, *, overwrite: bool = False, distributed: bool = False) -> None:
         """Insert rows in the table's layout. ``distributed`` says that they need no shuffle."""

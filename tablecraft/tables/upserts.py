@@ -14,6 +14,8 @@ from tablecraft.tables.partitions import Partition, partition_sql
 from tablecraft.tables.publishing import replace_rows
 from tablecraft.tables.table import Table
 
+NO_ROWS = "false"
+
 # Each task may as well write a file to each of this many partitions, which saves a shuffle.
 _FEW_PARTITIONS = 4
 
@@ -55,6 +57,21 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, now: datetime)
     return changes
 
 
+def key_range_sql(keys: DataFrame) -> str:
+    """A filter, never null, that passes at least the rows with one of these keys.
+
+    It bounds the integer and date columns, by which Parquet can skip the row groups of older keys.
+    """
+    ordered = [field for field in keys.schema if field.dataType.simpleString() in (*INTEGER_TYPES, "date")]
+    ends = (f"array(min({quote(field.name)}), max({quote(field.name)}))" for field in ordered)
+    [(count, *ranges)] = keys.selectExpr("count(*)", *ends).collect()
+    tests = ["true"]
+    for field, both in zip(ordered, ranges, strict=True):
+        name, (low, high) = quote(field.name), (value_literal(end, field.dataType) for end in both)
+        tests.append(f"{name} IS NULL" if None in both else f"({name} IS NULL OR {name} BETWEEN {low} AND {high})")
+    return " AND ".join(tests) if count else NO_ROWS
+
+
 @dataclass(frozen=True)
 class _KeyMatch:
     """Keys under names of their own, with SQL for a stored row being in their range and equal to one."""
@@ -67,15 +84,9 @@ class _KeyMatch:
     def of(cls, table: Table, keys: DataFrame) -> _KeyMatch | None:
         """Measure the keys. Gives ``None`` if there are none."""
         keys = table.align(keys).select(*quote_all(keys.columns))
-        ordered = [field for field in keys.schema if field.dataType.simpleString() in (*INTEGER_TYPES, "date")]
-        ends = (f"array(min({quote(field.name)}), max({quote(field.name)}))" for field in ordered)
-        [(count, *ranges)] = keys.selectExpr("count(*)", *ends).collect()
-        if not count:
+        in_range = key_range_sql(keys)
+        if in_range == NO_ROWS:
             return None
-        within = (
-            f"{quote(field.name)} BETWEEN {' AND '.join(value_literal(end, field.dataType) for end in both)}"
-            for field, both in zip(ordered, ranges, strict=True)
-        )
         aliases = [f"_key{place}" for place in range(len(keys.columns))]
         equal = (
             # A partition stores empty text as null.
@@ -84,13 +95,13 @@ class _KeyMatch:
             else f"{quote(name)} = {alias}"
             for (name, data_type), alias in zip(keys.dtypes, aliases, strict=True)
         )
-        return cls(keys.toDF(*aliases), " AND ".join(within) or "true", " AND ".join(equal))
+        return cls(keys.toDF(*aliases), in_range, " AND ".join(equal))
 
     def join(self, stored: DataFrame, how: str) -> DataFrame:
         return stored.where(self.in_range).join(self.keys, F.expr(self.equal), how)
 
     def out_of_range(self, stored: DataFrame) -> DataFrame:
-        return stored.where(f"({self.in_range}) IS NOT TRUE")
+        return stored.where(f"NOT ({self.in_range})")
 
     def survivors(self, stored: DataFrame) -> DataFrame:
         return self.out_of_range(stored).union(self.join(stored, "left_anti"))

@@ -213,6 +213,7 @@ def test_tables_expire_strictly_after_their_lifecycle_counted_from_the_last_writ
         build_table(rows, schema[name], spec, now=day(1))
     build_view("SELECT 1 AS one", schema["view"], two_days)
     insert_into(rows, schema["active"], now=day(3))
+    insert_into(rows, schema["active"], now=day(1))
     [idle_file] = files_of(schema["idle"])
     assert [item.table.relation.name for item in find_overdue(schema, day(3))] == ["scratch"]
     expire(schema, day(3) + timedelta(microseconds=1))
