@@ -33,9 +33,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ``record_no`` counts from 0, the header, in each file. The text comes without its line end,
     which may be LF or CRLF; line breaks inside quotes are kept as they are.
     """
-    lines = _chain_quote_states(_read_lines(spark, path), _LINES_OF_BLOCK)
+    lines = _read_lines(spark, path)
+    starts = _block_starts(_chain_quote_states(lines.where("file_is_split"), _LINES_OF_BLOCK))
     numbered = (
-        lines.join(_block_starts(lines), ["file", "block"])
+        _chain_quote_states(lines, _LINES_OF_BLOCK)
+        .join(starts, ["file", "block"], "left")
+        .fillna({"starts_quoted": False, "first_record": 0})
         .selectExpr("*", "NOT if(starts_quoted, from_inside, from_outside) AS ends_record")
         .selectExpr(
             "file",
@@ -79,14 +82,18 @@ def write_records(records: DataFrame, header: str, folder: str, order_by: str |
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line, with whether it ends inside quotes if it starts outside or inside of them."""
-    reopened = """concat('"', value)"""
-    return spark.read.text(path, lineSep="\n").selectExpr(
+    reopened = """concat('"', text)"""
+    placed = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
+        "_metadata.file_block_length < _metadata.file_size AS file_is_split",
         "monotonically_increasing_id() AS line",
         "value AS text",
-        f"""contains(value, '"') AND {matches_sql("value", _ENDS_QUOTED)} AS from_outside""",
-        f"""NOT contains(value, '"') OR {matches_sql(reopened, _ENDS_QUOTED)} AS from_inside""",
+    )
+    return placed.selectExpr(
+        "*",
+        f"""contains(text, '"') AND {matches_sql("text", _ENDS_QUOTED)} AS from_outside""",
+        f"""NOT contains(text, '"') OR {matches_sql(reopened, _ENDS_QUOTED)} AS from_inside""",
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ def buckets_if_balanced(
     there are too few buckets. Spark then splits the files as usual and shuffles what it must.
     """
     spark = tables[0].sparkSession
-    files = [path for table in tables for path in table.inputFiles()]
+    folders = {unquote(path.rpartition("/")[0]) for table in tables for path in table.inputFiles()}
     balanced = True
-    if files:
-        sizes = spark.read.format("binaryFile").load(files).groupBy(_bucket_of_file()).agg(F.sum("length").alias("n"))
+    if folders:
+        files = spark.read.format("binaryFile").load(sorted(folders), recursiveFileLookup=True)
+        sizes = files.groupBy(_bucket_of_file()).agg(F.sum("length").alias("n"))
         [(largest, total)] = sizes.selectExpr("max(n)", "sum(n)").collect()
         balanced = largest <= max(small_bytes, 2 * total / (cores or spark.sparkContext.defaultParallelism))
     return settings(spark, {} if balanced else {"spark.sql.sources.bucketing.enabled": "false"})

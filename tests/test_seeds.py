@@ -4,6 +4,7 @@ All CSV text here, the corrupted records too, is made up for the tests.
 """
 
 import csv
+import gzip
 import io
 import random
 from datetime import datetime
@@ -44,6 +45,14 @@ def test_records_match_the_standard_csv_reader_however_a_file_is_split(spark, fi
     assert found == [(number, [field or None for field in record]) for number, record in enumerate(records)]
 
 
+def test_a_compressed_file_is_read_whole_whatever_the_block_size(spark, target, tmp_path):
+    text = "id,note\n" + "".join(f'{number},"line\nbreak"\n' for number in range(200))
+    (tmp_path / "notes.csv.gz").write_bytes(gzip.compress(text.encode()))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        load_seed(str(tmp_path), target)
+    assert rows_of(target) == [(number, "line\nbreak") for number in range(200)]
+
+
 def test_a_stray_quote_spoils_only_its_own_record(schema, target, files):
     text = '﻿id,name\n1,5" pipe\n2,"half"way\n\n3,"two\nlines"\n4,too,many\nx,bad\n5,"never closed\n6,lost'
     report = load_seed(files(text), target, Seed({"id": "int"}), quarantine=schema["rejected"])
