@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.errors import ConfigError
 from tablecraft.functions.comparison import comparable_sql
+from tablecraft.functions.datatypes import type_name
 from tablecraft.functions.sqltext import Names, as_names, quote, quote_all, text_literal
 from tablecraft.functions.temporal import from_ordinal_sql, ordinal_sql
 
@@ -59,8 +60,10 @@ def heavy_values(rows: DataFrame, columns: Names, share: float = 0.01) -> DataFr
     tops = ", ".join(
         f"{text_literal(name)}, approx_top_k_estimate({quote(name)}, {candidates})" for name in names
     )
+    common_type = rows.select(F.array(*quote_all(names))).schema[0].dataType.elementType
     return (
-        rows.groupBy(_task_group())
+        rows.selectExpr(*(f"CAST({name} AS {type_name(common_type)})" for name in quote_all(names)))
+        .groupBy(_task_group())
         .agg(
             F.expr("count(*) AS _rows"),
             *(F.expr(f"approx_top_k_accumulate({c}, {tracked}) AS {c}") for c in quote_all(names)),

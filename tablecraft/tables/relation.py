@@ -94,11 +94,11 @@ class Relation:
             self.spark.sql(f"DROP {kind} {self}")
 
     def rename_to(self, other: Relation, definition: Definition | None = None) -> None:
-        """Rename the table or view. Passing its definition saves a catalog lookup."""
+        """Rename the table or view within its catalog. Passing its definition saves a catalog lookup."""
         definition = definition or self.describe()
         if definition is None:
             raise MissingRelationError(f"{self} does not exist")
-        self.spark.sql(f"ALTER {definition.kind} {self} RENAME TO {other}")
+        self.spark.sql(f"ALTER {definition.kind} {self} RENAME TO {quote(other.schema.name)}.{quote(other.name)}")
         if definition.layout.partition_by:
             other.sync_partitions()
 
