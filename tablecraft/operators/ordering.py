@@ -82,15 +82,17 @@ class KeyOrder:
         seen = [f"{function}({sql}) {over} AS {name}" for name, sql in values.items()]
         if self.cuts is None:
             return rows.selectExpr("*", *seen)
-        sliced = self._slice(rows)
-        handed = self._handed_over(sliced, values, backward=function != "lead")
+        with_cuts = _attach(rows, self.cuts, self.key)
+        # Filtering on the slice instead would make Spark inline the whole search into the filter.
+        oversized = self._slice(with_cuts.where("_cuts IS NOT NULL"))
+        handed = self._handed_over(oversized, values, backward=function != "lead")
         filled = (f"coalesce({name}, {name}_handed) AS {name}" for name in values)
-        return _attach(sliced.selectExpr("*", *seen), handed, group).selectExpr(*quote_all(rows.columns), *filled)
+        looked = self._slice(with_cuts).selectExpr("*", *seen)
+        return _attach(looked, handed, group).selectExpr(*quote_all(rows.columns), *filled)
 
     def _slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: the number of the key's cuts at or before the row; null if it has none."""
-        rows = _attach(rows, self.cuts, self.key)
-        rows = rows.selectExpr("*", "if(_cuts IS NULL, NULL, 0) AS _slice")
+        """Replace ``_cuts`` by ``_slice``, the number of cuts at or before the row."""
+        rows = rows.selectExpr("*", "0 AS _slice")
         # A binary search written out step by step, which stays within generated code.
         for power in reversed(range(self.max_cuts.bit_length())):
             step = 1 << power
@@ -112,7 +114,7 @@ class KeyOrder:
         group = [*quote_all(self.key), "_slice"]
         handed = (f"last({name}, true) OVER ({others}) AS {name}_handed" for name in values)
         has_value = " OR ".join(f"{sql} IS NOT NULL" for sql in values.values())
-        per_slice = sliced.where(f"_slice IS NOT NULL AND ({has_value})").groupBy(*group).agg(*edges)
+        per_slice = sliced.where(has_value).groupBy(*group).agg(*edges)
         slices = self.cuts.selectExpr(*quote_all(self.key), "explode(sequence(0, size(_cuts))) AS _slice")
         return _attach(slices, per_slice, (*self.key, "_slice")).selectExpr(*group, *handed)
 

@@ -45,12 +45,12 @@ class Query:
         try:
             for name, rows in self.frames.items():
                 # Dropping a view uncaches its plan, so it must not be the caller's very plan.
-                rows.where("true").createTempView(name)
+                rows.where("true").createGlobalTempView(name)
             with settings(spark, self.settings):
                 return spark.sql(prefix + self.text, args=args or None)
         finally:
             for name in self.frames:
-                spark.catalog.dropTempView(name)
+                spark.catalog.dropGlobalTempView(name)
 
 
 Input = Relation | ParquetSource | Query | DataFrame
@@ -83,8 +83,10 @@ class SqlModel:
                 frames.update(given.frames)
                 names[name] = f"(\n{given.text}\n)"
             elif isinstance(given, DataFrame):
-                names[name] = unique_name(name)
-                frames[names[name]] = given
+                # A global view is found also if the rows belong to another session, as a micro-batch does.
+                view = unique_name(name)
+                frames[view] = given
+                names[name] = f"{given.sparkSession.conf.get('spark.sql.globalTempDatabase')}.{view}"
             else:
                 names[name] = str(given)
         text = _INPUT.sub(lambda found: names[found[1]], self.text.strip().removesuffix(";"))

@@ -7,6 +7,7 @@ keep a state store small.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from tablecraft.tables.definition import NO_SPEC, TableSpec
 from tablecraft.tables.publishing import open_table, rebuild
 from tablecraft.tables.relation import Relation
 
+log = logging.getLogger(__name__)
+
 LAST_EXTRACT = "tablecraft.last_extract"
 LAST_MICRO_BATCH = "tablecraft.last_micro_batch"
 
@@ -80,16 +83,17 @@ class SnapshotSink(Sink):
     def write(self, batch: DataFrame, batch_id: int, target: Relation) -> None:
         table = open_table(target)
         done = table.definition.properties.get(LAST_EXTRACT, "") if table else ""
-        for extract in deliveries(batch, self.extracted_at):
-            if extract.value is None:
-                # No extract at all is not an empty one, which would close every version.
-                if not target.exists():
-                    run_snapshot(self.source(batch.where("false")), target, self.snapshot, self.spec)
-                continue
+        extracts = [each for each in deliveries(batch, self.extracted_at) if each.value is not None]
+        if not extracts and table is None:
+            # Only to create the history: on an existing one, an empty source could close every version.
+            run_snapshot(self.source(batch.where("false")), target, self.snapshot, self.spec)
+        for extract in extracts:
             time = run_time(extract.value)
-            if time.isoformat() > done:
-                run_snapshot(self.source(extract.rows), target, self.snapshot, self.spec, now=time)
-                target.set_properties({LAST_EXTRACT: time.isoformat()})
+            if time.isoformat() <= done:
+                log.warning("%s already has the extracts up to %s and skips that of %s", target, done, time)
+                continue
+            run_snapshot(self.source(extract.rows), target, self.snapshot, self.spec, now=time)
+            target.set_properties({LAST_EXTRACT: time.isoformat()})
 
 
 @dataclass(frozen=True)

@@ -157,8 +157,14 @@ class Table:
         scoped = _SPLIT_SKEWED_JOINS | self.layout.writer_settings()
         if overwrite and self.layout.partition_by:
             scoped |= self._keep_other_partitions()
-        with settings(rows.sparkSession, scoped):
-            self.layout.sort(rows).write.insertInto(str(self.relation), overwrite=overwrite)
+        # Sessions cache what they know of a table, and do not tell each other about changes.
+        name, writer, owner = str(self.relation), rows.sparkSession, self.relation.spark
+        if writer is not owner:
+            writer.catalog.refreshTable(name)
+        with settings(writer, scoped):
+            self.layout.sort(rows).write.insertInto(name, overwrite=overwrite)
+        if writer is not owner:
+            owner.catalog.refreshTable(name)
 
     def _keep_other_partitions(self) -> dict[str, str]:
         """Inserts take the overwrite mode from the table or the session, never from the writer."""

@@ -3,23 +3,12 @@
 import pytest
 
 from tablecraft import Schema
-from tablecraft.session import local_session
+from tests.helpers import session
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark(tmp_path_factory):
-    # The tests run thousands of tiny queries, which favour quick compilation over fast code.
-    quick_start = {
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.leafNodeDefaultParallelism": "2",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-    }
-    session = local_session(extra=quick_start, task_attempts=2)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+def spark():
+    return session()
 
 
 @pytest.fixture

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
+from functools import cache
 from io import StringIO
 from pathlib import Path
 
@@ -17,6 +19,23 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablecraft import Relation, Schema
+from tablecraft.session import local_session
+
+
+@cache
+def session() -> SparkSession:
+    """The tests' session. They run thousands of tiny queries, which favour quick compilation over fast code."""
+    quick_start = {
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-"),
+    }
+    spark = local_session(extra=quick_start, task_attempts=2)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
 
 
 def data_dir(name: str) -> str:
@@ -37,7 +56,7 @@ def frame(columns: str, *rows: Sequence) -> DataFrame:
     """A small DataFrame in the tests' session."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return SparkSession.active().createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return session().createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def day(number: int) -> datetime:

@@ -1,6 +1,7 @@
 """One key holds a large share of the rows: the work is spread, and the results stay exact."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -50,6 +51,13 @@ def test_only_the_hot_key_is_cut_and_into_many_slices(skewed):
     assert KeyOrder.plan(skewed, "id", "at").cuts is None
 
 
+def test_the_plan_stays_small_with_as_many_cuts_as_a_large_cluster_needs(skewed):
+    order = replace(KeyOrder.plan(skewed, "key", "id"), max_cuts=1 << 16)
+    looked = order.previous(skewed, "before", "id").where("before IS NOT NULL")
+    assert len(plan_of(looked)) < 30_000
+    assert looked.count() == 9_999
+
+
 def test_sliced_windows_equal_plain_ones(spark):
     rows = spark.range(2000).selectExpr(
         "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN id ELSE -1 END AS key",

@@ -93,11 +93,22 @@ def test_dataframes_can_be_inputs_of_tables_but_not_of_views(spark, target):
     build_table(model, target)
     assert rows_of(target) == [(1,)]
     assert cached.storageLevel.useMemory
-    assert spark.sql("SHOW VIEWS").where("isTemporary").isEmpty()
+    assert spark.sql("SHOW VIEWS IN global_temp").where("isTemporary").isEmpty()
     with pytest.raises(ConfigError):
         build_view(model, target)
 
 
+def test_rows_may_come_from_another_session(spark, base, target):
+    other = spark.newSession()
+    for columns in ("3L AS id", "3L AS id, 'c' AS name"):
+        rows = other.sql(f"SELECT {columns}")
+        build_table(rows, target)
+    assert base.read().count() == 2
+    insert_into(rows, base)
+    assert base.read().count() == 3
+    assert rows_of(COPY.bind({"base": rows}).run(spark)) == rows_of(target) == [(3, "c")]
+
+
 def test_variables_are_values_and_never_sql(spark):
     values = {"text": "x' OR '1' = '1", "time": datetime(2024, 1, 1, 2), "nothing": None}
     assert rows_of(SqlModel("SELECT :text, :time, :nothing").bind({}, values).run(spark)) == [tuple(values.values())]
