@@ -35,6 +35,11 @@ def all_present_sql(names: Names) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in quote_all(names))
 
 
+def computed_once_sql(value: str) -> str:
+    """``value`` as a generator's output, which the optimizer does not copy into each place that uses it."""
+    return f"explode(array({value}))"
+
+
 def text_literal(text: str | None) -> str:
     """A string literal. The dollar sign is escaped because Spark expands ``${...}`` in SQL."""
     if text is None:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.sqltext import Names, as_names, column_list, quote, quote_all
+from tablecraft.functions.sqltext import Names, as_names, column_list, computed_once_sql, quote, quote_all
 from tablecraft.session import cut_lineage_and_measure
 
 MIN_SLICE_ROWS_SETTING = "spark.tablecraft.minSliceRows"
@@ -83,7 +83,6 @@ class KeyOrder:
         if self.cuts is None:
             return rows.selectExpr("*", *seen)
         with_cuts = _attach(rows, self.cuts, self.key)
-        # Filtering on the slice instead would make Spark inline the whole search into the filter.
         oversized = self._slice(with_cuts.where("_cuts IS NOT NULL"))
         handed = self._handed_over(oversized, values, backward=function != "lead")
         filled = (f"coalesce({name}, {name}_handed) AS {name}" for name in values)
@@ -97,7 +96,7 @@ class KeyOrder:
         for power in reversed(range(self.max_cuts.bit_length())):
             step = 1 << power
             passed = f"get(_cuts, _slice + {step - 1}) <= {self._point}"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
+            rows = rows.withColumn("_slice", F.expr(computed_once_sql(f"_slice + if({passed}, {step}, 0)")))
         return rows.drop("_cuts")
 
     def _handed_over(self, sliced: DataFrame, values: dict[str, str], *, backward: bool) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.errors import ConfigError, SeedError
 from tablecraft.functions.datatypes import canonical_type
-from tablecraft.functions.sqltext import Names, as_names, quote, quote_all, text_literal
+from tablecraft.functions.sqltext import Names, as_names, computed_once_sql, quote, quote_all, text_literal
 from tablecraft.operators.models import build_table
 from tablecraft.session import reused
 from tablecraft.sources.csv_fields import INFERRED_TYPES, fields_sql, inferred_type_sql, parse_sql
@@ -200,8 +200,7 @@ def infer_types(headers: DataFrame, records: DataFrame, dataset: Names) -> DataF
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    # As a generator's output, the split is done once per record, not once per filter that uses it.
-    return records.selectExpr("*", f"explode(array({fields_sql('csv_text')})) AS fields")
+    return records.selectExpr("*", f"{computed_once_sql(fields_sql('csv_text'))} AS fields")
 
 
 def _shared_header(records: DataFrame, path: str) -> list[str]:
