@@ -36,6 +36,11 @@ def field_type_name(field: StructField) -> str:
     return field.metadata.get(_DECLARED_TEXT_TYPE) or type_name(field.dataType)
 
 
+def is_text(name: str) -> bool:
+    """Whether a canonical type name is that of bounded or unbounded text."""
+    return name.startswith(("string", "varchar", "char"))
+
+
 def canonical_type(declared: str) -> str:
     """Spell a declared type as the catalog does. ``datetime`` stands for ``timestamp_ntz``."""
     if re.search(r"(?i)\bdecimal\b(?!\s*(:|\(\s*\d+\s*,))", declared):

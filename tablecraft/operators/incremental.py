@@ -111,12 +111,14 @@ def existing_table(target: Relation, *, full_refresh: bool = False) -> Table | N
 
 
 def _fit_columns(table: Table, batch: DataFrame, spec: TableSpec, policy: SchemaChange) -> Table:
-    incoming = spec.columns_for(batch.schema)
+    incoming, names = spec.columns_for(batch.schema), set(map(str.lower, batch.columns))
+    if unrouted := [name for name in table.layout.partition_names if name.lower() not in names]:
+        raise SchemaError(f"the batch lacks the partition columns {unrouted} of {table.relation}")
     if policy is SchemaChange.EVOLVE:
         return evolve(table, incoming)
     if policy is SchemaChange.IGNORE:
         return widen_columns(table, incoming)
-    differing = {name.lower() for name in batch.columns} ^ set(map(str.lower, table.definition.names))
+    differing = names ^ set(map(str.lower, table.definition.names))
     differing |= {stored.name for stored, _ in retyped_columns(table, incoming)}
     if differing:
         raise SchemaError(f"the batch and {table.relation} differ in {sorted(differing)}")

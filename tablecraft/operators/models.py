@@ -101,6 +101,8 @@ def build_view(
     query = Query(model) if isinstance(model, str) else model
     if not isinstance(query, Query) or query.frames:
         raise ConfigError(f"{target} is a view: it must be SQL that reads only stored inputs")
+    if str(target).lower() in query.text.lower():
+        raise ConfigError(f"{target} cannot become a view of itself, which would drop the rows that it reads")
     recover(target)
     with model_rows(target.spark, query) as rows:
         if contract:

@@ -117,7 +117,12 @@ NO_SPEC = TableSpec()
 
 @dataclass(frozen=True)
 class Definition:
-    """A table or view as the catalog holds it."""
+    """A table or view as the catalog holds it.
+
+    ``reproducible`` tells whether :meth:`create_sql` makes an equal table that can take this one's
+    place. It does not if the files lie in a place of the owner's choice, if the catalog hides the
+    value of a property, or if the table uses a Hive format or column defaults.
+    """
 
     columns: tuple[ColumnDef, ...]
     layout: Layout = field(default_factory=Layout)
@@ -126,7 +131,7 @@ class Definition:
     kind: str = TABLE
     provider: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    external: bool = False
+    reproducible: bool = True
     owner: str | None = None
 
     @classmethod
@@ -149,7 +154,7 @@ class Definition:
             kind=VIEW if described["type"] == "VIEW" else TABLE,
             provider=described.get("provider", "parquet"),
             options=described.get("storage_properties", {}),
-            external=described["type"] == "EXTERNAL",
+            reproducible=_is_reproducible(described),
             owner=described.get("owner"),
         )
 
@@ -161,16 +166,6 @@ class Definition:
     def lifecycle_days(self) -> int | None:
         return int(self.properties[LIFECYCLE]) if LIFECYCLE in self.properties else None
 
-    @property
-    def reproducible(self) -> bool:
-        """Whether :meth:`create_sql` makes an equal table that can take this one's place.
-
-        It cannot when the files lie in a place of the owner's choice, or when the catalog hides
-        the value of a property.
-        """
-        shown = [*self.properties.values(), *self.options.values()]
-        return not self.external and self.provider != "hive" and _REDACTED not in shown
-
     def column(self, name: str) -> ColumnDef | None:
         """Look a column up without regard to case, as Spark does."""
         return next((c for c in self.columns if c.name.lower() == name.lower()), None)
@@ -198,13 +193,25 @@ class Definition:
 
 
 def comment_clause(comment: str | None) -> str:
+    """A ``COMMENT`` clause with its leading space, or nothing."""
     return "" if comment is None else f" COMMENT {text_literal(comment)}"
 
 
 def property_list(properties: Mapping[str, str]) -> str:
+    """The inside of a ``TBLPROPERTIES`` or ``OPTIONS`` clause."""
     return ", ".join(f"{text_literal(k)} = {text_literal(v)}" for k, v in properties.items())
 
 
+def _is_reproducible(described: Mapping) -> bool:
+    shown = [*described.get("table_properties", {}).values(), *described.get("storage_properties", {}).values()]
+    return (
+        described["type"] == "MANAGED"
+        and described.get("provider") != "hive"
+        and _REDACTED not in shown
+        and not any("default" in column for column in described["columns"])
+    )
+
+
 def _layout_properties(layout: Layout) -> dict[str, str]:
     """The parts of a layout for which Spark's DDL has no clause."""
     parts = {RANGE_BY: layout.range_by, SORT_BY: [asdict(key) for key in layout.sort_by]}

@@ -28,9 +28,10 @@ class Schema:
         return cls(spark, unique_name(label)).create(work_folder(spark, label))
 
     def create(self, location: str | None = None) -> Schema:
-        """Create the schema unless it exists."""
-        place = f" LOCATION {text_literal(location)}" if location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self}{place}")
+        """Create the schema. If it exists, nothing is asked that would need the right to create one."""
+        if not self.spark.catalog.databaseExists(str(self)):
+            place = f" LOCATION {text_literal(location)}" if location else ""
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self}{place}")
         return self
 
     def relations(self) -> list[Relation]:

@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablecraft.errors import ConfigError
+from tablecraft.functions.datatypes import is_text
 from tablecraft.functions.sqltext import quote
 from tablecraft.session import run_time, settings
 from tablecraft.tables.definition import LIFECYCLE, OVERWRITE_MODE, TEMPORARY, Definition
@@ -65,10 +67,7 @@ class Table:
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of the given partitions."""
         rows = self.relation.spark.table(str(self.relation))
-        if partitions is None:
-            return rows
-        columns = [self.definition.column(name) for name in self.layout.partition_names]
-        return rows.where(in_partitions_sql(columns, partitions))
+        return rows if partitions is None else rows.where(self._in_partitions_sql(partitions))
 
     def partitions(self) -> set[Partition]:
         """The partitions that the catalog lists."""
@@ -87,16 +86,19 @@ class Table:
     def align(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns by name, in the table's order. Absent ones become null.
 
-        Columns that decide where a row goes are cast here. The others are left to Spark's insert,
-        which refuses unsafe conversions.
+        Columns that decide where a row goes get their stored type and form here. The others are left
+        to Spark's insert, which refuses unsafe conversions.
         """
-        present = {name.lower() for name in rows.columns}
-        routing = {name.lower() for name in (*self.layout.partition_names, *self.layout.cluster_by)}
+        present = set(map(str.lower, rows.columns))
+        partitioning = set(map(str.lower, self.layout.partition_names))
+        routing = partitioning.union(map(str.lower, self.layout.cluster_by))
         selected = []
         for column in self.definition.columns:
             value = name = quote(column.name)
             if column.name.lower() not in present:
                 value = f"CAST(NULL AS {column.data_type})"
+            elif column.name.lower() in partitioning and is_text(column.data_type):
+                value = f"nullif(string({name}), '')"
             elif column.name.lower() in routing:
                 value = f"CAST({name} AS {column.data_type})"
             selected.append(f"{value} AS {name}")
@@ -117,8 +119,15 @@ class Table:
     ) -> None:
         """Replace the partitions for which there are rows. The rows may be read from this table.
 
-        ``partitions`` lists them, if the caller knows them already.
+        A caller that has planned for certain ``partitions`` lists them. A row for any other, as a query
+        that is not deterministic can give when it is recomputed, then fails the write instead of
+        wiping that partition out.
         """
+        if partitions is not None:
+            name = self.layout.partition_names[0]
+            refusal = "raise_error('the rows changed while they were being written')"
+            guarded = F.expr(f"if({self._in_partitions_sql(partitions)}, {quote(name)}, {refusal})")
+            rows = self.align(rows).withColumn(name, guarded)
         self.record_write(rows if partitions is None else partitions, now)
         self.write(rows, overwrite=True, distributed=distributed)
 
@@ -166,6 +175,9 @@ class Table:
         if writer is not owner:
             owner.catalog.refreshTable(name)
 
+    def _in_partitions_sql(self, partitions: Collection[Partition]) -> str:
+        return in_partitions_sql([self.definition.column(name) for name in self.layout.partition_names], partitions)
+
     def _keep_other_partitions(self) -> dict[str, str]:
         """Inserts take the overwrite mode from the table or the session, never from the writer."""
         options = {name.lower(): value.lower() for name, value in self.definition.options.items()}

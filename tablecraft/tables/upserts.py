@@ -88,14 +88,13 @@ class _KeyMatch:
         if in_range == NO_ROWS:
             return None
         aliases = [f"_key{place}" for place in range(len(keys.columns))]
+        # A partition stores empty text as null, so there alone a key can be null.
+        partitioning = set(map(str.lower, table.layout.partition_names))
         equal = (
-            # A partition stores empty text as null.
-            f"coalesce({quote(name)}, '') = {alias}"
-            if name in table.layout.partition_names and data_type == "string"
-            else f"{quote(name)} = {alias}"
-            for (name, data_type), alias in zip(keys.dtypes, aliases, strict=True)
+            f"{quote(name)} {'<=>' if name.lower() in partitioning else '='} {alias}"
+            for name, alias in zip(keys.columns, aliases, strict=True)
         )
-        return cls(keys.toDF(*aliases), in_range, " AND ".join(equal))
+        return cls(keys.toDF(*aliases).selectExpr("*", "true AS _matched"), in_range, " AND ".join(equal))
 
     def join(self, stored: DataFrame, how: str) -> DataFrame:
         return stored.where(self.in_range).join(self.keys, F.expr(self.equal), how)
@@ -113,7 +112,7 @@ def _changed_partitions(table: Table, match: _KeyMatch, arriving: DataFrame) ->
     columns, stored = quote_all(names), table.read()
     changed = (
         arriving.selectExpr(*columns, "true AS _changes", "true AS _stays")
-        .union(match.join(stored, "left").selectExpr(*columns, "_key0 IS NOT NULL", "_key0 IS NULL"))
+        .union(match.join(stored, "left").selectExpr(*columns, "_matched IS NOT NULL", "_matched IS NULL"))
         .union(match.out_of_range(stored).selectExpr(*columns, "false", "true"))
         .groupBy(*columns)
         .agg(F.expr("bool_or(_changes) AS _changes"), F.expr("bool_or(_stays) AS _stays"))

@@ -197,6 +197,12 @@ def test_new_columns_can_be_ignored_or_refused(target):
     assert rows_of(target) == [(1,), (2,)]
 
 
+def test_a_batch_must_name_its_partitions(target):
+    load_incremental(frame(ROW, (1, 1, "a")), target, Append(), BY_PART)
+    with pytest.raises(SchemaError, match="partition columns"):
+        load_incremental(frame("id bigint", (2,)), target, Append())
+
+
 def test_columns_widen_but_never_narrow_or_lose_values(target):
     narrow = frame("n int, d decimal(12,2), t string", (1, Decimal("9999999999.99"), "abcd"))
     wide = frame("n bigint, d decimal(6,4), t string", (2**40, Decimal("0.0001"), "abcdefgh"))

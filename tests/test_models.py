@@ -70,6 +70,11 @@ def test_a_name_can_switch_between_all_kinds(base, target):
         assert (target.kind(), rows_of(target), names_in(base.schema)) == (kind, rows_of(base), ["base", "target"])
 
 
+def test_a_table_is_not_replaced_by_a_view_of_itself(base):
+    with pytest.raises(ConfigError, match="itself"):
+        build_view(COPY.bind({"base": base}), base)
+
+
 def test_a_view_keeps_its_variables_and_descriptions_and_shows_present_rows(base, target):
     model = SqlModel("SELECT id FROM {{base}} WHERE name = :name;", defaults={"name": "a"})
     spec = TableSpec(comment="Chosen ids", column_comments={"id": "The key"}, properties={"grade": "gold"})

@@ -86,6 +86,20 @@ def test_a_partition_lost_in_an_interrupted_copy_is_restored(target, monkeypatch
     assert (rows_of(target), names_in(target.schema)) == ([*NEW, (5, "kept")], ["target"])
 
 
+def test_a_row_for_an_unplanned_partition_fails_the_overwrite(target):
+    build_table(frame(PAIR, *OLD), target, PARTITIONED)
+    with pytest.raises(QUERY_ERRORS, match="rows changed"):
+        require_table(target).overwrite_partitions(frame(PAIR, (3, "a"), (4, "b")), partitions={("a",)})
+    assert rows_of(target) == OLD
+
+
+def test_a_column_default_survives_a_merge(spark, target):
+    spark.sql(f"CREATE TABLE {target} (id bigint, part string DEFAULT 'usual') USING parquet")
+    load_incremental(frame(PAIR, *OLD), target, Merge("id"))
+    spark.sql(f"INSERT INTO {target} (id) VALUES (3)")
+    assert rows_of(target) == [*OLD, (3, "usual")]
+
+
 def test_a_property_that_the_catalog_hides_survives_a_merge(spark, target):
     # Spark hides any value that holds the letters "url", as this word does.
     load_incremental(frame(PAIR, *OLD), target, Merge("id"), TableSpec(properties={"refresh": "hourly"}))
