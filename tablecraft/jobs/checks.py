@@ -78,11 +78,9 @@ def check_singular(spark: SparkSession, data_dir: str) -> DataFrame:
     closings = read_input(spark, data_dir, "orgs").select("org_id", "closed_at")
     posted = posted_usage(usage, "usage_id", "row_id", "org_id", "occurred_at", "quantity", "amount")
     suite = {
-        "negative_amount": Singular(lambda rows: rows.where("amount < 0")),
-        "negative_quantity": Singular(lambda rows: rows.where("quantity < 0")),
-        "after_closing": Singular(
-            lambda rows: rows.join(closings, "org_id").where("occurred_at > closed_at")
-        ),
+        "negative_amount": FailsWhen("amount < 0"),
+        "negative_quantity": FailsWhen("quantity < 0"),
+        "after_closing": Singular(lambda rows: rows.join(closings, "org_id").where("occurred_at > closed_at")),
     }
     target = Schema.scratch(spark, "checks")["failures"]
     store_failures(posted, suite, target)

@@ -4,33 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.errors import SchemaError
 from tablecraft.functions.comparison import comparable_columns_sql, comparable_sql, holds_map
-from tablecraft.functions.sqltext import (
-    Names,
-    all_present_sql,
-    as_names,
-    quote,
-    quote_all,
-    text_literal,
-    time_literal,
-)
+from tablecraft.functions.sqltext import Names, all_present_sql, as_names, quote, quote_all, time_literal
 from tablecraft.operators.keys import lookup_side
 from tablecraft.session import run_time
 
 
+def failing_rows(rows: DataFrame, tests: Mapping[str, Column | str], label: str) -> DataFrame:
+    """In one scan, each row once for every test whose condition it meets, named in the column ``label``."""
+    conditions = {name: as_condition(fails) for name, fails in tests.items()}
+    failed = F.explode(F.array(*(F.when(fails, name) for name, fails in conditions.items())))
+    return rows.where(reduce(or_, conditions.values())).select(failed.alias(label), "*").dropna(subset=label)
+
+
 def not_null(rows: DataFrame, columns: Names) -> DataFrame:
     """Each row once for every one of ``columns`` that is null in it, named in ``column_name``."""
-    nulls = ", ".join(f"if({quote(c)} IS NULL, {text_literal(c)}, NULL)" for c in as_names(columns))
-    return (
-        rows.where(f"NOT ({all_present_sql(columns)})")
-        .selectExpr(f"explode(array({nulls})) AS column_name", "*")
-        .where("column_name IS NOT NULL")
-    )
+    return failing_rows(rows, {name: f"{quote(name)} IS NULL" for name in as_names(columns)}, "column_name")
 
 
 def unique(rows: DataFrame, key: Names) -> DataFrame:

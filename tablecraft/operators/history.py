@@ -54,7 +54,7 @@ def as_of(history: DataFrame, key: Names, times: Sequence[datetime]) -> DataFram
         .selectExpr(f"explode(array({', '.join(moments)})) AS as_of", "*")
         .where("valid_from <= as_of AND (valid_to IS NULL OR valid_to > as_of)")
     )
-    return latest_per_key(valid, ["as_of", *as_names(key)], VERSION_ORDER)
+    return latest_per_key(valid, [*as_names(key), "as_of"], VERSION_ORDER)
 
 
 def daily_totals(

@@ -177,10 +177,13 @@ def run_checks(rows: DataFrame, suite: Mapping[str, Check]) -> SuiteReport:
 
 def store_failures(rows: DataFrame, suite: Mapping[str, Check], target: Relation) -> SuiteReport:
     """Run named tests and keep their failing rows in one table, told apart by ``test_name``."""
-    failures = (
+    by_row = {name: check.fails() for name, check in suite.items() if isinstance(check, RowCheck)}
+    failures = [checks.failing_rows(rows, by_row, "test_name")] if by_row else []
+    failures += [
         check.failures(rows).selectExpr(f"{text_literal(name)} AS test_name", "*")
         for name, check in suite.items()
-    )
+        if name not in by_row
+    ]
     build_table(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), failures), target)
     found = dict(target.read().groupBy("test_name").count().collect())
     return _report(suite, dict.fromkeys(suite, 0) | found)

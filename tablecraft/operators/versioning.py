@@ -142,7 +142,7 @@ def change_set(
             f"if(_type = 'insert', NULL, {begins}) AS valid_to",
             f"if(_type = 'insert', {_id_sql(pairs, snapshot)}, _open_id) AS scd_id",
         )
-        .dropDuplicates([CHANGE_TYPE, "scd_id"])
+        .dropDuplicates(["scd_id", CHANGE_TYPE])
     )
 
 

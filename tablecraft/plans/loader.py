@@ -3,7 +3,8 @@
 The folder holds ``seeds/*.csv``, ``models/*.sql``, ``snapshots/*.sql`` and ``tests/*.sql``, each
 file making a node of its name, and a ``project.toml`` with their options. Options are named as the
 fields of the classes that take them, and one that nothing takes is an error. In the TOML file's
-texts, and as ``{{ $name }}`` in SQL, ``$name`` stands for a variable.
+texts, and as ``{{ $name }}`` in SQL, ``$name`` stands for a variable. A table such as
+``[defaults.models]`` gives options to every node of that section that does not set them itself.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 import tomllib
 from collections.abc import Callable, Mapping
+from copy import deepcopy
 from dataclasses import fields
 from datetime import timedelta
 from pathlib import Path
@@ -57,9 +59,7 @@ STRATEGIES = {
 _INPUT_BY_VARIABLE = re.compile(r"\{\{\s*\$\w+\s*\}\}")
 
 
-def load_project(
-    spark: SparkSession, folder: str | Path, variables: Mapping[str, Any] | None = None
-) -> Project:
+def load_project(spark: SparkSession, folder: str | Path, variables: Mapping[str, Any] | None = None) -> Project:
     """Read the project in ``folder``. Given variables override those of its ``[vars]`` table."""
     folder = Path(folder).resolve()
     try:
@@ -74,14 +74,16 @@ def load_project(
         "snapshots": ("*.sql", _snapshot),
         "tests": ("*.sql", _test),
     }
-    nodes = []
+    nodes, defaults = [], config.pop("defaults", {})
     for section, (pattern, make) in sections.items():
-        declared = config.pop(section, {})
+        declared, shared = config.pop(section, {}), defaults.pop(section, {})
         for file in sorted((folder / section).rglob(pattern)):
             _add_file(declared.setdefault(file.stem, {}), file, variables)
-        for name, options in declared.items():
+        for name, own in declared.items():
+            options = deepcopy(shared) | own
             nodes.append(make(name, options))
             _require_used_up(options, f"{section}.{name}")
+    _require_used_up(defaults, "defaults")
     sources = {name: _source(spark, name, given) for name, given in config.pop("sources", {}).items()}
     project = _take(Project, config, nodes=nodes, sources=sources, variables=variables)
     _require_used_up(config, "project.toml")
@@ -94,6 +96,8 @@ def _seed(name: str, options: Options) -> Node:
 
 
 def _model(name: str, options: Options) -> Node:
+    if "materialized" not in options and {"strategy", "cursor"} & options.keys():
+        raise ConfigError(f"models.{name} has incremental options, but does not say how it is materialized")
     kind = _choose(MATERIALIZATIONS, options.pop("materialized", "view"))
     if isinstance(options.get("lookback"), dict):
         options["lookback"] = timedelta(**options["lookback"])

@@ -79,27 +79,22 @@ class Layout:
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Bring together the rows that belong in one file, without giving any task a whole group.
 
-        Adaptive execution splits a large partition or bucket over many tasks and packs small ones
-        together. A frequent range value is spread over adjacent files by a hash of the row.
+        Adaptive execution splits a large partition over many tasks and packs small ones together.
+        Clustered rows are cut into equal stretches of their storage order instead. A hash of the row
+        ends that order, so that even a single frequent key is spread over adjacent files.
         """
-        groups = quote_all(self.partition_names)
-        if self.range_by:
+        if self.cluster_by or self.range_by:
             spread = F.expr(f"xxhash64({comparable_columns_sql(rows.schema)})")
-            return rows.repartitionByRange(*groups, *quote_all(self.range_by), spread)
-        if self.cluster_by:
-            bucketed = rows.withColumn("_bucket", self._bucket())
-            return bucketed.hint("rebalance", *groups, "_bucket").drop("_bucket")
-        return rows.hint("rebalance", *groups) if groups else rows
+            order = [*quote_all(self.range_by), *(key.order() for key in self.sort_by)]
+            return rows.repartitionByRange(*self._file_groups(), *order, spread)
+        return rows.hint("rebalance", *quote_all(self.partition_names)) if self.partition_by else rows
 
     def sort(self, rows: DataFrame) -> DataFrame:
         """Order each task's rows, unless Spark's writer does that from the table's definition."""
         if not self._sorts_itself:
             return rows
-        keys = self.sort_by or [SortKey(name) for name in self.range_by]
-        bucket = [self._bucket()] if self.cluster_by else []
-        return rows.sortWithinPartitions(
-            *quote_all(self.partition_names), *bucket, *(key.order() for key in keys)
-        )
+        keys = self.sort_by or map(SortKey, self.range_by)
+        return rows.sortWithinPartitions(*self._file_groups(), *(key.order() for key in keys))
 
     def writer_settings(self) -> dict[str, str | int]:
         """Session settings under which rows in this layout must be written."""
@@ -107,8 +102,8 @@ class Layout:
         if self._sorts_itself:
             # A writer held to one open file sorts by partition and bucket, discarding our order.
             values["spark.sql.maxConcurrentOutputFileWriters"] = _OPEN_FILES_PER_TASK
-        if (self.partition_by or self.cluster_by) and not self.range_by:
-            # Small groups make one file each however they are packed, so open those in parallel.
+        if self.partition_by and not (self.cluster_by or self.range_by):
+            # Small partitions make one file each however they are packed, so open those in parallel.
             values["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
         return values
 
@@ -116,5 +111,7 @@ class Layout:
     def _sorts_itself(self) -> bool:
         return bool(self.range_by or self.sort_by) and not self.catalog_sorted
 
-    def _bucket(self) -> Column:
-        return F.expr(f"pmod(hash({column_list(self.cluster_by)}), {self.buckets})")
+    def _file_groups(self) -> list[Column]:
+        """The partition and the bucket, which no file spans. The bucket is numbered as Spark's writer does."""
+        bucket = [f"pmod(hash({column_list(self.cluster_by)}), {self.buckets})"] if self.cluster_by else []
+        return [F.expr(group) for group in (*quote_all(self.partition_names), *bucket)]

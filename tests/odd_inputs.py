@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 
 LONG, INT, TEXT, TIME, MONEY = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us"), pa.decimal128(12, 2)
 
-TEXTS = [None, "", " ", "a", "A", "a ", "null", "é", "é", "it's \\ ${x}\n", "a|b", "𝔘"]
+TEXTS = [None, "", " ", "a", "A", "a ", "null", "é", "e\u0301", "it's \\ ${x}\n", "a|b", "𝔘"]
 PARTITION_TEXTS = [None, "", "a", "A", " a ", "007", "a|b", "b", "x/y=z%41", "it's", "null"]
 AMOUNTS = [None, *map(Decimal, ("0.00", "0.50", "-0.50", "9999999999.99", "-9999999999.99"))]
 # 02:30 on 12 March 2023 does not exist in zones that follow North American daylight saving.
@@ -154,7 +154,7 @@ class _Maker:
         )
 
     def members_and_leases(self) -> dict[str, pa.Table]:
-        entries = [None, (None, "x"), ("a", None), ("a", "x"), ("𝔘", "x"), ("￮", "y")]
+        entries = [None, (None, "x"), ("a", None), ("a", "x"), ("𝔘", "x"), ("\uffee", "y")]
         prefs = [None, *(self.chance.choices(entries, k=size % 5) for size in range(10))]
         terms = {
             "org_id": (LONG, [None, 1, 1, 1]),

@@ -115,6 +115,7 @@ def test_rows_may_come_from_another_session(spark, base, target):
 
 
 def test_variables_are_values_and_never_sql(spark):
+    # An injection attempt, made up for the test.
     values = {"text": "x' OR '1' = '1", "time": datetime(2024, 1, 1, 2), "nothing": None}
     assert rows_of(SqlModel("SELECT :text, :time, :nothing").bind({}, values).run(spark)) == [tuple(values.values())]
 

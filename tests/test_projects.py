@@ -193,6 +193,8 @@ def test_a_project_folder_runs_from_the_command_line(schema, tmp_path, capsys):
         ("models.a = { materialised = 'table' }", "materialised"),
         ("models.a = { materialized = 'cube' }", "cube"),
         ("models.a = { materialized = 'incremental', strategy = 'merge' }", "key"),
+        ("models.a = { strategy = 'merge', key = 'id' }", "incremental options"),
+        ("defaults.model = { materialized = 'table' }", "defaults"),
         ("models.b = { materialized = 'table' }", "b.sql"),
         ("tests.t = { model = 'a', test = 'pretty' }", "tests.t"),
         ("sources.s = { folder = 'x' }", "sources.s"),

@@ -54,7 +54,7 @@ def test_a_compressed_file_is_read_whole_whatever_the_block_size(spark, target,
 
 
 def test_a_stray_quote_spoils_only_its_own_record(schema, target, files):
-    text = '﻿id,name\n1,5" pipe\n2,"half"way\n\n3,"two\nlines"\n4,too,many\nx,bad\n5,"never closed\n6,lost'
+    text = '\ufeffid,name\n1,5" pipe\n2,"half"way\n\n3,"two\nlines"\n4,too,many\nx,bad\n5,"never closed\n6,lost'
     report = load_seed(files(text), target, Seed({"id": "int"}), quarantine=schema["rejected"])
     assert (report.loaded, report.rejected, rows_of(target)) == (1, 6, [(3, "two\nlines")])
     assert rows_of(schema["rejected"], "record_no", "reason", "column_name", "csv_text") == [
@@ -85,7 +85,7 @@ def test_one_odd_value_anywhere_decides_a_type():
         ("boolean", ["TRUE", "false"]),
         ("date", ["2024-02-29"]),
         ("datetime", ["2024-02-29", "2024-03-01T23:59:59"]),
-        *(("string", ["1", odd]) for odd in ("true", "1e3", " 1", "+1", "1.", '"1\n"', "١", "2024-01-01")),
+        *(("string", ["1", odd]) for odd in ("true", "1e3", " 1", "+1", "1.", '"1\n"', "\u0661", "2024-01-01")),
         *(("string", [odd]) for odd in ("08:15:00", "2023-02-29", "2024-01-01T24:00:00", "2024-01-01 10:00:00")),
     ]
     headers = frame("case int, names array<string>", *((number, ["only"]) for number in range(len(cases))))
