@@ -7,7 +7,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,11 +60,8 @@ def embedding_classes(
         sample.shape[1]: Subspaces(sample, count / cell_rows, min_cosine, block_dims, seed)
         for count, sample in _samples(nodes, sample_values)
     }
-    findings = (
-        _tiles(nodes, spaces, cell_rows)
-        .groupBy(*_CELL, "tile")
-        .applyInArrow(lambda tile: _join_tile(tile, spaces), findings_schema(rows.schema["key"].dataType))
-    )
+    tiles = _tiles(nodes, spaces, cell_rows).groupBy(*_CELL, "tile")
+    findings = tiles.applyInArrow(lambda tile: _join_tile(tile, spaces), findings_schema(rows.schema["key"].dataType))
     members = (
         usable.join(lookup_side(nodes), "vector")
         .select("key", "node", "copies")
@@ -105,8 +101,8 @@ def _tiles(nodes: DataFrame, spaces: Mapping[int, Subspaces], cell_rows: int) ->
     cells = in_chunks(
         partial(_cells, spaces=spaces), F.col("vector"), "array<struct<block int, leaf int, is_home boolean>>", 1 << 17
     )
-    visits = stored(nodes.withColumn("cells", cells), "cells").selectExpr(
-        "node", "copies", "vector", "size(vector) AS dimension", "inline(cells)"
+    visits = stored(nodes.withColumns({"number": F.monotonically_increasing_id(), "cells": cells}), "cells").selectExpr(
+        "number", "node", "copies", "vector", "size(vector) AS dimension", "inline(cells)"
     )
     grids = visits.groupBy(*_CELL).agg(
         F.ceil(F.count("*") / (cell_rows * _VISITORS_PER_RESIDENT)).alias("height"),
@@ -119,7 +115,7 @@ def _tiles(nodes: DataFrame, spaces: Mapping[int, Subspaces], cell_rows: int) ->
         .selectExpr("*", "pmod(xxhash64(node), height) AS own_row", "pmod(xxhash64(node), width) AS own_column")
         .selectExpr("*", f"explode(array_union({whole_row}, if(is_home, {whole_column}, array()))) AS tile")
         .selectExpr(
-            *(*_CELL, "tile", "node", "copies", "vector", "is_home", "tile div width = own_row AS is_visitor"),
+            *(*_CELL, "tile", "number", "node", "copies", "vector", "is_home", "tile div width = own_row AS is_visitor"),
             "is_home AND tile % width = own_column AS is_resident",
         )
     )
@@ -128,7 +124,7 @@ def _tiles(nodes: DataFrame, spaces: Mapping[int, Subspaces], cell_rows: int) ->
 def _join_tile(tile: pa.Table, spaces: Mapping[int, Subspaces]) -> pa.Table:
     """The findings of one tile. Two vectors with the same home visit each other, and only the lesser's visit counts."""
     dimension, block = tile["dimension"][0].as_py(), tile["block"][0].as_py()
-    tile = tile.take(pc.sort_indices(tile["node"].combine_chunks()))
+    tile = tile.sort_by("number")
     vectors, is_away = _matrix(tile["vector"].combine_chunks(), dimension), ~tile["is_home"].to_numpy()
     visitors, residents = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_visitor", "is_resident"))
     tally = LinkTally(tile["node"], tile["copies"].to_numpy())

@@ -73,7 +73,7 @@ def fit_language_identifier(
         F.explode(F.array(F.substring(text, start.cast("int") + 1, passage_chars))).alias("value"),
     )
     sample = sample_per_label(passages.where(F.col("value").rlike(r"\p{L}")), rows_per_language, _MAX_LANGUAGES)
-    references = {language: _letters(pa.array([" ".join(found)]))[0][:-1].tobytes() for language, found in sample.items()}
+    references = {label: _letters(pa.array([" ".join(found)]))[0][:-1].tobytes() for label, found in sample.items()}
     automata = {}
     for language, reference in references.items():
         automata[language] = SuffixAutomaton(reference)

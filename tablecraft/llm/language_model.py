@@ -25,7 +25,7 @@ from tablecraft.session import unique_name
 
 _SHARED_SYMBOLS = 127
 _MAX_LISTED_BYTES = 64
-_STREAM_BYTES = 32 << 20
+_STREAM_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -117,10 +117,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, *, text_column: str =
     found, row = unique_name("_found"), unique_name("_row")
     score = partial(_score, lexicon=model.lexicon, architecture=model.architecture, weights=model.weights)
     parts = "n_tokens long, n_listed long, log_counts double, log_shares double, unlisted array<string>"
-    scored = docs.withColumns(
-        {row: F.monotonically_increasing_id(), found: in_chunks(score, text_or_empty(text_column), parts, _STREAM_BYTES)}
-    )
-    scored = stored(scored.drop(text_column), "scores")
+    scored = docs.withColumn(found, in_chunks(score, text_or_empty(text_column), parts, _STREAM_BYTES))
+    scored = stored(scored.drop(text_column).withColumn(row, F.monotonically_increasing_id()), "scores")
     rare = (
         scored.select(row, F.explode(f"{found}.unlisted").alias("word"))
         .join(model.word_counts, "word")
@@ -147,7 +145,7 @@ def _shared_symbols(words: pa.Array) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in map(Words.of, chunks(batch["text"], _STREAM_BYTES // 2)):
+        for words in map(Words.of, chunks(batch["text"], _STREAM_BYTES)):
             counts = np.bincount(words.codes, minlength=len(words.distinct))
             yield pa.record_batch({"word": words.distinct, "symbol": _shared_symbols(words.distinct), "count": counts})
 
@@ -161,7 +159,7 @@ def _lexicon(word_counts: DataFrame, n_texts: int, network_words: int, listed_wo
     histogram = levelled.groupBy("symbol", "level").agg(F.count("*"), F.sum("count")).toArrow()
     symbols, levels, distinct, words = (values.to_numpy() for values in histogram.columns)
     from_level_on = np.cumsum(np.bincount(levels, distinct)[::-1])[::-1]
-    is_listed = (F.col("level") >= int((from_level_on > listed_words).sum())) & (F.octet_length("word") <= _MAX_LISTED_BYTES)
+    is_listed = f"level >= {(from_level_on > listed_words).sum()} AND octet_length(word) <= {_MAX_LISTED_BYTES}"
     listed = levelled.where(is_listed).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     counts = listed["count"].to_numpy()
 

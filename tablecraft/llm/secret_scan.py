@@ -33,7 +33,9 @@ MIN_CANDIDATE_CHARS = 12
 MAX_EXAMPLE_CHARS = 256
 
 _SPANS = "array<struct<kind string, start int, end int, format string, bits double>>"
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "format": pa.string(), "bits": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "format": pa.string(), "bits": pa.float64()}
+)
 _CANDIDATE = f"[{re.escape(ALPHABET)}]{{{MIN_CANDIDATE_CHARS},}}"
 _IN_ALPHABET = np.isin(np.arange(256), list(ALPHABET.encode()))
 _ORDINARY_NOVELTY = 0.25

@@ -55,7 +55,9 @@ class Subspaces:
             visits = nodes >= homes
             yield number, rows[visits], nodes[visits], (nodes == homes)[visits]
 
-    def links(self, number: int, visitors: np.ndarray, residents: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def links(
+        self, number: int, visitors: np.ndarray, residents: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of a visitor and a resident that reach the cosine and are first in range in this block."""
         ours, theirs = self._rotate(visitors), self._rotate(residents)
         left, right = self._distance_factors(number, ours, theirs)
