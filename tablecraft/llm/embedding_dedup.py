@@ -101,9 +101,8 @@ def _tiles(nodes: DataFrame, spaces: Mapping[int, Subspaces], cell_rows: int) ->
     cells = in_chunks(
         partial(_cells, spaces=spaces), F.col("vector"), "array<struct<block int, leaf int, is_home boolean>>", 1 << 17
     )
-    visits = stored(nodes.withColumns({"number": F.monotonically_increasing_id(), "cells": cells}), "cells").selectExpr(
-        "number", "node", "copies", "vector", "size(vector) AS dimension", "inline(cells)"
-    )
+    routed = stored(nodes.withColumns({"number": F.monotonically_increasing_id(), "cells": cells}), "cells")
+    visits = routed.selectExpr("number", "node", "copies", "vector", "size(vector) AS dimension", "inline(cells)")
     grids = visits.groupBy(*_CELL).agg(
         F.ceil(F.count("*") / (cell_rows * _VISITORS_PER_RESIDENT)).alias("height"),
         F.ceil(F.count_if("is_home") / (cell_rows * 2)).alias("width"),
@@ -115,7 +114,8 @@ def _tiles(nodes: DataFrame, spaces: Mapping[int, Subspaces], cell_rows: int) ->
         .selectExpr("*", "pmod(xxhash64(node), height) AS own_row", "pmod(xxhash64(node), width) AS own_column")
         .selectExpr("*", f"explode(array_union({whole_row}, if(is_home, {whole_column}, array()))) AS tile")
         .selectExpr(
-            *(*_CELL, "tile", "number", "node", "copies", "vector", "is_home", "tile div width = own_row AS is_visitor"),
+            *(*_CELL, "tile", "number", "node", "copies", "vector", "is_home"),
+            "tile div width = own_row AS is_visitor",
             "is_home AND tile % width = own_column AS is_resident",
         )
     )

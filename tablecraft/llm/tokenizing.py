@@ -18,7 +18,7 @@ from tablecraft.llm.arrays import chunks, encode_in_parts
 _IDS = pa.list_(pa.int32())
 _BYTES_PER_CALL = 8 << 10
 _REMEMBERED_BYTES = 64 << 20
-_PROBE = " Two  words,\tthen\r\n\nthey're done... (e\u0301: 12; naïve!?) \n"
+_PROBE = " Two  words,\tthen\r\n\nthey're done... (e\u0301: 12; naïve!?) \n\n\n"
 
 
 @dataclass(frozen=True)
