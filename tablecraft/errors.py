@@ -28,9 +28,29 @@ class InvalidKeyError(TablecraftError):
     """A key that must identify rows is null or repeated."""
 
 
+class BuildError(TablecraftError):
+    """A node failed in a run that had to succeed."""
+
+
+class UnstableRowsError(TablecraftError):
+    """A query gave other rows when it was computed again."""
+
+
+class LateRowsError(TablecraftError):
+    """Rows arrive for an extract that a history has already moved past."""
+
+
 class SeedError(TablecraftError):
     """CSV files cannot be loaded as asked."""
 
 
+class RejectedRecordsError(SeedError):
+    """A load was refused because it would have left ``count`` records out."""
+
+    def __init__(self, message: str, count: int):
+        super().__init__(message)
+        self.count = count
+
+
 # What a faulty query or a refusal raises, as opposed to a bug in Python code or a stop.
 QUERY_ERRORS = (PySparkException, Py4JJavaError, TablecraftError)

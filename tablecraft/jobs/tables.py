@@ -22,6 +22,7 @@ from tablecraft.tables.layout import Layout, PartitionColumn, SortKey
 from tablecraft.tables.lifecycle import expire
 from tablecraft.tables.publishing import require_table
 from tablecraft.tables.relation import Schema
+from tablecraft.tables.table import WRITTEN
 
 ROWS_PER_ORG = SqlModel("SELECT org_id, count(*) AS n_rows FROM {{ usage }} GROUP BY org_id")
 
@@ -195,7 +196,8 @@ def lifecycle_expire_partitions(spark: SparkSession, data_dir: str) -> DataFrame
     before = table.partitions()
     expire(schema, LISTING_TIME)
     after = table.partitions()
-    fates = ((*partition, table.written_at(partition), partition not in after) for partition in before)
+    written = table.ledger().latest(WRITTEN)
+    fates = ((*partition, written[partition], partition not in after) for partition in before)
     left = target.read().groupBy(F.expr("ds AS stored_ds")).count()
     return (
         report_frame(spark, fates, "ds string, last_written_at timestamp_ntz, dropped boolean")

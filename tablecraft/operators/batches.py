@@ -21,7 +21,7 @@ from tablecraft.tables.layout import Layout
 from tablecraft.tables.publishing import OnStep, log_step, open_table, stage_changes
 from tablecraft.tables.relation import Relation
 
-LANDED = "tablecraft.landed"
+LANDED = "landed"
 _BEHIND = "tablecraft.behind_detail"
 
 
@@ -36,7 +36,7 @@ def append_batches(
     """Append each batch of a feed exactly once, however often the load is stopped and restarted.
 
     Each batch is staged, published as a partition of its own, and then recorded in the table's
-    properties. A restart skips the recorded batches. One that was published but not recorded is
+    ledger. A restart skips the recorded batches. One that was published but not recorded is
     published again over its own partition, so no row is doubled. ``on_step`` is called with
     ``staged``, ``published`` and ``recorded`` for each batch.
 
@@ -50,16 +50,17 @@ def append_batches(
     if batch_column not in table.layout.partition_names:
         raise ConfigError(f"{target} must be partitioned by {batch_column} to take whole batches")
     needs_no_shuffle = table.layout == Layout(partition_by=batch_column)
-    landed = []
+    ledger, landed = table.ledger(for_writing=True), []
+    recorded = ledger.latest(LANDED)
     for batch in deliveries(feed, batch_column):
-        record = f"{LANDED}.{batch.value}"
-        if record in table.definition.properties:
+        subject = (None if batch.value is None else str(batch.value),)
+        if subject in recorded:
             continue
         staged = stage_changes(batch.rows, target)
         on_step("staged")
         table.overwrite_partitions(staged.read(), distributed=needs_no_shuffle)
         on_step("published")
-        target.set_properties({record: run_time().isoformat()})
+        ledger.record(LANDED, [subject], run_time())
         staged.relation.drop()
         on_step("recorded")
         landed.append(batch.value)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from tablecraft.functions.sqltext import quote, text_literal
 from tablecraft.session import report_frame
 from tablecraft.tables.definition import TableSpec
+from tablecraft.tables.ledger import LEDGER
 from tablecraft.tables.publishing import WORK_SUFFIXES
-from tablecraft.tables.relation import Schema
+from tablecraft.tables.relation import Relation, Schema
 from tablecraft.tables.table import Table
 
 DICTIONARY_COLUMNS = """
@@ -44,16 +45,15 @@ def persist_metadata(table: Table, spec: TableSpec) -> Table:
 
 def data_dictionary(schema: Schema, *more: Schema) -> DataFrame:
     """One row per column of every table and view in the schemas, as the live catalog has them."""
-    entries = (entry for each in (schema, *more) for entry in _dictionary_entries(each))
-    return report_frame(schema.spark, entries, DICTIONARY_COLUMNS)
-
-
-def _dictionary_entries(schema: Schema) -> Iterator[tuple]:
-    catalog = schema.catalog or schema.spark.catalog.currentCatalog()
-    for relation in schema.relations():
-        # A relation may be dropped between being listed and being described.
-        if relation.name.endswith(WORK_SUFFIXES) or not (stored := relation.describe()):
-            continue
-        table = (catalog, schema.name, relation.name, stored.kind, stored.comment, stored.owner)
-        for index, column in enumerate(stored.columns):
-            yield (*table, column.name, index, column.data_type, column.comment)
+    relations = (relation for each in (schema, *more) for relation in each.relations())
+    public = (relation for relation in relations if not relation.name.endswith((*WORK_SUFFIXES, LEDGER)))
+    return report_frame(schema.spark, chain.from_iterable(map(dictionary_entries, public)), DICTIONARY_COLUMNS)
+
+
+def dictionary_entries(relation: Relation) -> list[tuple]:
+    """A relation's rows of the data dictionary; none if it does not exist."""
+    if not (stored := relation.describe()):
+        return []
+    catalog = relation.schema.catalog or relation.spark.catalog.currentCatalog()
+    table = (catalog, relation.schema.name, relation.name, stored.kind, stored.comment, stored.owner)
+    return [(*table, each.name, index, each.data_type, each.comment) for index, each in enumerate(stored.columns)]

@@ -12,7 +12,8 @@ from tablecraft.errors import ConfigError
 from tablecraft.functions.comparison import comparable_columns_sql
 from tablecraft.functions.sqltext import Names, as_names, column_list, quote, quote_all
 
-_OPEN_FILES_PER_TASK = 256
+_FILES_PER_TASK = 32
+_ANY_NUMBER = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,8 @@ class Layout:
         if self.cluster_by or self.range_by:
             spread = F.expr(f"xxhash64({comparable_columns_sql(rows.schema)})")
             order = [*quote_all(self.range_by), *(key.order() for key in self.sort_by)]
+            if self._sorts_itself and (tasks := self._tasks_for_open_files(rows)):
+                return rows.repartitionByRange(tasks, *self._file_groups(), *order, spread)
             return rows.repartitionByRange(*self._file_groups(), *order, spread)
         return rows.hint("rebalance", *quote_all(self.partition_names)) if self.partition_by else rows
 
@@ -100,8 +103,8 @@ class Layout:
         """Session settings under which rows in this layout must be written."""
         values = {}
         if self._sorts_itself:
-            # A writer held to one open file sorts by partition and bucket, discarding our order.
-            values["spark.sql.maxConcurrentOutputFileWriters"] = _OPEN_FILES_PER_TASK
+            # A writer that runs out of open files sorts by partition and bucket, discarding our order.
+            values["spark.sql.maxConcurrentOutputFileWriters"] = _ANY_NUMBER
         if self.partition_by and not (self.cluster_by or self.range_by):
             # Small partitions make one file each however they are packed, so open those in parallel.
             values["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
@@ -111,6 +114,14 @@ class Layout:
     def _sorts_itself(self) -> bool:
         return bool(self.range_by or self.sort_by) and not self.catalog_sorted
 
+    def _tasks_for_open_files(self, rows: DataFrame) -> int | None:
+        """Enough tasks for each to hold few files open, or ``None`` if even one task would."""
+        partitions = rows.select(*quote_all(self.partition_names)).distinct().count() if self.partition_by else 1
+        files = partitions * (self.buckets or 1)
+        if files <= _FILES_PER_TASK:
+            return None
+        return max(-(-files // _FILES_PER_TASK), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
     def _file_groups(self) -> list[Column]:
         """The partition and the bucket, which no file spans. The bucket is numbered as Spark's writer does."""
         bucket = [f"pmod(hash({column_list(self.cluster_by)}), {self.buckets})"] if self.cluster_by else []

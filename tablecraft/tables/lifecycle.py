@@ -9,9 +9,9 @@ from datetime import datetime, timedelta
 from tablecraft.session import run_time
 from tablecraft.tables.definition import TABLE
 from tablecraft.tables.partitions import Partition
-from tablecraft.tables.publishing import BACKUP, STAGING
+from tablecraft.tables.publishing import BACKUP, open_table, replace_rows
 from tablecraft.tables.relation import Schema
-from tablecraft.tables.table import Table
+from tablecraft.tables.table import STAGING, WRITTEN, Table
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ class Overdue:
 
 
 def find_overdue(schema: Schema, now: datetime | None = None) -> list[Overdue]:
-    """What :func:`expire` would drop, found from the catalog alone.
+    """What :func:`expire` would drop, found from the catalog and the ledgers alone.
 
     Something is overdue once strictly more than its lifecycle has passed since its last write.
     Views, and whatever lacks a lifecycle or a recorded write, never are. A partitioned table
@@ -42,15 +42,20 @@ def find_overdue(schema: Schema, now: datetime | None = None) -> list[Overdue]:
             continue
         table = Table(relation, definition)
         if not table.expires_by_partition:
-            if _has_run_out(table, now):
+            if _has_run_out(table, table.written_at(), now):
                 overdue.append(Overdue(table))
-        elif partitions := frozenset(p for p in table.partitions() if _has_run_out(table, now, p)):
+            continue
+        written = table.ledger().latest(WRITTEN)
+        if partitions := frozenset(p for p in table.partitions() if _has_run_out(table, written.get(p), now)):
             overdue.append(Overdue(table, partitions))
     return overdue
 
 
 def expire(schema: Schema, now: datetime | None = None) -> list[Overdue]:
-    """Drop the schema's overdue tables and partitions through the catalog, and list them."""
+    """Drop the schema's overdue tables and partitions through the catalog, and list them.
+
+    A table that loses partitions also has its ledger compacted to the latest entries.
+    """
     overdue = find_overdue(schema, now)
     for item in overdue:
         if item.partitions is None:
@@ -58,10 +63,11 @@ def expire(schema: Schema, now: datetime | None = None) -> list[Overdue]:
             log.info("expired %s", item.table.relation)
         else:
             item.table.drop_partitions(item.partitions)
+            ledger = item.table.ledger()
+            replace_rows(open_table(ledger.relation), ledger.latest_entries())
             log.info("expired %d partitions of %s", len(item.partitions), item.table.relation)
     return overdue
 
 
-def _has_run_out(table: Table, now: datetime, partition: Partition = ()) -> bool:
-    written = table.written_at(partition)
+def _has_run_out(table: Table, written: datetime | None, now: datetime) -> bool:
     return written is not None and now - written > timedelta(days=table.definition.lifecycle_days)

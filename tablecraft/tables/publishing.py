@@ -15,17 +15,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tablecraft.errors import MissingRelationError, RelationKindError
+from tablecraft.errors import MissingRelationError, RelationKindError, UnstableRowsError
 from tablecraft.session import run_time
 from tablecraft.tables.definition import VIEW, Definition, TableSpec
 from tablecraft.tables.partitions import Partition
 from tablecraft.tables.relation import Relation
-from tablecraft.tables.table import WRITTEN_AT, Table
+from tablecraft.tables.table import STAGING, WRITTEN_AT, Table
 
 log = logging.getLogger(__name__)
 
 # Suffixes of the work tables that stand beside a target while it is being changed.
-STAGING = "__tc_staging"
 BACKUP = "__tc_backup"
 CHANGES = "__tc_changes"
 WORK_SUFFIXES = (STAGING, BACKUP, CHANGES)
@@ -55,7 +54,8 @@ def recover(target: Relation) -> None:
     if definition and definition.layout.partition_by:
         target.sync_partitions()
     if definition and staging in leftovers and _COPYING in (staged := staging.describe()).properties:
-        _copy_over(Table(staging, staged), Table(target, definition))
+        staged = Table(staging, staged)
+        _copy_over(staged, Table(target, definition), _empty_partitions(staged))
     for relation in leftovers:
         relation.drop()
 
@@ -114,29 +114,43 @@ def replace_rows(
     """Replace all of a table's rows and keep its definition. ``rows`` may read the table."""
     old = table.definition
     if old.reproducible:
-        kept = {k: v for k, v in old.properties.items() if not k.startswith(WRITTEN_AT)}
+        kept = {k: v for k, v in old.properties.items() if k != WRITTEN_AT}
         new = replace(old, properties=kept)
         _record_full_write(write_staging(rows, table.relation, new, distributed=distributed), now)
         swap_in(table.relation, new, old)
     else:
-        everything = table.partitions() if table.layout.partition_by else ()
-        replace_in_place(table, rows, everything, now)
+        replace_in_place(table, rows, None, now)
 
 
 def replace_in_place(
-    table: Table, rows: DataFrame, partitions: Collection[Partition], now: datetime | None = None
-) -> None:
-    """Make ``rows`` the contents of the given partitions and of those that they fall in.
+    table: Table,
+    rows: DataFrame,
+    partitions: Collection[Partition] | None,
+    now: datetime | None = None,
+    *,
+    distributed: bool = False,
+) -> set[Partition]:
+    """Make ``rows`` the contents of the given partitions, or of all. Returns those that are left with rows.
 
     A direct overwrite is half the work, but can lose a partition if the application dies while it
     commits. Here the rows are staged first, and recovery repeats the copy until it has succeeded.
+    A row for a partition that is not listed is refused, since it would wipe that partition out.
     """
-    staged = write_staging(rows, table.relation, Definition(table.definition.columns, table.layout))
-    staged.add_partitions(partitions)
-    table.record_write(staged.read(), now)
+    definition = Definition(table.definition.columns, table.layout)
+    staged = write_staging(rows, table.relation, definition, distributed=distributed)
+    filled, emptied = set(), set()
+    if table.layout.partition_by:
+        filled = staged.partitions()
+        if partitions is not None and not filled.issubset(partitions):
+            staged.relation.drop()
+            raise UnstableRowsError("the rows changed while they were being written")
+        emptied = set(table.partitions() if partitions is None else partitions) - filled
+    staged.add_partitions(emptied)
+    table.record_write(filled, now)
     staged.relation.set_properties({_COPYING: "true"})
-    _copy_over(staged, table)
+    _copy_over(staged, table, emptied)
     staged.relation.drop()
+    return filled
 
 
 def write_staging(
@@ -177,9 +191,12 @@ def _record_full_write(table: Table, now: datetime | None) -> None:
     table.record_write(table.partitions() if table.expires_by_partition else (), now)
 
 
-def _copy_over(staged: Table, table: Table) -> None:
-    """Overwrite the table with the staged rows. A staged partition without rows is dropped."""
+def _empty_partitions(table: Table) -> set[Partition]:
+    return table.partitions() - table.partitions_of(table.read()) if table.layout.partition_by else set()
+
+
+def _copy_over(staged: Table, table: Table, emptied: Collection[Partition]) -> None:
+    """Overwrite the table with the staged rows, and drop the partitions that were staged without any."""
     table.write(staged.read(), overwrite=True, distributed=True)
-    if table.layout.partition_by:
-        table.drop_partitions(staged.partitions() - table.partitions_of(staged.read()))
+    table.drop_partitions(emptied)
     staged.relation.unset_properties([_COPYING])

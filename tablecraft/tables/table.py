@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,9 +12,10 @@ from pyspark.sql import functions as F
 from tablecraft.errors import ConfigError
 from tablecraft.functions.datatypes import is_text
 from tablecraft.functions.sqltext import quote
-from tablecraft.session import run_time, settings
+from tablecraft.session import run_time, settings, unique_name
 from tablecraft.tables.definition import LIFECYCLE, OVERWRITE_MODE, TEMPORARY, Definition
 from tablecraft.tables.layout import Layout
+from tablecraft.tables.ledger import LEDGER, Ledger
 from tablecraft.tables.partitions import (
     Partition,
     distinct_partitions,
@@ -27,19 +26,16 @@ from tablecraft.tables.partitions import (
 from tablecraft.tables.relation import Relation
 
 WRITTEN_AT = "tablecraft.written_at"
+LEDGER_ID = "tablecraft.ledger_id"
+WRITTEN = "written"
+
+# The suffix under which a table's next contents are written.
+STAGING = "__tc_staging"
 
 # Without this, Spark leaves a hot key in one task whenever splitting it would cost another shuffle.
 _SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
-def written_at_property(partition: Partition = ()) -> str:
-    """The property that holds a partition's last write time, or by default the whole table's."""
-    if not partition:
-        return WRITTEN_AT
-    # Metastores limit the length of property names; partition values can be long.
-    return f"{WRITTEN_AT}.{hashlib.sha256(json.dumps(partition).encode()).hexdigest()[:32]}"
-
-
 @dataclass(frozen=True)
 class Table:
     """A table's name together with its definition at the time that it was opened."""
@@ -80,9 +76,19 @@ class Table:
 
     def written_at(self, partition: Partition = ()) -> datetime | None:
         """The last write of the table, or of a partition if the table has a lifecycle."""
-        stamp = self.definition.properties.get(written_at_property(partition))
+        if partition:
+            return self.ledger().latest(WRITTEN).get(partition)
+        stamp = self.definition.properties.get(WRITTEN_AT)
         return datetime.fromisoformat(stamp) if stamp else None
 
+    def ledger(self, *, for_writing: bool = False) -> Ledger:
+        """The table's ledger. A staged table already uses the one of the name that it is going to have."""
+        table_id = self.definition.properties.get(LEDGER_ID) or self.relation.describe().properties.get(LEDGER_ID)
+        if for_writing and not table_id:
+            table_id = unique_name("table")
+            self.relation.set_properties({LEDGER_ID: table_id})
+        return Ledger(self.relation.schema[self.relation.name.removesuffix(STAGING) + LEDGER], table_id)
+
     def align(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns by name, in the table's order. Absent ones become null.
 
@@ -137,13 +143,11 @@ class Table:
             self.relation.spark.sql(f"ALTER TABLE {self.relation} ADD IF NOT EXISTS {clauses}")
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        """Drop partitions from the catalog, along with their rows and write times."""
+        """Drop partitions from the catalog, along with their rows."""
         if not partitions:
             return
         clauses = ", ".join(partition_clause(self.layout.partition_names, p) for p in partitions)
         self.relation.spark.sql(f"ALTER TABLE {self.relation} DROP IF EXISTS {clauses}")
-        if self.expires_by_partition:
-            self.relation.unset_properties(map(written_at_property, partitions))
 
     def record_write(self, written: DataFrame | Collection[Partition], now: datetime | None) -> None:
         """Note when rows or partitions are written: for the table, and for partitions that expire.
@@ -151,12 +155,11 @@ class Table:
         This comes before the write itself, so that a stop never leaves new rows under an old time
         at which they could be expired. For the same reason, a backdated load never turns a time back.
         """
-        now, stamped = run_time(now), [()]
+        now = run_time(now)
+        self.relation.set_properties({WRITTEN_AT: max(now, self.written_at() or now).isoformat()})
         if self.expires_by_partition:
-            stamped += self.partitions_of(written) if isinstance(written, DataFrame) else written
-        self.relation.set_properties(
-            {written_at_property(each): max(now, self.written_at(each) or now).isoformat() for each in stamped}
-        )
+            partitions = self.partitions_of(written) if isinstance(written, DataFrame) else written
+            self.ledger(for_writing=True).record(WRITTEN, partitions, now)
 
     def write(self, rows: DataFrame, *, overwrite: bool = False, distributed: bool = False) -> None:
         """Insert rows in the table's layout. ``distributed`` says that they need no shuffle."""

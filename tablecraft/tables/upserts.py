@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.datatypes import INTEGER_TYPES
 from tablecraft.functions.sqltext import quote, quote_all, value_literal
-from tablecraft.tables.partitions import Partition, partition_sql
-from tablecraft.tables.publishing import replace_rows
+from tablecraft.tables.partitions import Partition, distinct_partitions
+from tablecraft.tables.publishing import replace_in_place, replace_rows
 from tablecraft.tables.table import Table
 
 NO_ROWS = "false"
@@ -31,9 +31,10 @@ class PartitionChanges:
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, now: datetime) -> PartitionChanges | None:
     """Remove the stored rows that have one of the unique, non-null ``keys``, and add ``rows``.
 
-    Stored rows outside the range of the keys are never joined, so with rising ids the work follows
-    the size of the batch. The others are not shuffled either if the keys are few enough for Spark
-    to broadcast, or if the table is hash-clustered on them. Repeating an interrupted call completes it.
+    Row groups outside the range of the keys are not read unless their partition changes, so with rising
+    ids the work follows the size of the batch. The others are not shuffled if the keys are few enough
+    for Spark to broadcast, or if the table is hash-clustered on them. The new contents are staged before
+    they replace the old, so a stop loses no row, and repeating the call completes it.
 
     Returns:
         The partitions that changed, or ``None`` for an unpartitioned table.
@@ -48,13 +49,14 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, now: datetime)
     if not layout.partition_by:
         replace_rows(table, match.survivors(table.read()).unionByName(placed), now, distributed=colocated)
         return None
-    changes = _changed_partitions(table, match, arriving)
-    if rewritten := changes.rewritten:
-        few = len(rewritten) <= _FEW_PARTITIONS and not (layout.cluster_by or layout.range_by)
-        merged = match.survivors(table.read(rewritten)).unionByName(placed)
-        table.overwrite_partitions(merged, now, partitions=rewritten, distributed=colocated or few)
-    table.drop_partitions(changes.dropped)
-    return changes
+    leaving = match.join(table.read(), "left_semi")
+    touched = frozenset(distinct_partitions(leaving.unionByName(arriving), layout.partition_names))
+    if not touched:
+        return PartitionChanges()
+    few = len(touched) <= _FEW_PARTITIONS and not (layout.cluster_by or layout.range_by)
+    merged = match.survivors(table.read(touched)).unionByName(placed)
+    rewritten = frozenset(replace_in_place(table, merged, touched, now, distributed=colocated or few))
+    return PartitionChanges(rewritten, touched - rewritten)
 
 
 def key_range_sql(keys: DataFrame) -> str:
@@ -94,31 +96,10 @@ class _KeyMatch:
             f"{quote(name)} {'<=>' if name.lower() in partitioning else '='} {alias}"
             for name, alias in zip(keys.columns, aliases, strict=True)
         )
-        return cls(keys.toDF(*aliases).selectExpr("*", "true AS _matched"), in_range, " AND ".join(equal))
+        return cls(keys.toDF(*aliases), in_range, " AND ".join(equal))
 
     def join(self, stored: DataFrame, how: str) -> DataFrame:
         return stored.where(self.in_range).join(self.keys, F.expr(self.equal), how)
 
-    def out_of_range(self, stored: DataFrame) -> DataFrame:
-        return stored.where(f"NOT ({self.in_range})")
-
     def survivors(self, stored: DataFrame) -> DataFrame:
-        return self.out_of_range(stored).union(self.join(stored, "left_anti"))
-
-
-def _changed_partitions(table: Table, match: _KeyMatch, arriving: DataFrame) -> PartitionChanges:
-    """Find, from the key and partition columns alone, where rows will come and go."""
-    names = table.layout.partition_names
-    columns, stored = quote_all(names), table.read()
-    changed = (
-        arriving.selectExpr(*columns, "true AS _changes", "true AS _stays")
-        .union(match.join(stored, "left").selectExpr(*columns, "_matched IS NOT NULL", "_matched IS NULL"))
-        .union(match.out_of_range(stored).selectExpr(*columns, "false", "true"))
-        .groupBy(*columns)
-        .agg(F.expr("bool_or(_changes) AS _changes"), F.expr("bool_or(_stays) AS _stays"))
-        .where("_changes")
-        .selectExpr(partition_sql(names), "_stays")
-        .collect()
-    )
-    rewritten = frozenset(tuple(partition) for partition, has_rows in changed if has_rows)
-    return PartitionChanges(rewritten, frozenset(tuple(partition) for partition, _ in changed) - rewritten)
+        return stored.where(f"NOT ({self.in_range})").union(self.join(stored, "left_anti"))

@@ -231,7 +231,7 @@ def test_batches_land_exactly_once_across_a_stop(target, step, rows_at_stop):
     assert target.read().count() == rows_at_stop
     assert append_batches(feed, target, "batch") == [2, 3]
     assert append_batches(feed, target, "batch") == []
-    assert (rows_of(target), names_in(target.schema)) == (rows_of(feed), ["target"])
+    assert (rows_of(target), names_in(target.schema)) == (rows_of(feed), ["target", "target__tc_ledger"])
 
 
 def test_a_repeated_checked_load_quarantines_a_row_once(schema, target):

@@ -5,7 +5,7 @@ from itertools import count
 import pytest
 
 from tablecraft import Layout, Merge, Relation, TableSpec, build_table, expire, insert_overwrite, load_incremental
-from tablecraft.errors import QUERY_ERRORS
+from tablecraft.errors import QUERY_ERRORS, UnstableRowsError
 from tablecraft.jobs.drills import Stopped
 from tablecraft.tables.publishing import STAGING, recover, replace_in_place, require_table
 from tablecraft.tables.table import Table
@@ -80,7 +80,7 @@ def test_a_partition_lost_in_an_interrupted_copy_is_restored(target, monkeypatch
     table = require_table(target)
     interrupt(monkeypatch, Table, "write", 2)
     with pytest.raises(Stopped):
-        replace_in_place(table, frame(PAIR, *NEW), {("a",), ("b",)})
+        replace_in_place(table, frame(PAIR, *NEW), {("a",), ("b",), (None,)})
     table.drop_partitions({("b",)})
     recover(target)
     assert (rows_of(target), names_in(target.schema)) == ([*NEW, (5, "kept")], ["target"])
@@ -90,7 +90,26 @@ def test_a_row_for_an_unplanned_partition_fails_the_overwrite(target):
     build_table(frame(PAIR, *OLD), target, PARTITIONED)
     with pytest.raises(QUERY_ERRORS, match="rows changed"):
         require_table(target).overwrite_partitions(frame(PAIR, (3, "a"), (4, "b")), partitions={("a",)})
-    assert rows_of(target) == OLD
+    with pytest.raises(UnstableRowsError):
+        replace_in_place(require_table(target), frame(PAIR, (3, "a"), (4, "b")), {("a",)})
+    assert (rows_of(target), names_in(target.schema)) == (OLD, ["target"])
+
+
+def test_a_merge_that_dies_while_it_replaces_a_partition_loses_no_row(target, monkeypatch):
+    load_incremental(frame(PAIR, *OLD, (5, "b")), target, Merge("id"), PARTITIONED)
+    batch, write = frame(PAIR, (1, "b"), (2, "c")), Table.write
+
+    def die_in_the_commit(table, rows, **options):
+        if table.relation == target:
+            table.drop_partitions({("b",)})
+            raise Stopped
+        write(table, rows, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Table, "write", die_in_the_commit)
+        load_incremental(batch, target, Merge("id"))
+    load_incremental(batch, target, Merge("id"))
+    assert (rows_of(target), names_in(target.schema)) == ([(1, "b"), (2, "c"), (5, "b")], ["target"])
 
 
 def test_a_column_default_survives_a_merge(spark, target):
