@@ -1,4 +1,4 @@
-"""The command line: build a project, describe a schema or enforce its retention."""
+"""The command line: build or document a project, describe a schema or enforce its retention."""
 
 from __future__ import annotations
 
@@ -55,7 +55,11 @@ def _build(schema: Schema, arguments: argparse.Namespace) -> int:
 
 
 def _docs(schema: Schema, arguments: argparse.Namespace) -> int:
-    for (entry,) in data_dictionary(schema).selectExpr("to_json(struct(*))").collect():
+    if arguments.project:
+        dictionary = load_project(schema.spark, arguments.project, dict(arguments.var)).document(schema)
+    else:
+        dictionary = data_dictionary(schema)
+    for (entry,) in dictionary.selectExpr("to_json(struct(*))").collect():
         print(entry)
     return 0
 
@@ -70,7 +74,8 @@ def _expire(schema: Schema, arguments: argparse.Namespace) -> int:
 
 def _print_outcome(outcome: Outcome) -> None:
     rows = "" if outcome.n_rows is None else f"{outcome.n_rows} rows"
-    print(f"{outcome.status:<8} {outcome.kind:<12} {outcome.node:<32} {outcome.message or rows}")
+    rejected = f" ({outcome.n_rejected} rejected)" if outcome.n_rejected else ""
+    print(f"{outcome.status:<8} {outcome.kind:<12} {outcome.node:<32} {outcome.message or rows}{rejected}")
 
 
 def _variable(argument: str) -> tuple[str, Any]:
@@ -103,6 +108,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--location", help="where a new schema keeps its files")
         command.set_defaults(action=_build)
     docs = commands.add_parser("docs", parents=[shared], help="print the data dictionary as JSON")
+    docs.add_argument("project", nargs="?", help="document this project's nodes and sources, not the whole schema")
+    docs.add_argument("--var", action="append", type=_variable, default=[], help="NAME=VALUE")
     docs.set_defaults(action=_docs)
     retention = commands.add_parser("expire", parents=[shared], help="drop what is past retention")
     retention.add_argument("--dry-run", action="store_true", help="only list it")

@@ -11,13 +11,13 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.errors import ConfigError, SeedError
+from tablecraft.errors import ConfigError, RejectedRecordsError, SeedError
 from tablecraft.functions.datatypes import canonical_type
 from tablecraft.functions.sqltext import Names, as_names, computed_once_sql, quote, quote_all, text_literal
 from tablecraft.operators.models import build_table
 from tablecraft.session import reused
-from tablecraft.sources.csv_fields import INFERRED_TYPES, fields_sql, inferred_type_sql, parse_sql
-from tablecraft.sources.csv_files import read_records
+from tablecraft.sources.csv_fields import INFERRED_TYPES, convert_sql, fields_sql, inferred_type_sql, parse_sql
+from tablecraft.sources.csv_files import join_pieces, read_pieces
 from tablecraft.tables.definition import NO_SPEC, TableSpec
 from tablecraft.tables.docs import persist_metadata
 from tablecraft.tables.publishing import open_table, rebuild, replace_rows
@@ -41,15 +41,31 @@ class BadValue(StrEnum):
 
 @dataclass(frozen=True)
 class Seed:
-    """How CSV text becomes values. Columns without a type in ``column_types`` get one inferred."""
+    """How CSV text becomes values. Columns without a type in ``column_types`` get one inferred.
+
+    Attributes:
+        loose: Let declared types also take padded numbers, signs, exponents, flags such as ``yes`` and ``0``,
+            and times after a space.
+        bare_returns: Take a carriage return in an unquoted field as text, which RFC 4180 forbids.
+    """
 
     column_types: Mapping[str, str] = field(default_factory=dict)
     on_bad_value: BadValue | str = BadValue.REJECT
+    loose: bool = False
+    bare_returns: bool = False
 
     def __post_init__(self) -> None:
         if self.on_bad_value not in list(BadValue):
             raise ConfigError(f"on_bad_value must be one of {', '.join(BadValue)}")
 
+    def declared_type(self, name: str) -> str | None:
+        return next((given for column, given in self.column_types.items() if column.lower() == name.lower()), None)
+
+    def value_sql(self, place: int, name: str, data_type: str) -> str:
+        """The value of the field at ``place``, or null if it does not fit the type."""
+        parse = convert_sql if self.loose and self.declared_type(name) else parse_sql
+        return parse(f"fields[{place}]", data_type)
+
 
 INFER_ALL = Seed()
 
@@ -76,22 +92,27 @@ def load_seed(
     *,
     full_refresh: bool = False,
     quarantine: Relation | None = None,
+    drop_rejected: bool = True,
+    names: Sequence[str] | None = None,
     position_column: str | None = None,
     now: datetime | None = None,
 ) -> SeedReport:
     """Load a CSV file, or a folder of files with equal headers, as :func:`load_records` does.
 
-    ``position_column`` adds a struct of each record's file and number, which sorts in file order.
+    With ``names``, each file's header is skipped unread. ``position_column`` adds a struct of each record's
+    file and number, which sorts in file order.
     """
-    with reused(read_records(target.spark, path)) as records:
+    with reused(read_pieces(target.spark, path)) as pieces:
+        records = join_pieces(pieces)
         return load_records(
             records.where("record_no > 0"),
-            _shared_header(records, path),
+            names or _shared_header(records, path),
             target,
             seed,
             spec,
             full_refresh=full_refresh,
             quarantine=quarantine,
+            drop_rejected=drop_rejected,
             extra_columns={position_column: "struct(file, record_no)"} if position_column else None,
             now=now,
         )
@@ -106,15 +127,18 @@ def load_records(
     *,
     full_refresh: bool = False,
     quarantine: Relation | None = None,
+    drop_rejected: bool = True,
     extra_columns: Mapping[str, str] | None = None,
     now: datetime | None = None,
 ) -> SeedReport:
     """Make the data records in ``csv_text`` the whole contents of a table with columns ``names``.
 
-    A rerun replaces the rows and keeps the table's columns and types. A full refresh works those
-    out anew. Rejected records replace the contents of ``quarantine``, with all the columns of
-    ``records``, a ``reason`` (``quoting``, ``field_count`` or ``value``) and, for a bad value, the
-    leftmost ``column_name`` at fault. ``extra_columns`` are expressions over ``records`` to store.
+    A rerun replaces the rows and keeps the table's columns and types; it is refused if values have
+    outgrown an inferred type. A full refresh works those out anew. Rejected records replace the contents
+    of ``quarantine``, with all the columns of ``records``, a ``reason`` (``quoting``, ``field_count`` or
+    ``value``) and, for a bad value, the leftmost ``column_name`` at fault. Without a quarantine they are
+    only counted, or refuse the load if ``drop_rejected`` is off. ``extra_columns`` are expressions over
+    ``records`` to store.
     """
     extra_columns = extra_columns or {}
     table = open_table(target)
@@ -122,14 +146,17 @@ def load_records(
     if kept_table:
         _require_same_columns(kept_table, [*names, *extra_columns])
     types = _known_types(names, seed, kept_table)
-    judged = judge_records(records, names, {} if seed.on_bad_value == BadValue.NULL else types)
+    declared = {name: data_type for name, data_type in types.items() if seed.declared_type(name)}
+    judged = judge_records(records, names, {} if seed.on_bad_value == BadValue.NULL else declared, seed)
     loaded, rejected, inferred = _count_and_infer(judged, names, types)
-    if rejected and seed.on_bad_value == BadValue.FAIL:
-        example = judged.where("reason IS NOT NULL").drop("fields").first()
-        raise SeedError(f"{rejected} records for {target} are invalid, such as {example}")
+    if rejected and (seed.on_bad_value == BadValue.FAIL or not (quarantine or drop_rejected)):
+        shortened = judged.drop("fields").withColumn("csv_text", F.expr("left(csv_text, 200)"))
+        example = shortened.where("reason IS NOT NULL").first()
+        raise RejectedRecordsError(f"{rejected} records for {target} are invalid, such as {example}", rejected)
+    _require_not_outgrown(judged, names, {name: types[name] for name in types.keys() - declared.keys()}, target)
 
     types = {name: types.get(name) or inferred[name] for name in names}
-    values = {name: parse_sql(f"fields[{place}]", types[name]) for place, name in enumerate(names)}
+    values = {name: seed.value_sql(place, name, types[name]) for place, name in enumerate(names)}
     rows = judged.where("reason IS NULL").selectExpr(
         *(f"{value} AS {quote(name)}" for name, value in {**values, **extra_columns}.items())
     )
@@ -145,22 +172,18 @@ def load_records(
     return report
 
 
-def judge_records(records: DataFrame, names: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+def judge_records(
+    records: DataFrame, names: Sequence[str], types: Mapping[str, str], seed: Seed = INFER_ALL
+) -> DataFrame:
     """Add each record's ``fields``, and the ``reason`` and ``column_name`` to reject it for."""
-    misfits = [
-        f"if(fields[{place}] IS NOT NULL AND {parse_sql(f'fields[{place}]', types[name])} IS NULL,"
-        f" {text_literal(name)}, NULL)"
-        for place, name in enumerate(names)
-        if types.get(name, "string") != "string"
-    ]
-    at_fault = f"coalesce({', '.join([*misfits, 'string(NULL)'])})"
+    at_fault = _first_misfit_sql(names, types, seed)
     reason = f"""CASE
         WHEN fields IS NULL THEN 'quoting'
         WHEN size(fields) != {len(names)} THEN 'field_count'
         WHEN column_name IS NOT NULL THEN 'value'
     END"""
     return (
-        _with_fields(records)
+        _with_fields(records, seed.bare_returns)
         .selectExpr("*", f"if(size(fields) = {len(names)}, {at_fault}, NULL) AS column_name")
         .selectExpr("*", f"{reason} AS reason")
     )
@@ -199,8 +222,29 @@ def infer_types(headers: DataFrame, records: DataFrame, dataset: Names) -> DataF
     )
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    return records.selectExpr("*", f"{computed_once_sql(fields_sql('csv_text'))} AS fields")
+def _with_fields(records: DataFrame, bare_returns: bool = False) -> DataFrame:
+    return records.selectExpr("*", f"{computed_once_sql(fields_sql('csv_text', bare_returns))} AS fields")
+
+
+def _first_misfit_sql(names: Sequence[str], types: Mapping[str, str], seed: Seed) -> str:
+    """The name of the leftmost field that does not fit its type, or null."""
+    misfits = [
+        f"if(fields[{place}] IS NOT NULL AND {seed.value_sql(place, name, types[name])} IS NULL,"
+        f" {text_literal(name)}, NULL)"
+        for place, name in enumerate(names)
+        if types.get(name, "string") != "string"
+    ]
+    return f"coalesce({', '.join([*misfits, 'string(NULL)'])})"
+
+
+def _require_not_outgrown(judged: DataFrame, names: Sequence[str], kept: Mapping[str, str], target: Relation) -> None:
+    """Refuse values that the types inferred by an earlier load cannot hold."""
+    if set(kept.values()) <= {"string"}:
+        return
+    misfit = _first_misfit_sql(names, kept, INFER_ALL)
+    [(outgrown,)] = judged.where("reason IS NULL").selectExpr(f"sort_array(collect_set({misfit}))").collect()
+    if outgrown:
+        raise SeedError(f"the values of {outgrown} have outgrown their types in {target}; load it with a full refresh")
 
 
 def _shared_header(records: DataFrame, path: str) -> list[str]:
@@ -227,10 +271,12 @@ def _require_same_columns(table: Table, names: Sequence[str]) -> None:
 
 def _known_types(names: Sequence[str], seed: Seed, table: Table | None) -> dict[str, str]:
     """The types that need no inference: those of a table that is kept, else the declared ones."""
-    declared = {name.lower(): data_type for name, data_type in seed.column_types.items()}
     types = {name: table.definition.column(name).data_type for name in names} if table else {}
     for name in names:
-        if (given := declared.get(name.lower())) is None:
+        if (given := seed.declared_type(name)) is None:
+            # The catalog has forgotten that an inferred time was read in the strict form.
+            if types.get(name) == canonical_type("datetime"):
+                types[name] = "datetime"
             continue
         stored_as = canonical_type(given)
         if types.setdefault(name, stored_as) == stored_as and given.lower() == "datetime":

@@ -70,16 +70,21 @@ class SqlModel:
         return tuple(dict.fromkeys(_INPUT.findall(self.text)))
 
     def bind(self, inputs: Mapping[str, Input], variables: Mapping[str, Any] | None = None) -> Query:
-        """Settle the inputs and variables. Given variables override their defaults."""
+        """Settle the inputs and variables. Given variables override their defaults.
+
+        An inlined query brings its variables and settings along. One that contradicts the others is refused.
+        """
         if missing := [name for name in self.input_names if name not in inputs]:
             raise MissingRelationError(f"the model reads inputs that were not given: {missing}")
         values = {**self.defaults, **(variables or {})}
-        frames, names = {}, {}
+        frames, names, scoped = {}, {}, dict(self.settings)
         for name in self.input_names:
             given = inputs[name]
             if isinstance(given, Query):
                 if clashes := [k for k, v in given.variables.items() if values.setdefault(k, v) != v]:
                     raise ConfigError(f"{name} and its reader disagree on the variables {clashes}")
+                if clashes := [k for k, v in given.settings.items() if not _same_setting(scoped.setdefault(k, v), v)]:
+                    raise ConfigError(f"{name} and its reader disagree on the settings {clashes}")
                 frames.update(given.frames)
                 names[name] = f"(\n{given.text}\n)"
             elif isinstance(given, DataFrame):
@@ -90,7 +95,12 @@ class SqlModel:
             else:
                 names[name] = str(given)
         text = _INPUT.sub(lambda found: names[found[1]], self.text.strip().removesuffix(";"))
-        return Query(text, values, self.settings, frames)
+        return Query(text, values, scoped, frames)
+
+
+def _same_setting(one: object, other: object) -> bool:
+    """Spark takes ``False`` and ``"false"`` alike."""
+    return str(one).lower() == str(other).lower()
 
 
 def _parameter(value: Any) -> Any:

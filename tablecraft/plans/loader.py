@@ -119,12 +119,14 @@ def _snapshot(name: str, options: Options) -> Node:
 
 
 def _test(name: str, options: Options) -> Node:
-    model = _generic_test(name, options) if "model" in options else _sql(name, options)
+    if tested := options.pop("model", None):
+        options.setdefault("guards", tested)
+    model = _generic_test(name, tested, options) if tested and "sql" not in options else _sql(name, options)
     return _take(CheckNode, options, name=name, model=model)
 
 
-def _generic_test(name: str, options: Options) -> PythonModel:
-    tested, test = options.pop("model"), options.pop("test", None)
+def _generic_test(name: str, tested: str, options: Options) -> PythonModel:
+    test = options.pop("test", None)
     if test == "relationships" and {"column", "to"} <= options.keys():
         column, parent_field = options.pop("column"), options.pop("field", None)
         return PythonModel(

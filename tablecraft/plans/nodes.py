@@ -10,11 +10,12 @@ from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 
+from tablecraft.errors import ConfigError
 from tablecraft.functions.sqltext import Names, as_names
 from tablecraft.operators.contracts import Contract
 from tablecraft.operators.incremental import Cursor, SchemaChange, existing_table, load_incremental
 from tablecraft.operators.models import build_table, build_view, model_rows
-from tablecraft.operators.seeds import INFER_ALL, Seed, load_seed
+from tablecraft.operators.seeds import INFER_ALL, Seed, SeedReport, load_seed
 from tablecraft.operators.snapshots import run_snapshot
 from tablecraft.operators.sql_models import Input, Query, SqlModel
 from tablecraft.operators.strategies import Strategy
@@ -70,7 +71,7 @@ class Run:
 class Node(ABC):
     """A named piece of a project, with SQL statements to run before and after it.
 
-    It is stored under its name in the run's schema, unless ``alias`` or ``schema`` say otherwise.
+    It is stored under its name in the run's schema, unless ``alias``, ``schema`` or ``catalog`` say otherwise.
     """
 
     kind: ClassVar[str]
@@ -79,6 +80,7 @@ class Node(ABC):
     _: KW_ONLY
     alias: str | None = None
     schema: str | None = None
+    catalog: str | None = None
     tags: Names = ()
     pre_hooks: Names = ()
     post_hooks: Names = ()
@@ -89,21 +91,29 @@ class Node(ABC):
         hooks = "\n".join([*as_names(self.pre_hooks), *as_names(self.post_hooks)])
         return tuple(name for name in SqlModel(hooks).input_names if name != THIS)
 
+    def stored_as(self, default: Schema) -> Relation:
+        """Where the node lies when its project is built into the schema ``default``."""
+        schema = replace(default, name=self.schema or default.name, catalog=self.catalog or default.catalog)
+        return schema[self.alias or self.name]
+
     def target(self, run: Run) -> Relation:
-        return replace(run.schema, name=self.schema or run.schema.name)[self.alias or self.name]
+        return self.stored_as(run.schema)
 
     def output(self, run: Run) -> Input:
         """What other nodes read under this node's name."""
         return self.target(run)
 
     @abstractmethod
-    def build(self, run: Run) -> int | None:
-        """Do the node's work, and give its number of rows where that is known."""
+    def build(self, run: Run) -> int | SeedReport | None:
+        """Do the node's work, and give its number of rows where that is known, or a seed's report."""
 
 
 @dataclass(frozen=True)
 class SeedNode(Node):
-    """A table loaded from the CSV files at ``path``."""
+    """A table loaded from the CSV files at ``path``.
+
+    Rejected records make it fail, unless it keeps them in a ``quarantine`` table or says ``drop_rejected``.
+    """
 
     kind = "seed"
 
@@ -111,8 +121,9 @@ class SeedNode(Node):
     seed: Seed = INFER_ALL
     spec: TableSpec = NO_SPEC
     quarantine: str | None = None
+    drop_rejected: bool = False
 
-    def build(self, run: Run) -> int:
+    def build(self, run: Run) -> SeedReport:
         return load_seed(
             self.path,
             self.target(run),
@@ -120,8 +131,9 @@ class SeedNode(Node):
             self.spec,
             full_refresh=run.full_refresh,
             quarantine=self.target(run).schema[self.quarantine] if self.quarantine else None,
+            drop_rejected=self.drop_rejected,
             now=run.now,
-        ).loaded
+        )
 
 
 @dataclass(frozen=True)
@@ -245,9 +257,9 @@ class SnapshotNode(ModelNode):
 
 @dataclass(frozen=True)
 class CheckNode(ModelNode):
-    """A data test of its first input: every row of its model is a failure.
+    """A data test: every row of its model is a failure. It tests all its inputs, or those that ``guards`` names.
 
-    A failure stops what lies downstream of that input, unless the test is ``warn_only``. With
+    A failure stops what lies downstream of those, unless the test is ``warn_only``. With
     ``store_failures``, the failing rows are kept in a table of the test's name.
     """
 
@@ -255,10 +267,15 @@ class CheckNode(ModelNode):
 
     warn_only: bool = False
     store_failures: bool = False
+    guards: Names = ()
+
+    def __post_init__(self) -> None:
+        if unread := self.tested.difference(self.input_names):
+            raise ConfigError(f"{self.name} guards {sorted(unread)}, which it does not read")
 
     @property
-    def tested(self) -> str | None:
-        return next(iter(self.input_names), None)
+    def tested(self) -> set[str]:
+        return set(as_names(self.guards) or self.input_names)
 
     def build(self, run: Run) -> int:
         target = self.target(run)

@@ -12,12 +12,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.errors import QUERY_ERRORS, ConfigError
+from tablecraft.errors import QUERY_ERRORS, BuildError, ConfigError, RejectedRecordsError
 from tablecraft.functions.sqltext import Names, as_names
+from tablecraft.operators.seeds import SeedReport
 from tablecraft.operators.sql_models import Input
 from tablecraft.plans.nodes import THIS, CheckNode, EphemeralNode, Node, Run
 from tablecraft.session import report_frame, run_time, settings
-from tablecraft.tables.relation import Schema
+from tablecraft.sources.parquet import ParquetSource
+from tablecraft.tables.docs import DICTIONARY_COLUMNS, dictionary_entries
+from tablecraft.tables.relation import Relation, Schema
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +33,7 @@ class Outcome:
     """How a node fared.
 
     ``status`` is ``success``, ``error`` or ``skipped``, and for a test that ran ``pass``, ``warn``
-    or ``fail``. A test's rows are its failures.
+    or ``fail``. A test's rows are its failures. A seed also counts the records that it rejected.
     """
 
     node: str
@@ -38,6 +41,7 @@ class Outcome:
     status: str
     n_rows: int | None = None
     message: str | None = None
+    n_rejected: int | None = None
 
 
 @dataclass(frozen=True)
@@ -50,8 +54,14 @@ class RunReport:
     def succeeded(self) -> bool:
         return not any(outcome.status in _STOPPING for outcome in self.outcomes)
 
+    def require_success(self) -> None:
+        """Raise :class:`BuildError` for the first node that failed, if any did."""
+        for outcome in self.outcomes:
+            if outcome.status in _STOPPING:
+                raise BuildError(f"{outcome.node} ended in {outcome.status}: {outcome.message or outcome.n_rows}")
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        columns = "node string, kind string, status string, n_rows bigint, message string"
+        columns = "node string, kind string, status string, n_rows bigint, message string, n_rejected bigint"
         return report_frame(spark, map(astuple, self.outcomes), columns)
 
 
@@ -130,6 +140,21 @@ class Project:
             run.execute(self.on_run_end)
         return RunReport(tuple(outcomes))
 
+    def document(self, schema: Schema, *, count_rows: bool = False) -> DataFrame:
+        """The data dictionary of the sources and of the nodes that are stored, in whichever schemas they lie.
+
+        Each row starts with the ``name`` in the project and its ``role``, ``source`` or ``node``. All else is read
+        from the catalog, or from the files of a Parquet source. ``n_rows`` is null without ``count_rows``.
+        """
+        declared = [(name, "source", source) for name, source in self.sources.items()]
+        declared += [(n.name, "node", n.stored_as(schema)) for n in self.nodes if _is_stored(n)]
+        entries = []
+        for name, role, place in declared:
+            described = _describe(place)
+            n_rows = place.read().count() if described and count_rows else None
+            entries += [(name, role, *entry, n_rows) for entry in described]
+        return report_frame(schema.spark, entries, f"name string, role string, {DICTIONARY_COLUMNS}, n_rows bigint")
+
     def _reads(self) -> dict[str, set[str]]:
         return {node.name: set(node.input_names) for node in self.nodes}
 
@@ -142,7 +167,7 @@ class Project:
         for test in self._tests():
             needed_by_test = _reachable({test.name}, waits_for)
             for node in self.nodes:
-                reads_tested = test.tested in node.input_names and not isinstance(node, CheckNode)
+                reads_tested = not test.tested.isdisjoint(node.input_names) and not isinstance(node, CheckNode)
                 if reads_tested and node.name not in needed_by_test:
                     waits_for[node.name].add(test.name)
         return waits_for
@@ -163,25 +188,40 @@ class Project:
                 raise ConfigError(f"the selector {selector!r} matches no node")
             picked |= _reachable(named, reads) if selector.startswith("+") else named
             picked |= _reachable(named, read_by) if selector.endswith("+") else named
-        return picked | {test.name for test in self._tests() if test.tested in picked}
+        return picked | {test.name for test in self._tests() if test.tested & picked}
 
 
 def _take_turn(node: Node, run: Run, *, build: bool) -> Outcome:
     this = {THIS: node.target(run)}
-    n_rows = None
+    built = None
     try:
         run.inputs[node.name] = node.output(run)
         if build:
             node.target(run).schema.create()
             run.execute(node.pre_hooks, **this)
-            n_rows = node.build(run)
+            built = node.build(run)
             run.execute(node.post_hooks, **this)
+    except RejectedRecordsError as error:
+        return Outcome(node.name, node.kind, "error", message=str(error), n_rejected=error.count)
     except QUERY_ERRORS as error:
         return Outcome(node.name, node.kind, "error", message=str(error))
+    if isinstance(built, SeedReport):
+        return Outcome(node.name, node.kind, "success", built.loaded, built.status, built.rejected)
     if not isinstance(node, CheckNode):
-        return Outcome(node.name, node.kind, "success", n_rows)
+        return Outcome(node.name, node.kind, "success", built)
     on_failure = "warn" if node.warn_only else "fail"
-    return Outcome(node.name, node.kind, on_failure if n_rows else "pass", n_rows)
+    return Outcome(node.name, node.kind, on_failure if built else "pass", built)
+
+
+def _is_stored(node: Node) -> bool:
+    return node.store_failures if isinstance(node, CheckNode) else not isinstance(node, EphemeralNode)
+
+
+def _describe(place: Input) -> list[tuple]:
+    if isinstance(place, ParquetSource):
+        files = (None, None, place.path, "FILES", None, None)
+        return [(*files, name, index, kind, None) for index, (name, kind) in enumerate(place.read().dtypes)]
+    return dictionary_entries(place) if isinstance(place, Relation) else []
 
 
 def _ordered(waits_for: Mapping[str, set[str]]) -> list[str]:

@@ -8,14 +8,12 @@ from __future__ import annotations
 
 import re
 
-from tablecraft.functions.datatypes import INTEGER_TYPES
+from tablecraft.functions.datatypes import INTEGER_TYPES, canonical_type, is_text
 from tablecraft.functions.sqltext import text_literal
 
 # RFC 4180 quoting. The quantifiers are possessive, so matching takes linear time and constant
 # stack however long a field is.
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _UNQUOTED_RECORD = r'[^"\r\n]*+'
 
 # The forms of typed values.
@@ -23,7 +21,14 @@ _WHOLE_NUMBER = r"-?[0-9]++(?:\.0++)?"
 _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?"
 _BOOLEAN = r"(?i:true|false)"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_DATE_TIME = rf"{_DATE}(?:T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DATE_TIME = rf"{_DATE}(?:T{_TIME})?"
+
+# The wider forms that a loose conversion takes, in either case and between any spaces.
+_LOOSE_WHOLE_NUMBER = r"[+-]?[0-9]++"
+_LOOSE_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:E[+-]?[0-9]++)?"
+_LOOSE_BOOLEAN = r"(?:TRUE|T|YES|Y|1|FALSE|F|NO|N|0)"
+_LOOSE_DATE_TIME = rf"{_DATE}(?:[ T]{_TIME}(?:\.[0-9]{{1,6}})?)?"
 
 # The types that inference tries, in order. A column that none of them fits is a string.
 INFERRED_TYPES = ("bigint", "double", "boolean", "date", "datetime")
@@ -35,12 +40,18 @@ def matches_sql(text: str, pattern: str) -> str:
     return f"({text} RLIKE " + text_literal(rf"\A{pattern}\z") + ")"
 
 
-def fields_sql(record: str) -> str:
+def well_quoted_sql(record: str, bare_returns: bool = False) -> str:
+    """True when a record keeps RFC 4180 quoting. ``bare_returns`` also allows a CR outside quotes."""
+    field = _field_form(bare_returns)
+    return matches_sql(record, rf"{field}(?:,{field})*+")
+
+
+def fields_sql(record: str, bare_returns: bool = False) -> str:
     """A record's fields, unquoted and untrimmed, with empty ones as null.
 
-    The result is null if the record breaks RFC 4180 quoting.
+    The result is null if the record is not well quoted.
     """
-    raw = f"regexp_extract_all(concat(',', {record}), {text_literal(f',({_FIELD})')}, 1)"
+    raw = f"regexp_extract_all(concat(',', {record}), {text_literal(f',({_field_form(bare_returns)})')}, 1)"
     inner = """replace(substr(_field, 2, length(_field) - 2), '""', '"')"""
     value = f"""CASE
         WHEN _field IN ('', '""') THEN NULL
@@ -50,7 +61,7 @@ def fields_sql(record: str) -> str:
     return f"""CASE
         WHEN {matches_sql(record, _UNQUOTED_RECORD)}
             THEN transform(split({record}, ','), _field -> if(_field = '', NULL, _field))
-        WHEN {matches_sql(record, _RECORD)} THEN transform({raw}, _field -> {value})
+        WHEN {well_quoted_sql(record, bare_returns)} THEN transform({raw}, _field -> {value})
     END"""
 
 
@@ -76,6 +87,22 @@ def parse_sql(field: str, data_type: str) -> str:
     return f"if({matches_sql(field, form)}, {cast}, NULL)" if form else cast
 
 
+def convert_sql(field: str, data_type: str) -> str:
+    """As :func:`parse_sql`, for text as people write it: padded, signed, with exponents, or yes and no."""
+    if is_text(data_type):
+        return parse_sql(field, data_type)
+    cast = f"try_cast(upper(trim({field})) AS {canonical_type(data_type)})"
+    if data_type in ("double", "float"):
+        cast = f"if(abs({cast}) < double('inf'), {cast}, NULL)"
+    if data_type in INTEGER_TYPES:
+        form = _LOOSE_WHOLE_NUMBER
+    elif data_type.startswith(("double", "float", "decimal")):
+        form = _LOOSE_NUMBER
+    else:
+        form = {"boolean": _LOOSE_BOOLEAN, "date": _DATE, "datetime": _LOOSE_DATE_TIME}.get(data_type)
+    return f"if({matches_sql(field, f'(?i) *+{form} *+')}, {cast}, NULL)" if form else parse_sql(field, data_type)
+
+
 def inferred_type_sql(field: str) -> str:
     """An aggregate: the first of :data:`INFERRED_TYPES` that fits every non-null field.
 
@@ -91,5 +118,10 @@ def inferred_type_sql(field: str) -> str:
     return f"CASE {choices} ELSE 'string' END"
 
 
+def _field_form(bare_returns: bool) -> str:
+    unquoted = r'[^",\n]' if bare_returns else r'[^",\r\n]'
+    return rf'(?:"{QUOTED_TEXT}"|{unquoted}*+)'
+
+
 def _bits(*names: str | None) -> int:
     return sum(1 << place for place, name in enumerate(INFERRED_TYPES) if name in names)

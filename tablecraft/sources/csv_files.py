@@ -3,6 +3,7 @@
 A quoted field may hold line breaks, so a line alone does not tell where a record ends. Spark's
 multi-line CSV mode solves that by giving each file to one task. Here files are split into blocks
 like any text, and what carries over from one block to the next is worked out by a small query.
+No text is shuffled but that of the few records which lie across the border of a block or batch.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.sqltext import text_literal
-from tablecraft.sources.csv_fields import QUOTED_TEXT, matches_sql
+from tablecraft.sources.csv_blocks import PIECE_COLUMNS, SUMMARY_COLUMNS, cut_blocks, summarise_blocks
+from tablecraft.sources.csv_fields import QUOTED_TEXT, matches_sql, well_quoted_sql
 
 LINE_END = "\r\n"
 
@@ -21,41 +23,52 @@ _LOOSE_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\n]*+'
 _COMPLETE = rf"{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+"
 _ENDS_QUOTED = rf'(?:{_LOOSE_FIELD},)*+"{QUOTED_TEXT}'
 
-_LINES_OF_BLOCK = "PARTITION BY file, block ORDER BY line"
-_BLOCKS_OF_FILE = "PARTITION BY file ORDER BY block"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_EARLIER_BLOCKS = "OVER (PARTITION BY file ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a CSV file or folder as ``file``, ``record_no`` and ``csv_text``.
 
     ``record_no`` counts from 0, the header, in each file. The text comes without its line end,
-    which may be LF or CRLF; line breaks inside quotes are kept as they are.
+    which may be LF or CRLF, or a last CR; line breaks inside quotes are kept as they are.
     """
+    return join_pieces(read_pieces(spark, path))
+
+
+def read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The first half of :func:`read_records`, which the second reads more than once and is worth caching."""
     lines = _read_lines(spark, path)
-    starts = _block_starts(_chain_quote_states(lines.where("file_is_split"), _LINES_OF_BLOCK))
-    numbered = (
-        _chain_quote_states(lines, _LINES_OF_BLOCK)
-        .join(starts, ["file", "block"], "left")
-        .fillna({"starts_quoted": False, "first_record": 0})
-        .selectExpr("*", "NOT if(starts_quoted, from_inside, from_outside) AS ends_record")
-        .selectExpr(
-            "file",
-            f"first_record + count_if(ends_record) OVER ({_LINES_OF_BLOCK} {_BEFORE}) AS record_no",
-            "struct(block, line, text) AS piece",
-            f"ends_record AND coalesce(lag(ends_record) OVER ({_LINES_OF_BLOCK}), NOT starts_quoted)"
-            " AS is_whole",
-        )
+    # One row per split: no more than the driver holds anyway to plan the scan.
+    starts = F.broadcast(_block_starts(lines.where("file_is_split").drop("text")))
+    unknown = "if(file_is_split, raise_error('the file was split differently when it was read again'), false)"
+    return (
+        lines.join(starts, ["file", "block", "length"], "left")
+        .withColumn("starts_quoted", F.expr(f"coalesce(starts_quoted, {unknown})"))
+        .fillna({"first_record": 0})
+        .mapInArrow(cut_blocks, PIECE_COLUMNS)
     )
-    whole = numbered.where("is_whole").selectExpr("file", "record_no", "piece.text AS text")
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """Whole records pass as they are, and the others are put together if all their pieces are well quoted.
+
+    A broken record, which an unclosed quote can stretch to the end of the file, keeps its first piece only.
+    """
+    without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS csv_text"
+    columns, in_pieces = ("file", "record_no", without_return), "starts_quoted OR ends_quoted"
+    if pieces.where(in_pieces).count() == 0:
+        return pieces.selectExpr(*columns)
+    closed = """concat(if(starts_quoted, '"', ''), text, if(ends_quoted, '"', ''))"""
+    is_sound = well_quoted_sql(rf"regexp_replace({closed}, '\r\\z', '')", bare_returns=True)
+    split = pieces.where(in_pieces)
+    verdicts = split.groupBy("file", "record_no").agg(F.expr(f"every({is_sound}) AND any(NOT ends_quoted) AS sound"))
     joined = (
-        numbered.where("NOT is_whole")
+        split.join(verdicts.hint("rebalance"), ["file", "record_no"])
+        .where("sound OR NOT starts_quoted")
         .groupBy("file", "record_no")
-        .agg(F.expr(r"array_join(sort_array(collect_list(piece)).text, '\n') AS text"))
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(block, stretch, text))).text, '\n') AS text"))
     )
-    without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    return whole.unionByName(joined).selectExpr("file", "record_no", f"{without_return} AS csv_text")
+    return pieces.where(f"NOT ({in_pieces})").selectExpr(*columns).union(joined.selectExpr(*columns))
 
 
 def write_records(records: DataFrame, header: str, folder: str, order_by: str | None = None) -> None:
@@ -86,8 +99,8 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     placed = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
+        "_metadata.file_block_length AS length",
         "_metadata.file_block_length < _metadata.file_size AS file_is_split",
-        "monotonically_increasing_id() AS line",
         "value AS text",
     )
     return placed.selectExpr(
@@ -97,41 +110,16 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _chain_quote_states(pieces: DataFrame, window: str) -> DataFrame:
-    """Extend ``from_outside`` and ``from_inside`` from each piece to all pieces up to it.
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block of a file: whether it starts inside quotes, and in which record.
 
-    A piece of text keeps the quote state, flips it, or forces it whatever it was. The state after
-    a piece is thus the last forced one, or else the starting one, flipped as often as since then.
+    Like a line, a block keeps the quote state, flips it, or forces it whatever it was.
     """
-    so_far = f"OVER ({window} {_SO_FAR})"
     forced = "if(from_outside = from_inside, int(from_outside) - flips, NULL)"
-    return (
-        pieces.selectExpr("*", f"count_if(from_outside AND NOT from_inside) {so_far} AS flips")
-        .selectExpr("*", f"last({forced}, true) {so_far} AS forced")
-        .selectExpr(
-            "* EXCEPT (from_outside, from_inside, flips, forced)",
-            "pmod(coalesce(forced, 0) + flips, 2) = 1 AS from_outside",
-            "pmod(coalesce(forced, 1) + flips, 2) = 1 AS from_inside",
-        )
-    )
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block of a file: whether it starts inside quotes, and in which record."""
-    blocks = lines.groupBy("file", "block").agg(
-        F.expr("max_by(from_outside, line) AS from_outside"),
-        F.expr("max_by(from_inside, line) AS from_inside"),
-        F.expr("count_if(NOT from_outside) AS records_from_outside"),
-        F.expr("count_if(NOT from_inside) AS records_from_inside"),
-    )
     records = "if(starts_quoted, records_from_inside, records_from_outside)"
     return (
-        _chain_quote_states(blocks, _BLOCKS_OF_FILE)
-        .selectExpr("*", f"lag(from_outside, 1, false) OVER ({_BLOCKS_OF_FILE}) AS starts_quoted")
-        .selectExpr(
-            "file",
-            "block",
-            "starts_quoted",
-            f"coalesce(sum({records}) OVER ({_BLOCKS_OF_FILE} {_BEFORE}), 0) AS first_record",
-        )
+        lines.mapInArrow(summarise_blocks, SUMMARY_COLUMNS)
+        .selectExpr("*", f"count_if(from_outside AND NOT from_inside) {_EARLIER_BLOCKS} AS flips")
+        .selectExpr("*", f"pmod(coalesce(last({forced}, true) {_EARLIER_BLOCKS}, 0) + flips, 2) = 1 AS starts_quoted")
+        .selectExpr("file", "block", "length", "starts_quoted", f"sum({records}) {_EARLIER_BLOCKS} AS first_record")
     )

@@ -12,13 +12,14 @@ from decimal import Decimal
 
 import pytest
 
-from tablecraft import BadValue, Seed, TableSpec, build_view, load_seed
+from tablecraft import BadValue, Project, Seed, TableSpec, build_view, load_seed
 from tablecraft.errors import RelationKindError, SeedError
 from tablecraft.operators.seeds import infer_types
+from tablecraft.plans.nodes import SeedNode
 from tablecraft.session import settings
 from tablecraft.sources.csv_fields import fields_sql
 from tablecraft.sources.csv_files import read_records, write_records
-from tests.helpers import frame, names_in, rows_of
+from tests.helpers import frame, names_in, plan_of, rows_of
 
 
 @pytest.fixture
@@ -133,3 +134,53 @@ def test_a_view_is_refused_as_target(target, files):
     build_view("SELECT 1 AS id", target)
     with pytest.raises(RelationKindError):
         load_seed(files("id\n1\n"), target, full_refresh=True)
+
+
+@pytest.mark.parametrize("text", ['id,at\n1,\n2,"open\n3,\n', "id,at\n1,\n2,2020-01-01 10:00:00\n"])
+def test_a_project_s_seed_fails_on_rejected_records_unless_it_provides_for_them(schema, files, text):
+    def outcome(**options):
+        [found] = Project([SeedNode("seed", files(text), Seed({"at": "datetime"}), **options)]).build(schema).outcomes
+        return found.status, found.n_rows, found.n_rejected, found.message == "INSERT 1"
+
+    assert (outcome(), names_in(schema)) == (("error", None, 1, False), [])
+    assert outcome(drop_rejected=True) == outcome(quarantine="rejected") == ("success", 1, 1, True)
+    assert schema["rejected"].read().count() == 1
+
+
+@pytest.mark.parametrize(("first", "later"), [("2020-01-01T06:00:00", "2021"), ("10", "10.5")])
+def test_a_reload_is_refused_when_values_outgrow_an_inferred_type(target, files, first, later):
+    load_seed(files(f"value\n{first}\n"), target)
+    before, folder = rows_of(target), files(f"value\n{first}\n{later}\n")
+    with pytest.raises(SeedError, match="outgrown"):
+        load_seed(folder, target)
+    assert rows_of(target) == before
+    assert load_seed(folder, target, full_refresh=True).status == "CREATE 2"
+
+
+def test_declared_types_can_convert_loosely_written_text(target, files):
+    seed = Seed({"n": "bigint", "x": "double", "ok": "boolean", "at": "datetime"}, loose=True)
+    good = [" +7 ,.5,Yes,2020-01-01 10:00:00.25", "-0,1E3, 0 ,2020-01-01t10:00:00", ",5.,,2020-01-01"]
+    bad = ["1.0,,,", " ,,,", "\t1,,,", ",1e999,,", ",nan,,", ",1d,,", ",,2,", ",,,2020", ",,,2020-02-30"]
+    assert load_seed(files("\n".join(["n,x,ok,at", *good, *bad])), target, seed).rejected == len(bad)
+    assert rows_of(target) == [
+        (None, 5.0, None, datetime(2020, 1, 1)),
+        (0, 1000.0, False, datetime(2020, 1, 1, 10)),
+        (7, 0.5, True, datetime(2020, 1, 1, 10, 0, 0, 250000)),
+    ]
+
+
+def test_records_within_one_block_are_not_shuffled(spark, files):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        records = read_records(spark, files("".join(f'{number},"quoted"\n' for number in range(300))))
+        assert rows_of(records, "record_no", "csv_text") == [(number, f'{number},"quoted"') for number in range(300)]
+        assert "Exchange" not in plan_of(records).split("BroadcastExchange")[0]
+
+
+def test_a_long_record_is_gathered_only_if_it_is_sound(spark, files):
+    body = "line\r\n" * 2000
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    with settings(spark, small_pieces):
+        folder = files(f'0,"{body}"\r\n1,"{body}"spoilt\n2,fine\n3,"{body}')
+        sound, spoilt, fine, unclosed = (text for _, _, text in rows_of(read_records(spark, folder)))
+    assert (sound, fine) == (f'0,"{body}"', "2,fine")
+    assert spoilt.startswith('1,"line') and unclosed.startswith('3,"line') and len(spoilt + unclosed) < 8000
