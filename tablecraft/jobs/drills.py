@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablecraft.jobs.inputs import member_loads
 from tablecraft.jobs.snapshots import MEMBERS_BY_TIME, VALIDITY
 from tablecraft.operators.batches import append_batches
-from tablecraft.operators.snapshots import run_snapshot
+from tablecraft.operators.snapshots import CLOSED_ASIDE, run_snapshot
 from tablecraft.sources.parquet import read_input
 from tablecraft.tables.publishing import OnStep
 from tablecraft.tables.relation import Schema
@@ -42,8 +42,8 @@ def snapshot_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for load in member_loads(spark, data_dir, "tier", "balance", "updated_at"):
         if stop := stops.get(load.number):
             with suppress(Stopped):
-                run_snapshot(load.rows, target, MEMBERS_BY_TIME, now=load.value, on_step=stop)
-        run_snapshot(load.rows, target, MEMBERS_BY_TIME, now=load.value)
+                run_snapshot(load.rows, target, MEMBERS_BY_TIME, CLOSED_ASIDE, now=load.value, on_step=stop)
+        run_snapshot(load.rows, target, MEMBERS_BY_TIME, CLOSED_ASIDE, now=load.value)
     return target.read().select("member_id", "tier", "balance", *VALIDITY)
 
 

@@ -20,7 +20,7 @@ from tablecraft.jobs.inputs import (
 from tablecraft.operators.history import missed_changes
 from tablecraft.operators.keys import latest_per_key
 from tablecraft.operators.models import build_table
-from tablecraft.operators.snapshots import CLOSED_ON, run_snapshot
+from tablecraft.operators.snapshots import CLOSED_ASIDE, run_snapshot
 from tablecraft.operators.versioning import ALL_COLUMNS, Snapshot, SourceKeys, change_set
 from tablecraft.sources.deliveries import Delivery, deliveries
 from tablecraft.sources.parquet import read_input
@@ -57,6 +57,14 @@ def snapshot_check_columns_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select("scd_id", "member_id", *columns, *VALIDITY)
 
 
+def snapshot_check_with_update_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member history in which a new name or tier makes a new version, dated as the source says."""
+    columns = ("full_name", "tier", "balance")
+    snapshot = replace(MEMBERS_BY_TIME, check=("full_name", "tier"), trust_updated_at=True)
+    history = _history_of(spark, member_loads(spark, data_dir, *columns, "updated_at"), snapshot)
+    return history.select("member_id", *columns, *VALIDITY)
+
+
 def snapshot_check_all_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member history in which any change counts, even in ``last_initial``, new in the third run."""
     columns = ("org_id", "full_name", "tier", "balance", "updated_at", "last_initial")
@@ -100,7 +108,7 @@ def snapshot_schema_change_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member history of a source that gains ``last_initial`` in run 3 and loses ``tier`` in run 5."""
     loads = member_loads(spark, data_dir, "full_name", "updated_at", "tier", "last_initial")
     loads = _sent_in(_sent_in(loads, "last_initial", first_run=3), "tier", last_run=4)
-    history = with_text_column(_history_of(spark, loads, MEMBERS_BY_TIME), "last_initial")
+    history = with_text_column(_history_of(spark, loads, MEMBERS_BY_TIME, NO_SPEC), "last_initial")
     return history.select("member_id", "full_name", "tier", "last_initial", *VALIDITY)
 
 
@@ -158,7 +166,7 @@ def snapshot_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     first = member_extracts(spark, data_dir)[0]
     first = replace(first, rows=first.rows.select("org_id", "member_id", "full_name", "updated_at"))
     snapshot = Snapshot("concat(org_id, '-', member_id)", "updated_at", source_keys=SourceKeys.ANY)
-    return _history_of(spark, [first], snapshot)
+    return _history_of(spark, [first], snapshot, NO_SPEC)
 
 
 def snapshot_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,23 +181,21 @@ def snapshot_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest activity at the end of every week, and when it was superseded.
 
-    A run gets only that week's events, not a full copy: users without any keep their open version.
-    Most versions last only a week, so closed ones go to partitions that later runs do not rewrite.
+    The events are scanned once, into a table of each user's last event per week. A run gets only its
+    week's partition of that, not a full copy: users without events keep their open version.
     """
     events = read_input(spark, data_dir, "events").where("ts IS NOT NULL")
     order = ("ts", "event_id", "event_type", "value")
     events = events.selectExpr("user_id", *order, "CAST(next_day(date(ts), 'MON') AS timestamp_ntz) AS week_end")
-    loads = (
-        replace(week, rows=latest_per_key(week.rows.drop("week_end"), "user_id", order))
-        for week in deliveries(events, "week_end")
-    )
-    snapshot = Snapshot("user_id", updated_at="ts", source_keys=SourceKeys.UNIQUE)
-    history = _history_of(spark, loads, snapshot, TableSpec(Layout(partition_by=CLOSED_ON)))
+    weekly = Schema.scratch(spark, "snapshots")["weekly_activity"]
+    build_table(latest_per_key(events, ("user_id", "week_end"), order), weekly, TableSpec(Layout("week_end")))
+    loads = (replace(week, rows=week.rows.drop("week_end")) for week in deliveries(weekly.read(), "week_end"))
+    history = _history_of(spark, loads, Snapshot("user_id", updated_at="ts", source_keys=SourceKeys.UNIQUE))
     return history.select("scd_id", "user_id", "event_id", "event_type", "value", *VALIDITY)
 
 
 def _history_of(
-    spark: SparkSession, loads: Iterable[Delivery], snapshot: Snapshot, spec: TableSpec = NO_SPEC
+    spark: SparkSession, loads: Iterable[Delivery], snapshot: Snapshot, spec: TableSpec = CLOSED_ASIDE
 ) -> DataFrame:
     """Snapshot each load in turn into a new table, at the time that names the load."""
     target = Schema.scratch(spark, "snapshots")["history"]

@@ -23,6 +23,7 @@ from tablecraft.jobs.inputs import (
 )
 from tablecraft.jobs.snapshots import MEMBERS_BY_TIME, VALIDITY
 from tablecraft.operators import checks
+from tablecraft.operators.snapshots import CLOSED_ASIDE
 from tablecraft.operators.strategies import AppendNew, Merge
 from tablecraft.sources.deliveries import Delivery
 from tablecraft.sources.parquet import read_input
@@ -70,6 +71,7 @@ def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         MEMBERS_BY_TIME,
         extracted_at="extracted_at",
         source=lambda extract: one_row_per_member(extract, *columns, "updated_at"),
+        spec=CLOSED_ASIDE,
     )
     replay(_waves(member_extracts(spark, data_dir)), declared, sink)
     return target.read().select("member_id", *columns, *VALIDITY)

@@ -16,18 +16,17 @@ from tablecraft.operators.versioning import (
     CHANGE_TYPE,
     HISTORY_COLUMNS,
     Snapshot,
-    SourceKeys,
-    apply_changes,
     change_set,
     close_versions,
     closings,
     first_versions,
     new_versions,
 )
-from tablecraft.session import reused, run_time
+from tablecraft.session import run_time
 from tablecraft.tables.definition import NO_SPEC, TableSpec
 from tablecraft.tables.docs import persist_metadata
 from tablecraft.tables.evolution import evolve
+from tablecraft.tables.layout import Layout
 from tablecraft.tables.publishing import (
     OnStep,
     log_step,
@@ -45,8 +44,13 @@ log = logging.getLogger(__name__)
 # Marks a history that was started from unique keys, and so has one open version per key at most.
 UNIQUE_KEYS = "tablecraft.unique_keys"
 
+# Marks a history in which every key still has an open version, later than all its closed ones.
+# A new version starts later still, so its id cannot be taken.
+NO_CLOSED_KEYS = "tablecraft.no_closed_keys"
+
 # A partition column that a history's layout may ask for: the day of the run that closed a version.
 CLOSED_ON = "scd_closed_on"
+CLOSED_ASIDE = TableSpec(Layout(partition_by=CLOSED_ON))
 
 
 @dataclass(frozen=True)
@@ -75,7 +79,8 @@ def run_snapshot(
     whole or after a stop, changes nothing more. ``on_step`` is called with ``staged`` and ``merged``.
 
     Closing a version rewrites its partition, or all of an unpartitioned history. Partitioning a long
-    history by ``CLOSED_ON`` sets its closed versions aside for good, so that runs rewrite open ones only.
+    history by ``CLOSED_ON``, as ``CLOSED_ASIDE`` does, sets its closed versions aside for good. Later days'
+    runs then rewrite open ones only, and do not even read the others until a deleted key has been closed.
 
     Returns:
         The staged changes by type, or ``None`` from the run that creates the history.
@@ -88,10 +93,14 @@ def run_snapshot(
             _create_history(rows, target, snapshot, spec, now)
             return None
         sound = UNIQUE_KEYS in table.definition.properties
-        changes = change_set(rows, table.read(), snapshot, now, one_open_per_key=sound)
+        changes = change_set(rows, _open_partitions(table), snapshot, now, one_open_per_key=sound)
         staged, counts = _stage(changes, target)
     on_step("staged")
     table = persist_metadata(evolve(table, spec.columns_for(rows.schema)), spec)
+    if not snapshot.keeps_one_open:
+        table = _unmark(table, UNIQUE_KEYS, NO_CLOSED_KEYS)
+    elif counts.delete:
+        table = _unmark(table, NO_CLOSED_KEYS)
     _merge(table, staged.read(), counts, now)
     on_step("merged")
     staged.relation.drop()
@@ -110,10 +119,18 @@ def _create_history(source: DataFrame, target: Relation, snapshot: Snapshot, spe
     versions = first_versions(source, snapshot, now)
     if CLOSED_ON in spec.layout.partition_names:
         versions = versions.selectExpr("*", f"date(NULL) AS {CLOSED_ON}")
-    origin = {} if snapshot.source_keys == SourceKeys.ANY else {UNIQUE_KEYS: "true"}
+    origin = dict.fromkeys((UNIQUE_KEYS, NO_CLOSED_KEYS), "true") if snapshot.keeps_one_open else {}
     rebuild(versions, target, spec.define(versions).with_properties(origin), now)
 
 
+def _unmark(table: Table, *marks: str) -> Table:
+    """Take back what the coming merge makes untrue."""
+    if table.definition.properties.keys().isdisjoint(marks):
+        return table
+    table.relation.unset_properties(marks)
+    return Table(table.relation, table.relation.describe())
+
+
 def _stage(changes: DataFrame, target: Relation) -> tuple[Table, ChangeCounts]:
     """Write the change set, and count its rows on their way to the files."""
     counted = Observation()
@@ -125,26 +142,32 @@ def _stage(changes: DataFrame, target: Relation) -> tuple[Table, ChangeCounts]:
 
 def _merge(table: Table, changes: DataFrame, counts: ChangeCounts, now: datetime) -> None:
     """Write as little as the changes allow: nothing, an append, some partitions or the table."""
-    history = table.read()
+    added = new_versions(table.read(), changes, ids_are_new=NO_CLOSED_KEYS in table.definition.properties)
     if not (counts.update or counts.delete):
         if counts.insert:
-            table.append(new_versions(history, changes), now)
+            table.append(added, now)
     elif not table.layout.partition_by:
-        replace_rows(table, apply_changes(history, changes), now)
+        replace_rows(table, close_versions(table.read(), changes).unionByName(table.align(added)), now)
     else:
-        _merge_partitions(table, changes, now)
+        _merge_partitions(table, changes, table.align(added), now)
 
 
-def _merge_partitions(table: Table, changes: DataFrame, now: datetime) -> None:
+def _merge_partitions(table: Table, changes: DataFrame, added: DataFrame, now: datetime) -> None:
     """Rewrite the partitions in which versions close, and those that get new or newly closed ones."""
-    history = table.read()
     closed_on = {}
     if CLOSED_ON in table.layout.partition_names:
         closed_on[CLOSED_ON] = F.expr(f"if(valid_to IS NULL, NULL, DATE '{now.date()}')")
-    # Each closing version is listed as it is stored and as it will be.
-    closing = history.where("valid_to IS NULL").join(closings(changes), "scd_id")
-    closing = closing.withColumn("valid_to", F.expr("explode(array(NULL, _closed_at))")).drop("_closed_at")
-    with reused(table.align(new_versions(history, changes))) as added:
+    if table.layout.partition_names == (CLOSED_ON,):
+        touched = {(None,), (str(now.date()),)}
+    else:
+        # Each closing version is listed as it is stored and as it will be.
+        closing = _open_partitions(table).where("valid_to IS NULL").join(closings(changes), "scd_id")
+        closing = closing.withColumn("valid_to", F.expr("explode(array(NULL, _closed_at))")).drop("_closed_at")
         touched = table.partitions_of(added.unionByName(closing.withColumns(closed_on)))
-        kept = close_versions(table.read(touched), changes).withColumns(closed_on)
-        replace_in_place(table, kept.unionByName(added), touched, now)
+    kept = close_versions(table.read(touched), changes).withColumns(closed_on)
+    replace_in_place(table, kept.unionByName(added), touched, now)
+
+
+def _open_partitions(table: Table) -> DataFrame:
+    """The history without the partitions that hold closed versions only."""
+    return table.read().where(f"{CLOSED_ON} IS NULL") if CLOSED_ON in table.layout.partition_names else table.read()

@@ -52,6 +52,8 @@ class Snapshot:
             ``updated_at`` if that is given and has moved on, else at the run time.
         close_deleted: Close, at the run time, the open versions of keys missing from the source.
         source_keys: See :class:`SourceKeys`.
+        trust_updated_at: With ``check``, always date a change by ``updated_at``, even where that has not
+            moved on or is null. A null time closes nothing, and no key gets two versions of one start.
     """
 
     key: Names
@@ -59,12 +61,20 @@ class Snapshot:
     check: Names = ()
     close_deleted: bool = False
     source_keys: SourceKeys | str = SourceKeys.VALIDATE
+    trust_updated_at: bool = False
 
     def __post_init__(self) -> None:
         if not self.key or not (self.updated_at or self.check):
             raise ConfigError("a snapshot needs a key, and either updated_at or columns to check")
         if self.source_keys not in list(SourceKeys):
             raise ConfigError(f"source_keys must be one of {', '.join(SourceKeys)}")
+        if self.trust_updated_at and not (self.check and self.updated_at):
+            raise ConfigError("trust_updated_at needs both updated_at and columns to check")
+
+    @property
+    def keeps_one_open(self) -> bool:
+        """Whether each run leaves a key with one open version at most, and later than all its others."""
+        return self.source_keys != SourceKeys.ANY and not self.trust_updated_at
 
     def key_sql(self, rows: DataFrame) -> list[str]:
         """The key's parts as expressions over the source or the history."""
@@ -123,7 +133,7 @@ def change_set(
         *_keyed(snapshot, history), "scd_id AS _open_id", "valid_from AS _open_from", *stored
     )
     pairs = _pair_up(opened, arrived, snapshot, one_open_per_key)
-    if snapshot.check and snapshot.updated_at:
+    if snapshot.check and snapshot.updated_at and not snapshot.trust_updated_at:
         stale = f"if(_start <= _open_from, {now_sql}, _start) AS _start"
         pairs = pairs.selectExpr("* EXCEPT (_start)", stale)
     types = f"""CASE
@@ -158,9 +168,14 @@ def close_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
     return history.where("valid_to IS NOT NULL").unionByName(opened)
 
 
-def new_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The change set's inserts, but for those whose id the history already has, open or closed."""
+def new_versions(history: DataFrame, changes: DataFrame, *, ids_are_new: bool = False) -> DataFrame:
+    """The change set's inserts, but for those whose id the history already has, open or closed.
+
+    A caller who knows that there are no such ids says so by ``ids_are_new``, and the history is not read.
+    """
     inserts = changes.where(f"{CHANGE_TYPE} = 'insert'").drop(CHANGE_TYPE)
+    if ids_are_new:
+        return inserts
     # The semi join comes first so that a small change set spares the history's ids a shuffle.
     known = history.select("scd_id").join(inserts.select("scd_id"), "scd_id", "left_semi")
     return inserts.join(known.distinct(), "scd_id", "left_anti")
@@ -179,7 +194,7 @@ def _pair_up(opened: DataFrame, arrived: DataFrame, snapshot: Snapshot, one_open
         return arrived.join(opened, keys, "full" if snapshot.close_deleted else "left")
     # Spark cannot split an outer join on its optional side, where a flawed history may have any
     # number of versions under one key. So they are aggregated for one join and lead the other.
-    new = arrived.join(opened.select(*keys).distinct(), keys, "left_anti")
+    new = arrived.join(lookup_side(opened.select(*keys).distinct()), keys, "left_anti")
     if snapshot.source_keys == SourceKeys.ANY:
         # Versions that the source still holds stay open. The others face their key's newest row.
         still_there = arrived.selectExpr(f"{_id_sql(arrived, snapshot)} AS _open_id").distinct()
@@ -212,7 +227,7 @@ def _start_sql(snapshot: Snapshot, time_type: str, now_sql: str) -> str:
     if not snapshot.updated_at:
         return now_sql
     start = f"CAST({quote(snapshot.updated_at)} AS {time_type})"
-    return f"coalesce({start}, {now_sql})" if snapshot.check else start
+    return f"coalesce({start}, {now_sql})" if snapshot.check and not snapshot.trust_updated_at else start
 
 
 def _id_sql(rows: DataFrame, snapshot: Snapshot) -> str:
@@ -242,5 +257,7 @@ def _comparison(source: DataFrame, history: DataFrame, snapshot: Snapshot) -> tu
             tests.append(differs_sql(name, f"_stored{place}", field.dataType))
         else:
             tests.append(f"{name} IS NOT NULL")
+    if snapshot.trust_updated_at:
+        return stored, " OR ".join(tests)
     # A run that is not later than the open version cannot follow it, so replaying one is harmless.
     return stored, f"({' OR '.join(tests)}) AND (_start > _open_from) IS NOT FALSE"

@@ -7,7 +7,6 @@ keep a state store small.
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -15,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.errors import ConfigError
+from tablecraft.errors import ConfigError, LateRowsError
 from tablecraft.functions.sqltext import Names, as_names, quote_all
 from tablecraft.operators.incremental import load_incremental
 from tablecraft.operators.snapshots import run_snapshot
@@ -27,8 +26,6 @@ from tablecraft.tables.definition import NO_SPEC, TableSpec
 from tablecraft.tables.publishing import open_table, rebuild
 from tablecraft.tables.relation import Relation
 
-log = logging.getLogger(__name__)
-
 LAST_EXTRACT = "tablecraft.last_extract"
 LAST_MICRO_BATCH = "tablecraft.last_micro_batch"
 
@@ -72,7 +69,9 @@ class SnapshotSink(Sink):
 
     Extracts must arrive whole and in time order. The column ``extracted_at`` names them and gives
     their run time, and ``source`` makes a snapshot's source of one extract's rows. The history
-    records the last extract that it has taken in, and earlier ones are not run again.
+    records the last extract that it has taken in, and the micro-batch that brought it. Only a repeat
+    of that micro-batch may hold this extract or earlier ones. In any other, they are the rest of a split
+    extract or out of order, and stop the stream with :class:`LateRowsError`.
     """
 
     snapshot: Snapshot
@@ -82,18 +81,19 @@ class SnapshotSink(Sink):
 
     def write(self, batch: DataFrame, batch_id: int, target: Relation) -> None:
         table = open_table(target)
-        done = table.definition.properties.get(LAST_EXTRACT, "") if table else ""
+        progress = table.definition.properties if table else {}
+        done, micro_batch = progress.get(LAST_EXTRACT, ""), f"{_stream_id(target)}/{batch_id}"
         extracts = [each for each in deliveries(batch, self.extracted_at) if each.value is not None]
         if not extracts and table is None:
             # Only to create the history: on an existing one, an empty source could close every version.
             run_snapshot(self.source(batch.where("false")), target, self.snapshot, self.spec)
         for extract in extracts:
             time = run_time(extract.value)
-            if time.isoformat() <= done:
-                log.warning("%s already has the extracts up to %s and skips that of %s", target, done, time)
-                continue
-            run_snapshot(self.source(extract.rows), target, self.snapshot, self.spec, now=time)
-            target.set_properties({LAST_EXTRACT: time.isoformat()})
+            if time.isoformat() > done:
+                run_snapshot(self.source(extract.rows), target, self.snapshot, self.spec, now=time)
+                target.set_properties({LAST_EXTRACT: time.isoformat(), LAST_MICRO_BATCH: micro_batch})
+            elif progress.get(LAST_MICRO_BATCH) != micro_batch:
+                raise LateRowsError(f"{target} has taken in the extracts up to {done}, but gets more rows of {time}")
 
 
 @dataclass(frozen=True)
@@ -109,8 +109,7 @@ class TotalsSink(Sink):
     count: Callable[[DataFrame], DataFrame]
 
     def write(self, batch: DataFrame, batch_id: int, target: Relation) -> None:
-        stream_id = target.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        progress = f"{LAST_MICRO_BATCH}.{stream_id}"
+        progress = f"{LAST_MICRO_BATCH}.{_stream_id(target)}"
         table = open_table(target)
         if table and int(table.definition.properties.get(progress, -1)) >= batch_id:
             return
@@ -123,3 +122,8 @@ class TotalsSink(Sink):
         )
         definition = table.definition if table else NO_SPEC.define(totals)
         rebuild(totals, target, definition.with_properties({progress: str(batch_id)}))
+
+
+def _stream_id(target: Relation) -> str | None:
+    """The id that the running stream keeps for as long as it resumes from the same checkpoint."""
+    return target.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -130,3 +130,9 @@ def test_many_open_versions_of_one_key_are_split(skewed):
     snapshot = Snapshot("key", "at", close_deleted=True)
     source = skewed.where("key != 0")
     assert "skew=true" in final_plan(change_set(source, first_versions(skewed, snapshot), snapshot))
+
+
+def test_a_hot_key_in_an_unchecked_source_is_split(skewed):
+    snapshot = Snapshot("key", "at", source_keys="any")
+    plan = final_plan(change_set(skewed, first_versions(skewed.where("key != 0"), snapshot), snapshot))
+    assert any("skew=true" in line and "LeftAnti" in line for line in plan.splitlines())

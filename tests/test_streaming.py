@@ -95,3 +95,9 @@ def test_totals_tell_a_new_stream_from_a_repeat(target):
 def test_a_strategy_that_cannot_be_repeated_is_refused(target):
     with pytest.raises(ConfigError):
         replace(IncrementalSink(target, AppendNew("key")), strategy=Append())
+
+
+def test_an_extract_that_is_split_over_micro_batches_stops_the_stream(target):
+    halves = [frame(EVENT, (key, 1, day(1))) for key in (1, 2)]
+    with pytest.raises(StreamingQueryException, match="gets more rows of 2024-01-01"):
+        replay(halves, EVENT, history_sink(target))
