@@ -63,6 +63,15 @@ def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select(*columns)
 
 
+def incremental_merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage that stands: each batch is a change feed in which a voided row removes its usage id."""
+    changes = replace(LAST_ROW_WINS, delete_when="status = 'voided'")
+    target = _new_target(spark, "standing_usage")
+    for load in usage_loads(spark, data_dir):
+        load_incremental(load.rows.select(*USAGE_COLUMNS), target, changes, BY_BATCH)
+    return target.read().select(*USAGE_COLUMNS)
+
+
 def incremental_merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reading per day, site, organisation and meter, upserted delivery by delivery."""
     columns = (*READING_KEY, "row_id", "delivered_at", "units")

@@ -1,21 +1,26 @@
-"""Jobs that build whole projects: one declared in Python, and one kept as a folder of files."""
+"""Jobs that build whole projects: some declared in Python, and some kept as folders of files."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablecraft.jobs.inputs import BY_BATCH, NIGHTLY_RUN
-from tablecraft.jobs.seeds import CONTACTS, contact_files
+from tablecraft.jobs.inputs import BY_BATCH, NIGHTLY_RUN, member_extracts
+from tablecraft.jobs.seeds import CONTACTS, contact_files, dataset_files
 from tablecraft.operators import checks
 from tablecraft.operators.incremental import Cursor
+from tablecraft.operators.models import build_table
 from tablecraft.operators.sql_models import SqlModel
 from tablecraft.operators.strategies import Merge
 from tablecraft.operators.versioning import Snapshot, SourceKeys
 from tablecraft.plans.loader import load_project
 from tablecraft.plans.nodes import (
     CheckNode,
+    EphemeralNode,
     IncrementalNode,
     PythonModel,
     SeedNode,
@@ -24,10 +29,13 @@ from tablecraft.plans.nodes import (
     ViewNode,
 )
 from tablecraft.plans.project import Project
+from tablecraft.session import cut_lineage, report_frame
 from tablecraft.sources.parquet import named_input, read_input
+from tablecraft.tables.definition import TableSpec
 from tablecraft.tables.relation import Schema
 
 BILLING_PROJECT = Path(__file__).with_name("billing_project")
+WEEKLY_PROJECT = Path(__file__).with_name("weekly_project")
 
 
 def usage_project(spark: SparkSession, data_dir: str) -> Project:
@@ -40,7 +48,7 @@ def usage_project(spark: SparkSession, data_dir: str) -> Project:
         LEFT JOIN {{ orgs }} AS orgs ON totals.org_id = orgs.org_id
     """
     nodes = [
-        SeedNode("contacts", contacts, CONTACTS),
+        SeedNode("contacts", contacts, CONTACTS, drop_rejected=True),
         SnapshotNode(
             "contact_history",
             SqlModel("SELECT * FROM {{ contacts }}"),
@@ -67,6 +75,7 @@ def usage_project(spark: SparkSession, data_dir: str) -> Project:
         CheckNode(
             "org_known",
             PythonModel(["org_totals", "orgs"], lambda rows, orgs: checks.relationships(rows, "org_id", orgs)),
+            guards="org_totals",
         ),
         TableNode("org_report", SqlModel(report)),
     ]
@@ -76,18 +85,23 @@ def usage_project(spark: SparkSession, data_dir: str) -> Project:
 def project_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every node of :func:`usage_project`, built into a new schema."""
     report = usage_project(spark, data_dir).build(Schema.scratch(spark, "project"))
-    return report.to_frame(spark).drop("message")
+    return report.to_frame(spark).drop("message", "n_rejected")
 
 
 def user_project_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcomes of three runs of the billing project's folder, as a team would start them.
+    """The outcomes of three runs of the billing project's folder, as a team would start them."""
+    return run_billing_project(Schema.scratch(spark, "billing"), data_dir)
 
-    The first builds everything up to batch 3. The second catches up on the nodes tagged ``nightly``.
-    The third fully refreshes the usage model and rebuilds what reads it, one view now as a table.
+
+def run_billing_project(schema: Schema, data_dir: str) -> DataFrame:
+    """Build the billing project three times, and give the outcomes.
+
+    The first run builds everything from the first member extract and up to batch 3. The second catches up on the
+    nodes tagged ``nightly``. The third fully refreshes the usage model and what reads it, one view now as a table.
     """
+    spark = schema.spark
     contacts = contact_files(read_input(spark, data_dir, "csv_records"), revision=3)
     locations = {"data_dir": data_dir, "contacts_dir": contacts}
-    schema = Schema.scratch(spark, "billing")
 
     def run(name: str, *selectors: str, full_refresh: bool = False, **variables: object) -> DataFrame:
         project = load_project(spark, BILLING_PROJECT, locations | variables)
@@ -96,7 +110,67 @@ def user_project_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return report.to_frame(spark).selectExpr(f"'{name}' AS run", "*")
 
     return (
-        run("first_build", last_batch=3)
+        run("first_build", last_batch=3, extracted_by=member_extracts(spark, data_dir)[0].value)
         .union(run("nightly", "tag:nightly"))
         .union(run("full_refresh", "latest_usage+", full_refresh=True, spend_kind="table"))
     )
+
+
+def project_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily spend by the tier held at the time, as the weekly project's mart shows it after each run."""
+    schema, marts = Schema.scratch(spark, "weekly"), []
+    project = load_project(spark, WEEKLY_PROJECT, {"data_dir": data_dir})
+    for extract in member_extracts(spark, data_dir):
+        project.build(schema, variables={"run_at": extract.value}, now=extract.value).require_success()
+        marts.append(cut_lineage(schema["spend_by_tier"].read()))
+    return reduce(DataFrame.union, marts)
+
+
+def project_seed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every archived dataset fares as a seed: without a quarantine, with one, and on a full refresh."""
+    archive = read_input(spark, data_dir, "csv_records")
+    headers = archive.where("record_no = 0").groupBy("dataset", "revision").agg(F.min_by("csv_text", "record_id"))
+    datasets = {f"seed_{number}": row for number, row in enumerate(sorted(headers.collect()))}
+    strict = [
+        SeedNode(name, dataset_files(archive, dataset, revision, _column_names(header)))
+        for name, (dataset, revision, header) in datasets.items()
+    ]
+    quarantining = [replace(seed, quarantine=f"{seed.name}_rejected") for seed in strict]
+    schema, report = Schema.scratch(spark, "seeds"), []
+    for run_no, seeds in enumerate((strict, quarantining, quarantining), start=1):
+        for outcome in Project(seeds).build(schema, full_refresh=run_no == 3).outcomes:
+            dataset, revision, _ = datasets[outcome.node]
+            is_loaded = outcome.status == "success"
+            loaded = (outcome.message, schema[outcome.node].read().count()) if is_loaded else (None, None)
+            report.append((run_no, dataset, revision, outcome.status, *loaded, outcome.n_rejected))
+    columns = "status string, message string, n_rows bigint, n_rejected bigint"
+    return report_frame(spark, report, f"run_no int, dataset string, revision int, {columns}")
+
+
+def project_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of a project whose sources and nodes lie in three schemas, among other tables."""
+    raw, marts, reports = (Schema.scratch(spark, name) for name in ("raw", "marts", "reports"))
+    build_table(read_input(spark, data_dir, "orgs").select("org_id", "segment"), raw["orgs"])
+    build_table(read_input(spark, data_dir, "orgs").select("org_id", "org_name"), raw["org_names"])
+    build_table(read_input(spark, data_dir, "usage_batches").select("org_id", "amount", "batch_no"), raw["usage"])
+    nodes = [
+        EphemeralNode("known_usage", SqlModel("SELECT * FROM {{ usage }} LEFT SEMI JOIN {{ orgs }} USING (org_id)")),
+        TableNode(
+            "org_spend",
+            SqlModel("SELECT org_id, sum(amount) AS total FROM {{ known_usage }} GROUP BY org_id"),
+            TableSpec(column_comments={"total": "Net, in credits"}),
+            alias="fct_spend",
+            schema=marts.name,
+        ),
+        ViewNode("segments", SqlModel("SELECT segment, count(*) AS n_orgs FROM {{ orgs }} GROUP BY segment")),
+    ]
+    project = Project(nodes, {name: raw[name] for name in ("orgs", "usage")})
+    project.build(reports).require_success()
+    return project.document(reports, count_rows=True).drop("table_comment", "table_owner")
+
+
+def _column_names(header: str) -> list[str]:
+    """An archived header's names, or numbered ones if a table could not have them."""
+    names = header.split(",")
+    is_usable = all(map(str.isidentifier, names)) and len(set(map(str.lower, names))) == len(names)
+    return names if is_usable else [f"column_{place}" for place in range(len(names))]

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.jobs.inputs import with_text_column
+from tablecraft.jobs.inputs import NIGHTLY_RUN, with_text_column
 from tablecraft.jobs.snapshots import VALIDITY
 from tablecraft.operators.keys import latest_per_key
 from tablecraft.operators.seeds import BadValue, Seed, infer_types, load_records, load_seed
-from tablecraft.operators.snapshots import run_snapshot
+from tablecraft.operators.snapshots import CLOSED_ASIDE, run_snapshot
 from tablecraft.operators.versioning import Snapshot, SourceKeys
 from tablecraft.session import cut_lineage, work_folder
 from tablecraft.sources.csv_files import write_records
@@ -50,13 +51,37 @@ CONTACTS = Seed(CONTACT_TYPES, BadValue.NULL)
 def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariffs, loaded from their CSV files with column types inferred from all values.
 
-    If odd values lead to other types than readers rely on, the table is rebuilt with the usual
-    types, and those values become null.
+    Where odd values lead to other types than readers rely on, the table keeps them. Readers then get a
+    second table, loaded in the usual types, in which those values are null.
     """
-    folder = _tariff_files(spark, data_dir)
-    target = Schema.scratch(spark, "seeds")["tariffs"]
-    if load_seed(folder, target).column_types != TARIFF_TYPES:
-        load_seed(folder, target, Seed(TARIFF_TYPES, BadValue.NULL), full_refresh=True)
+    folder, schema = _tariff_files(spark, data_dir), Schema.scratch(spark, "seeds")
+    if load_seed(folder, schema["tariffs"]).column_types == TARIFF_TYPES:
+        return schema["tariffs"].read()
+    load_seed(folder, schema["tariffs_in_usual_types"], Seed(TARIFF_TYPES, BadValue.NULL))
+    return schema["tariffs_in_usual_types"].read()
+
+
+def seed_cast_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept depots, with padded numbers, exponents, 0/1 flags and dates converted to declared types."""
+    declared = {
+        "depot_no": "bigint",
+        "town": "string",
+        "docks": "double",
+        "capacity": "double",
+        "staffed": "boolean",
+        "audited_at": "datetime",
+    }
+    folder = dataset_files(read_input(spark, data_dir, "csv_records"), "depots", 1, list(DEPOT_TYPES))
+    target = Schema.scratch(spark, "seeds")["depots"]
+    load_seed(folder, target, Seed(declared, loose=True))
+    return target.read().select(*declared)
+
+
+def load_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """The help desk's export: one large CSV file whose bodies hold line breaks, read by many tasks at once."""
+    declared = {"ticket_id": "bigint", "opened_at": "datetime", "subject": "string", "body": "string"}
+    target = Schema.scratch(spark, "seeds")["tickets"]
+    load_seed(path, target, Seed(declared, bare_returns=True), names=list(declared))
     return target.read()
 
 
@@ -82,7 +107,7 @@ def seed_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contact history: each revision is loaded and then snapshotted by its date-time column.
+    """Contact history: a revision a night is loaded and then snapshotted by its date-time column.
 
     Where a revision repeats an id, the record that comes last in its files counts.
     """
@@ -93,7 +118,8 @@ def seed_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     for revision in deliveries(archive, "revision"):
         folder = contact_files(archive, revision.value or 0, in_order=True)
         load_seed(folder, contacts, CONTACTS, full_refresh=True, position_column="position")
-        run_snapshot(latest_per_key(contacts.read(), "id", "position").drop("position"), history, snapshot)
+        latest = latest_per_key(contacts.read(), "id", "position").drop("position")
+        run_snapshot(latest, history, snapshot, CLOSED_ASIDE, now=NIGHTLY_RUN + timedelta(days=revision.number))
     return with_text_column(history.read(), "last_initial").select("id", "name", "last_initial", *VALIDITY)
 
 
@@ -124,19 +150,21 @@ def seed_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_files(archive: DataFrame, revision: int, *, in_order: bool = False) -> str:
     """Restore a revision of the contacts as a folder of CSV files. Revision 3 added a column."""
     names = list(CONTACT_TYPES) if revision >= 3 else list(CONTACT_TYPES)[:-1]
-    return _restore(_data_records(archive, "contacts", revision), names, in_order)
+    return dataset_files(archive, "contacts", revision, names, in_order=in_order)
 
 
-def _tariff_files(spark: SparkSession, data_dir: str) -> str:
-    records = _data_records(read_input(spark, data_dir, "csv_records"), "tariffs", 1)
-    return _restore(records, list(TARIFF_TYPES), in_order=False)
+def dataset_files(
+    archive: DataFrame, dataset: str, revision: int, names: Sequence[str], *, in_order: bool = False
+) -> str:
+    """Restore a revision of an archived dataset as a new folder of CSV files with the given header."""
+    folder = work_folder(archive.sparkSession, "csv")
+    write_records(_data_records(archive, dataset, revision), ",".join(names), folder, "record_id" if in_order else None)
+    return folder
 
 
-def _data_records(archive: DataFrame, dataset: str, revision: int) -> DataFrame:
-    return archive.where(f"dataset = '{dataset}' AND revision = {revision} AND record_no != 0")
+def _tariff_files(spark: SparkSession, data_dir: str) -> str:
+    return dataset_files(read_input(spark, data_dir, "csv_records"), "tariffs", 1, list(TARIFF_TYPES))
 
 
-def _restore(records: DataFrame, names: Sequence[str], in_order: bool) -> str:
-    folder = work_folder(records.sparkSession, "csv")
-    write_records(records, ",".join(names), folder, "record_id" if in_order else None)
-    return folder
+def _data_records(archive: DataFrame, dataset: str, revision: int) -> DataFrame:
+    return archive.where(F.col("dataset") == dataset).where(f"revision = {revision} AND record_no != 0")

@@ -7,12 +7,14 @@ import pytest
 from tablecraft import Project, Schema, SqlModel, load_project
 from tablecraft.cli import main
 from tablecraft.errors import ConfigError
+from tablecraft.jobs import projects_sql
 from tablecraft.jobs.drills import Stopped
-from tablecraft.jobs.projects import usage_project, user_project_run
+from tablecraft.jobs.projects import run_billing_project, usage_project
 from tablecraft.plans.nodes import CheckNode, EphemeralNode, PythonModel, TableNode, ViewNode
-from tests.helpers import data_dir, frame, names_in, rows_of
+from tests.helpers import assert_matches_sql, data_dir, frame, names_in, rows_of
 from tests.odd_inputs import write_odd_inputs
 
+ANSI = "spark.sql.ansi.enabled"
 SHOP = {
     "seeds/first.csv": "id,name,changed\n1,a,2020-01-01T06:00:00\n2,b,2021-01-01T06:00:00\n",
     "seeds/second.csv": "id,name,changed\n2,B,2022-01-01T06:00:00\n3,c,2019-01-01T06:00:00\n",
@@ -100,7 +102,7 @@ def test_a_test_may_read_what_lies_downstream_of_its_model(schema):
 
 def test_a_node_can_be_stored_under_another_name_and_schema(spark, schema):
     other = Schema.scratch(spark, "test")
-    base = TableNode("base", SqlModel("SELECT 1 AS id"), alias="renamed", schema=other.name)
+    base = TableNode("base", SqlModel("SELECT 1 AS id"), alias="renamed", schema=other.name, catalog="spark_catalog")
     assert Project([base, view("top", "base")], variables={"unused": {"any": "value"}}).build(schema).succeeded
     assert (names_in(other), names_in(schema), rows_of(schema["top"])) == (["renamed"], ["top"], [(1,)])
 
@@ -148,8 +150,8 @@ def test_a_restart_after_a_stop_at_any_node_gives_the_same_tables(spark, schema,
         assert rows_of(schema[name]) == rows_of(undisturbed[name])
 
 
-def test_the_billing_project_builds_catches_up_and_refreshes(spark):
-    outcomes = {(row.run, row.node): row for row in user_project_run(spark, data_dir("sf0.001")).collect()}
+def test_the_billing_project_builds_catches_up_and_refreshes(spark, schema):
+    outcomes = {(row.run, row.node): row for row in run_billing_project(schema, data_dir("sf0.001")).collect()}
     usage = spark.read.parquet(f"{data_dir('sf0.001')}/usage_batches.parquet")
     early, complete = (
         rows.select("usage_id").dropna().distinct().count() for rows in (usage.where("batch_no <= 3"), usage)
@@ -159,6 +161,32 @@ def test_the_billing_project_builds_catches_up_and_refreshes(spark):
     assert [outcomes[run, "latest_usage"].n_rows for run in runs] == [early, complete, complete]
     assert [run for run in runs if (run, "contacts") in outcomes] == ["first_build"]
     assert [outcomes[run, "tier_spend"].kind for run in runs[::2]] == ["view", "table"]
+    history = schema["member_history"].read().select("member_id", "tier", "valid_from", "valid_to")
+    assert not history.where("valid_to IS NOT NULL").isEmpty()
+    assert_matches_sql(history, projects_sql.BILLING_MEMBER_HISTORY, data_dir("sf0.001"))
+    assert_matches_sql(schema["org_invoices"].read(), projects_sql.BILLING_INVOICES, data_dir("sf0.001"))
+    assert_matches_sql(schema["tier_spend"].read(), projects_sql.BILLING_TIER_SPEND, data_dir("sf0.001"))
+
+
+@pytest.mark.parametrize("inputs", [("limits", "fact"), ("fact", "limits")])
+def test_a_hand_written_test_guards_all_that_it_reads_unless_it_says_which(schema, inputs):
+    def project(**options):
+        check = CheckNode("in_limits", SqlModel("SELECT * FROM {{ %s }} JOIN {{ %s }} USING (id)" % inputs), **options)
+        return Project([*(ViewNode(name, SqlModel("SELECT 1 AS id")) for name in inputs), check, view("mart", "fact")])
+
+    assert (statuses(project().build(schema))["mart"], project().select("fact")) == ("skipped", {"fact", "in_limits"})
+    narrow = project(guards="limits")
+    assert (statuses(narrow.build(schema))["mart"], narrow.select("fact")) == ("success", {"fact"})
+
+
+def test_an_inlined_model_keeps_its_settings_and_a_clash_is_refused(schema):
+    lenient = SqlModel("SELECT CAST(concat('x', id) AS int) AS id FROM range(1)", settings={ANSI: "false"})
+    readers = [
+        TableNode("reader", SqlModel("SELECT * FROM {{ lenient }}")),
+        TableNode("strict", SqlModel("SELECT * FROM {{ lenient }}", settings={ANSI: "true"})),
+    ]
+    report = Project([EphemeralNode("lenient", lenient), *readers]).build(schema)
+    assert (statuses(report), rows_of(schema["reader"])) == ({"reader": "success", "strict": "error"}, [(None,)])
 
 
 def test_a_project_folder_runs_from_the_command_line(schema, tmp_path, capsys):
@@ -180,6 +208,9 @@ def test_a_project_folder_runs_from_the_command_line(schema, tmp_path, capsys):
     capsys.readouterr()
     assert main(["docs", "--schema", schema.name]) == 0
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["table_comment"] == "Ids of first"
+    assert run("docs") == 0
+    documented = {json.loads(line)["name"] for line in capsys.readouterr().out.splitlines()}
+    assert documented == {"first", "second", "swappable", "growing", "history", "ids_are_small"}
     assert main(["expire", "--schema", schema.name, "--dry-run"]) == 0
     assert "swappable" in capsys.readouterr().out and schema["swappable"].kind() == "TABLE"
     assert run("run", "--select", "swappable", "--var", "kind=view", "--var", "lowest=2") == 0
