@@ -31,7 +31,7 @@ from tablecraft.session import unique_name
 
 TILE_SHINGLES = 1 << 19
 _TILE_SETS = 1024
-_WITNESS_SHARE = Fraction(1, 16)
+_WITNESS_SHARE = Fraction(1, 8)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,10 +105,13 @@ def _classes(
     )
     nodes = stored(nodes, "nodes")
 
-    suspects = stored(nodes.join(_rows_with_witnesses(outlines, threshold), "row").drop("digest"), "suspects")
+    distinct = outlines.join(broadcast_if_small(nodes.select("row")), "row", "left_semi")
+    suspects = stored(nodes.join(_rows_with_witnesses(distinct, threshold), "row").drop("digest"), "suspects")
     shingles = in_chunks(partial(_shingle_sets, shingle_words=shingle_words), F.col("text"), "array<long>")
-    sets = texts.join(broadcast_if_small(suspects), F.col("key") == F.col("node")).dropDuplicates(["row"])
+    sets = texts.join(broadcast_if_small(suspects), F.col("key") == F.col("node"))
     sets = stored(sets.select("row", "node", "copies", shingles.alias("shingles")), "sets")
+    if sets.count() > suspects.count():
+        sets = sets.dropDuplicates(["row"])
 
     findings = (
         _tile_pairs(sets, _neighbourhoods(sets, threshold), tile_shingles)
@@ -162,7 +165,7 @@ def _outlines(texts: pa.Array, shingle_words: int, threshold: Fraction) -> pa.St
 
 
 def _rows_with_witnesses(outlines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rows that may have a link.
+    """The rows, of distinct sets, that may have a link.
 
     A set's probes are as many of its least hashes as a partner may lack, plus some witnesses. So two linked
     sets both probe with their least common hashes: at least as many as the smaller set has witnesses.
