@@ -30,8 +30,8 @@ def assign_shards(
     shard, holds each source's share up to rounding.
 
     Both orders are computed in buckets of about ``rows_per_bucket`` rows, however large a source is. Neither
-    that number nor the partitioning changes the result. ``docs`` is read more than once, and must give the
-    same rows each time.
+    that number nor the partitioning changes the result, unless one id alone fills a bucket: then rows are
+    shuffled by their place in the input. ``docs`` is read more than once, and must give the same rows each time.
 
     Null is a source like any other. Rows with repeated or null ids each get a slot, in any order among those
     of one source and id. Texts are not looked at. With fewer rows than shards, some shards stay empty.
@@ -39,11 +39,15 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ConfigError("there must be at least one shard")
-    total = max(docs.count(), 1)
+    row_id, source = column(id_column), column(source_column)
+    in_source, overall, number = (unique_name(name) for name in ("_in_source", "_overall", "_number"))
+    per_id = docs.groupBy(row_id.alias("id")).count()
+    [(total, most_repeats)] = per_id.selectExpr("coalesce(sum(count), 1)", "coalesce(max(count), 0)").collect()
+    if most_repeats > rows_per_bucket:
+        docs = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+        row_id = F.col(number)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(total // rows_per_bucket, partitions * _BUCKETS_PER_PARTITION)
-    row_id, source = column(id_column), column(source_column)
-    in_source, overall = unique_name("_in_source"), unique_name("_overall")
 
     ranked = _with_rank(docs, in_source, source, _uniform(seed, "row", row_id, source), [row_id], buckets)
     fraction = (F.col(in_source)["rank"] + _uniform(seed, "phase", source)) / F.col(in_source)["rows"]
@@ -54,7 +58,7 @@ def assign_shards(
         "shard": F.expr(f"int({shard})"),
         "slot": F.expr(f"{overall}.rank - ({shard} * {total} + {n_shards - 1}) div {n_shards}"),
     }
-    return placed.drop(*places).withColumns(places).drop(in_source, overall)
+    return placed.drop(*places).withColumns(places).drop(in_source, overall, number)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

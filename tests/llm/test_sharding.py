@@ -48,6 +48,13 @@ def test_a_single_source_is_not_ranked_in_one_task(spark):
     assert len(sharded.collect()) == 5000 and "SinglePartition" not in plan_of(sharded)
 
 
+def test_rows_without_ids_are_not_ranked_in_one_task(spark):
+    docs = spark.range(4000).selectExpr("bigint(NULL) AS doc_id", "'only' AS source")
+    sharded = assign_shards(docs, 4, rows_per_bucket=100)
+    assert rows_of(sharded, "shard", "slot") == [(shard, slot) for shard in range(4) for slot in range(1000)]
+    assert "_number" in plan_of(sharded) and sharded.columns == ["doc_id", "source", "shard", "slot"]
+
+
 def test_odd_rows_each_get_a_slot_and_clashing_columns_are_replaced():
     rows = [(1, "a", "x" * 300_000, "old", 0)] * 2 + [(None, None, None, "old", 1), (None, "a", "", "old", 2)]
     sharded = assign_shards(frame("doc_id long, source string, text string, shard string, count int", *rows), 2)
