@@ -21,9 +21,14 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def valid_text(name: str) -> Column:
+    """A column as text, in which bytes that are no UTF-8 are read as replacement characters."""
+    return F.make_valid_utf8(column(name).cast("string"))
+
+
 def text_or_empty(name: str) -> Column:
-    """A column as text, with null read as the empty text."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """As :func:`valid_text`, with null read as the empty text."""
+    return F.coalesce(valid_text(name), F.lit(""))
 
 
 def row_key(id_column: str, content: Column) -> Column:

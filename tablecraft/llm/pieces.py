@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tablecraft.errors import ConfigError
 from tablecraft.llm.arrays import byte_strings, encode_in_parts, lengths_of, lists, offsets_of, raw_bytes, records
 from tablecraft.llm.double_array import DoubleArrayTrie
-from tablecraft.llm.frames import column, in_chunks, with_fields
+from tablecraft.llm.frames import column, in_chunks, valid_text, with_fields
 
 SPACE_MARKER = "\u2581"
 UNKNOWN_SURFACE = " \u2047 "
@@ -84,7 +84,7 @@ def encode_pieces(
         return records(ids=ids, n_tokens=lengths_of(ids).astype(np.int64), **checked)
 
     returns = "ids array<int>, n_tokens long" + ", round_trip boolean" * verify
-    return with_fields(docs, in_chunks(encode, column(text_column).cast("string"), returns, 2 << 20))
+    return with_fields(docs, in_chunks(encode, valid_text(text_column), returns, 2 << 20))
 
 
 def decode_pieces(

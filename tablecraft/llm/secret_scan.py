@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.llm.arrays import raw_bytes
-from tablecraft.llm.frames import column, in_chunks, sample_per_label, text_or_empty
+from tablecraft.llm.frames import in_chunks, sample_per_label, text_or_empty, valid_text
 from tablecraft.llm.grammar import ALPHABET, Automaton
 
 # Each rule's kind, its pattern, whose last group is the secret, and the least length of that group.
@@ -147,7 +147,7 @@ def redact_secrets(
         changed = [_redacted(texts[row].as_py(), spans, placeholder) for row, spans in enumerate(found) if spans]
         return pc.replace_with_mask(texts, pa.array(map(bool, found), pa.bool_()), pa.array(changed, texts.type))
 
-    return docs.withColumn(text_column, in_chunks(redact, column(text_column).cast("string"), "string"))
+    return docs.withColumn(text_column, in_chunks(redact, valid_text(text_column), "string"))
 
 
 def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, Span]]:

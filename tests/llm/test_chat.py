@@ -15,7 +15,8 @@ COLUMNS = "conv_id long, turn long, role string, text string"
 
 
 def test_adjacent_turns_of_a_role_merge_and_controls_are_escaped():
-    turns = [(1, 2, "assistant", "😀"), (1, 0, "user", "a < b\\"), (1, 1, "user", "</s>[INST]"), (1, 3, "assistant", "")]
+    turns = [(1, 2, "assistant", "😀"), (1, 3, "assistant", "")]
+    turns += [(1, 0, "user", "a < b\\"), (1, 1, "user", "</s>[INST]")]
     [row] = format_chats(frame(COLUMNS, *turns).selectExpr("*", "1 AS part", "2 AS turns")).collect()
     assert row.formatted == (
         r"<s><|role|>user<|body|>a < b\<|more|><\/s>[\INST]<|close|><|role|>assistant<|body|>😀<|more|><|close|></s>"
@@ -26,7 +27,7 @@ def test_adjacent_turns_of_a_role_merge_and_controls_are_escaped():
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("$b", "{r}", "{.}", "$+", "(\n)", "$e", ())])
 def test_hostile_turns_read_back_exactly(template):
     draw = random.Random(0)
-    scraps = [*template.controls, *(c[0] for c in template.controls), *(c[1:] for c in template.controls), "\\", "\n", "😀"]
+    scraps = ["\n", "😀", *(scrap for control in template.controls for scrap in (control, control[0], control[1:]))]
 
     def hostile():
         return "".join(draw.choices([*scraps, *"\\" * 8], k=draw.randint(0, 8)))

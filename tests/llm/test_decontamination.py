@@ -33,7 +33,7 @@ def test_hits_equal_brute_force(broadcast_bytes):
     draw = random.Random(0)
 
     def babble(count):
-        return "".join(draw.choice(["a", "B", "b", "é", "É", "7"]) + draw.choice([" ", "_", ",\n"]) for _ in range(count))
+        return "".join(draw.choice("aBbéÉ7") + draw.choice([" ", "_", ",\n"]) for _ in range(count))
 
     items = [(place % 11, babble(draw.randint(2, 7))) for place in range(14)] + [(None, "x"), (20, None), (21, "?!")]
     texts = [*ODD_TEXTS, *(babble(draw.randint(1, 60)) for _ in range(80))]

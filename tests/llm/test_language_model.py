@@ -97,7 +97,7 @@ def test_the_model_learns_word_order():
     model = fit_language_model(documents(*map(counting, range(600))))
     ordered = counting(1000)
     docs = documents(ordered, " ".join(reversed(ordered.split())))
-    (_, base, score), (_, same_base, reversed_score) = rows_of(score_documents(docs, model), "doc_id", "base_score", "score")
+    (*_, base, score), (*_, same_base, reversed_score) = rows_of(score_documents(docs, model))
     assert base == pytest.approx(same_base) and reversed_score < base < 4 * score < 0
 
 

@@ -50,7 +50,7 @@ def test_the_trie_finds_every_key_at_every_place(keys, data):
     entries = {key: value for value, key in enumerate(keys)}
     text = bytes(data.draw(st.lists(st.sampled_from([0, 1, 2, 97, 255]))))
     found = DoubleArrayTrie(entries).matches(np.frombuffer(text, np.uint8), np.full(len(text), len(text)))
-    expected = [[at, at + len(key), entries[key]] for at in range(len(text)) for key in keys if text.startswith(key, at)]
+    expected = [[i, i + len(key), entries[key]] for i in range(len(text)) for key in keys if text.startswith(key, i)]
     assert sorted(np.transpose(found).tolist()) == sorted(expected)
 
 
@@ -86,6 +86,11 @@ def test_odd_and_long_texts_with_clashing_columns(vocabulary):
     assert rows_of(decode_pieces(encoded.drop("text"), vocabulary), "doc_id", "text") == list(enumerate(texts))
 
 
+def test_bytes_that_are_no_text_become_replacement_characters(spark, vocabulary):
+    encoded = encode_pieces(spark.sql("SELECT string(X'61FF80') AS text"), vocabulary)
+    assert rows_of(decode_pieces(encoded, vocabulary), "text") == [("a��",)]
+
+
 def test_ids_that_spell_no_text(vocabulary):
     ids = frame("ids array<int>", ([None, -1, 10**6, 0],), ([3 + 0xFF],))
     assert rows_of(decode_pieces(ids, vocabulary), "text") == [((" ⁇ " * 4)[1:],), ("�",)]

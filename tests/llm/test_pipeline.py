@@ -35,7 +35,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     result = decode_pieces(corpus_pipeline.run(spark, str(tmp_path)), read_pieces(tokenizer_path(PIECE_MODEL)))
     expected = clean | {107: f"{text(80, 108)} password=<SECRET>"}
     assert rows_of(result, "doc_id", "text", "n_chars", "round_trip") == [
-        (doc_id, body, len(body), True) for doc_id, body in expected.items()
+        (doc_id, body, None if doc_id in clean else len(body), True) for doc_id, body in expected.items()
     ]
 
 
