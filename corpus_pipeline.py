@@ -19,6 +19,7 @@ from tablecraft.llm.jobs import PIECE_MODEL, tokenizer_path
 from tablecraft.llm.language_id import filter_by_language, fit_language_identifier
 from tablecraft.llm.pieces import encode_pieces, read_pieces
 from tablecraft.llm.secret_scan import fit_secret_scanner, harvest_examples, redact_secrets
+from tablecraft.session import unique_name
 from tablecraft.sources.parquet import read_input
 
 
@@ -38,9 +39,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and count each text's characters anew."""
-    redacted = redact_secrets(docs, fit_secret_scanner(harvest_examples(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials by a placeholder, and count the characters of the changed texts anew."""
+    before = unique_name("_text_hash")
+    redacted = redact_secrets(docs.withColumn(before, F.xxhash64("text")), fit_secret_scanner(harvest_examples(docs)))
+    n_chars = F.when(F.xxhash64("text") == F.col(before), F.col("n_chars")).otherwise(F.length("text"))
+    return redacted.withColumn("n_chars", n_chars).drop(before)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
