@@ -39,9 +39,8 @@ def fields_of(record):
 
 
 def test_a_change_feed_removes_voided_usage(spark, folder):
-    stored, columns = {}, ", ".join(incremental.USAGE_COLUMNS)
-    for row in read(folder, f"SELECT {columns} FROM usage_batches WHERE usage_id IS NOT NULL ORDER BY batch_no, row_id"):
-        stored[row[0]] = row
+    changes = f"SELECT {', '.join(incremental.USAGE_COLUMNS)} FROM usage_batches WHERE usage_id IS NOT NULL"
+    stored = {row[0]: row for row in read(folder, f"{changes} ORDER BY batch_no, row_id")}
     expected = in_order(row for row in stored.values() if row[4] != "voided")
     assert rows_of(incremental.incremental_merge_with_deletes(spark, folder)) == expected
 
@@ -91,7 +90,8 @@ def test_loosely_written_depots_are_converted_or_rejected(spark, folder):
     for (record,) in read(folder, records):
         try:
             depot, town, docks, capacity, _, staffed, _, _, audited, _ = fields_of(record)
-            values = [convert(depot, r"[+-]?\d+", int), town or None, convert(docks, *number), convert(capacity, *number)]
+            values = [convert(depot, r"[+-]?\d+", int), town or None]
+            values += [convert(docks, *number), convert(capacity, *number)]
             values += [convert(staffed, "|".join(FLAGS), FLAGS.get), convert(audited, *time)]
         except ValueError:
             continue
