@@ -172,7 +172,7 @@ def _add_file(options: Options, file: Path, variables: Mapping[str, Any]) -> Non
     if {"sql", "path"} & options.keys():
         raise ConfigError(f"{file.stem} is defined twice, the second time by {file}")
     if file.suffix == ".csv":
-        options["path"] = f"file:{file}"
+        options["path"] = file
     else:
         text = file.read_text(encoding="utf-8")
         options["sql"] = _INPUT_BY_VARIABLE.sub(lambda m: _with_variables(m[0], variables), text)

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field, replace
 from datetime import datetime
+from pathlib import Path
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from tablecraft.operators.sql_models import Input, Query, SqlModel
 from tablecraft.operators.strategies import Strategy
 from tablecraft.operators.versioning import Snapshot
 from tablecraft.session import cut_lineage
+from tablecraft.sources.csv_files import share_file
 from tablecraft.sources.deliveries import deliveries
 from tablecraft.tables.definition import NO_SPEC, TableSpec
 from tablecraft.tables.relation import Relation, Schema
@@ -110,14 +112,14 @@ class Node(ABC):
 
 @dataclass(frozen=True)
 class SeedNode(Node):
-    """A table loaded from the CSV files at ``path``.
+    """A table loaded from the CSV files at ``path``: a location that Spark reads, or a local ``Path``.
 
     Rejected records make it fail, unless it keeps them in a ``quarantine`` table or says ``drop_rejected``.
     """
 
     kind = "seed"
 
-    path: str
+    path: str | Path
     seed: Seed = INFER_ALL
     spec: TableSpec = NO_SPEC
     quarantine: str | None = None
@@ -125,7 +127,7 @@ class SeedNode(Node):
 
     def build(self, run: Run) -> SeedReport:
         return load_seed(
-            self.path,
+            share_file(run.schema.spark, self.path) if isinstance(self.path, Path) else self.path,
             self.target(run),
             self.seed,
             self.spec,

@@ -8,10 +8,16 @@ No text is shuffled but that of the few records which lie across the border of a
 
 from __future__ import annotations
 
+import re
+import shutil
+from pathlib import Path
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.sqltext import text_literal
+from tablecraft.session import work_folder
 from tablecraft.sources.csv_blocks import PIECE_COLUMNS, SUMMARY_COLUMNS, cut_blocks, summarise_blocks
 from tablecraft.sources.csv_fields import QUOTED_TEXT, matches_sql, well_quoted_sql
 
@@ -38,7 +44,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def read_pieces(spark: SparkSession, path: str) -> DataFrame:
     """The first half of :func:`read_records`, which the second reads more than once and is worth caching."""
     lines = _read_lines(spark, path)
-    # One row per split: no more than the driver holds anyway to plan the scan.
+    # One row per split: no more than Spark holds anyway to plan the scan.
     starts = F.broadcast(_block_starts(lines.where("file_is_split").drop("text")))
     unknown = "if(file_is_split, raise_error('the file was split differently when it was read again'), false)"
     return (
@@ -93,6 +99,18 @@ def write_records(records: DataFrame, header: str, folder: str, order_by: str |
     contents.write.options(lineSep=LINE_END, maxRecordsPerFile=0).text(folder)
 
 
+def share_file(spark: SparkSession, file: Path) -> str:
+    """A path at which executors can read a file of this machine: on a cluster, that of a copy in the shared folder."""
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return f"file:{file.absolute()}"
+    folder = work_folder(spark, "csv")
+    files, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    files.create_dir(root)
+    with file.open("rb") as original, files.open_output_stream(f"{root}/{file.name}", compression=None) as copy:
+        shutil.copyfileobj(original, copy)
+    return folder
+
+
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line, with whether it ends inside quotes if it starts outside or inside of them."""
     reopened = """concat('"', text)"""

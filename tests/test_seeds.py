@@ -16,9 +16,9 @@ from tablecraft import BadValue, Project, Seed, TableSpec, build_view, load_seed
 from tablecraft.errors import RelationKindError, SeedError
 from tablecraft.operators.seeds import infer_types
 from tablecraft.plans.nodes import SeedNode
-from tablecraft.session import settings
+from tablecraft.session import settings, shared_folder
 from tablecraft.sources.csv_fields import fields_sql
-from tablecraft.sources.csv_files import read_records, write_records
+from tablecraft.sources.csv_files import read_records, share_file, write_records
 from tests.helpers import frame, names_in, plan_of, rows_of
 
 
@@ -184,3 +184,11 @@ def test_a_long_record_is_gathered_only_if_it_is_sound(spark, files):
         sound, spoilt, fine, unclosed = (text for _, _, text in rows_of(read_records(spark, folder)))
     assert (sound, fine) == (f'0,"{body}"', "2,fine")
     assert spoilt.startswith('1,"line') and unclosed.startswith('3,"line') and len(spoilt + unclosed) < 8000
+
+
+def test_a_local_file_reaches_a_cluster_through_the_shared_folder(spark, target, tmp_path, monkeypatch):
+    (tmp_path / "ids.csv").write_text("id\n1\n")
+    shared = shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    path = share_file(spark, tmp_path / "ids.csv")
+    assert path.startswith(shared) and load_seed(path, target).loaded == 1

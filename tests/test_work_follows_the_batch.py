@@ -5,8 +5,9 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
-from tablecraft import Layout, Merge, Overwrite, Snapshot, TableSpec, build_table, expire, load_incremental
+from tablecraft import Layout, Merge, Overwrite, Snapshot, TableSpec, create_table_like, expire, load_incremental
 from tablecraft.jobs import snapshots as snapshot_jobs
 from tablecraft.operators.batches import append_batches
 from tablecraft.operators.snapshots import CLOSED_ASIDE, run_snapshot
@@ -17,6 +18,7 @@ from tests.helpers import data_dir, day, files_of, frame, rows_of
 
 ITEM = "id bigint, name string, changed timestamp_ntz"
 BY_TIME = Snapshot("id", updated_at="changed")
+NEWEST_FIRST = Layout(cluster_by="key", buckets=400, sort_by=[SortKey("id", descending=True)])
 
 
 def by(partition_column):
@@ -27,14 +29,26 @@ def local_files(relation, containing=""):
     return [Path(unquote(urlparse(file).path)) for file in files_of(relation, containing)]
 
 
-def test_every_file_is_sorted_however_many_a_task_writes(spark, target):
-    layout = Layout(cluster_by="key", buckets=400, sort_by=[SortKey("id", descending=True)])
-    rows = spark.range(20_000).selectExpr("id", "id % 2000 AS key")
+@pytest.fixture
+def spilling_sorts(spark):
+    """Make every sort spill, after which it no longer keeps the order of rows that it finds equal."""
+    executor_settings, name = spark.sparkContext._conf, "spark.shuffle.spill.numElementsForceSpillThreshold"
+    executor_settings.set(name, "500")
+    yield
+    executor_settings.set(name, str(2**31 - 1))
+
+
+def test_sorted_writes_get_enough_tasks_to_hold_few_files_open(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
-        per_task = layout.distribute(rows).selectExpr("spark_partition_id() AS task", "pmod(hash(key), 400)").distinct()
-        assert max(count for _, count in rows_of(per_task.groupBy("task").count())) < 64
-        build_table(rows, target, TableSpec(layout))
-    assert layout.writer_settings()["spark.sql.maxConcurrentOutputFileWriters"] > 10**9
+        placed = NEWEST_FIRST.distribute(spark.range(20_000).selectExpr("id", "id % 2000 AS key"))
+    files = placed.selectExpr("spark_partition_id() AS task", "pmod(hash(key), 400)").distinct()
+    assert max(count for _, count in rows_of(files.groupBy("task").count())) < 64
+
+
+def test_every_file_is_sorted_however_many_a_task_writes(spark, target, spilling_sorts):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id", "id % 2000 AS key")
+    create_table_like(rows, target, TableSpec(NEWEST_FIRST)).write(rows, distributed=True)
+    assert len(local_files(target)) > 350
     for file in local_files(target):
         ids = pq.ParquetFile(file).read()["id"].to_pylist()
         assert ids == sorted(ids, reverse=True)
