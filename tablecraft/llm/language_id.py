@@ -28,11 +28,11 @@ _AS_LETTER = np.array([byte if byte > 0x7F or chr(byte).isalpha() else ord(" ")
 class LanguageIdentifier:
     """One suffix automaton per language, over the passages that the language is known by."""
 
-    def __init__(self, automata: Mapping[str, SuffixAutomaton], reference_bytes: Sequence[int]):
+    def __init__(self, automata: Mapping[str, SuffixAutomaton], exemplar_bytes: Sequence[int]):
         self.languages = list(automata)
         self._automata = list(automata.values())
-        # A phrase costs a pointer into the reference or one literal byte, which evens out the references' sizes.
-        self._phrase_bits = np.log2(np.array(reference_bytes) + 256)
+        # A phrase costs a pointer into the exemplar or one literal byte, which evens out the exemplars' sizes.
+        self._phrase_bits = np.log2(np.array(exemplar_bytes) + 256)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         data, offsets = _letters(texts)
@@ -73,13 +73,13 @@ def fit_language_identifier(
         F.explode(F.array(F.substring(text, start.cast("int") + 1, passage_chars))).alias("value"),
     )
     sample = sample_per_label(passages.where(F.col("value").rlike(r"\p{L}")), rows_per_language, _MAX_LANGUAGES)
-    references = {label: _letters(pa.array([" ".join(found)]))[0][:-1].tobytes() for label, found in sample.items()}
+    exemplars = {label: _letters(pa.array([" ".join(found)]))[0][:-1].tobytes() for label, found in sample.items()}
     automata = {}
-    for language, reference in references.items():
-        automata[language] = SuffixAutomaton(reference)
+    for language, exemplar in exemplars.items():
+        automata[language] = SuffixAutomaton(exemplar)
         if sum(automaton.table.nbytes for automaton in automata.values()) > max_model_bytes:
             raise ConfigError(f"the automata of {len(sample)} languages are too large; take fewer rows of each")
-    return LanguageIdentifier(automata, [len(reference) for reference in references.values()])
+    return LanguageIdentifier(automata, [len(exemplar) for exemplar in exemplars.values()])
 
 
 def identify_language(docs: DataFrame, model: LanguageIdentifier, *, text_column: str = "text") -> DataFrame:

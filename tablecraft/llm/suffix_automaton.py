@@ -1,4 +1,4 @@
-"""Cross-parsing: cutting texts into the longest phrases that occur in a reference text."""
+"""Cross-parsing: cutting texts into the longest phrases that occur in an exemplar text."""
 
 from __future__ import annotations
 
@@ -9,18 +9,18 @@ _RUN_UP_BYTES = 48
 
 
 class SuffixAutomaton:
-    """The suffix automaton of a reference text, as a table in which a failed match starts the next phrase.
+    """The suffix automaton of an exemplar text, as a table in which a failed match starts the next phrase.
 
-    State 0 is the root, and symbol 0 any byte that the reference lacks. The next states are copies of the root's
+    State 0 is the root, and symbol 0 any byte that the exemplar lacks. The next states are copies of the root's
     children, entered only by the first byte of a phrase. So a state's number tells whether a phrase has begun.
     """
 
-    def __init__(self, reference: bytes):
-        alphabet = sorted(set(reference))
+    def __init__(self, exemplar: bytes):
+        alphabet = sorted(set(exemplar))
         self._symbols = np.zeros(256, np.uint16)
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
         self._first_states = shift = len(alphabet)
-        root, *others = _transitions(self._symbols[list(reference)].tolist())
+        root, *others = _transitions(self._symbols[list(exemplar)].tolist())
         n_states = 1 + shift + len(others)
         self.table = np.tile(np.arange(shift + 1, dtype=np.min_scalar_type(n_states)), (n_states, 1))
         for state, moves in enumerate(others, shift + 1):

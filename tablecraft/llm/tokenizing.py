@@ -23,7 +23,7 @@ _PROBE = " Two  words,\tthen\r\n\nthey're done... (e\u0301: 12; naïve!?) \n\n\n
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer's definition. It travels with the job, so only the driver needs the file."""
+    """A tokenizer's definition. It travels with the job, so executors need not have the file."""
 
     definition: str
     wordwise: bool = False

@@ -27,12 +27,12 @@ def model():
 
 @settings(deadline=None, database=None)
 @given(st.text("abc", max_size=60), st.text("abcd", min_size=1, max_size=40), st.integers(1, 60))
-def test_phrases_are_the_longest_matches(reference, pattern, repeats):
+def test_phrases_are_the_longest_matches(exemplar, pattern, repeats):
     text, expected, start = pattern * repeats, [], 0
     while start < len(text):
         expected.append(start)
-        start += max(size for size in range(1, 62) if size == 1 or text[start : start + size] in reference)
-    found = SuffixAutomaton(reference.encode()).phrase_starts(np.frombuffer(text.encode(), np.uint8))
+        start += max(size for size in range(1, 62) if size == 1 or text[start : start + size] in exemplar)
+    found = SuffixAutomaton(exemplar.encode()).phrase_starts(np.frombuffer(text.encode(), np.uint8))
     assert np.flatnonzero(found).tolist() == expected
 
 
