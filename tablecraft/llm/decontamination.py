@@ -14,8 +14,9 @@ from tablecraft.session import unique_name
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 128 << 20
 
-# Everything in ASCII but letters and digits parts two words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Everything in ASCII but letters and digits parts two words. Java tests single characters of a class by one
+# table lookup, but its ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _GAP = f"[{_SEPARATORS}]*"
 _BYTES_PER_ENTRY = 128
