@@ -165,7 +165,8 @@ def _merge_partitions(table: Table, changes: DataFrame, added: DataFrame, now: d
         closing = closing.withColumn("valid_to", F.expr("explode(array(NULL, _closed_at))")).drop("_closed_at")
         touched = table.partitions_of(added.unionByName(closing.withColumns(closed_on)))
     kept = close_versions(table.read(touched), changes).withColumns(closed_on)
-    replace_in_place(table, kept.unionByName(added), touched, now)
+    needs_no_shuffle = table.layout == CLOSED_ASIDE.layout
+    replace_in_place(table, kept.unionByName(added), touched, now, distributed=needs_no_shuffle)
 
 
 def _open_partitions(table: Table) -> DataFrame:
