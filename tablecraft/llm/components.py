@@ -47,10 +47,16 @@ class LinkTally:
         return pa.table({"node": nodes, "root": roots, "links": self._links[linked]})
 
 
+def clique_findings(members: DataFrame) -> DataFrame:
+    """The findings for nodes that are known to link with all others of their ``clique``, without forming a pair."""
+    totals = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return members.join(lookup_side(totals), "clique").selectExpr("node", "root", "total - copies AS links")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of an undirected graph, held in two columns, the least node it reaches as ``root``.
 
-    Roots themselves are left out. The rounds alternate the large-star and small-star steps of Kiveris
+    Roots themselves are left out. The passes alternate the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond", so a chain of n nodes takes about log n of
     them. Every step is an aggregate and a splittable join; no node's neighbours meet in one task.
     """

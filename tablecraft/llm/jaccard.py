@@ -7,6 +7,9 @@ near copies. The trees are built and traversed per neighbourhood:
 1. Documents that share too few shingles with the whole corpus to link with anything are set aside.
 2. Each remaining set joins the neighbourhoods of its rarest shingles, of which linked sets must share one.
 3. Neighbourhoods are cut into tiles of bounded size, and each pair of tiles is one dual traversal.
+
+Where the trees give up pairs by their greatest possible overlap, a neighbourhood of many tiles also accepts pairs
+by their least: sets close enough to its common core form a clique, whose links are counted but never formed.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.errors import ConfigError
 from tablecraft.llm.arrays import Words, lengths_of, lists, offsets_of, records
-from tablecraft.llm.components import LinkTally, findings_schema, link_classes
+from tablecraft.llm.components import LinkTally, clique_findings, findings_schema, link_classes
 from tablecraft.llm.frames import broadcast_if_small, in_chunks, row_key, stored, text_or_empty
 from tablecraft.llm.signature_tree import SignatureTree, shared_token_bitmaps
 from tablecraft.operators.keys import lookup_side
@@ -113,10 +116,16 @@ def _classes(
     if sets.count() > suspects.count():
         sets = sets.dropDuplicates(["row"])
 
+    neighbourhoods = stored(_neighbourhoods(sets, threshold), "neighbourhoods")
+    # A set's share of a tile, in steps of a power of two so that sums are exact in any order.
+    load = F.least(F.ceil(F.col("size") * _TILE_SETS / tile_shingles), F.lit(_TILE_SETS)) / _TILE_SETS
+    places = neighbourhoods.select("row", "hubs", load.alias("load"), F.explode("hubs").alias("hub"))
+    cliques = _cliques(sets, places, threshold)
     findings = (
-        _tile_pairs(sets, _neighbourhoods(sets, threshold), tile_shingles)
+        _tile_pairs(sets, places.join(cliques.select("row", "clique"), "row", "left"))
         .groupBy("hub", "first_tile", "second_tile")
         .applyInArrow(lambda pair: _join_tiles(pair, threshold), findings_schema(sets.schema["node"].dataType))
+        .unionByName(clique_findings(cliques))
     )
     members = outlines.join(nodes, "digest").selectExpr(
         "key", "n_shingles", "if(n_shingles > 0, node, key) AS node", "if(n_shingles > 0, copies, 1) AS copies"
@@ -197,7 +206,7 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("row").alias("hub")).where("holders > 1")
     from_frequent = Window.partitionBy("row").orderBy(F.desc("holders"), F.desc("hub"))
     return (
-        held.join(lookup_side(shared), "shingle")
+        held.join(stored(shared, "shingles"), "shingle")
         .groupBy("row", "size", "holders", "hub")
         .count()
         .withColumn("following", F.sum("count").over(from_frequent))
@@ -207,37 +216,76 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _tile_pairs(sets: DataFrame, neighbourhoods: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each set once for every pair of tiles, in any of its neighbourhoods, that holds its own tile."""
-    places = stored(neighbourhoods, "neighbourhoods").withColumn("hub", F.explode("hubs"))
-    weight = F.greatest("size", F.lit(tile_shingles // _TILE_SETS))
+def _cliques(sets: DataFrame, places: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that are sure to link with all others of their ``clique``.
+
+    A set can only join the clique of its most crowded neighbourhood, whose core is the shingles that most of
+    those sets hold. Two sets with a and b of the core's c shingles share at least a + b - c. So each must
+    bring its half of the overlap that a link needs: (a - c / 2) * (1 + threshold) >= threshold * size.
+    """
+    crowded = places.groupBy("hub").agg(F.sum("load").alias("crowd")).where("crowd > 1")
+    chosen = places.join(lookup_side(crowded), "hub").groupBy("row").agg(F.expr("max_by(hub, crowd) AS clique"))
+    chosen = stored(chosen, "crowds")
+    candidates = sets.join(broadcast_if_small(chosen), "row")
+    cores = (
+        candidates.select("clique", F.explode("shingles").alias("shingle"))
+        .groupBy("clique", "shingle")
+        .agg(F.count("*").alias("holders"))
+        .join(lookup_side(chosen.groupBy("clique").count()), "clique")
+        .where("2 * holders > count")
+        .groupBy("clique")
+        .agg(F.collect_list("shingle").alias("core"))
+    )
+    surplus = (2 * F.size(F.array_intersect("shingles", "core")) - F.size("core")).cast("long")
+    needed = 2 * threshold.numerator * F.size("shingles").cast("long")
+    is_close = surplus * (threshold.numerator + threshold.denominator) >= needed
+    members = candidates.join(lookup_side(cores), "clique").where(is_close)
+    return stored(members.select("row", "node", "copies", "clique"), "cliques")
+
+
+def _tile_pairs(sets: DataFrame, places: DataFrame) -> DataFrame:
+    """Each set once for every pair of tiles, in any of its neighbourhoods, that holds its own tile.
+
+    A neighbourhood's largest clique has its last tiles to itself, and those meet only the ``open`` ones before them.
+    """
     hubs = (
-        places.groupBy("hub")
-        .agg(F.count("*").alias("members"), F.ceil(F.sum(weight) / tile_shingles).alias("tiles"))
-        .where("members > 1")
+        places.groupBy("hub", "clique")
+        .agg(F.count("*").alias("members"), F.sum("load").alias("load"))
+        .withColumn("clique_load", F.expr("if(clique IS NULL, 0, load)"))
+        .groupBy("hub")
+        .agg(
+            F.expr("sum(members) AS members"),
+            F.expr("max(struct(clique_load, clique)).clique AS largest"),
+            F.expr("ceil(sum(load) - max(clique_load)) AS open"),
+            F.expr("ceil(max(clique_load)) AS closed"),
+        )
+        .where("members > 1 AND open > 0")
+    )
+    tiles = places.join(lookup_side(hubs), "hub").selectExpr(
+        *("row", "hub", "if(clique = largest, open, open + closed) AS partners"),
+        "if(clique = largest, open + pmod(xxhash64(row), closed), pmod(xxhash64(row), open)) AS tile",
+        "array_compact(array_append(filter(hubs, other -> other < hub), -1 - clique)) AS met_in",
     )
     return (
-        places.join(lookup_side(hubs), "hub")
-        .join(sets, "row")
-        .withColumn("tiles", F.least("tiles", "members"))
-        .selectExpr("*", "pmod(xxhash64(node), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other_tile")
+        sets.join(stored(tiles, "tiles"), "row")
+        .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
         .selectExpr(
-            *("hub", "least(tile, other_tile) AS first_tile", "greatest(tile, other_tile) AS second_tile", "tile"),
-            *("node", "copies", "shingles", "filter(hubs, other -> other < hub) AS earlier_hubs"),
+            *("hub", "least(tile, partner) AS first_tile", "greatest(tile, partner) AS second_tile", "tile"),
+            *("node", "copies", "shingles", "met_in"),
         )
     )
 
 
 def _join_tiles(pair: pa.Table, threshold: Fraction) -> pa.Table:
-    """The findings between two tiles, or within one. A link counts in its sets' first common neighbourhood."""
+    """The findings between two tiles, or within one. Sets that met in a clique or an earlier hub are skipped."""
     sets = pair["shingles"].combine_chunks()
     bitmaps, sizes = shared_token_bitmaps(sets), lengths_of(sets)
-    earlier_hubs = shared_token_bitmaps(pair["earlier_hubs"].combine_chunks())
+    met_in = shared_token_bitmaps(pair["met_in"].combine_chunks())
     tiles = pair["tile"].to_numpy()
     first, second = pair["first_tile"][0].as_py(), pair["second_tile"][0].as_py()
     trees = {tile: SignatureTree(bitmaps, sizes, np.flatnonzero(tiles == tile)) for tile in {first, second}}
     tally = LinkTally(pair["node"], pair["copies"].to_numpy())
     for left, right in trees[first].join(trees[second], threshold):
-        is_new = ~(earlier_hubs[left] & earlier_hubs[right]).any(axis=1)
+        is_new = ~(met_in[left] & met_in[right]).any(axis=1)
         tally.add(left[is_new], right[is_new])
     return tally.findings()

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablecraft.errors import ConfigError
-from tablecraft.llm import signature_tree
+from tablecraft.llm import jaccard, signature_tree
 from tablecraft.llm.components import connected_components
 from tablecraft.llm.jaccard import drop_near_duplicates, jaccard_classes
 from tablecraft.llm.signature_tree import SignatureTree, shared_token_bitmaps
@@ -87,13 +87,23 @@ def test_classes_equal_brute_force(size, threshold, tile):
 
 def test_the_threshold_itself_links_and_long_texts_count_to_their_end():
     words, long = random_words(20), prose(60_000, 1)
-    texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:]), long, f"{long} more", f"{long} {prose(30_000, 2)}"]
+    texts = [*map(" ".join, (words, words[:17], words[4:])), long, f"{long} more", f"{long} {prose(30_000, 2)}"]
     found = jaccard_classes(documents(*texts), shingle_words=1, threshold=0.85)
     assert rows_of(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 3), (5, 5)]
 
 
+def test_a_huge_group_of_near_copies_is_linked_without_forming_its_pairs(monkeypatch):
+    dealt, tile_pairs = [], jaccard._tile_pairs
+    monkeypatch.setattr(jaccard, "_tile_pairs", lambda *given: dealt.append(tile_pairs(*given)) or dealt[0])
+    words = random_words(200)
+    copies = [" ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]]) for n in range(3000)]
+    found = jaccard_classes(documents(*copies, " ".join(words[:180])), tile_shingles=10_000)
+    assert rows_of(found.groupBy("component_id", "n_links").count()) == [(0, 3000, 3001)]
+    assert dealt[0].count() < 5 * 3000
+
+
 def test_odd_ids_and_clashing_columns():
-    rows = [(None, "a b", 0), (5, "A  b", 1), (5, "A  b", 1), (5, "other", 2), (7, "a b", 3), (None, None, 4), (8, "", 5)]
+    rows = [(None, "a b", 0), *[(5, "A  b", 1)] * 2, (5, "other", 2), (7, "a b", 3), (None, None, 4), (8, "", 5)]
     docs = frame("doc_id long, text string, key int", *rows).selectExpr("*", "key AS kept", "key AS count")
     assert rows_of(jaccard_classes(docs), "doc_id", "component_id", "n_links") == in_order(
         [(None, 5, 3), (5, 5, 3), (5, 5, 3), (5, 5, 0), (7, 5, 3), (None, None, 0), (8, 8, 0)]
