@@ -107,30 +107,39 @@ def _classes(
         F.min("key").alias("node"), F.count("*").alias("copies"), F.min("row").alias("row")
     )
     nodes = stored(nodes, "nodes")
+    sets = _sets_that_may_link(texts, outlines, nodes, shingle_words, threshold)
+    members = outlines.join(nodes, "digest").selectExpr(
+        "key", "n_shingles", "if(n_shingles > 0, node, key) AS node", "if(n_shingles > 0, copies, 1) AS copies"
+    )
+    return link_classes(members, _findings(sets, threshold, tile_shingles))
 
+
+def _sets_that_may_link(
+    texts: DataFrame, outlines: DataFrame, nodes: DataFrame, shingle_words: int, threshold: Fraction
+) -> DataFrame:
+    """All ``shingles`` of the nodes that cannot be set aside, with their ``row``, ``node`` and ``copies``."""
     distinct = outlines.join(broadcast_if_small(nodes.select("row")), "row", "left_semi")
     suspects = stored(nodes.join(_rows_with_witnesses(distinct, threshold), "row").drop("digest"), "suspects")
     shingles = in_chunks(partial(_shingle_sets, shingle_words=shingle_words), F.col("text"), "array<long>")
     sets = texts.join(broadcast_if_small(suspects), F.col("key") == F.col("node"))
     sets = stored(sets.select("row", "node", "copies", shingles.alias("shingles")), "sets")
-    if sets.count() > suspects.count():
-        sets = sets.dropDuplicates(["row"])
+    # A row that is repeated whole matches its node more than once.
+    return sets.dropDuplicates(["row"]) if sets.count() > suspects.count() else sets
 
+
+def _findings(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """What the traversals and the cliques find between the sets."""
     neighbourhoods = stored(_neighbourhoods(sets, threshold), "neighbourhoods")
     # A set's share of a tile, in steps of a power of two so that sums are exact in any order.
     load = F.least(F.ceil(F.col("size") * _TILE_SETS / tile_shingles), F.lit(_TILE_SETS)) / _TILE_SETS
     places = neighbourhoods.select("row", "hubs", load.alias("load"), F.explode("hubs").alias("hub"))
     cliques = _cliques(sets, places, threshold)
-    findings = (
+    return (
         _tile_pairs(sets, places.join(cliques.select("row", "clique"), "row", "left"))
         .groupBy("hub", "first_tile", "second_tile")
         .applyInArrow(lambda pair: _join_tiles(pair, threshold), findings_schema(sets.schema["node"].dataType))
         .unionByName(clique_findings(cliques))
     )
-    members = outlines.join(nodes, "digest").selectExpr(
-        "key", "n_shingles", "if(n_shingles > 0, node, key) AS node", "if(n_shingles > 0, copies, 1) AS copies"
-    )
-    return link_classes(members, findings)
 
 
 def _share(size: Column | np.ndarray, share: Fraction) -> Column | np.ndarray:
