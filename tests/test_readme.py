@@ -30,4 +30,4 @@ def test_the_project_file(spark, tmp_path):
     orders, history, test = load_project(spark, tmp_path).nodes
     assert (orders.strategy, orders.cursor) == (Merge("order_id"), Cursor("updated_at", timedelta(days=3)))
     assert (history.snapshot.updated_at, history.spec.properties) == ("updated_at", {"steward": "finance"})
-    assert test.tested == "orders"
+    assert test.tested == {"orders"}
