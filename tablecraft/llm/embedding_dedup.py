@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.errors import ConfigError
-from tablecraft.llm.arrays import lengths_of, lists, offsets_of, records
-from tablecraft.llm.components import LinkTally, findings_schema, link_classes
+from tablecraft.llm.arrays import byte_strings, lengths_of, lists, offsets_of, raw_bytes, records
+from tablecraft.llm.components import LinkTally, clique_findings, findings_schema, link_classes
 from tablecraft.llm.frames import broadcast_if_small, column, in_chunks, row_key, stored
-from tablecraft.llm.subspaces import Subspaces
+from tablecraft.llm.subspaces import NO_CLIQUE, Subspaces
 from tablecraft.operators.keys import lookup_side
 
 _CELL = ("dimension", "block", "leaf")
+_GRID = (*_CELL, "visiting", "residing")
+_ROUTE = "dimension int, packed binary, clique int, cells array<struct<block int, leaf int, is_home boolean>>"
 _VISITORS_PER_RESIDENT = 4
 
 
@@ -29,16 +31,16 @@ def embedding_classes(
     vector_column: str = "embedding",
     block_dims: int = 8,
     cell_rows: int = 4096,
-    sample_values: int = 1 << 22,
+    sample_values: int = 1 << 21,
     seed: int = 0,
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``min_cosine``.
 
     Equal vectors are joined once for all their copies. The others are rotated and split into blocks of
     ``block_dims`` coordinates; each block is range-joined in cells of about ``cell_rows`` vectors, and every
-    candidate is verified on the whole vectors. The cells' borders are fitted to a sample of at most
-    ``sample_values`` numbers, and a cell that turns out crowded is spread over many tasks. Those settings and
-    the seed only divide the work: no link is ever missed.
+    candidate is verified on the whole vectors. The cells' borders and the centres of large groups of near copies
+    are fitted to a sample of at most ``sample_values`` numbers, and a cell that turns out crowded is spread over
+    many tasks. Those settings and the seed only divide the work: no link is ever missed.
 
     Returns one row per input row: its id, ``n_links`` (the other rows that it links with), ``component_id`` (the
     least id that it reaches by links) and ``kept`` (whether it heads its component). Other columns are ignored.
@@ -60,8 +62,13 @@ def embedding_classes(
         sample.shape[1]: Subspaces(sample, count / cell_rows, min_cosine, block_dims, seed)
         for count, sample in _samples(nodes, sample_values)
     }
-    tiles = _tiles(nodes, spaces, cell_rows).groupBy(*_CELL, "tile")
+    route = in_chunks(partial(_routes, spaces=spaces), F.col("vector"), _ROUTE, 1 << 17).alias("route")
+    routed = nodes.select("node", "copies", F.monotonically_increasing_id().alias("number"), route)
+    routed = stored(routed.select("node", "copies", "number", "route.*"), "routes")
+    tiles = _tiles(routed, cell_rows).groupBy(*_GRID, "tile")
     findings = tiles.applyInArrow(lambda tile: _join_tile(tile, spaces), findings_schema(rows.schema["key"].dataType))
+    in_cliques = routed.where(F.col("clique") != NO_CLIQUE).withColumn("clique", F.struct("dimension", "clique"))
+    findings = findings.unionByName(clique_findings(in_cliques))
     members = (
         usable.join(lookup_side(nodes), "vector")
         .select("key", "node", "copies")
@@ -84,39 +91,53 @@ def _samples(nodes: DataFrame, sample_values: int) -> list[tuple[int, np.ndarray
     return [(count, _matrix(vectors.filter(lengths_of(vectors) == size), size)) for size, count in counts.items()]
 
 
-def _cells(vectors: pa.Array, spaces: Mapping[int, Subspaces]) -> pa.ListArray:
-    """The cells that each vector visits."""
-    dimensions, visits = lengths_of(vectors), []
+def _routes(vectors: pa.Array, spaces: Mapping[int, Subspaces]) -> pa.StructArray:
+    """Each vector's clique and the cells that it visits, and its bytes, which Spark copies faster than an array."""
+    dimensions, cliques, visits = lengths_of(vectors), np.empty(len(vectors), np.int32), []
     for dimension in np.unique(dimensions).tolist():
         places = np.flatnonzero(dimensions == dimension)
-        for block, rows, leaves, is_home in spaces[dimension].cells(_matrix(vectors.take(places), dimension)):
+        matrix = _matrix(vectors.take(places), dimension)
+        cliques[places] = spaces[dimension].cliques(matrix)
+        for block, rows, leaves, is_home in spaces[dimension].cells(matrix):
             visits.append((places[rows], np.full(len(rows), block, np.int32), leaves, is_home))
     rows, blocks, leaves, is_home = map(np.concatenate, zip(*visits, strict=True))
     cells = records(block=blocks, leaf=leaves, is_home=is_home).take(np.argsort(rows, kind="stable"))
-    return lists(cells, offsets_of(np.bincount(rows)))
+    values = vectors.flatten().to_numpy()
+    return records(
+        dimension=dimensions,
+        packed=byte_strings(values, offsets_of(dimensions) * values.itemsize).cast(pa.binary()),
+        clique=cliques,
+        cells=lists(cells, offsets_of(np.bincount(rows))),
+    )
 
 
-def _tiles(nodes: DataFrame, spaces: Mapping[int, Subspaces], cell_rows: int) -> DataFrame:
-    """Deal each cell over a grid of tiles, in which a visitor fills one row and a resident one column."""
-    cells = in_chunks(
-        partial(_cells, spaces=spaces), F.col("vector"), "array<struct<block int, leaf int, is_home boolean>>", 1 << 17
-    )
-    routed = stored(nodes.withColumns({"number": F.monotonically_increasing_id(), "cells": cells}), "cells")
-    visits = routed.selectExpr("number", "node", "copies", "vector", "size(vector) AS dimension", "inline(cells)")
-    grids = visits.groupBy(*_CELL).agg(
+def _tiles(routed: DataFrame, cell_rows: int) -> DataFrame:
+    """Deal each cell over grids of tiles, in which a visitor fills one row and a resident one column.
+
+    A cell has a grid for each ``visiting`` and ``residing`` clique, but none where a clique would meet itself.
+    """
+    visits = routed.selectExpr("* EXCEPT (cells)", "inline(cells)")
+    sides = visits.groupBy(*_CELL, "clique").agg(
         F.ceil(F.count("*") / (cell_rows * _VISITORS_PER_RESIDENT)).alias("height"),
         F.ceil(F.count_if("is_home") / (cell_rows * 2)).alias("width"),
     )
-    whole_row = "transform(sequence(0, width - 1), other -> own_row * width + other)"
-    whole_column = "transform(sequence(0, height - 1), other -> other * width + own_column)"
+    grids = (
+        sides.selectExpr(*_CELL, "clique AS visiting", "height")
+        .join(sides.selectExpr(*_CELL, "clique AS residing", "width").where("width > 0"), list(_CELL))
+        .where(f"visiting != residing OR visiting = {NO_CLIQUE}")
+        .selectExpr("*", "explode(array_distinct(array(visiting, residing))) AS clique")
+    )
+    whole_row = "if(own_row IS NULL, array(), transform(sequence(0, width - 1), other -> own_row * width + other))"
+    whole_column = "if(own_column IS NULL, array(), sequence(own_column, height * width - 1, width))"
     return (
-        visits.join(broadcast_if_small(stored(grids.where("width > 0"), "grids")), list(_CELL))
-        .selectExpr("*", "pmod(xxhash64(node), height) AS own_row", "pmod(xxhash64(node), width) AS own_column")
-        .selectExpr("*", f"explode(array_union({whole_row}, if(is_home, {whole_column}, array()))) AS tile")
+        visits.join(broadcast_if_small(stored(grids, "grids")), [*_CELL, "clique"])
+        .withColumn("own_row", F.expr("if(clique = visiting, pmod(xxhash64(number), height), NULL)"))
+        .withColumn("own_column", F.expr("if(clique = residing AND is_home, pmod(xxhash64(number), width), NULL)"))
+        .selectExpr("*", f"explode(array_union({whole_row}, {whole_column})) AS tile")
         .selectExpr(
-            *(*_CELL, "tile", "number", "node", "copies", "vector", "is_home"),
-            "tile div width = own_row AS is_visitor",
-            "is_home AND tile % width = own_column AS is_resident",
+            *(*_GRID, "tile", "number", "node", "copies", "packed", "is_home"),
+            "tile div width <=> own_row AS is_visitor",
+            "tile % width <=> own_column AS is_resident",
         )
     )
 
@@ -125,7 +146,8 @@ def _join_tile(tile: pa.Table, spaces: Mapping[int, Subspaces]) -> pa.Table:
     """The findings of one tile. Two vectors with the same home visit each other, and only the lesser's visit counts."""
     dimension, block = tile["dimension"][0].as_py(), tile["block"][0].as_py()
     tile = tile.sort_by("number")
-    vectors, is_away = _matrix(tile["vector"].combine_chunks(), dimension), ~tile["is_home"].to_numpy()
+    packed, offsets = raw_bytes(tile["packed"].combine_chunks())
+    vectors, is_away = packed.view(f"f{offsets[1] // dimension}").reshape(-1, dimension), ~tile["is_home"].to_numpy()
     visitors, residents = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_visitor", "is_resident"))
     tally = LinkTally(tile["node"], tile["copies"].to_numpy())
     for visitor, resident in spaces[dimension].links(block, vectors[visitors], vectors[residents]):

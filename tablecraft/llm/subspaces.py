@@ -3,6 +3,9 @@
 Unit vectors of cosine c lie at the squared distance 2 - 2c. A rotation keeps that distance and spreads it over
 the coordinates. If it is within a budget, then in at least one block of coordinates it is within that block's
 proportional share of the budget. So range joins in the blocks together miss no pair.
+
+Vectors within half the allowed angle of one centre all link with each other. Large groups of near copies are
+recognised as such *cliques*, so that their pairs need not be formed.
 """
 
 from __future__ import annotations
@@ -12,10 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 
+NO_CLIQUE = -1
+
 # On this grid distances are computed without rounding, so all tasks agree on which block owns a pair.
 _GRID = 2.0**-20
 _PAIRS_AT_ONCE = 1 << 18
 _SAMPLES_PER_LEAF = 8
+_SAMPLES_FOR_CLIQUES = 2048
+_SAMPLES_PER_CLIQUE = 8
 
 
 class Subspaces:
@@ -29,10 +36,20 @@ class Subspaces:
         self._blocks = np.array_split(np.arange(dimension), -(-dimension // block_dims))
         radius_per_axis = math.sqrt((2 - 2 * min_cosine) / dimension) + 2 * _GRID
         self._budgets = [len(block) * radius_per_axis**2 for block in self._blocks]
+        self._centres = self._dense_spots(sample[:: len(sample) // _SAMPLES_FOR_CLIQUES + 1])
+        sample = sample[self.cliques(sample) == NO_CLIQUE]
         self._depth = math.ceil(math.log2(max(1, min(leaves, len(sample) // _SAMPLES_PER_LEAF))))
         rotated = self._rotate(sample)
         self._cuts = [self._medians(rotated[:, block]) for block in self._blocks]
 
+    def cliques(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of each vector's clique, or ``NO_CLIQUE``. A margin keeps rounding from admitting one."""
+        if not len(self._centres):
+            return np.full(len(vectors), NO_CLIQUE)
+        cosines = _cosines(vectors, self._centres)
+        is_near = cosines.max(axis=1) > math.sqrt((1 + self._min_cosine) / 2) + 1e-9
+        return np.where(is_near, cosines.argmax(axis=1), NO_CLIQUE)
+
     def cells(self, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Per block: rows, the leaves that they must visit, and whether each leaf is the row's home.
 
@@ -76,6 +93,15 @@ class Subspaces:
             row, column = np.nonzero(linked)
             yield rows[row], columns[column]
 
+    def _dense_spots(self, sample: np.ndarray) -> np.ndarray:
+        """The mean direction of each group of sampled vectors that link with one of them, largest group first."""
+        linked, centres = _cosines(sample, sample) >= max(self._min_cosine, 0), [sample[:0]]
+        while (sizes := linked.sum(axis=1)).max(initial=0) >= _SAMPLES_PER_CLIQUE:
+            group = np.flatnonzero(linked[sizes.argmax()])
+            centres.append(_units(sample[group]).mean(axis=0, keepdims=True))
+            linked[group] = linked[:, group] = False
+        return np.concatenate(centres)
+
     def _distance_factors(self, number: int, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Two matrices whose product holds all squared distances within a block."""
         ours, theirs = ours[:, self._blocks[number]], theirs[:, self._blocks[number]]
@@ -84,8 +110,7 @@ class Subspaces:
 
     def _rotate(self, vectors: np.ndarray) -> np.ndarray:
         """Normalise, then twice flip random signs and apply the Hartley transform, which is orthogonal."""
-        rotated = _rescaled(vectors)
-        rotated /= np.linalg.norm(rotated, axis=1, keepdims=True)
+        rotated = _units(vectors)
         for signs in self._signs:
             spectrum = np.fft.fft(rotated * signs, norm="ortho")
             rotated = spectrum.real - spectrum.imag
@@ -110,6 +135,11 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    vectors = _rescaled(vectors)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _cosines(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     ours, theirs = _rescaled(ours), _rescaled(theirs)
     return ours @ theirs.T / np.sqrt(np.outer((ours**2).sum(axis=1), (theirs**2).sum(axis=1)))

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tablecraft.llm import embedding_dedup
 from tablecraft.llm.embedding_dedup import embedding_classes
 from tests.helpers import frame, in_order, rows_of
 from tests.llm.texts import classes_of
@@ -16,7 +17,8 @@ def clustered_vectors(dimension):
     centres = draw.normal(size=(60, dimension))
     centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     members = centres[np.append(np.zeros(150, int), draw.integers(0, 60, 300))]
-    vectors = (members + draw.normal(size=members.shape) * 0.23 / math.sqrt(dimension)) * draw.uniform(1, 9, (450, 1))
+    noise = draw.normal(size=members.shape) * draw.uniform(0.08, 0.4, (450, 1)) / math.sqrt(dimension)
+    vectors = (members + noise) * draw.uniform(1, 9, (450, 1))
     return draw.permutation(np.concatenate([vectors, vectors[::15]])).astype(np.float32).astype(float)
 
 
@@ -33,6 +35,15 @@ def test_classes_equal_brute_force(dimension, options):
     assert rows_of(found) == [(*row, row[0] == row[2]) for row in classes_of(len(vectors), lambda a, b: linked[a, b])]
 
 
+def test_a_huge_group_of_near_copies_is_linked_without_forming_its_pairs(monkeypatch):
+    dealt, tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: dealt.append(tiles(*given)) or dealt[0])
+    vectors = 1 + np.random.default_rng(0).normal(size=(5000, 16)) / 20
+    found = embedding_classes(frame("vec_id long, embedding array<float>", *enumerate(vectors.tolist())), cell_rows=50)
+    assert rows_of(found.groupBy("component_id", "n_links").count()) == [(0, 4999, 5000)]
+    assert dealt[0].count() == 0
+
+
 def test_odd_vectors_and_ids():
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1e200, 1e200]), (None, [1e-200, 1e-200]), (21, [3.0, 3.0]), (21, [3.0, 3.0])]
