@@ -9,7 +9,8 @@ from tablecraft.cli import main
 from tablecraft.errors import ConfigError
 from tablecraft.jobs import projects_sql
 from tablecraft.jobs.drills import Stopped
-from tablecraft.jobs.projects import run_billing_project, usage_project
+from tablecraft.jobs.inputs import member_extracts
+from tablecraft.jobs.projects import WEEKLY_PROJECT, run_billing_project, usage_project
 from tablecraft.plans.nodes import CheckNode, EphemeralNode, PythonModel, TableNode, ViewNode
 from tests.helpers import assert_matches_sql, data_dir, frame, names_in, rows_of
 from tests.odd_inputs import write_odd_inputs
@@ -237,3 +238,13 @@ def test_mistakes_in_a_project_file_are_named(spark, tmp_path, config, complaint
     folder = write_project(tmp_path, {"models/a.sql": "SELECT 1 AS id", "project.toml": config})
     with pytest.raises(ConfigError, match=complaint):
         load_project(spark, folder)
+
+
+def test_repeating_a_run_of_the_weekly_project_changes_no_table(spark, schema):
+    project = load_project(spark, WEEKLY_PROJECT, {"data_dir": data_dir("sf0.001")})
+    first, second, *_ = (extract.value for extract in member_extracts(spark, data_dir("sf0.001")))
+    states = []
+    for run_at in (first, second, second):
+        project.build(schema, variables={"run_at": run_at}, now=run_at).require_success()
+        states.append({name: rows_of(schema[name]) for name in names_in(schema)})
+    assert states[0] != states[1] == states[2] and list(states[2]) == ["latest_usage", "spend_by_tier", "tier_history"]
