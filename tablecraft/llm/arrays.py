@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -38,6 +40,13 @@ def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         yield values[first:end]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks, and would else each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All the texts' bytes in one array, and their offsets in it. Null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.errors import ConfigError
 from tablecraft.functions.sqltext import quote
-from tablecraft.llm.arrays import CHUNK_BYTES, chunks
+from tablecraft.llm.arrays import CHUNK_BYTES, chunks, release_memory
 from tablecraft.session import settings, unique_name, work_folder
 
 BROADCAST_ROWS = 500_000
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES * 7 // 8}
 
 
 def column(name: str) -> Column:
@@ -43,12 +44,24 @@ def in_chunks(
     """Apply an array function to a column of texts or lists, in chunks of bounded size."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(batch, limit)])
+        results = pa.concat_arrays([function(chunk) for chunk in chunks(batch, limit)])
+        release_memory()
+        return results
 
     # The mark keeps the optimizer from copying the call into a later filter, which would run it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session send Python a chunk at a time instead of up to 64 MB.
+
+    The JVM and the worker each hold a batch and its results several times over, so this saves an executor some
+    hundreds of megabytes. It changes no result.
+    """
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add a struct's fields as columns. They replace any columns of the same names."""
     name = unique_name("_fields")
