@@ -2,7 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <input folder> <output folder>
 
-Each stage's result is written as Parquet to the shared folder, and the next stage reads it from there.
+Each stage's result is written as Parquet to the shared folder, and the next stage reads it from there. The stages
+share their executors, so those that run Python keep its batches small.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.decontamination import drop_contaminated
-from tablecraft.llm.frames import stored
+from tablecraft.llm.frames import stored, use_small_batches
 from tablecraft.llm.jaccard import drop_near_duplicates
 from tablecraft.llm.jobs import PIECE_MODEL, tokenizer_path
 from tablecraft.llm.language_id import filter_by_language, fit_language_identifier
@@ -25,11 +26,13 @@ from tablecraft.sources.parquet import read_input
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose text is not recognisably in one of the languages that the corpus is labelled with."""
+    use_small_batches(spark)
     return filter_by_language(docs, fit_language_identifier(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share at least 80% of their five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -40,6 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, and count the characters of the changed texts anew."""
+    use_small_batches(spark)
     before = unique_name("_text_hash")
     redacted = redact_secrets(docs.withColumn(before, F.xxhash64("text")), fit_secret_scanner(harvest_examples(docs)))
     n_chars = F.when(F.xxhash64("text") == F.col(before), F.col("n_chars")).otherwise(F.length("text"))
@@ -48,6 +52,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, and confirm that they decode to it."""
+    use_small_batches(spark)
     return encode_pieces(docs, read_pieces(tokenizer_path(PIECE_MODEL)), verify=True).drop("text")
 
 
