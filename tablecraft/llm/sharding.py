@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.errors import ConfigError
-from tablecraft.llm.frames import broadcast_if_small, column, stored
+from tablecraft.llm.frames import column, stored
 from tablecraft.session import unique_name
 
 ROWS_PER_BUCKET = 50_000
@@ -29,9 +29,9 @@ def assign_shards(
     and cut into shards whose row counts are at most one apart. So every shard, and every stretch of a
     shard, holds each source's share up to rounding.
 
-    Both orders are computed in buckets of about ``rows_per_bucket`` rows, however large a source is. Neither
-    that number nor the partitioning changes the result, unless one id alone fills a bucket: then rows are
-    shuffled by their place in the input. ``docs`` is read more than once, and must give the same rows each time.
+    Both orders are computed on ids and sources alone, in buckets of about ``rows_per_bucket`` rows, however large
+    a source is. Neither that number nor the partitioning changes the result, unless one id alone fills a bucket:
+    then rows are shuffled by their place in the input. ``docs`` must give the same rows each time that it is read.
 
     Null is a source like any other. Rows with repeated or null ids each get a slot, in any order among those
     of one source and id. Texts are not looked at. With fewer rows than shards, some shards stay empty.
@@ -39,26 +39,27 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ConfigError("there must be at least one shard")
-    row_id, source = column(id_column), column(source_column)
-    in_source, overall, number = (unique_name(name) for name in ("_in_source", "_overall", "_number"))
+    row_id, key = column(id_column), unique_name("_key")
     per_id = docs.groupBy(row_id.alias("id")).count()
-    [(total, most_repeats)] = per_id.selectExpr("coalesce(sum(count), 1)", "coalesce(max(count), 0)").collect()
-    if most_repeats > rows_per_bucket:
-        docs = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
-        row_id = F.col(number)
+    [(total, most_repeats)] = per_id.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").collect()
+    if most_repeats > 1:
+        docs = stored(docs.withColumn(key, F.monotonically_increasing_id()), "numbered")
+    else:
+        docs = docs.withColumn(key, F.struct(row_id))
+    identity = F.col(key) if most_repeats > rows_per_bucket else row_id
+    rows = docs.select(F.col(key).alias("key"), identity.alias("id"), column(source_column).alias("source"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(total // rows_per_bucket, partitions * _BUCKETS_PER_PARTITION)
 
-    ranked = _with_rank(docs, in_source, source, _uniform(seed, "row", row_id, source), [row_id], buckets)
-    fraction = (F.col(in_source)["rank"] + _uniform(seed, "phase", source)) / F.col(in_source)["rows"]
-    placed = _with_rank(ranked, overall, F.lit(0), fraction, [source, F.col(in_source)["rank"]], buckets)
-
-    shard = f"({overall}.rank * {n_shards} div {total})"
-    places = {
-        "shard": F.expr(f"int({shard})"),
-        "slot": F.expr(f"{overall}.rank - ({shard} * {total} + {n_shards - 1}) div {n_shards}"),
-    }
-    return placed.drop(*places).withColumns(places).drop(in_source, overall, number)
+    shuffled = rows.withColumns({"group": F.col("source"), "fraction": _uniform(seed, "row", "id", "source")})
+    fraction = (F.col("rank") + _uniform(seed, "phase", "source")) / F.col("rows")
+    interleaved = _ranked(shuffled, buckets).withColumns({"group": F.lit(0), "fraction": fraction}).drop("rank", "rows")
+    places = (
+        _ranked(interleaved, buckets)
+        .withColumn("shard", F.expr(f"int(rank * {n_shards} div rows)"))
+        .selectExpr(f"key AS {key}", "shard", f"rank - (shard * rows + {n_shards - 1}) div {n_shards} AS slot")
+    )
+    return docs.drop("shard", "slot").join(stored(places, "places"), key).drop(key)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
@@ -66,30 +67,24 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
 
     Each file holds consecutive slots in order, and a shard's files follow each other by their part numbers.
     """
-    places = stored(sharded, "sharded")
-    files = places.count() // rows_per_file + 1
-    ordered = places.repartitionByRange(files, "shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    ordered = sharded.repartitionByRange(sharded.count() // rows_per_file + 1, "shard", "slot")
+    ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _uniform(seed: int, purpose: str, *values: Column) -> Column:
+def _uniform(seed: int, purpose: str, *columns: str) -> Column:
     """A number in [0, 1) that looks random but depends only on the arguments."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *values), 11) / float(1 << 53)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *columns), 11) / float(1 << 53)
 
 
-def _with_rank(
-    rows: DataFrame, name: str, group: Column, fraction: Column, ties: list[Column], buckets: int
-) -> DataFrame:
-    """Add a struct of the row's ``rank`` in its group, by a fraction in [0, 1], and the group's ``rows``.
+def _ranked(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add each row's ``rank`` in its ``group``, by a ``fraction`` in [0, 1], and the group's number of ``rows``.
 
     Rows are numbered within equal ranges of the fraction, after the counted rows of all earlier ranges.
     """
-    cell = unique_name("_cell")
-    rows = rows.withColumn(cell, F.struct(group.alias("group"), F.floor(fraction * buckets).alias("bucket")))
-    whole_group = Window.partitionBy(f"{cell}.group")
-    before = F.sum("count").over(whole_group.orderBy(f"{cell}.bucket")) - F.col("count")
-    totals = F.struct(before.alias("rank"), F.sum("count").over(whole_group).alias("rows"))
-    cells = stored(rows.groupBy(cell).count().select(cell, totals.alias(name)), "ranks")
-    in_cell = F.row_number().over(Window.partitionBy(cell).orderBy(fraction, *ties)) - 1
-    ranked = F.col(name).withField("rank", F.col(name)["rank"] + in_cell)
-    return rows.join(broadcast_if_small(cells), cell).withColumn(name, ranked).drop(cell)
+    rows = rows.withColumn("cell", F.struct("group", F.floor(F.col("fraction") * buckets).alias("bucket")))
+    whole_group = Window.partitionBy("cell.group")
+    before = F.sum("count").over(whole_group.orderBy("cell.bucket")) - F.col("count")
+    cells = rows.groupBy("cell").count()
+    cells = cells.select("cell", before.alias("rank"), F.sum("count").over(whole_group).alias("rows"))
+    in_cell = F.row_number().over(Window.partitionBy("cell").orderBy("fraction", "source", "id", "key")) - 1
+    return rows.join(cells, "cell").withColumn("rank", F.col("rank") + in_cell).drop("cell")

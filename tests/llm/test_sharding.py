@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablecraft.errors import ConfigError
+from tablecraft.llm import sharding
 from tablecraft.llm.sharding import assign_shards, write_shards
-from tests.helpers import frame, plan_of, rows_of
+from tests.helpers import frame, rows_of
 
 SOURCES = ["hot"] * 700 + ["middling"] * 230 + [None] * 66 + ["rare"] * 7
 
@@ -43,16 +44,14 @@ def test_the_seed_alone_decides_the_order(places):
     assert sum(ours == theirs for ours, theirs in zip(places, reseeded, strict=True)) < 20
 
 
-def test_a_single_source_is_not_ranked_in_one_task(spark):
-    sharded = assign_shards(spark.range(5000).selectExpr("id AS doc_id", "'only' AS source"), 4)
-    assert len(sharded.collect()) == 5000 and "SinglePartition" not in plan_of(sharded)
-
-
-def test_rows_without_ids_are_not_ranked_in_one_task(spark):
-    docs = spark.range(4000).selectExpr("bigint(NULL) AS doc_id", "'only' AS source")
-    sharded = assign_shards(docs, 4, rows_per_bucket=100)
+@pytest.mark.parametrize("ids", ["id", "bigint(NULL)"])
+def test_one_source_is_ranked_in_many_small_ranges_even_without_ids(spark, monkeypatch, ids):
+    ranked_rows, ranked = [], sharding._ranked
+    monkeypatch.setattr(sharding, "_ranked", lambda rows, buckets: ranked_rows.append(rows) or ranked(rows, buckets))
+    sharded = assign_shards(spark.range(4000).selectExpr(f"{ids} AS doc_id", "'only' AS source"), 4, rows_per_bucket=40)
     assert rows_of(sharded, "shard", "slot") == [(shard, slot) for shard in range(4) for slot in range(1000)]
-    assert "_number" in plan_of(sharded) and sharded.columns == ["doc_id", "source", "shard", "slot"]
+    for rows in ranked_rows:
+        assert max(Counter(rows_of(rows.selectExpr("floor(fraction * 100)"))).values()) < 80
 
 
 def test_odd_rows_each_get_a_slot_and_clashing_columns_are_replaced():
