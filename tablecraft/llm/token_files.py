@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from tablecraft.errors import ConfigError
 from tablecraft.llm.arrays import bounded_ranges, byte_strings, chunks, lengths_of, lists, offsets_of
 from tablecraft.llm.elias_fano import EliasFano
-from tablecraft.llm.frames import column, stored, text_or_empty
+from tablecraft.llm.frames import SMALL_BATCHES, column, stored, text_or_empty
 from tablecraft.llm.tokenizing import TokenizerFile
+from tablecraft.session import settings
 
 DOCUMENTS_PER_PART = 100_000
 
@@ -71,7 +72,9 @@ def write_token_files(
             "part int, name string, n_documents long, n_tokens long",
         )
     )
-    _with_starts(stored(parts, "parts")).write.parquet(f"{folder}/manifest")
+    with settings(spark, SMALL_BATCHES):
+        written = stored(parts, "parts")
+    _with_starts(written).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
