@@ -5,11 +5,11 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.errors import ConfigError
-from tablecraft.llm.frames import text_or_empty
+from tablecraft.llm.frames import broadcast_if_small, stored, text_or_empty
 
 TURNS_PER_ROW = 512
 
@@ -70,11 +70,12 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn`` (a whole number), ``role`` and ``text``. Other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``formatted``, ``n_messages`` and ``loss_spans``: for each turn of one of the
-    ``loss_roles``, the ``start`` and exclusive ``end`` of its text in code points from 0.
+    Returns ``conv_id``, ``part``, ``section``, ``formatted``, ``n_messages`` and ``loss_spans``: for each turn of one
+    of the ``loss_roles``, the ``start`` and exclusive ``end`` of its text in code points from 0.
 
     A conversation gives one row for each range of ``turns_per_row`` turn numbers that it uses, numbered by
-    ``part``. Each is a whole sample, so that an endless conversation is neither cut off nor held by one task.
+    ``part``. Where repeated numbers put more turns than that into a range, it goes on in further rows, numbered by
+    ``section`` from 0. Each is a whole sample, so that an endless conversation is neither cut off nor held by one task.
 
     Null texts and roles are empty. Turns with the same number are ordered by role and text, and repeated rows
     are all kept. Turns without a number come last, in a part of their own whose number is null. Rows with a
@@ -82,15 +83,18 @@ def format_chats(
     """
     if turns_per_row < 1:
         raise ConfigError("a row must hold at least one turn")
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    part = F.expr(f"bigint(turn) div {turns_per_row}").alias("part")
+    turns = turns.select("conv_id", part, "turn", *(text_or_empty(name).alias(name) for name in ("role", "text")))
     return (
-        turns.groupBy("conv_id", F.expr(f"bigint(turn) div {turns_per_row}").alias("part"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        _in_sections(turns, turns_per_row)
+        .groupBy("conv_id", "part", "section")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
         .withColumn("messages", _merge_adjacent(F.col("turns")))
         .withColumn("pieces", F.flatten(F.transform("messages", lambda m: _pieces(m, template, loss_roles))))
         .select(
             "conv_id",
             "part",
+            "section",
             F.concat(F.lit(template.begin), F.array_join("pieces.text", ""), F.lit(template.end)).alias("formatted"),
             F.size("messages").alias("n_messages"),
             _loss_spans(F.col("pieces"), len(template.begin)).alias("loss_spans"),
@@ -121,6 +125,38 @@ def loss_texts(formatted: Column, spans: Column, template: ChatTemplate = DEFAUL
     )
 
 
+def _in_sections(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add each turn's ``section``. Only the parts that a count shows to need several are ranked."""
+    turns = turns.withColumn("group", F.struct("conv_id", "part"))
+    counts = turns.groupBy("conv_id", "part").count().where(F.col("count") > turns_per_row)
+    crowded = stored(counts.select(F.struct("conv_id", "part").alias("group")), "crowded")
+    first = F.lit(0).cast("long")
+    if crowded.isEmpty():
+        return turns.withColumn("section", first)
+    crowded = broadcast_if_small(crowded)
+    ranked = _ranked(turns.join(crowded, "group", "left_semi"))
+    split = ranked.selectExpr(*turns.columns, f"rank div {turns_per_row} AS section")
+    return turns.join(crowded, "group", "left_anti").withColumn("section", first).unionByName(split)
+
+
+def _ranked(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``rank`` in its ``group``, from 0.
+
+    A range sort spreads a group over many slices, copies of one turn included. A turn's rank is its place in its
+    slice after the counted turns of the earlier slices, so it does not depend on where the sort cuts.
+    """
+    numbered = stored(turns.withColumn("copy", F.monotonically_increasing_id()), "numbered")
+    places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = stored(numbered.orderBy("group", "turn", "role", "text", "copy").withColumns(places), "ordered")
+    before = F.sum("count").over(Window.partitionBy("group").orderBy("slice")) - F.col("count")
+    slices = (
+        ordered.groupBy("group", "slice")
+        .agg(F.count("*").alias("count"), F.min("place").alias("first"))
+        .select("group", "slice", (before - F.col("first")).alias("shift"))
+    )
+    return ordered.join(slices, ["group", "slice"]).withColumn("rank", F.col("place") + F.col("shift"))
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Fold ordered turns into messages of a ``role`` and its adjacent ``texts``."""
 

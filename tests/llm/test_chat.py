@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablecraft.errors import ConfigError
 from tablecraft.llm.chat import ChatTemplate, format_chats, loss_texts, parse_turns
 from tablecraft.llm.jobs import chat_digests
+from tablecraft.session import settings
 from tests.helpers import frame, plan_of, rows_of
 
 COLUMNS = "conv_id long, turn long, role string, text string"
@@ -63,6 +64,24 @@ def test_an_endless_conversation_is_formatted_in_parts_and_digested_whole():
     assert "Python" not in plan_of(digests)
 
 
+@pytest.mark.parametrize("slices", [1, 7])
+def test_turns_that_share_one_number_are_formatted_in_sections(spark, slices):
+    said = sorted([("user", "again")] * 150 + [("assistant", f"answer {number}") for number in range(55)])
+    crowds = [(None, None), (1, 3)]
+    turns = frame(COLUMNS, (2, 0, "user", "alone"), *((*crowd, *pair) for pair in said[::-1] for crowd in crowds))
+    cut = {"spark.sql.shuffle.partitions": slices, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, cut):
+        parts = format_chats(turns, turns_per_row=20).select("conv_id", "section", parse_turns(F.col("formatted")))
+    sections = [(conv_id, first // 20, said[first : first + 20]) for conv_id, _ in crowds for first in range(0, 205, 20)]
+    assert rows_of(parts) == [*sections, (2, 0, [("user", "alone")])]
+
+
+def test_the_sections_of_a_conversation_are_digested_together():
+    texts = sorted(map(str, range(1300)))
+    [row] = chat_digests(frame(COLUMNS, *((1, 0, "assistant", text) for text in texts))).collect()
+    assert (row.n_turns, row.loss_sha256) == (1300, sha256("".join(texts).encode()).hexdigest())
+
+
 def test_no_rows():
     assert chat_digests(frame(COLUMNS)).count() == 0
 
