@@ -56,16 +56,15 @@ def write_token_files(
     in HDFS, S3 or GCS. Ids take two bytes if the vocabulary allows, else four.
 
     Null texts are empty. Document ids are integers; null ones come first, and rows of the same id are all kept,
-    ordered by text. Other columns are ignored. No rows give a corpus without parts.
+    ordered by text. If one id alone has more than ``documents_per_part`` rows, they are ordered by a hash of the text
+    instead and spread over several parts. Other columns are ignored. No rows give a corpus without parts.
     """
     if end_id is not None and not 0 <= end_id < 1 << 31:
         raise ConfigError("the end id must be a non-negative 32-bit integer")
     spark, folder = docs.sparkSession, _absolute(folder)
-    n_parts = max(-(-docs.count() // documents_per_part), spark.sparkContext.defaultParallelism)
+    texts = docs.select(column(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text"))
     parts = (
-        docs.select(column(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text"))
-        .repartitionByRange(n_parts, "id")
-        .sortWithinPartitions("id", "text")
+        _in_parts(texts, documents_per_part)
         .withColumn("part", F.spark_partition_id())
         .mapInArrow(
             partial(_write_part, folder=folder, tokenizer=tokenizer, end_id=end_id),
@@ -124,6 +123,18 @@ class TokenPart:
         return pa.concat_arrays([pa.nulls(len(self) - len(named), pa.int64()), pa.array(named)])
 
 
+def _in_parts(texts: DataFrame, documents_per_part: int) -> DataFrame:
+    """The rows in sorted partitions that follow each other by ``id``."""
+    per_id = texts.groupBy("id").count()
+    [(total, most_repeats)] = per_id.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").collect()
+    n_parts = max(-(-total // documents_per_part), texts.sparkSession.sparkContext.defaultParallelism)
+    if most_repeats <= documents_per_part:
+        return texts.repartitionByRange(n_parts, "id").sortWithinPartitions("id", "text")
+    ties = {"content": F.xxhash64("text"), "copy": F.monotonically_increasing_id()}
+    numbered = stored(texts.withColumns(ties), "numbered")
+    return numbered.repartitionByRange(n_parts, "id", *ties).sortWithinPartitions("id", *ties).drop(*ties)
+
+
 def _absolute(folder: str) -> str:
     return folder if ":/" in folder else str(Path(folder).absolute())
 

@@ -84,6 +84,18 @@ def test_odd_rows_read_back_in_order_of_id(spark, tmp_path, name, end_id):
     assert flat == np.concatenate(ids).astype("<u4" if end_id == 70_000 else "<u2").tobytes()
 
 
+@pytest.mark.parametrize("hot_id", [None, 50])
+def test_copies_of_one_row_are_spread_over_parts(spark, tmp_path, hot_id):
+    rows = in_order([*((doc_id, prose(3, doc_id)) for doc_id in range(1, 100, 2)), *[(hot_id, "same again")] * 750])
+    folder, tokenizer = str(tmp_path / "corpus"), read_tokenizer(tokenizer_path(WORD_TOKENIZER))
+    manifest = write_token_files(frame("doc_id long, text string", *rows), folder, tokenizer, documents_per_part=100)
+    assert max(rows_of(manifest, "n_documents")) < (200,)
+    library = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+    assert [row[1:] for row in rows_of(read_token_files(spark, folder), "start", "doc_id", "ids")] == [
+        (doc_id, library.encode(text, add_special_tokens=False).ids) for doc_id, text in rows
+    ]
+
+
 def test_no_rows(spark, tmp_path):
     folder = (tmp_path / "corpus").as_uri()
     assert write_token_files(documents(), folder, read_tokenizer(tokenizer_path(WORD_TOKENIZER))).count() == 0
