@@ -7,12 +7,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.errors import QUERY_ERRORS
-from tablecraft.functions.sqltext import Names, quote, text_literal
+from tablecraft.functions.sqltext import Names, all_present_sql, quote, quote_all, text_literal
 from tablecraft.operators import checks
 from tablecraft.operators.models import build_table
 from tablecraft.session import report_frame
@@ -44,6 +45,20 @@ class RowCheck(Check):
         return rows.where(self.fails())
 
 
+class ValueCheck(Check):
+    """A test that judges values by how many rows have them. All such tests share one aggregate over the model."""
+
+    min_rows = 1
+
+    @abstractmethod
+    def value(self) -> Column:
+        """What is counted of a row; null for a row that cannot fail."""
+
+    def tally(self, counts: DataFrame, value: str) -> DataFrame:
+        """Replace the column ``value`` by the number of failures that each value and its ``n_rows`` stand for."""
+        return counts.withColumn(value, F.col(value).isNotNull().cast("long"))
+
+
 @dataclass(frozen=True)
 class FailsWhen(RowCheck):
     """Every row that meets the condition is a failure."""
@@ -65,17 +80,22 @@ class NotNull(RowCheck):
 
 
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(ValueCheck):
     """Every non-null key that occurs more than once is a failure."""
 
     key: Names
+    min_rows = 2
 
     def failures(self, rows: DataFrame) -> DataFrame:
         return checks.unique(rows, self.key)
 
+    def value(self) -> Column:
+        first, *others = quote_all(self.key)
+        return F.when(F.expr(all_present_sql(self.key)), F.struct(first, *others)) if others else F.col(first)
+
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(ValueCheck):
     """Every distinct non-null value outside the list is a failure."""
 
     column: str
@@ -84,9 +104,12 @@ class AcceptedValues(Check):
     def failures(self, rows: DataFrame) -> DataFrame:
         return checks.accepted_values(rows, {self.column: self.values})
 
+    def value(self) -> Column:
+        return F.when(checks.outside(self.column, self.values), F.col(quote(self.column)).cast("string"))
+
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(ValueCheck):
     """Every row whose non-null ``column`` is not in the parent's ``field`` is a failure."""
 
     column: str
@@ -96,10 +119,12 @@ class Relationship(Check):
     def failures(self, rows: DataFrame) -> DataFrame:
         return checks.relationships(rows, self.column, self.parent, self.field)
 
-    def failure_count(self, rows: DataFrame) -> DataFrame:
-        # Counting first sends one row per value to the join, however frequent a value is.
-        counted = rows.groupBy(quote(self.column)).agg(F.expr("count(*) AS _rows"))
-        return self.failures(counted).selectExpr("coalesce(sum(_rows), 0) AS n_failures")
+    def value(self) -> Column:
+        return F.col(quote(self.column))
+
+    def tally(self, counts: DataFrame, value: str) -> DataFrame:
+        flagged = checks.flag_orphans(counts, value, self.parent, "is_orphan", self.field or self.column)
+        return flagged.withColumn(value, F.expr("if(is_orphan, n_rows, 0)")).drop("is_orphan")
 
 
 @dataclass(frozen=True)
@@ -191,17 +216,36 @@ def store_failures(rows: DataFrame, suite: Mapping[str, Check], target: Relation
 
 def _count_failures(rows: DataFrame, suite: Mapping[str, Check]) -> dict[str, int]:
     by_row = {name: check for name, check in suite.items() if isinstance(check, RowCheck)}
+    by_value = {name: check for name, check in suite.items() if isinstance(check, ValueCheck)}
     parts = [
         check.failure_count(rows).selectExpr(f"{text_literal(name)} AS test_name", "n_failures")
         for name, check in suite.items()
-        if name not in by_row
+        if name not in by_row and name not in by_value
     ]
+    if by_value:
+        parts.append(_count_by_value(rows, by_value))
     if by_row:
         counters = (F.count_if(check.fails()).alias(name) for name, check in by_row.items())
         parts.append(rows.agg(*counters).unpivot([], None, "test_name", "n_failures"))
     return dict(reduce(DataFrame.union, parts).collect()) if parts else {}
 
 
+def _count_by_value(rows: DataFrame, suite: Mapping[str, ValueCheck]) -> DataFrame:
+    """Each test's ``n_failures``, from an aggregate with one grouping set per test, in which other values are null."""
+    tests = {f"value{place}": check for place, check in enumerate(suite.values())}
+    may_fail = (F.col(value).isNotNull() & (F.col("n_rows") >= check.min_rows) for value, check in tests.items())
+    counts = (
+        rows.select(*(check.value().alias(value) for value, check in tests.items()))
+        .groupingSets([[value] for value in tests], *tests)
+        .agg(F.count("*").alias("n_rows"))
+        .where(reduce(or_, may_fail))
+    )
+    for value, check in tests.items():
+        counts = check.tally(counts, value)
+    totals = (F.coalesce(F.sum(value), F.lit(0)).alias(name) for value, name in zip(tests, suite, strict=True))
+    return counts.agg(*totals).unpivot([], None, "test_name", "n_failures")
+
+
 def _report(suite: Mapping[str, Check], counts: Mapping[str, int]) -> SuiteReport:
     verdicts = []
     for name in suite:

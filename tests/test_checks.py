@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft import (
     AcceptedValues,
@@ -54,6 +55,21 @@ def test_each_kind_of_test_counts_the_rows_that_it_lists():
     assert [check.failures(dirty).count() for check in suite().values()] == [2, 1, 2, 3, 2, 1, 6, 1]
 
 
+def test_all_tests_of_values_share_one_pass_over_the_model(spark):
+    computed = spark.sparkContext.accumulator(0)
+    noting = F.udf(lambda value: computed.add(1) or value, "bigint").asNondeterministic()
+    rows = spark.range(12).select(noting("id").alias("id")).selectExpr("id", "nullif(id % 4, 0) AS `a.b`", "1 n_rows")
+    tests = {
+        "id": Unique("id"),
+        "pair": Unique(["a.b", "n_rows"]),
+        "accepted": AcceptedValues("a.b", [1]),
+        "known": Relationship("a.b", spark.range(3), "id"),
+        "known.id": Relationship("id", spark.range(5)),
+    }
+    assert [verdict.n_failures for verdict in run_checks(rows, tests).verdicts] == [0, 3, 2, 3, 7]
+    assert computed.value == 12
+
+
 def test_a_broken_test_does_not_stop_the_others():
     tests = {"typo": NotNull("nope"), "crash": FailsWhen("1 / (id - 2) > 0"), "fine": Unique("id")}
     report = run_checks(clean(), tests)
