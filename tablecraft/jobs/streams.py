@@ -1,6 +1,6 @@
 """Jobs that replay the warehouse's inputs as streams of arriving files.
 
-The files land in three waves. The stream is stopped after each and resumed from its checkpoint.
+The files land in a few waves. The stream is stopped after each and resumed from its checkpoint.
 """
 
 from __future__ import annotations
@@ -28,13 +28,20 @@ from tablecraft.operators.strategies import AppendNew, Merge
 from tablecraft.sources.deliveries import Delivery
 from tablecraft.sources.parquet import read_input
 from tablecraft.streaming.files import replay
-from tablecraft.streaming.sinks import IncrementalSink, SnapshotSink, TotalsSink
+from tablecraft.streaming.sinks import IncrementalSink, PiecewiseSnapshotSink, SnapshotSink, TotalsSink
 from tablecraft.tables.definition import TableSpec
 from tablecraft.tables.layout import Layout
 from tablecraft.tables.relation import Schema
 
 WAVES = 3
 
+_HALVES_PER_WAVE = 3
+_MEMBER_COLUMNS = ("full_name", "tier", "balance")
+_MEMBER_EXTRACT = """
+    row_id bigint, extracted_at timestamp_ntz, member_id bigint,
+    full_name string, tier string, balance decimal(12,2), updated_at timestamp_ntz
+"""
+
 
 def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage by day, with each received row landed exactly once, however late its copies come."""
@@ -60,21 +67,22 @@ def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member history, brought up to date as whole extracts arrive, one or several at a time."""
-    declared = """
-        row_id bigint, extracted_at timestamp_ntz, member_id bigint,
-        full_name string, tier string, balance decimal(12,2), updated_at timestamp_ntz
-    """
-    columns = ("full_name", "tier", "balance")
     target = Schema.scratch(spark, "streams")["member_history"]
-    sink = SnapshotSink(
-        target,
-        MEMBERS_BY_TIME,
-        extracted_at="extracted_at",
-        source=lambda extract: one_row_per_member(extract, *columns, "updated_at"),
-        spec=CLOSED_ASIDE,
-    )
-    replay(_waves(member_extracts(spark, data_dir)), declared, sink)
-    return target.read().select("member_id", *columns, *VALIDITY)
+    sink = SnapshotSink(target, MEMBERS_BY_TIME, "extracted_at", _members, CLOSED_ASIDE)
+    replay(_waves(member_extracts(spark, data_dir)), _MEMBER_EXTRACT, sink)
+    return target.read().select("member_id", *_MEMBER_COLUMNS, *VALIDITY)
+
+
+def stream_snapshot_in_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same member history from a stream whose micro-batches end in the middle of extracts."""
+    schema = Schema.scratch(spark, "streams")
+    target, waiting = schema["member_history"], schema["waiting_members"]
+    sink = PiecewiseSnapshotSink(target, MEMBERS_BY_TIME, "extracted_at", _members, CLOSED_ASIDE, waiting=waiting)
+    early = F.hash("row_id") < 0
+    halves = (extract.rows.where(half) for extract in member_extracts(spark, data_dir) for half in (early, ~early))
+    replay((reduce(DataFrame.union, wave) for wave in batched(halves, _HALVES_PER_WAVE)), _MEMBER_EXTRACT, sink)
+    sink.finish()
+    return target.read().select("member_id", *_MEMBER_COLUMNS, *VALIDITY)
 
 
 def stream_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +111,10 @@ def stream_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def _members(extract: DataFrame) -> DataFrame:
+    return one_row_per_member(extract, *_MEMBER_COLUMNS, "updated_at")
+
+
 def _waves(loads: list[Delivery]) -> list[DataFrame]:
     """The loads, whole and in order, in at most ``WAVES`` groups."""
     groups = batched((load.rows for load in loads), math.ceil(len(loads) / WAVES))

@@ -1,7 +1,7 @@
 """Sinks for ``foreachBatch`` that apply each micro-batch to a stored table.
 
 After a stop, Spark offers the last micro-batch again. Every sink here gives the same table when it
-gets a micro-batch twice. Their only state is that table, so no watermark has to drop late rows to
+gets a micro-batch twice. Their only state is in tables, so no watermark has to drop late rows to
 keep a state store small.
 """
 
@@ -9,26 +9,31 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.errors import ConfigError, LateRowsError
-from tablecraft.functions.sqltext import Names, as_names, quote_all
+from tablecraft.functions.sqltext import Names, as_names, quote, quote_all
 from tablecraft.operators.incremental import load_incremental
 from tablecraft.operators.snapshots import run_snapshot
-from tablecraft.operators.strategies import Append, Strategy
+from tablecraft.operators.strategies import Append, Overwrite, Strategy
 from tablecraft.operators.versioning import Snapshot
 from tablecraft.session import run_time
-from tablecraft.sources.deliveries import deliveries
+from tablecraft.sources.deliveries import Delivery, deliveries
 from tablecraft.tables.definition import NO_SPEC, TableSpec
-from tablecraft.tables.publishing import open_table, rebuild
+from tablecraft.tables.layout import Layout
+from tablecraft.tables.publishing import open_table, rebuild, require_table
 from tablecraft.tables.relation import Relation
+from tablecraft.tables.table import Table
 
 LAST_EXTRACT = "tablecraft.last_extract"
 LAST_MICRO_BATCH = "tablecraft.last_micro_batch"
 
+_PIECE = "tc_micro_batch"
+_BY_PIECE = TableSpec(Layout(partition_by=_PIECE))
+
 
 @dataclass(frozen=True)
 class Sink(ABC):
@@ -71,7 +76,8 @@ class SnapshotSink(Sink):
     their run time, and ``source`` makes a snapshot's source of one extract's rows. The history
     records the last extract that it has taken in, and the micro-batch that brought it. Only a repeat
     of that micro-batch may hold this extract or earlier ones. In any other, they are the rest of a split
-    extract or out of order, and stop the stream with :class:`LateRowsError`.
+    extract or out of order, and stop the stream with :class:`LateRowsError`. Where extracts can be split, use
+    :class:`PiecewiseSnapshotSink`.
     """
 
     snapshot: Snapshot
@@ -83,7 +89,7 @@ class SnapshotSink(Sink):
         table = open_table(target)
         progress = table.definition.properties if table else {}
         done, micro_batch = progress.get(LAST_EXTRACT, ""), f"{_stream_id(target)}/{batch_id}"
-        extracts = [each for each in deliveries(batch, self.extracted_at) if each.value is not None]
+        extracts = self._extracts(batch)
         if not extracts and table is None:
             # Only to create the history: on an existing one, an empty source could close every version.
             run_snapshot(self.source(batch.where("false")), target, self.snapshot, self.spec)
@@ -95,6 +101,62 @@ class SnapshotSink(Sink):
             elif progress.get(LAST_MICRO_BATCH) != micro_batch:
                 raise LateRowsError(f"{target} has taken in the extracts up to {done}, but gets more rows of {time}")
 
+    def _extracts(self, rows: DataFrame) -> list[Delivery]:
+        return [each for each in deliveries(rows, self.extracted_at) if each.value is not None]
+
+
+@dataclass(frozen=True)
+class PiecewiseSnapshotSink(SnapshotSink):
+    """A :class:`SnapshotSink` for extracts that are spread over any number of micro-batches.
+
+    Part of an extract would look as if all other keys had been deleted. So rows stay in the table ``waiting`` until
+    their extract is complete: when a later one begins, or when :meth:`finish` says so. Extracts must still follow
+    each other in time. Rows of one that was overtaken or finished stop the stream with :class:`LateRowsError`,
+    before anything of their micro-batch is stored.
+    """
+
+    waiting: Relation = field(kw_only=True)
+
+    def write(self, batch: DataFrame, batch_id: int, target: Relation) -> None:
+        extracts = self._extracts(batch)
+        if not extracts:
+            super().write(batch, batch_id, target)
+            return
+        piece, waiting = f"{_stream_id(target)}-{batch_id}", self.waiting.in_session(target.spark)
+        held = self._open_waiting(target)
+        if not (held and (piece,) in held.partitions()):
+            self._require_in_order(extracts[0], held, target)
+        dated = batch.where(f"{quote(self.extracted_at)} IS NOT NULL")
+        load_incremental(dated.withColumn(_PIECE, F.lit(piece)), waiting, Overwrite(), _BY_PIECE)
+        held = require_table(waiting)
+        *complete, newest = self._extracts(held.read())
+        self._take_in(complete, target)
+        held.drop_partitions(held.partitions() - held.partitions_of(newest.rows))
+
+    def finish(self) -> None:
+        """Take in the newest extract too. Call this while the stream is stopped, once all of that has arrived."""
+        if held := self._open_waiting(self.target):
+            self._take_in(self._extracts(held.read()), self.target)
+
+    def _open_waiting(self, target: Relation) -> Table | None:
+        """The waiting rows as they are now, whichever session wrote them."""
+        held = open_table(self.waiting.in_session(target.spark))
+        if held:
+            target.spark.catalog.refreshTable(str(self.waiting))
+        return held
+
+    def _require_in_order(self, oldest: Delivery, held: Table | None, target: Relation) -> None:
+        is_overtaken = held and any(extract.value > oldest.value for extract in self._extracts(held.read()))
+        if is_overtaken or run_time(oldest.value).isoformat() <= _last_extract(target):
+            raise LateRowsError(f"{target} has moved past the extract of {oldest.value}, but gets more rows of it")
+
+    def _take_in(self, extracts: list[Delivery], target: Relation) -> None:
+        for extract in extracts:
+            time = run_time(extract.value)
+            if time.isoformat() > _last_extract(target):
+                run_snapshot(self.source(extract.rows.drop(_PIECE)), target, self.snapshot, self.spec, now=time)
+                target.set_properties({LAST_EXTRACT: time.isoformat()})
+
 
 @dataclass(frozen=True)
 class TotalsSink(Sink):
@@ -124,6 +186,12 @@ class TotalsSink(Sink):
         rebuild(totals, target, definition.with_properties({progress: str(batch_id)}))
 
 
+def _last_extract(target: Relation) -> str:
+    """The time of the last extract that a history has taken in, or the empty text."""
+    table = open_table(target)
+    return table.definition.properties.get(LAST_EXTRACT, "") if table else ""
+
+
 def _stream_id(target: Relation) -> str | None:
     """The id that the running stream keeps for as long as it resumes from the same checkpoint."""
     return target.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

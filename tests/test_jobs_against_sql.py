@@ -110,6 +110,7 @@ JOBS_WITH_SQL = {
     streams.stream_append: streams_sql.LANDED_USAGE,
     streams.stream_merge: streams_sql.MERGED_USAGE,
     streams.stream_snapshot: streams_sql.MEMBER_HISTORY,
+    streams.stream_snapshot_in_pieces: streams_sql.MEMBER_HISTORY,
     streams.stream_check_counts: streams_sql.HOURLY_FAILURES,
 }
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablecraft import Append, AppendNew, Layout, Merge, Snapshot, TableSpec
-from tablecraft.errors import ConfigError
+from tablecraft.errors import ConfigError, LateRowsError
 from tablecraft.streaming.files import arriving_files, catch_up, replay, start
-from tablecraft.streaming.sinks import IncrementalSink, SnapshotSink, TotalsSink
+from tablecraft.streaming.sinks import IncrementalSink, PiecewiseSnapshotSink, SnapshotSink, TotalsSink
 from tests.helpers import day, frame, rows_of
 
 EVENT = "key int, version int, at timestamp_ntz"
@@ -31,6 +31,11 @@ def history_sink(target):
     return SnapshotSink(target, snapshot, "at", lambda extract: extract.drop("at").distinct())
 
 
+def piecewise_sink(target):
+    whole = history_sink(target)
+    return PiecewiseSnapshotSink(target, whole.snapshot, "at", whole.source, waiting=target.schema["waiting"])
+
+
 def totals_sink(target):
     return TotalsSink(target, "key", lambda batch: batch.groupBy("key").count())
 
@@ -101,3 +106,34 @@ def test_an_extract_that_is_split_over_micro_batches_stops_the_stream(target):
     halves = [frame(EVENT, (key, 1, day(1))) for key in (1, 2)]
     with pytest.raises(StreamingQueryException, match="gets more rows of 2024-01-01"):
         replay(halves, EVENT, history_sink(target))
+
+
+def test_extracts_that_arrive_row_by_row_give_the_history_of_whole_ones(target):
+    sink = piecewise_sink(target)
+    for batch_id, row in enumerate(row for rows in FILES for row in rows):
+        sink(frame(EVENT, row, (9, 9, None)), batch_id)
+    assert rows_of(sink.waiting, "at") == [(day(4),)]
+    for _ in range(2):
+        sink.finish()
+        assert rows_of(target, "key", "version", "valid_from", "valid_to") == HISTORY
+
+
+def test_waiting_rows_are_not_doubled_by_a_repeated_micro_batch(target, crash_and_resume):
+    sink = piecewise_sink(target)
+    crash_and_resume(sink)
+    sink.finish()
+    assert rows_of(target, "key", "version", "valid_from", "valid_to") == HISTORY
+    assert rows_of(sink.waiting, "key", "version", "at") == FILES[2]
+
+
+def test_rows_of_an_overtaken_or_finished_extract_are_refused_and_not_stored(target):
+    sink = piecewise_sink(target)
+    sink(frame(EVENT, (1, 1, day(2))), 0)
+    with pytest.raises(LateRowsError):
+        sink(frame(EVENT, (2, 1, day(1)), (2, 1, day(3))), 1)
+    assert not target.exists()
+    sink.finish()
+    sink(frame(EVENT, (1, 1, day(2))), 0)
+    with pytest.raises(LateRowsError):
+        sink(frame(EVENT, (2, 1, day(2))), 1)
+    assert rows_of(sink.waiting, "key") == rows_of(target, "key") == [(1,)]
