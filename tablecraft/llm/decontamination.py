@@ -114,12 +114,24 @@ def _hits(
     docs: DataFrame, benchmark: DataFrame, window_words: int, id_column: str, text_column: str, broadcast_bytes: int
 ) -> DataFrame:
     """One row per verified occurrence of a window: the row's ``key``, ``start``, ``length`` and ``item_ids``."""
-    windows, lengths = _window_set(benchmark, window_words, broadcast_bytes)
+    entries = _item_windows(benchmark, window_words)
+    [(size, lengths)] = entries.selectExpr(
+        f"coalesce(sum(octet_length(window) + octet_length(item_id) + {_BYTES_PER_ENTRY}), 0)", "collect_set(length)"
+    ).collect()
+    is_small = size <= broadcast_bytes
+    windows = _window_set(entries).hint("broadcast" if is_small else "merge")
+
     text = text_or_empty(text_column)
+    starts = docs.select(row_key(id_column, text).alias("key"), _words(text).alias("words"))
+    starts = starts.selectExpr("*", "explode(sequence(0, size(words))) AS start")
+    if is_small and len(lengths) > 1:
+        # Each length of short items would cost a lookup per word. Only those that can start with it are tried.
+        openers = entries.groupBy("opener").agg(F.collect_set("length").alias("lengths"))
+        starts, tried = starts.join(F.broadcast(openers), F.expr("get(words, start) = opener")), F.col("lengths")
+    else:
+        tried = F.lit(lengths or [window_words])
     return (
-        docs.select(row_key(id_column, text).alias("key"), _words(text).alias("words"))
-        .selectExpr("*", "explode(sequence(0, size(words))) AS start")
-        .withColumn("length", F.explode(F.lit(lengths)))
+        starts.withColumn("length", F.explode(tried))
         .where("start + length <= size(words)")
         .selectExpr("key", "start", "length", "slice(words, start + 1, length) AS window")
         .join(windows, F.xxhash64("window") == F.col("hash"))
@@ -128,27 +140,30 @@ def _hits(
     )
 
 
-def _window_set(benchmark: DataFrame, window_words: int, broadcast_bytes: int) -> tuple[DataFrame, list[int]]:
-    """One row per ``hash`` with its windows and their items, and the lengths that windows have."""
+def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each ``window`` of each item, with its ``hash``, its ``length`` and its first word as ``opener``."""
     if window_words < 1:
         raise ConfigError("a window needs at least one word")
-    entries = (
+    return (
         benchmark.select(text_or_empty("item_id").alias("item_id"), _words(text_or_empty("text")).alias("words"))
         .where("size(words) > 0")
         .selectExpr("*", f"explode(sequence(1, greatest(1, size(words) - {window_words - 1}))) AS first")
         .selectExpr("item_id", f"slice(words, first, {window_words}) AS words")
-        .selectExpr("item_id", "xxhash64(words) AS hash", "size(words) AS length", "array_join(words, ' ') AS window")
+        .selectExpr(
+            *("item_id", "xxhash64(words) AS hash", "size(words) AS length"),
+            *("words[0] AS opener", "array_join(words, ' ') AS window"),
+        )
     )
-    [(size, lengths)] = entries.selectExpr(
-        f"coalesce(sum(octet_length(window) + octet_length(item_id) + {_BYTES_PER_ENTRY}), 0)", "collect_set(length)"
-    ).collect()
-    windows = (
+
+
+def _window_set(entries: DataFrame) -> DataFrame:
+    """One row per ``hash``, with its windows and their items."""
+    return (
         entries.groupBy("hash", "window")
         .agg(F.collect_set("item_id").alias("item_ids"))
         .groupBy("hash")
         .agg(F.expr("map_from_entries(collect_list(struct(window, item_ids))) AS items_by_window"))
     )
-    return (F.broadcast(windows) if size <= broadcast_bytes else windows.hint("merge")), lengths or [window_words]
 
 
 def _summarise(hits: DataFrame) -> DataFrame:
