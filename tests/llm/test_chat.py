@@ -72,7 +72,7 @@ def test_turns_that_share_one_number_are_formatted_in_sections(spark, slices):
     cut = {"spark.sql.shuffle.partitions": slices, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with settings(spark, cut):
         parts = format_chats(turns, turns_per_row=20).select("conv_id", "section", parse_turns(F.col("formatted")))
-    sections = [(conv_id, first // 20, said[first : first + 20]) for conv_id, _ in crowds for first in range(0, 205, 20)]
+    sections = [(conv_id, n, said[20 * n : 20 * (n + 1)]) for conv_id, _ in crowds for n in range(11)]
     assert rows_of(parts) == [*sections, (2, 0, [("user", "alone")])]
 
 
