@@ -21,6 +21,7 @@ _CELL = ("dimension", "block", "leaf")
 _GRID = (*_CELL, "visiting", "residing")
 _ROUTE = "dimension int, packed binary, clique int, cells array<struct<block int, leaf int, is_home boolean>>"
 _VISITORS_PER_RESIDENT = 4
+_VALUES_PER_CELL = 1 << 21
 
 
 def embedding_classes(
@@ -30,17 +31,18 @@ def embedding_classes(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     block_dims: int = 8,
-    cell_rows: int = 4096,
+    cell_rows: int = 1 << 15,
     sample_values: int = 1 << 21,
     seed: int = 0,
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``min_cosine``.
 
     Equal vectors are joined once for all their copies. The others are rotated and split into blocks of
-    ``block_dims`` coordinates; each block is range-joined in cells of about ``cell_rows`` vectors, and every
-    candidate is verified on the whole vectors. The cells' borders and the centres of large groups of near copies
-    are fitted to a sample of at most ``sample_values`` numbers, and a cell that turns out crowded is spread over
-    many tasks. Those settings and the seed only divide the work: no link is ever missed.
+    ``block_dims`` coordinates. Each block is range-joined in cells of about ``cell_rows`` vectors, or fewer if they
+    are so long that a cell would exceed two million numbers. A task searches its cell by a k-d tree, and verifies
+    every candidate on the whole vectors. The cells' borders and the centres of large groups of near copies are
+    fitted to a sample of at most ``sample_values`` numbers, and a cell that turns out crowded is spread over many
+    tasks. Those settings and the seed only divide the work: no link is ever missed.
 
     Returns one row per input row: its id, ``n_links`` (the other rows that it links with), ``component_id`` (the
     least id that it reaches by links) and ``kept`` (whether it heads its component). Other columns are ignored.
@@ -59,7 +61,7 @@ def embedding_classes(
     nodes = stored(usable.groupBy("vector").agg(F.min("key").alias("node"), F.count("*").alias("copies")), "vectors")
 
     spaces = {
-        sample.shape[1]: Subspaces(sample, count / cell_rows, min_cosine, block_dims, seed)
+        sample.shape[1]: Subspaces(sample, count * _load(sample.shape[1], cell_rows), min_cosine, block_dims, seed)
         for count, sample in _samples(nodes, sample_values)
     }
     route = in_chunks(partial(_routes, spaces=spaces), F.col("vector"), _ROUTE, 1 << 17).alias("route")
@@ -69,12 +71,26 @@ def embedding_classes(
     findings = tiles.applyInArrow(lambda tile: _join_tile(tile, spaces), findings_schema(rows.schema["key"].dataType))
     in_cliques = routed.where(F.col("clique") != NO_CLIQUE).withColumn("clique", F.struct("dimension", "clique"))
     findings = findings.unionByName(clique_findings(in_cliques))
-    members = (
-        usable.join(lookup_side(nodes), "vector")
+    classes = link_classes(_members(rows, nodes), findings)
+    return classes.select(F.col("key.id").alias(id_column), "n_links", "component_id", "kept")
+
+
+def _members(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each row's ``key``, ``node`` and ``copies``. A vector without copies is its own node and needs no join."""
+    repeated = nodes.where("copies > 1")
+    hashes = broadcast_if_small(repeated.select(F.col("node.content").alias("repeated")))
+    return (
+        rows.join(hashes, F.col("key.content") == F.col("repeated"), "left_semi")
+        .join(lookup_side(repeated), "vector")
         .select("key", "node", "copies")
+        .union(nodes.where("copies = 1").select("node", "node", "copies"))
         .union(rows.where("vector IS NULL").selectExpr("key", "key", "1"))
     )
-    return link_classes(members, findings).select(F.col("key.id").alias(id_column), "n_links", "component_id", "kept")
+
+
+def _load(dimension: int, cell_rows: int) -> float:
+    """The share of a cell that one vector takes."""
+    return max(1 / cell_rows, dimension / _VALUES_PER_CELL)
 
 
 def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
@@ -117,9 +133,10 @@ def _tiles(routed: DataFrame, cell_rows: int) -> DataFrame:
     A cell has a grid for each ``visiting`` and ``residing`` clique, but none where a clique would meet itself.
     """
     visits = routed.selectExpr("* EXCEPT (cells)", "inline(cells)")
+    load = F.greatest(F.lit(1 / cell_rows), F.col("dimension") / _VALUES_PER_CELL)
     sides = visits.groupBy(*_CELL, "clique").agg(
-        F.ceil(F.count("*") / (cell_rows * _VISITORS_PER_RESIDENT)).alias("height"),
-        F.ceil(F.count_if("is_home") / (cell_rows * 2)).alias("width"),
+        F.ceil(F.count("*") * load / _VISITORS_PER_RESIDENT).alias("height"),
+        F.ceil(F.count_if("is_home") * load / 2).alias("width"),
     )
     grids = (
         sides.selectExpr(*_CELL, "clique AS visiting", "height")
@@ -145,13 +162,12 @@ def _tiles(routed: DataFrame, cell_rows: int) -> DataFrame:
 def _join_tile(tile: pa.Table, spaces: Mapping[int, Subspaces]) -> pa.Table:
     """The findings of one tile. Two vectors with the same home visit each other, and only the lesser's visit counts."""
     dimension, block = tile["dimension"][0].as_py(), tile["block"][0].as_py()
-    tile = tile.sort_by("number")
+    numbers = tile["number"].to_numpy()
     packed, offsets = raw_bytes(tile["packed"].combine_chunks())
     vectors, is_away = packed.view(f"f{offsets[1] // dimension}").reshape(-1, dimension), ~tile["is_home"].to_numpy()
     visitors, residents = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_visitor", "is_resident"))
     tally = LinkTally(tile["node"], tile["copies"].to_numpy())
-    for visitor, resident in spaces[dimension].links(block, vectors[visitors], vectors[residents]):
-        left, right = visitors[visitor], residents[resident]
-        counts = is_away[left] | (left < right)
+    for left, right in spaces[dimension].links(block, vectors, visitors, residents):
+        counts = is_away[left] | (numbers[left] < numbers[right])
         tally.add(left[counts], right[counts])
     return tally.findings()

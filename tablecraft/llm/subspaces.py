@@ -20,6 +20,8 @@ NO_CLIQUE = -1
 # On this grid distances are computed without rounding, so all tasks agree on which block owns a pair.
 _GRID = 2.0**-20
 _PAIRS_AT_ONCE = 1 << 18
+_VALUES_AT_ONCE = 1 << 16
+_RESIDENTS_PER_BOX = 128
 _SAMPLES_PER_LEAF = 8
 _SAMPLES_FOR_CLIQUES = 2048
 _SAMPLES_PER_CLIQUE = 8
@@ -73,25 +75,26 @@ class Subspaces:
             yield number, rows[visits], nodes[visits], (nodes == homes)[visits]
 
     def links(
-        self, number: int, visitors: np.ndarray, residents: np.ndarray
+        self, number: int, vectors: np.ndarray, visitors: np.ndarray, residents: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of a visitor and a resident that reach the cosine and are first in range in this block."""
-        ours, theirs = self._rotate(visitors), self._rotate(residents)
-        left, right = self._distance_factors(number, ours, theirs)
-        step = max(1, _PAIRS_AT_ONCE // max(1, len(residents)))
-        for first in range(0, len(visitors), step):
-            in_range = left[first : first + step] @ right <= self._budgets[number]
-            rows = np.flatnonzero(in_range.any(axis=1))
-            columns = np.flatnonzero(in_range[rows].any(axis=0))
-            linked = in_range[np.ix_(rows, columns)]
-            rows += first
-            linked &= _cosines(visitors[rows], residents[columns]) >= self._min_cosine
-            for earlier in range(number):
+        """The pairs of a visitor and a resident that reach the cosine and are first in range in this block.
+
+        All are given as places in ``vectors``.
+        """
+        # Single precision holds every point of the grid exactly.
+        rotated, step = np.empty(vectors.shape, np.float32), _VALUES_AT_ONCE // vectors.shape[1] + 1
+        for first in range(0, len(vectors), step):
+            rotated[first : first + step] = self._rotate(vectors[first : first + step])
+        points = rotated[:, self._blocks[number]]
+        for ours, theirs, linked in range_join(points, visitors, residents, self._budgets[number]):
+            linked &= _cosines(vectors[ours], vectors[theirs]) >= self._min_cosine
+            ours, theirs, linked = _occupied(ours, theirs, linked)
+            for block, budget in zip(self._blocks[:number], self._budgets[:number], strict=True):
                 if linked.any():
-                    distances = np.matmul(*self._distance_factors(earlier, ours[rows], theirs[columns]))
-                    linked &= distances > self._budgets[earlier]
-            row, column = np.nonzero(linked)
-            yield rows[row], columns[column]
+                    linked &= _as_rows(rotated[ours][:, block]) @ _as_columns(rotated[theirs][:, block]) > budget
+            if linked.any():
+                row, column = np.nonzero(linked)
+                yield ours[row], theirs[column]
 
     def _dense_spots(self, sample: np.ndarray) -> np.ndarray:
         """The mean direction of each group of sampled vectors that link with one of them, largest group first."""
@@ -102,12 +105,6 @@ class Subspaces:
             linked[group] = linked[:, group] = False
         return np.concatenate(centres)
 
-    def _distance_factors(self, number: int, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two matrices whose product holds all squared distances within a block."""
-        ours, theirs = ours[:, self._blocks[number]], theirs[:, self._blocks[number]]
-        left = np.column_stack([-2 * ours, (ours**2).sum(axis=1), np.ones(len(ours))])
-        return left, np.vstack([theirs.T, np.ones(len(theirs)), (theirs**2).sum(axis=1)])
-
     def _rotate(self, vectors: np.ndarray) -> np.ndarray:
         """Normalise, then twice flip random signs and apply the Hartley transform, which is orthogonal."""
         rotated = _units(vectors)
@@ -129,6 +126,66 @@ class Subspaces:
         return np.array(cuts)
 
 
+def range_join(
+    points: np.ndarray, visitors: np.ndarray, residents: np.ndarray, budget: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each pair of a visitor and a resident, as places in ``points``, within the squared distance ``budget``.
+
+    Pairs come in bounded batches: some visitors, some residents, and a matrix that tells which are in range.
+    """
+    as_rows = _as_rows(points)
+    for near, box in _boxes(np.ascontiguousarray(points.T, np.float64), visitors, residents, budget):
+        as_columns, step = _as_columns(points[box]), _PAIRS_AT_ONCE // len(box)
+        for first in range(0, len(near), step):
+            some = near[first : first + step]
+            if (in_range := as_rows.take(some, axis=0) @ as_columns <= budget).any():
+                yield _occupied(some, box, in_range)
+
+
+def _boxes(
+    axes: np.ndarray, visitors: np.ndarray, residents: np.ndarray, budget: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve the residents along one axis after the other, and give each small box with the visitors that reach it.
+
+    A visitor's squared distance from a box follows from that of the box's parent, which differs in one axis only.
+    """
+    waiting = [(visitors, np.zeros(len(visitors)), residents, {}, 0)]
+    while waiting:
+        near, distances, box, bounds, axis = waiting.pop()
+        if not len(near) or not len(box):
+            continue
+        if len(box) <= _RESIDENTS_PER_BOX:
+            yield near, box
+            continue
+        values = axes[axis]
+        at = values[near]
+        in_other_axes = distances - (at - at.clip(*bounds.get(axis, (-np.inf, np.inf)))) ** 2
+        for half in np.split(box[np.argpartition(values[box], len(box) // 2)], [len(box) // 2]):
+            extent = values[half].min(), values[half].max()
+            to_half = in_other_axes + (at - at.clip(*extent)) ** 2
+            reaching = np.flatnonzero(to_half <= budget)
+            waiting.append((near[reaching], to_half[reaching], half, bounds | {axis: extent}, (axis + 1) % len(axes)))
+
+
+def _as_rows(points: np.ndarray) -> np.ndarray:
+    """With :func:`_as_columns`, two matrices whose product holds all squared distances."""
+    points = points.astype(np.float64)
+    return np.ascontiguousarray(np.column_stack([-2 * points, (points**2).sum(axis=1), np.ones(len(points))]))
+
+
+def _as_columns(points: np.ndarray) -> np.ndarray:
+    points = points.astype(np.float64)
+    return np.vstack([points.T, np.ones(len(points)), (points**2).sum(axis=1)])
+
+
+def _occupied(ours: np.ndarray, theirs: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same pairs, without the rows and columns that have none."""
+    rows = pairs.any(axis=1)
+    pairs = pairs[rows]
+    columns = pairs.any(axis=0)
+    return ours[rows], theirs[columns], pairs[:, columns]
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Doubles, scaled exactly by a power of two so that their squares neither overflow nor vanish."""
     vectors = vectors.astype(np.float64)

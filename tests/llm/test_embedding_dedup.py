@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tablecraft.llm import embedding_dedup
+from tablecraft.llm import embedding_dedup, subspaces
 from tablecraft.llm.embedding_dedup import embedding_classes
 from tests.helpers import frame, in_order, rows_of
 from tests.llm.texts import classes_of
@@ -35,6 +35,39 @@ def test_classes_equal_brute_force(dimension, options):
     assert rows_of(found) == [(*row, row[0] == row[2]) for row in classes_of(len(vectors), lambda a, b: linked[a, b])]
 
 
+@pytest.mark.parametrize(("dimension", "spread", "budget"), [(1, 50, 4), (3, 9, 9), (8, 3, 12), (2, 0, 0)])
+def test_the_range_join_gives_each_pair_in_range_once_also_among_ties(dimension, spread, budget):
+    points = np.random.default_rng(spread).integers(-spread, spread + 1, (1500, dimension)).astype(np.float32)
+    visitors, residents = np.arange(700), np.arange(400, 1500)
+    found = np.zeros((1500, 1500), int)
+    for ours, theirs, in_range in subspaces.range_join(points, visitors, residents, budget):
+        found[np.ix_(ours, theirs)] += in_range
+    expected = ((points[visitors, None] - points[residents]) ** 2).sum(axis=2) <= budget
+    assert (found[np.ix_(visitors, residents)] == expected).all() and found.sum() == expected.sum() > 0
+
+
+def test_a_task_compares_a_small_share_of_the_pairs_in_a_full_cell():
+    everyone = np.arange(1 << 15)
+    axes = np.random.default_rng(0).normal(size=(8, len(everyone))) / 8
+    compared = sum(len(near) * len(box) for near, box in subspaces._boxes(axes, everyone, everyone, 0.1 / 8))
+    assert compared < len(everyone) ** 2 / 7
+
+
+def test_long_vectors_get_smaller_cells_and_the_same_classes(monkeypatch):
+    rows = frame("vec_id long, embedding array<float>", *enumerate(clustered_vectors(16).tolist()))
+    in_one_cell = rows_of(embedding_classes(rows))
+    dealt, tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: dealt.append(tiles(*given)) or dealt[0])
+    monkeypatch.setattr(embedding_dedup, "_VALUES_PER_CELL", 16 * 20)
+    assert rows_of(embedding_classes(rows)) == in_one_cell
+    assert dealt[0].groupBy(*embedding_dedup._GRID, "tile").count().where("count > 160").isEmpty()
+
+
+def test_copies_that_differ_in_the_sign_of_a_zero_both_stay():
+    rows = frame("vec_id long, embedding array<float>", (0, [0.0, 1.0]), (1, [-0.0, 1.0]), (2, [1.0, -0.0]))
+    assert rows_of(embedding_classes(rows)) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_a_huge_group_of_near_copies_is_linked_without_forming_its_pairs(monkeypatch):
     dealt, tiles = [], embedding_dedup._tiles
     monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: dealt.append(tiles(*given)) or dealt[0])
