@@ -17,6 +17,7 @@ from tablecraft.llm.suffix_automaton import SuffixAutomaton
 from tablecraft.session import unique_name
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 NOISE_BITS_PER_BYTE = 6.0
 
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
@@ -43,7 +44,7 @@ class LanguageIdentifier:
             bits[place] = phrases * self._phrase_bits[place]
         least = bits.min(axis=0)
         evidence = np.logaddexp2(np.logaddexp2.reduce(-bits, axis=0), -NOISE_BITS_PER_BYTE * sizes)
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
         determined = has_letter & bool(self.languages)
         winners = np.where(determined, bits.argmin(axis=0), len(self.languages))
         return records(
@@ -72,7 +73,7 @@ def fit_language_identifier(
         column(label_column).cast("string").alias("label"),
         F.explode(F.array(F.substring(text, start.cast("int") + 1, passage_chars))).alias("value"),
     )
-    sample = sample_per_label(passages.where(F.col("value").rlike(r"\p{L}")), rows_per_language, _MAX_LANGUAGES)
+    sample = sample_per_label(passages.where(F.col("value").rlike(LETTER)), rows_per_language, _MAX_LANGUAGES)
     exemplars = {label: _letters(pa.array([" ".join(found)]))[0][:-1].tobytes() for label, found in sample.items()}
     automata = {}
     for language, exemplar in exemplars.items():
