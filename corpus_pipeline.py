@@ -4,6 +4,9 @@
 
 Each stage's result is written as Parquet to the shared folder, and the next stage reads it from there. The stages
 share their executors, so those that run Python keep its batches small.
+
+Every stage reads whole texts of any length, gives no rows for no rows, and takes nulls in any column. All but the
+last return exactly the columns that they were given, whatever their names.
 """
 
 from __future__ import annotations
@@ -14,35 +17,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.decontamination import drop_contaminated
-from tablecraft.llm.frames import stored, use_small_batches
+from tablecraft.llm.frames import SMALL_BATCHES, stored, text_or_empty, use_small_batches
 from tablecraft.llm.jaccard import drop_near_duplicates
 from tablecraft.llm.jobs import PIECE_MODEL, tokenizer_path
-from tablecraft.llm.language_id import filter_by_language, fit_language_identifier
+from tablecraft.llm.language_id import LETTER, filter_by_language, fit_language_identifier
 from tablecraft.llm.pieces import encode_pieces, read_pieces
 from tablecraft.llm.secret_scan import fit_secret_scanner, harvest_examples, redact_secrets
-from tablecraft.session import unique_name
+from tablecraft.session import settings, unique_name
 from tablecraft.sources.parquet import read_input
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is not recognisably in one of the languages that the corpus is labelled with."""
+    """Drop the documents whose text is not recognisably in one of the languages that the corpus is labelled with.
+
+    Texts that are null, empty or without a letter go. A row with a null ``lang`` teaches nothing but is judged like
+    any other, and repeated rows share their fate. If no text has a label, all that have a letter stay.
+    """
     use_small_batches(spark)
-    return filter_by_language(docs, fit_language_identifier(docs))
+    model = fit_language_identifier(docs)
+    return filter_by_language(docs, model) if model.languages else docs.where(text_or_empty("text").rlike(LETTER))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share at least 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share at least 80% of their five-word shingles.
+
+    The first has the least id, with null last; of repeated rows one stays. A text of fewer than five words is one
+    shingle. Null and blank texts belong to no group, and stay once per id and text.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that repeat ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and such items match nothing. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and count the characters of the changed texts anew."""
+    """Replace credentials by a placeholder, and count the characters of the changed texts anew.
+
+    Every row stays. Overlapping finds become one placeholder. Other texts, null and empty ones included, keep their
+    ``n_chars`` as it was given.
+    """
     use_small_batches(spark)
     before = unique_name("_text_hash")
     redacted = redact_secrets(docs.withColumn(before, F.xxhash64("text")), fit_secret_scanner(harvest_examples(docs)))
@@ -51,7 +70,11 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and confirm that they decode to it."""
+    """Replace each text by its SentencePiece ids, and confirm that they decode to it.
+
+    Every row stays. A null text has null ids and an empty one has none. ``ids``, ``n_tokens`` and ``round_trip``
+    replace columns of those names.
+    """
     use_small_batches(spark)
     return encode_pieces(docs, read_pieces(tokenizer_path(PIECE_MODEL)), verify=True).drop("text")
 
@@ -68,8 +91,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in a folder of inputs, and return the tokenized survivors."""
     docs = read_input(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    with settings(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name)
     return docs
 
 
