@@ -1,9 +1,11 @@
 """The whole pipeline on planted cases. The documents and the credential are made up for the test."""
 
+import pytest
+
 import corpus_pipeline
 from tablecraft.llm.jobs import PIECE_MODEL, tokenizer_path
 from tablecraft.llm.pieces import decode_pieces, read_pieces
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, in_order, rows_of
 from tests.llm.texts import DOCUMENT_COLUMNS, prose
 
 
@@ -44,3 +46,40 @@ def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     results = [stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     assert not any(result.collect() for result in results)
+
+
+ODD_ROWS = {
+    "null": (0, None, None, None, None),
+    "empty": (1, "", "north", "web", 0),
+    "unnamed": (None, text(200, 2), None, None, None),
+    "long": (3, text(30_000, 3), "north", "web", 1),
+    "twin": (4, text(200, 4), "north", "web", 2),
+}
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", ["unnamed", "long", "twin", "twin"]),
+        ("ngram_jaccard_join", [*ODD_ROWS]),
+        ("benchmark_decontamination", [*ODD_ROWS, "twin"]),
+        ("secret_scan", [*ODD_ROWS, "twin"]),
+    ],
+)
+def test_each_stage_has_its_own_result_for_odd_rows(spark, tmp_path, name, kept):
+    docs = write_inputs(tmp_path, [*ODD_ROWS.values(), ODD_ROWS["twin"]])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert result.dtypes == docs.dtypes
+    assert rows_of(result) == in_order((*ODD_ROWS[label], 0, 0, 0) for label in kept)
+
+
+def test_the_last_stage_keeps_all_odd_rows(spark, tmp_path):
+    docs = write_inputs(tmp_path, [*ODD_ROWS.values(), ODD_ROWS["twin"]])
+    result = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
+    assert rows_of(result.where("round_trip"), "doc_id") == rows_of(docs, "doc_id")
+    assert rows_of(result.where("n_tokens = 0"), "doc_id", "ids") == [(0, None), (1, [])]
+
+
+def test_a_corpus_without_labels_keeps_its_prose(spark, tmp_path):
+    docs = write_inputs(tmp_path, [(i, body, None, None, None) for i, body in enumerate([text(50, 0), "12 ?!", None])])
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)), "doc_id") == [(0,)]
