@@ -130,29 +130,41 @@ def _routes(vectors: pa.Array, spaces: Mapping[int, Subspaces]) -> pa.StructArra
 def _tiles(routed: DataFrame, cell_rows: int) -> DataFrame:
     """Deal each cell over grids of tiles, in which a visitor fills one row and a resident one column.
 
-    A cell has a grid for each ``visiting`` and ``residing`` clique, but none where a clique would meet itself.
+    A clique that fills a cell by itself is a side of its own there, and all other vectors together are one side. A
+    cell has a grid for each ``visiting`` and ``residing`` side, but none where a clique would only meet itself.
     """
     visits = routed.selectExpr("* EXCEPT (cells)", "inline(cells)")
     load = F.greatest(F.lit(1 / cell_rows), F.col("dimension") / _VALUES_PER_CELL)
-    sides = visits.groupBy(*_CELL, "clique").agg(
-        F.ceil(F.count("*") * load / _VISITORS_PER_RESIDENT).alias("height"),
-        F.ceil(F.count_if("is_home") * load / 2).alias("width"),
+    sides = (
+        visits.groupBy(*_CELL, "clique")
+        .agg(F.count("*").alias("visitors"), F.count_if("is_home").alias("residents"))
+        .groupBy(*_CELL, F.when(F.col("visitors") * load > 1, F.col("clique")).otherwise(NO_CLIQUE).alias("side"))
+        .agg(
+            F.ceil(F.sum("visitors") * load / _VISITORS_PER_RESIDENT).alias("height"),
+            F.ceil(F.sum("residents") * load / 2).alias("width"),
+            F.collect_list("clique").alias("cliques"),
+        )
     )
+    hosts = sides.selectExpr(*_CELL, "side AS residing", "width", "cliques AS hosts").where("width > 0")
     grids = (
-        sides.selectExpr(*_CELL, "clique AS visiting", "height")
-        .join(sides.selectExpr(*_CELL, "clique AS residing", "width").where("width > 0"), list(_CELL))
+        sides.selectExpr(*_CELL, "side AS visiting", "height", "cliques AS guests")
+        .join(hosts, list(_CELL))
         .where(f"visiting != residing OR visiting = {NO_CLIQUE}")
-        .selectExpr("*", "explode(array_distinct(array(visiting, residing))) AS clique")
+        .selectExpr("*", "explode(array_union(guests, hosts)) AS clique")
+        .selectExpr(
+            *(*_GRID, "height", "width", "clique"),
+            *("array_contains(guests, clique) AS is_guest", "array_contains(hosts, clique) AS is_host"),
+        )
     )
     whole_row = "if(own_row IS NULL, array(), transform(sequence(0, width - 1), other -> own_row * width + other))"
     whole_column = "if(own_column IS NULL, array(), sequence(own_column, height * width - 1, width))"
     return (
         visits.join(broadcast_if_small(stored(grids, "grids")), [*_CELL, "clique"])
-        .withColumn("own_row", F.expr("if(clique = visiting, pmod(xxhash64(number), height), NULL)"))
-        .withColumn("own_column", F.expr("if(clique = residing AND is_home, pmod(xxhash64(number), width), NULL)"))
+        .withColumn("own_row", F.expr("if(is_guest, pmod(xxhash64(number), height), NULL)"))
+        .withColumn("own_column", F.expr("if(is_host AND is_home, pmod(xxhash64(number), width), NULL)"))
         .selectExpr("*", f"explode(array_union({whole_row}, {whole_column})) AS tile")
         .selectExpr(
-            *(*_GRID, "tile", "number", "node", "copies", "packed", "is_home"),
+            *(*_GRID, "tile", "number", "node", "copies", "packed", "clique", "is_home"),
             "tile div width <=> own_row AS is_visitor",
             "tile % width <=> own_column AS is_resident",
         )
@@ -167,7 +179,7 @@ def _join_tile(tile: pa.Table, spaces: Mapping[int, Subspaces]) -> pa.Table:
     vectors, is_away = packed.view(f"f{offsets[1] // dimension}").reshape(-1, dimension), ~tile["is_home"].to_numpy()
     visitors, residents = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_visitor", "is_resident"))
     tally = LinkTally(tile["node"], tile["copies"].to_numpy())
-    for left, right in spaces[dimension].links(block, vectors, visitors, residents):
+    for left, right in spaces[dimension].links(block, vectors, tile["clique"].to_numpy(), visitors, residents):
         counts = is_away[left] | (numbers[left] < numbers[right])
         tally.add(left[counts], right[counts])
     return tally.findings()

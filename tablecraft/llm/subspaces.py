@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -75,18 +76,19 @@ class Subspaces:
             yield number, rows[visits], nodes[visits], (nodes == homes)[visits]
 
     def links(
-        self, number: int, vectors: np.ndarray, visitors: np.ndarray, residents: np.ndarray
+        self, number: int, vectors: np.ndarray, cliques: np.ndarray, visitors: np.ndarray, residents: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of a visitor and a resident that reach the cosine and are first in range in this block.
 
-        All are given as places in ``vectors``.
+        All are given as places in ``vectors`` and their ``cliques``. Members of one clique are never compared.
         """
         # Single precision holds every point of the grid exactly.
         rotated, step = np.empty(vectors.shape, np.float32), _VALUES_AT_ONCE // vectors.shape[1] + 1
         for first in range(0, len(vectors), step):
             rotated[first : first + step] = self._rotate(vectors[first : first + step])
-        points = rotated[:, self._blocks[number]]
-        for ours, theirs, linked in range_join(points, visitors, residents, self._budgets[number]):
+        points, sides = rotated[:, self._blocks[number]], _strangers(cliques, visitors, residents)
+        candidates = chain.from_iterable(range_join(points, *both, self._budgets[number]) for both in sides)
+        for ours, theirs, linked in candidates:
             linked &= _cosines(vectors[ours], vectors[theirs]) >= self._min_cosine
             ours, theirs, linked = _occupied(ours, theirs, linked)
             for block, budget in zip(self._blocks[:number], self._budgets[:number], strict=True):
@@ -142,6 +144,14 @@ def range_join(
                 yield _occupied(some, box, in_range)
 
 
+def _strangers(
+    cliques: np.ndarray, visitors: np.ndarray, residents: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The visitors from outside each clique with its residents, and all visitors with the residents of none."""
+    for clique in np.unique(cliques[residents]):
+        yield visitors[(cliques[visitors] != clique) | (clique == NO_CLIQUE)], residents[cliques[residents] == clique]
+
+
 def _boxes(
     axes: np.ndarray, visitors: np.ndarray, residents: np.ndarray, budget: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

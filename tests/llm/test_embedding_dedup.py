@@ -77,6 +77,15 @@ def test_a_huge_group_of_near_copies_is_linked_without_forming_its_pairs(monkeyp
     assert dealt[0].count() == 0
 
 
+def test_many_small_groups_of_near_copies_do_not_multiply_the_shuffled_rows(monkeypatch):
+    dealt, tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: dealt.append(tiles(*given)) or dealt[0])
+    vectors = np.repeat(np.eye(16), 20, axis=0) + np.random.default_rng(0).normal(size=(320, 16)) / 100
+    found = embedding_classes(frame("vec_id long, embedding array<float>", *enumerate(vectors.tolist())), block_dims=8)
+    assert rows_of(found.groupBy("component_id", "n_links").count()) == [(first, 19, 20) for first in range(0, 320, 20)]
+    assert dealt[0].count() == 2 * len(vectors)
+
+
 def test_odd_vectors_and_ids():
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1e200, 1e200]), (None, [1e-200, 1e-200]), (21, [3.0, 3.0]), (21, [3.0, 3.0])]
