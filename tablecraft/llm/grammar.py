@@ -18,6 +18,7 @@ ALPHABET = string.digits + string.ascii_letters + "+/_-"
 _END = "\0"
 _KINDS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/", "_", "-", _END)
 _KIND_OF = {character: kind for kind, characters in enumerate(_KINDS) for character in characters}
+_FEWEST_IN_STEP = 32
 
 
 class _State:
@@ -56,17 +57,35 @@ class Automaton:
                 self._bits[cell] = math.log2(probability)
 
     def log2_likelihood(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The log probability of each token ``data[start:end]``. All tokens are read in step, longest first."""
+        """The log probability of each token ``data[start:end]``.
+
+        All tokens are read in step, longest first. The last few, which can be encoded files of megabytes, are
+        finished one by one, since a step costs as much for them as for dozens.
+        """
         order = np.argsort(starts - ends, kind="stable")
-        starts = starts[order]
+        starts, ends = starts[order], ends[order]
         states, total = np.zeros(len(order), np.intp), np.zeros(len(order))
-        for step, unfinished in enumerate(len(order) - np.cumsum(np.bincount(ends[order] - starts))):
+        for step, unfinished in enumerate(len(order) - np.cumsum(np.bincount(ends - starts))):
+            if unfinished < _FEWEST_IN_STEP:
+                rests = (data[starts[token] + step : ends[token]].tobytes() for token in range(unfinished))
+                self._finish(rests, states, total)
+                break
             cells = states[:unfinished] + data[starts[:unfinished] + step]
             total[:unfinished] += self._bits[cells]
             states[:unfinished] = self._next[cells]
         total[order] = total + self._bits[states + ord(_END)]
         return total
 
+    def _finish(self, rests: Iterable[bytes], states: np.ndarray, total: np.ndarray) -> None:
+        """Advance the first ``states`` and their ``total`` over what is left of their tokens."""
+        moves, bits = self._next.tolist(), self._bits.tolist()
+        for token, rest in enumerate(rests):
+            state, so_far = int(states[token]), float(total[token])
+            for byte in rest:
+                so_far += bits[state + byte]
+                state = moves[state + byte]
+            states[token], total[token] = state, so_far
+
 
 def _prefix_tree(tokens: Iterable[str]) -> _State:
     root = _State()

@@ -49,6 +49,15 @@ def test_merging_recovers_an_alternating_language():
     assert [bits(automaton, "a1" * repeats) for repeats in (1, 2, 3)] == pytest.approx([-2, -3, -4], abs=0.2)
 
 
+def test_a_token_scores_the_same_alone_and_among_others_of_any_length():
+    automaton = Automaton(key(seed) for seed in range(100))
+    tokens = [key(seed, length=seed) for seed in range(100)] + [key(0, length=100_000)]
+    ends = np.cumsum([len(token) for token in tokens])
+    data = np.frombuffer("".join(tokens).encode(), np.uint8)
+    together = automaton.log2_likelihood(data, np.append(0, ends[:-1]), ends)
+    assert together.tolist() == [bits(automaton, token) for token in tokens]
+
+
 def test_rules_count_code_points_and_drop_short_matches():
     digits, access = "0123456789abcdef", "AKIA" + "Z" * 14
     texts = (
