@@ -1,5 +1,6 @@
 """SentencePiece encoding against exhaustive search, and decoding against the texts and the library."""
 
+import struct
 from functools import cache
 
 import numpy as np
@@ -78,6 +79,29 @@ def test_the_library_and_the_codec_read_each_other_s_ids(codec):
     assert codec.decode(pa.array([library.encode(text, add_bos=True, add_eos=True)])).to_pylist() == [text]
 
 
+def unigram_file(vocabulary):
+    """The vocabulary as the protocol buffer of a unigram model with byte fallback and no normalisation."""
+
+    def field(number, payload):
+        return bytes([number << 3 | 2, len(payload)]) + payload
+
+    def entry(piece):
+        kind = {"normal": 1, "unknown": 2, "control": 3, "byte": 6}[piece.kind]
+        return field(1, field(1, piece.text.encode()) + struct.pack("<BfBB", 0x15, piece.score, 0x18, kind))
+
+    unigram, byte_fallback, keep_spaces = b"\x18\x01", b"\x98\x02\x01", b"\x20\x00"
+    return b"".join(map(entry, vocabulary)) + field(2, unigram + byte_fallback) + field(3, keep_spaces)
+
+
+def test_a_unigram_file_gives_the_library_s_pieces_up_to_the_order_of_ties(vocabulary, tmp_path):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_file(vocabulary))
+    texts = [*(prose(20, seed) for seed in range(200)), "The quick brown fox\n    jumps över the 🦊.", "漢字 </s>", ""]
+    ours = UnigramCodec(read_pieces(str(path))).encode(pa.array(texts)).to_pylist()
+    theirs = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts, num_threads=1)
+    assert list(map(sorted, ours)) == list(map(sorted, theirs))
+
+
 def test_odd_and_long_texts_with_clashing_columns(vocabulary):
     texts = [*ODD_TEXTS, "x", prose(500_000), "a" * 20_000]
     encoded = encode_pieces(documents(*texts).selectExpr("*", "'old' AS ids"), vocabulary, verify=True)
