@@ -10,13 +10,13 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 
 from tablecraft.errors import SchemaError
-from tablecraft.functions.sqltext import quote, value_literal
+from tablecraft.functions.sqltext import quote, text_literal, value_literal
 from tablecraft.operators.contracts import Contract
 from tablecraft.operators.models import model_rows
 from tablecraft.operators.sql_models import Query
 from tablecraft.operators.strategies import Strategy
 from tablecraft.session import reused, run_time
-from tablecraft.tables.definition import NO_SPEC, VIEW, TableSpec
+from tablecraft.tables.definition import NO_SPEC, VIEW, Definition, TableSpec
 from tablecraft.tables.docs import persist_metadata
 from tablecraft.tables.evolution import evolve, retyped_columns, widen_columns
 from tablecraft.tables.publishing import rebuild, recover
@@ -24,6 +24,8 @@ from tablecraft.tables.relation import Relation
 from tablecraft.tables.table import Table
 from tablecraft.tables.upserts import PartitionChanges
 
+LAST_MARK = "tablecraft.last_mark"
+
 
 class SchemaChange(StrEnum):
     """What to do when a batch's columns differ from the table's.
@@ -48,14 +50,11 @@ class Cursor:
     column: str
     lookback: timedelta | int | None = None
 
-    def admit(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    def admit(self, rows: DataFrame, target: Relation) -> DataFrame:
         """Filter ``rows`` by the mark as a literal, which Spark can push down to their scan."""
-        name = quote(self.column)
-        greatest = stored.selectExpr(f"max({name})")
-        [(mark,)] = greatest.collect()
+        name, mark = quote(self.column), self._mark(target)
         if mark is None:
             return rows.where(f"{name} IS NOT NULL")
-        mark = value_literal(mark, greatest.schema[0].dataType)
         if self.lookback is None:
             return rows.where(f"{name} > {mark}")
         reach = self.lookback
@@ -63,6 +62,24 @@ class Cursor:
             reach = f"INTERVAL '{reach.total_seconds():.6f}' SECOND"
         return rows.where(f"{name} >= {mark} - {reach}")
 
+    def _mark(self, target: Relation) -> str | None:
+        """The table's mark as a literal, or ``None`` if it has no value in the column.
+
+        The search starts at the mark of the run before, so that Parquet's statistics skip older files. That
+        note is only a hint: if no stored row reaches it any more, the whole column is searched.
+        """
+        name, hint = quote(self.column), target.describe().properties.get(LAST_MARK)
+        stored = target.read().select(name)
+        data_type, searches = stored.schema[0].dataType, [stored]
+        if hint is not None:
+            searches.insert(0, stored.where(f"{name} >= try_cast({text_literal(hint)} AS {data_type.simpleString()})"))
+        for searched in searches:
+            [(mark,)] = searched.selectExpr(f"max({name})").collect()
+            if mark is not None:
+                target.set_properties({LAST_MARK: str(mark)})
+                return value_literal(mark, data_type)
+        return None
+
 
 def load_incremental(
     model: DataFrame | Query,
@@ -89,16 +106,15 @@ def load_incremental(
     with model_rows(target.spark, model) as rows:
         if contract:
             rows, spec = contract.shape(rows, spec)
-        if table and cursor:
-            rows = cursor.admit(rows, table.read())
+        if table is None:
+            _build(strategy.prepare(rows, None), target, spec.define(rows), strategy, contract, now)
+            return None
+        if cursor:
+            rows = cursor.admit(rows, target)
+            table = Table(target, target.describe())
         batch = strategy.prepare(rows, table)
-        with reused(batch) if table and strategy.rereads_batch else nullcontext():
-            strategy.validate(batch)
-            if contract:
-                contract.check_values(strategy.rows_to_store(batch))
-            if table is None:
-                rebuild(strategy.rows_to_store(batch), target, spec.define(rows), now)
-                return None
+        with reused(batch) if strategy.rereads_batch or _is_checked(strategy, contract) else nullcontext():
+            _validate(batch, strategy, contract)
             table = _fit_columns(table, batch, spec, on_schema_change)
             return strategy.apply(batch, persist_metadata(table, spec), now)
 
@@ -110,6 +126,39 @@ def existing_table(target: Relation, *, full_refresh: bool = False) -> Table | N
     return Table(target, definition) if definition and definition.kind != VIEW else None
 
 
+def _is_checked(strategy: Strategy, contract: Contract | None) -> bool:
+    """Whether validating a batch takes a pass over its rows."""
+    return strategy.checks_batch or bool(contract and contract.not_null)
+
+
+def _validate(batch: DataFrame, strategy: Strategy, contract: Contract | None) -> None:
+    strategy.validate(batch)
+    if contract:
+        contract.check_values(strategy.rows_to_store(batch))
+
+
+def _build(
+    batch: DataFrame,
+    target: Relation,
+    definition: Definition,
+    strategy: Strategy,
+    contract: Contract | None,
+    now: datetime,
+) -> None:
+    """Make a table of a batch that is computed once.
+
+    The staged files are validated in its place, unless they differ from it: they lack the rows that delete, and
+    read an empty partition value as null.
+    """
+    kept = strategy.rows_to_store(batch)
+    if kept is batch and not definition.layout.partition_by:
+        rebuild(batch, target, definition, now, audit=lambda written: _validate(written, strategy, contract))
+        return
+    with reused(batch) if _is_checked(strategy, contract) else nullcontext():
+        _validate(batch, strategy, contract)
+        rebuild(kept, target, definition, now)
+
+
 def _fit_columns(table: Table, batch: DataFrame, spec: TableSpec, policy: SchemaChange) -> Table:
     incoming, names = spec.columns_for(batch.schema), set(map(str.lower, batch.columns))
     if unrouted := [name for name in table.layout.partition_names if name.lower() not in names]:

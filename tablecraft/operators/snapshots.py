@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,13 +18,14 @@ from tablecraft.operators.versioning import (
     CHANGE_TYPE,
     HISTORY_COLUMNS,
     Snapshot,
+    SourceKeys,
     change_set,
     close_versions,
     closings,
     first_versions,
     new_versions,
 )
-from tablecraft.session import run_time
+from tablecraft.session import reused, run_time
 from tablecraft.tables.definition import NO_SPEC, TableSpec
 from tablecraft.tables.docs import persist_metadata
 from tablecraft.tables.evolution import evolve
@@ -88,13 +91,14 @@ def run_snapshot(
     now = run_time(now)
     table = _open_history(target)
     with model_rows(target.spark, source) as rows:
-        snapshot.validate(rows)
+        snapshot.validate_columns(rows)
         if table is None:
             _create_history(rows, target, snapshot, spec, now)
             return None
         sound = UNIQUE_KEYS in table.definition.properties
-        changes = change_set(rows, _open_partitions(table), snapshot, now, one_open_per_key=sound)
-        staged, counts = _stage(changes, target)
+        with _validated(rows, snapshot):
+            changes = change_set(rows, _open_partitions(table), snapshot, now, one_open_per_key=sound)
+            staged, counts = _stage(changes, target)
     on_step("staged")
     table = persist_metadata(evolve(table, spec.columns_for(rows.schema)), spec)
     if not snapshot.keeps_one_open:
@@ -108,6 +112,14 @@ def run_snapshot(
     return counts
 
 
+@contextmanager
+def _validated(source: DataFrame, snapshot: Snapshot) -> Iterator[None]:
+    """Check the source's keys if the snapshot asks for it, and keep the checked rows for the block."""
+    with reused(source) if snapshot.source_keys == SourceKeys.VALIDATE else nullcontext():
+        snapshot.validate_keys(source)
+        yield
+
+
 def _open_history(target: Relation) -> Table | None:
     table = open_table(target)
     if table and (absent := [c for c in HISTORY_COLUMNS if not table.definition.column(c)]):
@@ -120,7 +132,13 @@ def _create_history(source: DataFrame, target: Relation, snapshot: Snapshot, spe
     if CLOSED_ON in spec.layout.partition_names:
         versions = versions.selectExpr("*", f"date(NULL) AS {CLOSED_ON}")
     origin = dict.fromkeys((UNIQUE_KEYS, NO_CLOSED_KEYS), "true") if snapshot.keeps_one_open else {}
-    rebuild(versions, target, spec.define(versions).with_properties(origin), now)
+    definition = spec.define(versions).with_properties(origin)
+    if set(spec.layout.partition_names) <= {CLOSED_ON}:
+        rebuild(versions, target, definition, now, audit=snapshot.validate_keys)
+        return
+    # Staged files cannot stand in for the source here: they read an empty partition value as null.
+    with _validated(versions, snapshot):
+        rebuild(versions, target, definition, now)
 
 
 def _unmark(table: Table, *marks: str) -> Table:

@@ -18,9 +18,14 @@ from tablecraft.tables.upserts import PartitionChanges, key_range_sql, replace_k
 
 
 class Strategy(ABC):
-    """How batches become a table. ``rereads_batch`` tells that a batch is worth caching."""
+    """How batches become a table.
+
+    ``rereads_batch`` tells that :meth:`apply` makes a batch worth caching, and ``checks_batch`` that
+    :meth:`validate` does.
+    """
 
     rereads_batch = False
+    checks_batch = False
 
     def prepare(self, rows: DataFrame, table: Table | None) -> DataFrame:
         """The batch to load out of the rows offered. ``table`` is ``None`` for a new table."""
@@ -122,8 +127,12 @@ class Merge(Strategy):
         ranked = latest.join(stored, list(as_names(self.key)), "left")
         return ranked.where(f"_stored_rank IS NULL OR {rank} > _stored_rank").drop("_stored_rank")
 
+    @property
+    def checks_batch(self) -> bool:
+        return not self.latest_by
+
     def validate(self, batch: DataFrame) -> None:
-        if not self.latest_by:
+        if self.checks_batch:
             require_unique_keys(batch, self.key, "the batch")
 
     def rows_to_store(self, batch: DataFrame) -> DataFrame:

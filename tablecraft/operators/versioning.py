@@ -29,7 +29,7 @@ ALL_COLUMNS = "*"
 class SourceKeys(StrEnum):
     """What a snapshot may assume about its source's keys.
 
-    ``VALIDATE`` refuses a source with null or repeated keys before anything is written. ``UNIQUE``
+    ``VALIDATE`` refuses a source with null or repeated keys before the history changes. ``UNIQUE``
     skips that pass, for a source that is unique by construction. ``ANY`` takes the source as it
     is, so that the first run opens one version for each of its rows.
     """
@@ -88,12 +88,15 @@ class Snapshot:
             raise SchemaError(f"the snapshot checks {absent}, which its source lacks")
         return [_field(source, name) for name in as_names(self.check)]
 
-    def validate(self, source: DataFrame) -> None:
-        """Refuse a source that would corrupt a history."""
+    def validate_columns(self, source: DataFrame) -> None:
+        """Refuse a source whose columns do not suit the snapshot. No rows are read."""
         reserved = {*HISTORY_COLUMNS, CHANGE_TYPE}
         if taken := [name for name in source.columns if name.lower() in reserved]:
             raise SchemaError(f"a snapshot's source cannot have columns named {taken}")
         self.checked_fields(source)
+
+    def validate_keys(self, source: DataFrame) -> None:
+        """Refuse a source, or the first versions made of it, whose keys would corrupt a history."""
         if self.source_keys == SourceKeys.VALIDATE:
             keys = source.selectExpr(*_keyed(self, source))
             require_unique_keys(keys, keys.columns, "the snapshot's source")

@@ -233,7 +233,7 @@ class IncrementalNode(ModelNode):
 
     def _admitted(self, rows: DataFrame, target: Relation, run: Run) -> DataFrame:
         if self.cursor:
-            rows = self.cursor.admit(rows, target.read())
+            rows = self.cursor.admit(rows, target)
         if not self.incremental_filter:
             return rows
         filtered = SqlModel("SELECT * FROM {{ _model }} WHERE " + self.incremental_filter)

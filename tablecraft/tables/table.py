@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tablecraft.errors import ConfigError
 from tablecraft.functions.datatypes import is_text
 from tablecraft.functions.sqltext import quote
-from tablecraft.session import run_time, settings, unique_name
+from tablecraft.session import reused, run_time, settings, unique_name
 from tablecraft.tables.definition import LIFECYCLE, OVERWRITE_MODE, TEMPORARY, Definition
 from tablecraft.tables.layout import Layout
 from tablecraft.tables.ledger import LEDGER, Ledger
@@ -112,8 +113,9 @@ class Table:
 
     def append(self, rows: DataFrame, now: datetime | None = None) -> None:
         """Add rows as new files. The stored files are not touched."""
-        self.record_write(rows, now)
-        self.write(rows)
+        with reused(rows) if self.expires_by_partition else nullcontext():
+            self.record_write(rows, now)
+            self.write(rows)
 
     def overwrite_partitions(
         self,

@@ -6,11 +6,15 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft import Layout, Merge, Overwrite, Snapshot, TableSpec, create_table_like, expire, load_incremental
 from tablecraft.jobs import snapshots as snapshot_jobs
 from tablecraft.operators.batches import append_batches
+from tablecraft.operators.contracts import Contract
+from tablecraft.operators.incremental import LAST_MARK, Cursor
 from tablecraft.operators.snapshots import CLOSED_ASIDE, run_snapshot
+from tablecraft.operators.strategies import Append
 from tablecraft.session import settings
 from tablecraft.tables.layout import SortKey
 from tablecraft.tables.publishing import require_table
@@ -114,3 +118,51 @@ def test_a_table_made_anew_does_not_inherit_the_landed_batches_of_the_old_one(ta
     assert [append_batches(feed, target, "batch") for _ in range(2)] == [[1, 2], []]
     target.drop()
     assert append_batches(feed, target, "batch") == [1, 2]
+
+
+REQUIRED_ID = Contract({"id": "bigint", "name": "string", "changed": "timestamp_ntz"}, not_null="id")
+CHECKED_LOADS = {
+    "snapshot": lambda rows, target: run_snapshot(rows, target, BY_TIME),
+    "merge": lambda rows, target: load_incremental(rows, target, Merge("id")),
+    "deletes": lambda rows, target: load_incremental(rows, target, Merge("id", delete_when="name IS NULL")),
+    "contract": lambda rows, target: load_incremental(rows, target, Append(), contract=REQUIRED_ID),
+    "expiring": lambda rows, target: load_incremental(rows, target, Append(), replace(by("id"), lifecycle_days=2)),
+}
+
+
+@pytest.mark.parametrize("load", CHECKED_LOADS)
+def test_a_source_that_is_checked_and_written_is_computed_once(spark, target, load):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: computed.add(1) or value, "bigint", useArrow=False).asNondeterministic()
+    for number in (1, 2):
+        CHECKED_LOADS[load](frame(ITEM, (number, "a", day(1))).withColumn("id", counted("id")), target)
+        assert computed.value == number
+    assert rows_of(target, "id") == [(1,), (2,)]
+
+
+def test_a_cursor_does_not_read_the_rows_of_files_before_its_last_mark(spark, target):
+    def load(end):
+        load_incremental(spark.range(end), target, Append(), cursor=Cursor("id"))
+
+    load(10_000)
+    oldest = local_files(target)
+    load(20_000)
+    load(30_000)
+    for file in oldest:
+        # Deliberately corrupted: the first page is wiped, and only the footer with the value range still reads.
+        file.write_bytes(b"PAR1" + bytes(100) + file.read_bytes()[104:])
+    load(40_000)
+    assert target.read().where("id >= 10000").count() == 30_000
+
+
+@pytest.mark.parametrize("hint", ["0", "99", "no number"])
+def test_an_outdated_last_mark_changes_nothing(spark, target, hint):
+    load_incremental(spark.range(3), target, Append())
+    target.set_properties({LAST_MARK: hint})
+    load_incremental(spark.range(5), target, Append(), cursor=Cursor("id"))
+    assert rows_of(target) == rows_of(spark.range(5))
+
+
+def test_an_empty_partition_value_is_no_null_key_of_a_new_history(target):
+    run_snapshot(frame(ITEM, (1, "", day(1))), target, Snapshot(["id", "name"], updated_at="changed"), by("name"))
+    assert rows_of(target, "id", "valid_to") == [(1, None)]
