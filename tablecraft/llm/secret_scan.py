@@ -32,9 +32,16 @@ ORDINARY = "ordinary"
 MIN_CANDIDATE_CHARS = 12
 MAX_EXAMPLE_CHARS = 256
 
-_SPANS = "array<struct<kind string, start int, end int, format string, bits double>>"
+_SPANS = "array<struct<kind string, start int, end int, format string, bits double, lead_chars int>>"
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "format": pa.string(), "bits": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "format": pa.string(),
+        "bits": pa.float64(),
+        "lead_chars": pa.int32(),
+    }
 )
 _CANDIDATE = f"[{re.escape(ALPHABET)}]{{{MIN_CANDIDATE_CHARS},}}"
 _IN_ALPHABET = np.isin(np.arange(256), list(ALPHABET.encode()))
@@ -48,6 +55,7 @@ class Span(NamedTuple):
     end: int
     format: str | None = None
     bits: float | None = None
+    lead_chars: int = 0
 
 
 @dataclass(frozen=True)
@@ -129,6 +137,8 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner, *, text_column: str =
     digits or ``+/_-`` is a candidate, scored under each format whose shortest example is no longer. If the best
     ``format`` beats ordinary text by enough ``bits``, the run is a span of kind ``learned``. Spans of different
     kinds may overlap. Null texts have no spans. All rows and other columns are kept.
+
+    A span covers the secret alone. The whole match begins ``lead_chars`` earlier, at an assignment's keyword.
     """
     spans = in_chunks(lambda texts: pa.array(scanner.scan(texts), pa.list_(_SPAN)), text_or_empty(text_column), _SPANS)
     return docs.withColumn("secrets", spans)
@@ -158,7 +168,7 @@ def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, Span]]:
             for match in rule.finditer(texts[row].as_py()):
                 start, end = match.span(rule.groups)
                 if end - start >= min_chars:
-                    yield row, Span(kind, start, end)
+                    yield row, Span(kind, start, end, lead_chars=start - match.start())
 
 
 def _candidates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
